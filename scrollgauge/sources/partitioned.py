@@ -1,0 +1,107 @@
+"""Tables that are updated a few partitions at a time, each update exactly once.
+
+An update writes the new content of the partitions it touches to a fresh folder and then points the
+catalog's partitions there. Other partitions are neither read nor written. Every update has a tag,
+such as a delivery or micro-batch id, and an update whose tag is already stored is skipped.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scrollgauge.operators.joins import join_null_safe
+from scrollgauge.sources import catalog, files
+from scrollgauge.sources.folders import Version, VersionedFolder, conform
+
+
+class PartitionedTable:
+    """A catalog table partitioned by a non-null date or whole number.
+
+    Get one from :meth:`scrollgauge.sources.warehouse.Warehouse.partitioned`.
+    """
+
+    def __init__(self, spark: SparkSession, table: str, column: str, location: str, fmt: str):
+        self.spark = spark
+        self.table = table
+        self.column = column
+        self.fmt = fmt
+        self._updates = VersionedFolder(spark, f"{location}/_updates")
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions only."""
+        rows = self.spark.table(self.table)
+        return rows if partitions is None else rows.where(F.col(self.column).isin(*partitions))
+
+    def partitions_of(self, df: DataFrame) -> list[str]:
+        """The partitions that the rows of ``df`` belong to."""
+        values = df.select(self.column).distinct().select(F.col(self.column).cast("string"))
+        partitions = [value for (value,) in values.collect()]
+        if None in partitions:
+            raise ValueError(f"Rows without {self.column} cannot be stored in {self.table}")
+        return partitions
+
+    def has_update(self, tag: str) -> bool:
+        """Whether the update with this tag is stored."""
+        return any(self._updates.finished(tag))
+
+    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str], tag: str) -> None:
+        """Make ``rows`` the whole content of the given partitions."""
+        if not self.has_update(tag):
+            rows = conform(rows, self.read())
+            with self._updates.new_version(tag) as update:
+                # A partition that loses all its rows still needs an empty folder to point at.
+                for value in partitions:
+                    files.make_folder(self.spark, f"{update.path}/{self.column}={value}")
+                rows.write.save(update.path, self.fmt, mode="append", partitionBy=self.column)
+        self.publish_last_update()
+
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], tag: str, retired: DataFrame | None = None
+    ) -> None:
+        """Store ``changes`` in place of the rows with the same keys, and remove ``retired`` rows.
+
+        Null keys match null keys, and a key must always fall in the same partition. Both frames
+        are read more than once, so they should be cheap to read. When they are small Spark
+        broadcasts their keys, and the rows that stay are copied without a shuffle.
+        """
+        outgoing = changes if retired is None else changes.unionByName(retired)
+        touched = self.partitions_of(outgoing)
+        staying = join_null_safe(self.read(touched), outgoing, keys, "left_anti")
+        incoming = changes.hint("rebalance", self.column)
+        self.replace_partitions(staying.unionByName(incoming), touched, tag)
+
+    def follow(
+        self, source: "PartitionedTable", derive: Callable[[DataFrame], DataFrame], tag: str
+    ) -> None:
+        """Derive anew, from ``source``, the partitions that its update ``tag`` changed."""
+        changed = list(source._partitions_in(next(source._updates.finished(tag))))
+        rows = derive(source.read(changed)).hint("rebalance", self.column)
+        self.replace_partitions(rows, changed, tag)
+
+    def locations(self) -> dict[str, str]:
+        """The current folder of every partition."""
+        current: dict[str, str] = {}
+        for update in self._updates.finished():
+            for value, location in self._partitions_in(update).items():
+                current.setdefault(value, location)
+        return current
+
+    def superseded_folders(self) -> list[str]:
+        """The partition folders that later updates have replaced, or that were never finished."""
+        written = (self._partitions_in(update).values() for update in self._updates.begun())
+        return sorted(set().union(*written) - set(self.locations().values()))
+
+    def publish_all(self) -> None:
+        """Point every partition of a new catalog entry at its current folder."""
+        catalog.point_partitions(self.spark, self.table, self.column, self.locations())
+
+    def publish_last_update(self) -> None:
+        """Point the catalog at the last update; this also mends a stop just before that step."""
+        last = self._updates.current()
+        if last:
+            catalog.point_partitions(self.spark, self.table, self.column, self._partitions_in(last))
+
+    def _partitions_in(self, update: Version) -> dict[str, str]:
+        folders = files.list_descending(self.spark, f"{update.path}/{self.column}=*")
+        return {files.name_of(folder).partition("=")[2]: folder for folder in folders}
