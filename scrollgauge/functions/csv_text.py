@@ -46,13 +46,21 @@ def narrowest_type(text: Column) -> Column:
 
     The word 'Infinity' is read in a column declared as double, but is no evidence of one.
     """
-
-    def fits(data_type: str) -> Column:
-        if data_type == "double":
-            return _is_spelled(text, _DECIMAL)
-        return parse_field(text, data_type).isNotNull()
-
-    return F.coalesce(*(F.when(fits(data_type), data_type) for data_type in INFERRED_TYPES))
+    # A failed cast is slow, so whole numbers are cast once, to the wider type.
+    whole = text.try_cast("bigint")
+    whole_type = (
+        F.when(whole.between(-(2**31), 2**31 - 1), "int")
+        .when(whole.isNotNull(), "bigint")
+        .otherwise("double")
+    )
+    return (
+        F.when(~_is_spelled(text, "|".join(_SPELLINGS.values())), "string")
+        .when(_is_spelled(text, _WHOLE), whole_type)
+        .when(_is_spelled(text, _DECIMAL), "double")
+        .when(parse_field(text, "date").isNotNull(), "date")
+        .when(parse_field(text, "boolean").isNotNull(), "boolean")
+        .otherwise("string")
+    )
 
 
 def is_blank(line: Column) -> Column:

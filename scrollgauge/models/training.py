@@ -1,7 +1,7 @@
 """Fitting tree ensembles with MLlib, reproducibly."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
@@ -59,13 +59,13 @@ RISK_FOREST = ModelSpec("risk_forest", BINARY)
 def fit(spec: ModelSpec, train: DataFrame) -> PipelineModel:
     """Fit a model on complete, labelled summaries. The result scores plain feature columns.
 
-    Bootstrap samples depend on where rows lie, so the rows are laid out by their keys first: the
+    Bootstrap samples depend on where rows lie, so the rows are laid out in a fixed way first: the
     same summaries give the same model on any cluster.
     """
     class_rows = rows_per_class(train, "label")
     report(f"fitting {spec.name}", train_class_rows=dict(sorted(class_rows.items())))
     if class_rows:
-        rows = lay_out(train, sum(class_rows.values()))
+        rows = lay_out(train, sum(class_rows.values()), spec.features.columns)
     else:
         log.warning("%s has no rows to learn from and will always answer class 0", spec.name)
         blank = {column: F.lit(0) for column in (*spec.features.columns, "label")}
@@ -86,10 +86,16 @@ def fit(spec: ModelSpec, train: DataFrame) -> PipelineModel:
         vectors.unpersist()
 
 
-def lay_out(summaries: DataFrame, rows: int) -> DataFrame:
-    """Partition and order summaries in a way that depends only on their keys and their number."""
+def lay_out(summaries: DataFrame, rows: int, alike_in: Sequence[str] = ()) -> DataFrame:
+    """Partition and order summaries in a way that depends only on their values and their number.
+
+    Rows of about the same size in the columns ``alike_in`` come to lie together. They then pass
+    through the same tree nodes one after another, which a processor's caches reward.
+    """
     partitions = min(max(math.ceil(rows / ROWS_PER_PARTITION), FEWEST_PARTITIONS), MOST_PARTITIONS)
-    return summaries.repartition(partitions, *SUMMARY_KEYS).sortWithinPartitions(*SUMMARY_KEYS)
+    sizes = [F.floor(2 * F.log1p(F.abs(column))) for column in alike_in]
+    dealt = summaries.repartition(partitions, *SUMMARY_KEYS)
+    return dealt.sortWithinPartitions(*sizes, *SUMMARY_KEYS)
 
 
 def _balancing_weight(class_rows: Mapping[int, int]) -> Column:

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,9 @@ BEHAVIOURS = (
     "avg_session_length",
 )
 
+# The columns of a summary from which all features are derived.
+FEATURE_SOURCES = (*BEHAVIOURS, "age", "gender")
+
 # Each ratio, with the mean that it sets against the daily minutes.
 RATIOS = {
     "reels_ratio": "avg_reels_time",
@@ -122,9 +124,9 @@ def complete_rows(df: DataFrame, features: FeatureSet, *, strict: bool = False)
 
 
 def assemble(df: DataFrame, features: FeatureSet, *, strict: bool = False) -> DataFrame:
-    """The :func:`complete_rows`, with their features packed into the ML vector ``features``."""
-    assembler = VectorAssembler(inputCols=list(features.columns), outputCol="features")
-    return assembler.transform(complete_rows(df, features, strict=strict))
+    """The :func:`complete_rows`, with their features packed in order as an array of doubles."""
+    packed = F.array(*(F.col(column).cast("double") for column in features.columns))
+    return complete_rows(df, features, strict=strict).withColumn("features", packed)
 
 
 def finite_values(df: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:

@@ -7,10 +7,11 @@ summed on its own, and only the ranges' totals are accumulated across a group.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scrollgauge.operators.joins import look_up
+from scrollgauge.operators.joins import join_null_safe, look_up
+from scrollgauge.session import shuffle_width
 from scrollgauge.sources.scratch import materialize
 
 
@@ -24,30 +25,41 @@ def running_totals(
     which also disposes of very common ones.
     """
     ranged = materialize(
-        df.repartitionByRange(*by, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_group": F.struct(*by) if by else F.lit(0)}
-        )
+        df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
+    # Hashing the range numbers would give some tasks several ranges and others none.
+    one_range_per_task = ranged.repartitionById(shuffle_width(df.sparkSession), "_range")
+    in_range = Window.partitionBy("_range", *by).orderBy(*order)
+    summed = one_range_per_task.withColumns(
+        {f"_{w}_in_range": _sum_before(w, in_range) for w in weights}
+    )
+    return join_null_safe(summed, _offsets(ranged, weights, by), [*by, "_range"]).select(
+        *df.columns,
+        *((F.col(f"_{w}_offset") + F.col(f"_{w}_in_range")).alias(f"{w}_before") for w in weights),
+        *(f"{w}_total" for w in weights),
+    )
+
+
+def _offsets(ranged: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group and range: the weight of the group's earlier ranges, and of all its ranges.
 
-    # One row per range that a group reaches into, so at most one per shuffle partition.
-    ranges = ranged.groupBy("_group", "_range").agg(*(F.sum(w).alias(w) for w in weights))
-    group = Window.partitionBy("_group")
+    A group has at most one row per shuffle partition, so a single group can be broadcast. Groups
+    may be many, though: their rows are stored, and Spark chooses the join by the stored size.
+    """
+    ranges = ranged.groupBy(*by, "_range").agg(*(F.sum(w).alias(w) for w in weights))
+    group = Window.partitionBy(*by)
     offsets = ranges.select(
-        "_group",
+        *by,
         "_range",
-        *((F.sum(w).over(group.orderBy("_range")) - F.col(w)).alias(f"{w}_before") for w in weights),
+        *(_sum_before(w, group.orderBy("_range")).alias(f"_{w}_offset") for w in weights),
         *(F.sum(w).over(group).alias(f"{w}_total") for w in weights),
     )
+    return materialize(offsets) if by else F.broadcast(offsets)
 
-    so_far = (
-        Window.partitionBy("_group", "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    before = {
-        f"{w}_before": F.col(f"{w}_before") + F.sum(w).over(so_far) - F.col(w) for w in weights
-    }
-    return ranged.join(offsets, ["_group", "_range"]).withColumns(before).drop("_group", "_range")
+
+def _sum_before(weight: str, ordered: WindowSpec) -> Column:
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(weight).over(so_far) - F.col(weight)
 
 
 def with_position(df: DataFrame, order: Sequence[Column]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Changes of a table's shape."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,22 @@ def one_row_each(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def aggregate_each(
+    df: DataFrame,
+    columns: Sequence[str],
+    figures: Callable[[str], Column],
+    name: str,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """One row per group of ``by`` and column: its ``name``, and the struct that ``figures`` gives.
+
+    All columns are aggregated side by side, and only the result is turned into rows.
+    """
+    each = (F.struct(F.lit(c).alias(name), figures(c).alias("figures")) for c in columns)
+    wide = df.groupBy(*by).agg(F.array(*each).alias("columns"))
+    return wide.select(*by, F.inline("columns")).select(*by, name, "figures.*")
+
+
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     """Each row as many times as its positive ``copies`` column says, without that column.
 

@@ -6,19 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_columns
-from scrollgauge.operators.joins import join_null_safe
 from scrollgauge.schema import SUMMARY_KEYS, SUMMARY_MEANS
 
-# Updated summary tables are partitioned by this column. The number of buckets is part of their
-# stored layout: after changing it, drop and rebuild those tables.
-BUCKET = "key_bucket"
-BUCKETS = 16
-
-
-def with_bucket(summaries: DataFrame) -> DataFrame:
-    """Add the storage bucket. All four keys decide it, so one account cannot crowd a bucket."""
-    return summaries.withColumn(BUCKET, F.pmod(F.xxhash64(*SUMMARY_KEYS), BUCKETS).cast("int"))
-
 
 def record_count() -> Column:
     """The aggregate that counts a group's records."""
@@ -56,8 +45,7 @@ def means_over_parts(means: Iterable[str]) -> list[Column]:
     return [F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(m) for m in means]
 
 
-def add_to_totals(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The totals of ``new``, each increased by the stored totals of its key, if there are any."""
-    earlier = join_null_safe(stored.select(*new.columns), new, keys, "left_semi")
+def add_totals(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key of either side, the sum of both sides in each of the other columns of ``new``."""
     sums = (F.sum(column).alias(column) for column in new.columns if column not in keys)
-    return earlier.unionByName(new).groupBy(*keys).agg(*sums)
+    return stored.select(*new.columns).unionByName(new).groupBy(*keys).agg(*sums)

@@ -10,15 +10,9 @@ from pyspark.sql import functions as F
 from scrollgauge import tables
 from scrollgauge.figures import report
 from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules
-from scrollgauge.operators.summaries import (
-    BUCKET,
-    add_to_totals,
-    mean_parts,
-    record_count,
-    summary_inputs,
-    with_bucket,
-)
+from scrollgauge.operators.summaries import add_totals, mean_parts, record_count, summary_inputs
 from scrollgauge.schema import SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_MEANS
+from scrollgauge.sources.keyed import KeyedTable
 from scrollgauge.sources.scratch import materialized
 from scrollgauge.sources.warehouse import Warehouse
 
@@ -35,23 +29,21 @@ def merge_delivery(
     The first delivery creates the table. A ``delivery_id`` that was merged before changes nothing,
     and gives False.
     """
-    totals = with_bucket(
+    totals = (
         summary_inputs(records, rules=rules)
         .groupBy(*SUMMARY_KEYS)
         .agg(*mean_parts(SUMMARY_MEANS), record_count())
     )
-    table = warehouse.partitioned(tables.RUNNING_SUMMARY, _with_means(totals).schema, BUCKET)
-    if table.has_update(delivery_id):
-        report("merge", delivery_id=delivery_id, changed_summaries=0)
-        return False
-
-    with materialized(totals, warehouse.spark) as delivered:
-        stored = table.read(table.partitions_of(delivered))
-        merged = _with_means(add_to_totals(stored, delivered, [*SUMMARY_KEYS, BUCKET]))
-        with materialized(merged, warehouse.spark) as changes:
-            table.upsert(changes, SUMMARY_KEYS, delivery_id)
-            report("merge", delivery_id=delivery_id, changed_summaries=changes.count())
-    return True
+    table = KeyedTable(warehouse, tables.RUNNING_SUMMARY, _with_means(totals).schema, SUMMARY_KEYS)
+    merged_before = table.has_update(delivery_id)
+    if table.is_new():
+        table.upsert(_with_means(totals), delivery_id)
+    elif not merged_before:
+        with materialized(totals, warehouse.spark) as delivered:
+            merged = add_totals(table.matching(delivered), delivered, SUMMARY_KEYS)
+            table.upsert(_with_means(merged), delivery_id)
+    report("merge", delivery_id=delivery_id, merged_before=merged_before)
+    return not merged_before
 
 
 def read_running_summaries(warehouse: Warehouse) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from scrollgauge.operators.cleaning import clean_columns, clean_usage
 from scrollgauge.operators.features import multiclass_frame
 from scrollgauge.operators.reshape import stack
+from scrollgauge.operators.summaries import record_count, summarize_users, summary_inputs
 from scrollgauge.queries.inputs import read_input, summaries_of, tiered_users
 from scrollgauge.reports import audits
-from scrollgauge.schema import SUMMARY_COLUMNS, SUMMARY_KEYS
+from scrollgauge.schema import SUMMARY_KEYS
 
 
 def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +24,8 @@ def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and users at each stage, to see where rows merge, multiply or drop out."""
-    tiered = tiered_users(spark, data_dir, [*SUMMARY_COLUMNS, "record_count"])
-    return audits.layer_row_counts(read_input(spark, data_dir), tiered)
+    bronze = read_input(spark, data_dir)
+    return audits.layer_row_counts(bronze, summarize_users(summary_inputs(bronze), record_count()))
 
 
 def range_profile(spark: SparkSession, data_dir: str) -> DataFrame:

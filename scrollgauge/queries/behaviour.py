@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrollgauge.operators.cleaning import clean_usage
-from scrollgauge.operators.features import BEHAVIOURS
+from scrollgauge.operators.features import FEATURE_SOURCES
 from scrollgauge.operators.summaries import summarize_users, summary_inputs
 from scrollgauge.operators.tiers import assign_tiers
 from scrollgauge.queries.inputs import read_input, tiered_users
-from scrollgauge.reports import behaviour
+from scrollgauge.reports import behaviour, lifestyle
 from scrollgauge.schema import SCORE
 
-_FEATURE_SOURCES = (*BEHAVIOURS, "age", "gender")
-
 
 def heavy_reels_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much likelier users with over an hour of reels a day are to be High."""
@@ -31,18 +28,18 @@ def reels_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behaviour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tier described by the mean of every model feature."""
-    return behaviour.behaviour_profile(tiered_users(spark, data_dir, _FEATURE_SOURCES))
+    return behaviour.behaviour_profile(tiered_users(spark, data_dir, FEATURE_SOURCES))
 
 
 def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each feature goes with High, to set content mix against total screen time."""
-    return behaviour.risk_drivers(tiered_users(spark, data_dir, _FEATURE_SOURCES))
+    return behaviour.risk_drivers(tiered_users(spark, data_dir, FEATURE_SOURCES))
 
 
 def lifestyle_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-risk rate for each value of the lifestyle, account and demographic attributes."""
-    tiered = tiered_users(spark, data_dir, ["user_id", "record_count"])
-    return behaviour.lifestyle_risk_profile(clean_usage(read_input(spark, data_dir)), tiered)
+    tiered = tiered_users(spark, data_dir, ["user_id"])
+    return lifestyle.lifestyle_risk_profile(read_input(spark, data_dir), tiered)
 
 
 def wellbeing_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Model inputs: features, labels, vectors and splits."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +27,11 @@ def binary_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Both feature sets as ordered vectors. Incomplete summaries are left out, or fail ``strict``."""
+    """Both feature sets as ordered vectors. Incomplete rows are left out, or fail ``strict``."""
     tiered = tiered_users(spark, data_dir)
     return union_all(
         features.assemble(feature_set.labelled(tiered), feature_set, strict=strict).select(
-            *SUMMARY_KEYS,
-            F.lit(feature_set.name).alias("feature_set"),
-            vector_to_array(F.col("features")).alias("features"),
-            "label",
+            *SUMMARY_KEYS, F.lit(feature_set.name).alias("feature_set"), "features", "label"
         )
         for feature_set in (features.MULTICLASS, features.BINARY)
     )

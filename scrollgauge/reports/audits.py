@@ -10,10 +10,9 @@ from scrollgauge.functions.numbers import total
 from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules
 from scrollgauge.operators.enrichment import COPIES, weighted_enrichment
 from scrollgauge.operators.features import BINARY
-from scrollgauge.operators.reshape import one_row_each, stack
+from scrollgauge.operators.reshape import aggregate_each, one_row_each, stack, union_all
 from scrollgauge.operators.splits import TEST, TRAIN, split_by_user
 from scrollgauge.schema import SCORE, TIER
-from scrollgauge.sources.literals import from_rows
 
 # The short name under which the range profile shows each column.
 PROFILED_COLUMNS = {"age": "age", "sleep": "sleep_hours_per_night", "bmi": "body_mass_index"}
@@ -38,17 +37,17 @@ def score_stats(summaries: DataFrame) -> DataFrame:
 
 def schema_report(df: DataFrame) -> DataFrame:
     """Each column's position, type, nullability and number of nulls, from one pass."""
-    values = F.array(*(F.count(f"`{name}`") for name in df.columns))
-    counted = df.agg(F.count("*").alias("rows"), values.alias("values"))
-    nulls = counted.select("rows", F.posexplode("values").alias("index", "values")).select(
-        (F.col("index") + 1).alias("position"), (F.col("rows") - F.col("values")).alias("null_rows")
-    )
-    declared = from_rows(
-        df.sparkSession,
-        [(f.name, i, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema, 1)],
-        "column_name string, position int, data_type string, nullable boolean",
-    )
-    return declared.join(nulls, "position").select(*declared.columns, "null_rows")
+
+    def described(name: str) -> Column:
+        field = df.schema[name]
+        return F.struct(
+            F.lit(df.columns.index(name) + 1).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.lit(field.nullable).alias("nullable"),
+            (F.count("*") - F.count(f"`{name}`")).alias("null_rows"),
+        )
+
+    return aggregate_each(df, df.columns, described, "column_name")
 
 
 def cleaning_audit(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -62,14 +61,10 @@ def cleaning_audit(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
             (F.count(raw) - F.count(clean)).alias("rejected_rows"),
             F.count(clean).alias("kept_rows"),
             respelled.cast("bigint").alias("respelled_rows"),
-        ).alias(column)
+        )
 
-    return (
-        bronze.withColumns({f"clean_{column}": rules.cleaned(column) for column in rules.columns})
-        .agg(*map(outcomes, rules.columns))
-        .unpivot([], list(rules.columns), "column_name", "outcomes")
-        .select("column_name", "outcomes.*")
-    )
+    both = bronze.withColumns({f"clean_{name}": rules.cleaned(name) for name in rules.columns})
+    return aggregate_each(both, rules.columns, outcomes, "column_name")
 
 
 def raw_spelling_audit(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -115,35 +110,38 @@ def encoding_audit(tiered: DataFrame) -> DataFrame:
     )
 
 
-def layer_row_counts(bronze: DataFrame, tiered: DataFrame) -> DataFrame:
+def layer_row_counts(bronze: DataFrame, summaries: DataFrame) -> DataFrame:
     """Rows, distinct users and rows without a user at each stage from bronze to the splits.
 
-    ``tiered`` needs ``record_count``: the silver rows that went into each summary.
+    ``summaries`` needs ``record_count``: the silver rows that went into each. Enrichment pairs up
+    the summaries of an account, so its rows follow from their number and needn't be made.
     """
-    once = F.lit(1).alias("rows")
-    enriched = weighted_enrichment(tiered, tiered)
-    layers = {
-        "bronze": bronze.select("user_id", once),
-        "silver": tiered.select("user_id", F.col("record_count").alias("rows")),
-        "summary": tiered.select("user_id", once),
-        "enriched": enriched.select("user_id", F.col(COPIES).alias("rows")),
-    }
+    identified, held = F.col("user_id").isNotNull(), F.count("*")
     fate = F.when(BINARY.is_complete(), F.col("split")).otherwise("skipped")
-    splits = split_by_user(BINARY.derive(tiered)).select(fate.alias("stage"), "user_id", once)
-    counted = (
-        stack(layers, "stage")
-        .unionByName(splits)
-        .groupBy("stage", "user_id")
-        .agg(F.sum("rows").alias("rows"))
-        .groupBy("stage")
+    loaded = bronze.groupBy("user_id").agg(held.alias("bronze"))
+    derived = (
+        split_by_user(BINARY.derive(summaries))
+        .withColumn("fate", fate)
+        .groupBy("user_id")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.count("user_id").alias("distinct_users"),
-            total(F.when(F.col("user_id").isNull(), F.col("rows"))).alias("null_user_rows"),
+            F.sum("record_count").alias("silver"),
+            held.alias("summary"),
+            F.when(identified, held * held).otherwise(held).alias("enriched"),
+            *(F.count_if(F.col("fate") == each).alias(each) for each in ("skipped", TRAIN, TEST)),
+        )
+    )
+
+    def figures(stage: str) -> Column:
+        return F.struct(
+            total(stage).alias("row_count"),
+            F.count_if(identified & (F.col(stage) > 0)).alias("distinct_users"),
+            total(F.when(~identified, F.col(stage))).alias("null_user_rows"),
         )
+
+    return union_all(
+        aggregate_each(per_user, per_user.drop("user_id").columns, figures, "stage")
+        for per_user in (loaded, derived)
     )
-    stages = from_rows(bronze.sparkSession, zip([*layers, "skipped", TRAIN, TEST]), "stage string")
-    return stages.join(counted, "stage", "left").fillna(0)
 
 
 def user_grain_conflicts(tiered: DataFrame) -> DataFrame:

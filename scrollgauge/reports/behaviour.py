@@ -1,4 +1,4 @@
-"""How behaviour and lifestyle go with high risk."""
+"""How behaviour and wellbeing go with high risk."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from scrollgauge.functions.codes import is_high
 from scrollgauge.functions.numbers import exceeds, is_finite
 from scrollgauge.models.evaluation import outcomes_by
-from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules
 from scrollgauge.operators.features import BINARY, finite_values
-from scrollgauge.operators.joins import look_up
 from scrollgauge.operators.ordering import running_totals
+from scrollgauge.operators.reshape import aggregate_each
 from scrollgauge.operators.splits import split_by_user
 from scrollgauge.operators.statistics import area_under_roc, mean_and_median
 from scrollgauge.reports.headcounts import count_summaries
@@ -66,12 +65,9 @@ def behaviour_profile(df: DataFrame, label: str = TIER) -> DataFrame:
 
     def profile(feature: str) -> Column:
         value = F.when(is_finite(F.col(feature)), F.col(feature))
-        figures = F.count(value).alias("value_count"), F.avg(value).alias("mean_value")
-        return F.struct(*figures).alias(feature)
+        return F.struct(F.count(value).alias("value_count"), F.avg(value).alias("mean_value"))
 
-    wide = BINARY.derive(df).groupBy(label).agg(*map(profile, BINARY.columns))
-    long = wide.unpivot(label, list(BINARY.columns), "feature", "profile")
-    return long.select(label, "feature", "profile.*")
+    return aggregate_each(BINARY.derive(df), BINARY.columns, profile, "feature", [label])
 
 
 def risk_drivers(df: DataFrame, label: str = TIER) -> DataFrame:
@@ -93,32 +89,6 @@ def risk_drivers(df: DataFrame, label: str = TIER) -> DataFrame:
     )
 
 
-def lifestyle_risk_profile(
-    silver: DataFrame, tiered: DataFrame, rules: CleaningRules = DEFAULT_RULES
-) -> DataFrame:
-    """Per value of each flag and category: the users who ever held it, and their high-risk rate.
-
-    ``tiered`` needs ``record_count``, by which accounts with very many records are spread out. A
-    user is high risk when any of their summaries is High.
-    """
-    users = (
-        tiered.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.bool_or(is_high()).alias("high"), F.sum("record_count").alias("records"))
-    )
-    records = silver.where(F.col("user_id").isNotNull()).select("user_id", *rules.attributes)
-    as_text = [F.col(column).cast("string").alias(column) for column in rules.attributes]
-    held = (
-        look_up(records, users, ["user_id"], weight="records")
-        .unpivot(["user_id", "high"], as_text, "column_name", "cleaned_value")
-        .distinct()
-    )
-    counted = held.groupBy("column_name", "cleaned_value").agg(
-        F.count("*").alias("total_users"), F.count_if("high").alias("high_risk_users")
-    )
-    return counted.withColumn("high_rate", F.col("high_risk_users") / F.col("total_users"))
-
-
 def wellbeing_means() -> list[Column]:
     """The extra aggregates that summaries need for :func:`wellbeing_by_tier`."""
     return [F.avg(measure).alias(measure) for measure in WELLBEING_MEASURES]

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrollgauge.operators.reshape import stack
+from scrollgauge.operators.reshape import aggregate_each, stack
 from scrollgauge.operators.summaries import record_count
 from scrollgauge.schema import DAILY_MINUTES, FEED_MINUTES, REELS_MINUTES
 
@@ -46,16 +46,7 @@ def approx_usage_quantiles(silver: DataFrame) -> DataFrame:
     def sketch(measure: str) -> Column:
         value = F.when(~F.isnan(measure), F.col(measure))
         quantiles = F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY)
-        return F.struct(F.count(value).alias("value_count"), quantiles.alias("at")).alias(measure)
+        named = (quantiles[index].alias(name) for index, name in enumerate(QUANTILES))
+        return F.struct(F.count(value).alias("value_count"), *named)
 
-    return (
-        silver.groupBy("country")
-        .agg(*map(sketch, QUANTILE_MEASURES))
-        .unpivot("country", list(QUANTILE_MEASURES), "measure", "sketch")
-        .select(
-            "country",
-            "measure",
-            "sketch.value_count",
-            *(F.col("sketch.at")[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
-    )
+    return aggregate_each(silver, QUANTILE_MEASURES, sketch, "measure", ["country"])

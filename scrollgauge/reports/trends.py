@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from scrollgauge.functions.codes import age_band, ordinal_label, tier_of_label
 from scrollgauge.functions.dates import week_start
 from scrollgauge.functions.numbers import total
-from scrollgauge.operators.features import BINARY, finite_values
+from scrollgauge.operators.features import BINARY, FEATURE_SOURCES, finite_values
 from scrollgauge.operators.ordering import running_totals, share_ranked_higher
 from scrollgauge.operators.reshape import stack
 from scrollgauge.operators.statistics import distribution_shift
@@ -14,6 +14,7 @@ from scrollgauge.operators.summaries import summarize_users
 from scrollgauge.operators.tiers import DEFAULT_LIMITS, TierLimits
 from scrollgauge.schema import SCORE, TIER
 from scrollgauge.sources.literals import from_rows
+from scrollgauge.sources.scratch import materialize
 
 ABSENT = "Absent"
 
@@ -45,12 +46,13 @@ def weekly_risk_trend(silver: DataFrame, limits: TierLimits = DEFAULT_LIMITS) ->
     """The High rate of each age band when every week is ranked alone, beside the week before's.
 
     Records without a date are left out. Only counts per week, score and band are ranked, so the
-    weekly summaries are neither sorted nor kept.
+    weekly summaries are never sorted.
     """
     day = F.col("activity_date")
     dated = silver.where(day.isNotNull()).withColumn("week_start", week_start(day))
+    summaries = summarize_users(dated, per=["week_start"]).select("week_start", SCORE, "age")
     per_score = (
-        summarize_users(dated, per=["week_start"])
+        materialize(summaries)
         .groupBy("week_start", SCORE, age_band(F.col("age")).alias("age_band"))
         .count()
         .groupBy("week_start", SCORE)
@@ -71,17 +73,16 @@ def weekly_risk_trend(silver: DataFrame, limits: TierLimits = DEFAULT_LIMITS) ->
         .withColumn("high_rate", F.col("high_summaries") / F.col("summaries"))
     )
     weeks = Window.partitionBy("age_band").orderBy(F.unix_date("week_start"))
-    return rates.withColumn("previous_high_rate", F.max("high_rate").over(weeks.rangeBetween(-7, -7)))
+    week_before = weeks.rangeBetween(-7, -7)
+    return rates.withColumn("previous_high_rate", F.max("high_rate").over(week_before))
 
 
 def feature_drift(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per model feature, how far its finite values have shifted between two sets of summaries."""
-    periods = {
-        "before": finite_values(BINARY.derive(before), BINARY.columns),
-        "after": finite_values(BINARY.derive(after), BINARY.columns),
-    }
-    is_after = F.col("period") == "after"
-    shifts = distribution_shift(stack(periods, "period"), "value", is_after, ["feature"])
+    periods = {"before": before.select(*FEATURE_SOURCES), "after": after.select(*FEATURE_SOURCES)}
+    summaries = materialize(stack(periods, "period"))
+    values = finite_values(BINARY.derive(summaries), BINARY.columns, "period")
+    shifts = distribution_shift(values, "value", F.col("period") == "after", ["feature"])
     return (
         from_rows(before.sparkSession, zip(BINARY.columns), "feature string")
         .join(shifts, "feature", "left")

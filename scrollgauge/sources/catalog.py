@@ -41,6 +41,11 @@ def create_table(
     )
 
 
+def create_view(spark: SparkSession, view: str, query: str) -> None:
+    """Give a SQL query a lasting name, in place of an earlier view of that name."""
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     """Remove a table from the catalog, if it is there."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -1,0 +1,77 @@
+"""Tables with one row per key, in which an upsert writes no more than the rows it changes.
+
+Keys such as user ids are scattered over all of a table's files, so changing them in place would
+rewrite everything each time. Instead, the table ``<name>_changes`` takes each upsert in the next of
+a few slots, and the view ``<name>`` shows each key's row from the highest slot that has one. When
+the slots run out, they are all folded into the first.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from scrollgauge.operators.joins import join_null_safe
+from scrollgauge.sources import catalog
+from scrollgauge.sources.warehouse import Warehouse
+
+# More slots make full rewrites rarer, and leave readers more changes to apply.
+SLOTS = 16
+
+_CURRENT_ROWS = """
+SELECT {columns}
+FROM (SELECT * FROM {log} WHERE slot = 0) folded
+ANTI JOIN (SELECT * FROM {log} WHERE slot > 0) changed ON {same_key}
+UNION ALL
+SELECT {columns}
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY slot DESC) AS _recency
+    FROM {log} WHERE slot > 0)
+WHERE _recency = 1
+"""
+
+
+class KeyedTable:
+    """A warehouse table to upsert into, created if need be. Null keys match null keys.
+
+    Read it with ``warehouse.read(name)``. To empty it, drop the table named by ``log_name``.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str]):
+        self.warehouse = warehouse
+        self.name = name
+        self.log_name = f"{name}_changes"
+        self.keys = keys
+        slotted = StructType([*schema, StructField("slot", IntegerType())])
+        self._log = warehouse.partitioned(self.log_name, slotted, "slot")
+        current_rows = _CURRENT_ROWS.format(
+            log=self._log.table,
+            columns=", ".join(schema.names),
+            keys=", ".join(keys),
+            same_key=" AND ".join(f"folded.{key} <=> changed.{key}" for key in keys),
+        )
+        catalog.create_view(warehouse.spark, warehouse.qualified(name), current_rows)
+
+    def is_new(self) -> bool:
+        """Whether nothing was upserted yet."""
+        return not self._log.last_updated()
+
+    def has_update(self, tag: str) -> bool:
+        """Whether the upsert with this tag is stored."""
+        return self._log.has_update(tag)
+
+    def matching(self, df: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in ``df``."""
+        return join_null_safe(self.warehouse.read(self.name), df, self.keys, "left_semi")
+
+    def upsert(self, changes: DataFrame, tag: str) -> None:
+        """Store ``changes``, one row per key, in place of the rows with those keys; once per tag."""
+        slot = (min(map(int, self._log.last_updated()), default=-1) + 1) % SLOTS
+        rows, replaced = changes, [slot]
+        if slot == 0 and not self.is_new():
+            stored = self.warehouse.read(self.name)
+            unchanged = join_null_safe(stored, changes, self.keys, "left_anti")
+            rows, replaced = unchanged.unionByName(changes), range(SLOTS)
+        slotted = rows.withColumn("slot", F.lit(slot))
+        self._log.replace_partitions(slotted, list(map(str, replaced)), tag)

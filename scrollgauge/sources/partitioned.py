@@ -45,6 +45,11 @@ class PartitionedTable:
         """Whether the update with this tag is stored."""
         return any(self._updates.finished(tag))
 
+    def last_updated(self) -> list[str]:
+        """The partitions that the last update replaced."""
+        last = self._updates.current()
+        return list(self._partitions_in(last)) if last else []
+
     def replace_partitions(self, rows: DataFrame, partitions: Sequence[str], tag: str) -> None:
         """Make ``rows`` the whole content of the given partitions."""
         if not self.has_update(tag):

@@ -2,6 +2,10 @@
 
 A result that several passes read is written there once. Unlike a cache it outlives lost
 executors, every pass sees the very same values, and each pass reads only the columns it needs.
+
+Means are also written here before anything is ranked or shuffled by them. A retried task may add
+up its doubles in another order, and a mean that changed in its last bit would move to another
+partition, to be counted twice or not at all.
 """
 
 import tempfile

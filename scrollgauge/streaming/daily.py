@@ -12,12 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scrollgauge import tables
 from scrollgauge.functions.dates import utc_date
 from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules
-from scrollgauge.operators.summaries import (
-    add_to_totals,
-    mean_parts,
-    means_over_parts,
-    record_count,
-)
+from scrollgauge.operators.summaries import add_totals, mean_parts, means_over_parts, record_count
 from scrollgauge.schema import USAGE_MEANS
 from scrollgauge.sources.scratch import materialized
 from scrollgauge.sources.warehouse import Warehouse
@@ -68,9 +63,9 @@ def start_daily_country_usage(
 
     def apply(batch: DataFrame, tag: str) -> None:
         with materialized(user_day_totals(batch, rules), spark) as new:
-            merged = add_to_totals(totals.read(totals.partitions_of(new)), new, _KEYS)
-            with materialized(merged, spark) as changes:
-                totals.upsert(changes, _KEYS, tag)
+            days = totals.partitions_of(new)
+            merged = add_totals(totals.read(days), new, _KEYS)
+            totals.replace_partitions(merged.hint("rebalance", DAY), days, tag)
         daily.follow(totals, country_days, tag)
 
     return start_updating(arrivals, warehouse, tables.DAILY_COUNTRY_USAGE, apply, every)

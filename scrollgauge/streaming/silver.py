@@ -1,10 +1,13 @@
 """Keeping the latest clean version of each user's day, so resends and corrections count once.
 
-The table is partitioned by day. A micro-batch rewrites only the days that it brings news of,
+The table is partitioned by day. A micro-batch rewrites only the days that it has records for,
 however long the history is, and the table itself is the stream's only state.
 """
 
-from pyspark.sql import DataFrame, Window
+import operator
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,14 +31,17 @@ def latest_versions(arrivals: DataFrame) -> DataFrame:
     return numbered.where(F.col("_age") == 1).drop("_age")
 
 
-def newer_than_stored(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidates whose day is not stored yet, or is stored in an earlier version."""
-    version, stored_version = F.struct(*VERSION_ORDER), F.col("_stored_version")
-    known = stored.select(*DAY_KEYS, version.alias("_stored_version"))
-    return (
-        candidates.join(known, list(DAY_KEYS), "left")
-        .where(stored_version.isNull() | (version > stored_version))
-        .select(*candidates.columns)
+def _unbeaten(
+    rows: DataFrame, rivals: DataFrame, beats: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """The rows for whose day no rival has a version that ``beats`` their own."""
+    version = F.struct(*VERSION_ORDER)
+    rival_keys = [F.col(key).alias(f"_rival_{key}") for key in DAY_KEYS]
+    same_day = [F.col(key) == F.col(f"_rival_{key}") for key in DAY_KEYS]
+    return rows.join(
+        rivals.select(*rival_keys, version.alias("_rival_version")),
+        [*same_day, beats(F.col("_rival_version"), version)],
+        "left_anti",
     )
 
 
@@ -62,12 +68,14 @@ def start_silver_upsert(
     )
 
     def apply(batch: DataFrame, tag: str) -> None:
-        with materialized(batch, spark) as rows:
-            quarantine.replace_partitions(set_aside(rows, tag), [tag], tag)
-            keyed = rows.where(has_keys)
-            news = newer_than_stored(latest_versions(keyed), table.read(table.partitions_of(keyed)))
-            with materialized(clean_usage(news, rules), spark) as changes:
-                table.upsert(changes, DAY_KEYS, tag)
+        quarantine.replace_partitions(set_aside(batch, tag), [tag], tag)
+        latest = clean_usage(latest_versions(batch.where(has_keys)), rules)
+        with materialized(latest, spark) as offered:
+            days = table.partitions_of(offered)
+            stored = table.read(days)
+            staying = _unbeaten(stored, offered, operator.gt)
+            incoming = _unbeaten(offered, stored, operator.ge).hint("rebalance", table.column)
+            table.replace_partitions(staying.unionByName(incoming), days, tag)
 
     return start_updating(arrivals, warehouse, tables.LATEST_USAGE, apply, every)
 

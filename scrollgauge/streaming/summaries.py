@@ -6,14 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scrollgauge import tables
 from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules
-from scrollgauge.operators.summaries import (
-    BUCKET,
-    record_count,
-    summarize_users,
-    summary_inputs,
-    with_bucket,
-)
+from scrollgauge.operators.summaries import record_count, summarize_users, summary_inputs
 from scrollgauge.schema import SUMMARY_KEYS
+from scrollgauge.sources.keyed import KeyedTable
 from scrollgauge.sources.scratch import materialized
 from scrollgauge.sources.warehouse import Warehouse
 from scrollgauge.streaming.runner import start_updating
@@ -29,24 +24,23 @@ def start_user_summary(
     """Summarise a stream of arrivals as the batch job would, however late they come.
 
     Spark's state store holds one row of running sums per summary, and only the summaries that a
-    micro-batch changes are upserted.
+    micro-batch changes are written.
     """
-    summaries = with_bucket(
-        summarize_users(
-            summary_inputs(arrivals, "received_ts", rules=rules),
-            record_count(),
-            F.max("received_ts").alias("last_received_ts"),
-        )
+    summaries = summarize_users(
+        summary_inputs(arrivals, "received_ts", rules=rules),
+        record_count(),
+        F.max("received_ts").alias("last_received_ts"),
     )
-    table = warehouse.partitioned(tables.LIVE_SUMMARY, summaries.schema, BUCKET)
+    table = KeyedTable(warehouse, tables.LIVE_SUMMARY, summaries.schema, SUMMARY_KEYS)
 
     def apply(batch: DataFrame, tag: str) -> None:
+        # The state store must see each batch computed exactly once, even one that is stored.
         with materialized(batch, warehouse.spark) as changes:
-            table.upsert(changes, SUMMARY_KEYS, tag)
+            table.upsert(changes, tag)
 
-    return start_updating(summaries, warehouse, tables.LIVE_SUMMARY, apply, every)
+    return start_updating(summaries, warehouse, table.log_name, apply, every)
 
 
 def read_live_summaries(warehouse: Warehouse) -> DataFrame:
     """The summaries of all arrivals so far, with ``record_count`` and ``last_received_ts``."""
-    return warehouse.read(tables.LIVE_SUMMARY).drop(BUCKET)
+    return warehouse.read(tables.LIVE_SUMMARY)
