@@ -6,11 +6,11 @@ fifth of users High, never flagging anyone is already right four times in five.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrollgauge.figures import report
-from scrollgauge.functions.codes import age_band
+from scrollgauge.functions.codes import age_band, tier_of_label
 from scrollgauge.functions.numbers import total
 from scrollgauge.models.scoring import HIGH_PROBABILITY
 from scrollgauge.operators.ordering import running_totals
@@ -69,6 +69,25 @@ def outcomes_by(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def tier_confusion(scored: DataFrame) -> DataFrame:
+    """A three-class model's rows per true and predicted tier, with their share of either.
+
+    Where the two tiers agree, ``share_of_true`` is the recall and ``share_of_predicted`` the
+    precision.
+    """
+    cells = scored.groupBy(
+        tier_of_label(F.col("label")).alias("true_tier"),
+        tier_of_label(F.col("prediction")).alias("predicted_tier"),
+    ).agg(F.count("*").alias("test_rows"))
+    rows = F.col("test_rows")
+    return cells.withColumns(
+        {
+            f"share_of_{side}": rows / F.sum(rows).over(Window.partitionBy(f"{side}_tier"))
+            for side in ("true", "predicted")
+        }
+    )
+
+
 def segment_stability(scored: DataFrame) -> DataFrame:
     """A binary model's accuracy within each country, gender and age band."""
     dimensions = ["country", "gender", age_band(F.col("age")).alias("age_band")]

@@ -43,12 +43,11 @@ def explain_high_risk(
     )
 
     scored = score(model, features.derive(_mixes(flagged, typical)))
+    accounts = (_account_of(bit, name, typical[name]) for bit, name in enumerate(BEHAVIOURS))
     per_summary = scored.groupBy(*SUMMARY_KEYS).agg(
         _in_mix(_ALL_OWN, HIGH_PROBABILITY).alias(HIGH_PROBABILITY),
         _in_mix(0, HIGH_PROBABILITY).alias("baseline_probability"),
-        F.array(*(_account_of(bit, name, typical[name]) for bit, name in enumerate(BEHAVIOURS))).alias(
-            "behaviours"
-        ),
+        F.array(*accounts).alias("behaviours"),
     )
     strongest = Window.partitionBy(*SUMMARY_KEYS).orderBy(F.desc("contribution"), "behaviour")
     return (

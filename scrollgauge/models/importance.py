@@ -70,5 +70,6 @@ def permutation_importance(model: PipelineModel, test: DataFrame, seed: int = SE
     return from_rows(
         test.sparkSession,
         rows,
-        "feature string, importance double, test_rows bigint, accuracy double, accuracy_drop double",
+        "feature string, importance double, test_rows bigint, "
+        "accuracy double, accuracy_drop double",
     )

@@ -67,12 +67,15 @@ class ModelStore:
             report(f"publishing {name}", alias=alias, version=number)
         return number
 
+    def aliased(self, name: str, alias: str) -> int | None:
+        """The version that an alias points at, or None if it was never set."""
+        pointer = self._alias(name, alias).current()
+        return int(pointer.tag) if pointer else None
+
     def resolve(self, name: str, version: int | str) -> int:
         """The number that ``version`` stands for. Raises LookupError if nothing is stored there."""
-        number = str(version)
-        if number.isidentifier():
-            pointer = self._alias(name, number).current()
-            number = pointer.tag if pointer else ""
+        wanted = str(version)
+        number = str(self.aliased(name, wanted)) if wanted.isidentifier() else wanted
         if not number.isdecimal() or int(number) not in self.versions(name):
             raise LookupError(f"Model {name} has no version {version!r} in {self.root}")
         return int(number)

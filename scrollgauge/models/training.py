@@ -107,7 +107,7 @@ def _balancing_weight(class_rows: Mapping[int, int]) -> Column:
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Do ``work`` for each item, a few at a time: one fit alone leaves cores idle between passes."""
+    """Do ``work`` for each item, a few at a time: a lone fit idles cores between passes."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [each.result() for each in running]

@@ -48,12 +48,14 @@ def cross_validate(
     results = dict(zip(trials, side_by_side(spark, validate, trials), strict=True))
 
     def mean_accuracy(depth: int) -> float | None:
-        known = [results[depth, fold].accuracy for fold in range(folds) if results[depth, fold].rows]
+        outcomes = (results[depth, fold] for fold in range(folds))
+        known = [outcome.accuracy for outcome in outcomes if outcome.rows]
         return fmean(known) if known else None
 
-    best = max(sorted(depths), key=lambda depth: mean_accuracy(depth) or 0)
+    means = {depth: mean_accuracy(depth) for depth in sorted(depths)}
+    best = max(means, key=lambda depth: means[depth] or 0)
     rows = [
-        (depth, fold, examples.train_rows - result.rows, *result, mean_accuracy(depth), depth == best)
+        (depth, fold, examples.train_rows - result.rows, *result, means[depth], depth == best)
         for (depth, fold), result in sorted(results.items())
     ]
     return from_rows(

@@ -10,7 +10,7 @@ from scrollgauge.operators.cleaning import stamp_ingestion
 from scrollgauge.schema import USAGE_SCHEMA
 from scrollgauge.sources.csv_files import read_csv
 from scrollgauge.sources.csv_layouts import read_csv_by_name
-from scrollgauge.sources.csv_lines import LINE_COLUMNS, check_lines
+from scrollgauge.sources.csv_lines import LINE_COLUMNS, check_lines, read_lines
 from scrollgauge.sources.folders import DEFAULT_TAG
 from scrollgauge.sources.scratch import materialized
 from scrollgauge.sources.warehouse import Warehouse
@@ -44,8 +44,19 @@ def ingest_csv_by_name(
     return store_bronze(warehouse, read_csv_by_name(warehouse.spark, path, schema), tag)
 
 
+def ingest_checked_csv(
+    warehouse: Warehouse, path: str, schema: StructType = USAGE_SCHEMA, tag: str = DEFAULT_TAG
+) -> DataFrame:
+    """As :func:`ingest_csv`, but faulty lines go to the quarantine instead of being patched up."""
+    ingest_checked_lines(warehouse, read_lines(warehouse.spark, path), schema, tag)
+    return warehouse.read(tables.BRONZE)
+
+
 def ingest_checked_lines(
-    warehouse: Warehouse, lines: DataFrame, schema: StructType = USAGE_SCHEMA, tag: str = DEFAULT_TAG
+    warehouse: Warehouse,
+    lines: DataFrame,
+    schema: StructType = USAGE_SCHEMA,
+    tag: str = DEFAULT_TAG,
 ) -> DataFrame:
     """Load the sound lines into bronze and the faulty ones into the quarantine, which is returned.
 

@@ -12,7 +12,7 @@ from scrollgauge.figures import report
 from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules
 from scrollgauge.operators.summaries import add_totals, mean_parts, record_count, summary_inputs
 from scrollgauge.schema import SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_MEANS
-from scrollgauge.sources.keyed import KeyedTable
+from scrollgauge.sources.keyed import KeyedTable, read_keyed
 from scrollgauge.sources.scratch import materialized
 from scrollgauge.sources.warehouse import Warehouse
 
@@ -48,4 +48,5 @@ def merge_delivery(
 
 def read_running_summaries(warehouse: Warehouse) -> DataFrame:
     """The summaries of all records merged so far, with their ``record_count``."""
-    return warehouse.read(tables.RUNNING_SUMMARY).select(*SUMMARY_COLUMNS, "record_count")
+    summaries = read_keyed(warehouse, tables.RUNNING_SUMMARY, SUMMARY_KEYS)
+    return summaries.select(*SUMMARY_COLUMNS, "record_count")

@@ -1,6 +1,7 @@
 """From the segmentation to a published model and its stored predictions."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from scrollgauge import tables
 from scrollgauge.figures import report, rows_per_class
+from scrollgauge.models.evaluation import accuracy_by
+from scrollgauge.models.examples import Examples
 from scrollgauge.models.importance import impurity_importance
 from scrollgauge.models.runs import log_run, train_all
-from scrollgauge.models.scoring import HIGH_PROBABILITY, label_risk, prediction_table
+from scrollgauge.models.scoring import HIGH_PROBABILITY, label_risk, prediction_table, score
 from scrollgauge.models.store import PROD, ModelStore
 from scrollgauge.models.training import RISK_BOOSTING, RISK_FOREST, TIER_FOREST, ModelSpec
 from scrollgauge.operators.features import BINARY, complete_rows
@@ -52,6 +55,38 @@ def release_risk_model(warehouse: Warehouse, model: PipelineModel, rows: DataFra
     return store.set_alias(RISK_MODEL, PROD)
 
 
+class Challenge(NamedTuple):
+    """How a new version fared against the one that was prod; None where there was no figure."""
+
+    version: int
+    accuracy: float | None
+    prod_version: int | None
+    prod_accuracy: float | None
+    promoted: bool
+
+
+def challenge_prod(warehouse: Warehouse, model: PipelineModel, examples: Examples) -> Challenge:
+    """Publish the risk model's next version, and make it prod only if it beats the present one.
+
+    Both are judged on the same held-out users, so older figures from other data play no part. The
+    first version has nothing to beat.
+    """
+
+    def accuracy_of(candidate: PipelineModel) -> float | None:
+        return accuracy_by(score(candidate, examples.test)).first().accuracy
+
+    store = ModelStore.of(warehouse)
+    prod = store.aliased(RISK_MODEL, PROD)
+    to_beat = None if prod is None else accuracy_of(store.load(RISK_MODEL, prod))
+    version, accuracy = store.publish(RISK_MODEL, model, examples.rows), accuracy_of(model)
+    promoted = prod is None or (accuracy is not None and accuracy > to_beat)
+    if promoted:
+        store.set_alias(RISK_MODEL, PROD, version)
+    challenge = Challenge(version, accuracy, prod, to_beat, promoted)
+    report("challenge", **challenge._asdict())
+    return challenge
+
+
 def store_predictions(
     warehouse: Warehouse, rows: DataFrame, version: int | str = PROD, tag: str = DEFAULT_TAG
 ) -> DataFrame:
@@ -62,7 +97,9 @@ def store_predictions(
     return stored
 
 
-def score_with_versions(warehouse: Warehouse, summaries: DataFrame, *versions: int | str) -> DataFrame:
+def score_with_versions(
+    warehouse: Warehouse, summaries: DataFrame, *versions: int | str
+) -> DataFrame:
     """Score the complete summaries with each of some published versions of the risk model."""
     store = ModelStore.of(warehouse)
     rows = complete_rows(BINARY.derive(summaries), BINARY)

@@ -58,7 +58,8 @@ CLEANING_AUDIT = sql.union_all(
         count(*) FILTER (raw IS NULL) AS missing_rows,
         count(*) FILTER (raw IS NOT NULL AND clean IS NULL) AS rejected_rows,
         count(clean) AS kept_rows,
-        count(*) FILTER ({"raw <> clean" if column in sql.CATEGORIES else "false"}) AS respelled_rows
+        count(*) FILTER ({"raw <> clean" if column in sql.CATEGORIES else "false"})
+            AS respelled_rows
     FROM (SELECT {column} AS raw, {sql.clean_value(column)} AS clean FROM usage_records)"""
     for column in (*sql.FLAGS, *sql.CATEGORIES, *sql.LIMITS)
 )

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scrollgauge.models.examples import Examples, prepare_examples
+from scrollgauge.operators.features import BINARY, FeatureSet
 from scrollgauge.operators.summaries import record_count, summarize_users, summary_inputs
 from scrollgauge.operators.tiers import assign_tiers
 from scrollgauge.schema import SCORE, SUMMARY_COLUMNS
@@ -43,3 +45,8 @@ def tiered_users(
     """
     summaries = summarize_users(summary_inputs(read_input(spark, data_dir, name)), record_count())
     return assign_tiers(summaries.select(*dict.fromkeys([*columns, SCORE])))
+
+
+def examples_of(spark: SparkSession, data_dir: str, features: FeatureSet = BINARY) -> Examples:
+    """The main period's complete summaries, labelled by tier and split by user."""
+    return prepare_examples(tiered_users(spark, data_dir), features)

@@ -171,7 +171,7 @@ def all_finite(features) -> str:
 
 def feature_values(tiered: str) -> str:
     """One row per summary and each of its ten features; ``value`` is null unless finite."""
-    values = ", ".join(f"CASE WHEN isfinite({f}::DOUBLE) THEN {f}::DOUBLE END" for f in TEN_FEATURES)
+    values = ", ".join(f"if(isfinite({f}::DOUBLE), {f}::DOUBLE, NULL)" for f in TEN_FEATURES)
     return f"""(
     SELECT addiction_risk_level, label,
         unnest({list(TEN_FEATURES)}) AS feature, unnest([{values}]) AS value
@@ -196,7 +196,7 @@ def typed_field(text: str, data_type: str) -> str:
         "DATE": r"\d{4}-\d{2}-\d{2}",
         "VARCHAR": "(?s).*",
     }[data_type]
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {data_type}) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {data_type}), NULL)"
 
 
 SUMMARIES = summarized("usage_records")

@@ -2,31 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrollgauge.models import clusters, evaluation
+from scrollgauge.models import clusters, evaluation, interventions
 from scrollgauge.models.explanations import explain_high_risk
 from scrollgauge.models.forecast import forecast_next_period
 from scrollgauge.models.importance import permutation_importance
 from scrollgauge.models.odds import odds_ratios
 from scrollgauge.models.scoring import score
-from scrollgauge.models.training import RISK_FOREST, fit
+from scrollgauge.models.training import RISK_FOREST, TIER_FOREST, ModelSpec, fit
 from scrollgauge.models.validation import compare_feature_sets, cross_validate
-from scrollgauge.queries.inputs import ARRIVALS, summaries_of, tiered_users
-from scrollgauge.queries.training import examples_of
+from scrollgauge.queries.inputs import ARRIVALS, examples_of, summaries_of, tiered_users
 
 
-def _scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    examples = examples_of(spark, data_dir)
-    return score(fit(RISK_FOREST, examples.train), examples.test)
+def _scored_test_rows(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
+    examples = examples_of(spark, data_dir, spec.features)
+    return score(fit(spec, examples.train), examples.test)
+
+
+def tier_forest_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tiers the three-class forest mixes up, with its recall and precision for each."""
+    return evaluation.tier_confusion(_scored_test_rows(spark, data_dir, TIER_FOREST))
 
 
 def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the risk forest is about as accurate in every country, gender and age band."""
-    return evaluation.segment_stability(_scored_test_rows(spark, data_dir))
+    return evaluation.segment_stability(_scored_test_rows(spark, data_dir, RISK_FOREST))
 
 
 def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether predicted probabilities match true High rates, and what the top deciles catch."""
-    return evaluation.calibration(_scored_test_rows(spark, data_dir))
+    return evaluation.calibration(_scored_test_rows(spark, data_dir, RISK_FOREST))
 
 
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +55,12 @@ def user_risk_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_high_risk(fit(RISK_FOREST, examples.train), examples.rows)
 
 
+def reels_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many summaries each daily limit on reels would touch, and take out of predicted High."""
+    examples = examples_of(spark, data_dir)
+    return interventions.reels_cap_impact(fit(RISK_FOREST, examples.train), examples.rows)
+
+
 def logistic_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's odds ratio for High, with the other features held equal."""
     return odds_ratios(tiered_users(spark, data_dir))

@@ -12,7 +12,8 @@ FAULTY_LINES = rf"""
 WITH judged AS (
     SELECT *, CASE {_LEFTMOST_UNFIT} END AS unfit,
         CASE
-            WHEN len([f FOR f IN raw IF f[1] = '"' AND NOT regexp_matches(f, '^"([^"\\]|\\.)*"')]) > 0
+            WHEN len([f FOR f IN raw
+                IF f[1] = '"' AND NOT regexp_matches(f, '^"([^"\\]|\\.)*"')]) > 0
                 THEN 'broken_quoting'
             WHEN len(fields) < 25 THEN 'too_few_fields'
             WHEN len(fields) > 25 THEN 'too_many_fields'

@@ -62,7 +62,7 @@ def schema_guarded_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     First come the raw records; then the cleaned ones, whose new types are refused; the same with
     the schema change announced; and last the target's own rows, less one column.
     """
-    warehouse, folder = Warehouse.scratch(spark), scratch_folder(spark)
+    warehouse, path = Warehouse.scratch(spark), scratch_folder(spark)
     raw = read_input(spark, data_dir)
     cleaned = clean_usage(raw)
 
@@ -84,7 +84,7 @@ def schema_guarded_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
     name = tables.SILVER
     targets = {
-        "folder": attempts(partial(replace_folder, path=folder), partial(read_folder, spark, folder)),
+        "folder": attempts(partial(replace_folder, path=path), partial(read_folder, spark, path)),
         "table": attempts(partial(warehouse.replace, name), partial(warehouse.read, name)),
     }
     return from_rows(

@@ -2,22 +2,24 @@
 
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrollgauge import tables
 from scrollgauge.models.evaluation import with_split_accuracy
-from scrollgauge.models.examples import Examples, prepare_examples
+from scrollgauge.models.examples import Examples
 from scrollgauge.models.runs import log_run, train_all
 from scrollgauge.models.scoring import HIGH_PROBABILITY, score
 from scrollgauge.models.store import PROD, ModelStore
 from scrollgauge.models.training import RISK_BOOSTING, RISK_FOREST, TIER_FOREST, fit, side_by_side
 from scrollgauge.models.validation import review_versions
-from scrollgauge.operators.features import BINARY, MULTICLASS, FeatureSet
+from scrollgauge.operators.features import MULTICLASS
 from scrollgauge.plans import modelling
-from scrollgauge.queries.inputs import ARRIVALS, summaries_of, tiered_users
+from scrollgauge.queries.inputs import ARRIVALS, examples_of, summaries_of, tiered_users
 from scrollgauge.reports import dashboard
 from scrollgauge.schema import SCORE, SUMMARY_KEYS
+from scrollgauge.sources.literals import from_rows
 from scrollgauge.sources.scratch import materialize
 from scrollgauge.sources.warehouse import Warehouse
 
@@ -25,9 +27,9 @@ from scrollgauge.sources.warehouse import Warehouse
 SMALL_RISK_FOREST = replace(RISK_FOREST, num_trees=10, max_depth=3)
 
 
-def examples_of(spark: SparkSession, data_dir: str, features: FeatureSet = BINARY) -> Examples:
-    """The main period's complete summaries, labelled by tier and split by user."""
-    return prepare_examples(tiered_users(spark, data_dir), features)
+def _shallow_and_full_forest(examples: Examples) -> list[PipelineModel]:
+    specs = SMALL_RISK_FOREST, RISK_FOREST
+    return side_by_side(examples.rows.sparkSession, lambda spec: fit(spec, examples.train), specs)
 
 
 def tier_forest_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,17 @@ def risk_model_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_versions(ModelStore.of(warehouse), modelling.RISK_MODEL, examples)
 
 
+def gated_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the shallow, the full and again the shallow forest; only a better one becomes prod."""
+    warehouse, examples = Warehouse.scratch(spark), examples_of(spark, data_dir)
+    shallow, full = _shallow_and_full_forest(examples)
+    return from_rows(
+        spark,
+        [modelling.challenge_prod(warehouse, each, examples) for each in (shallow, full, shallow)],
+        "version int, accuracy double, prod_version int, prod_accuracy double, promoted boolean",
+    )
+
+
 def gold_risk_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release the risk forest, load it as prod, and store its predictions for held-out users."""
     warehouse, examples = Warehouse.scratch(spark), examples_of(spark, data_dir)
@@ -95,8 +108,7 @@ def prediction_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def pinned_version_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the arrivals' users with a pinned first release and with the prod model after it."""
     warehouse, examples = Warehouse.scratch(spark), examples_of(spark, data_dir)
-    releases = SMALL_RISK_FOREST, RISK_FOREST
-    for model in side_by_side(spark, lambda spec: fit(spec, examples.train), releases):
+    for model in _shallow_and_full_forest(examples):
         modelling.release_risk_model(warehouse, model, examples.rows)
     summaries = materialize(summaries_of(spark, data_dir, ARRIVALS).drop(SCORE))
     return modelling.score_with_versions(warehouse, summaries, 1, PROD)

@@ -9,8 +9,8 @@ from scrollgauge.reports import trends
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move between tiers from one period to the next, newcomers and leavers included."""
-    before, after = (tiered_users(spark, data_dir, ["user_id"], name) for name in (RECORDS, ARRIVALS))
-    return trends.tier_migration(before, after)
+    periods = (tiered_users(spark, data_dir, ["user_id"], name) for name in (RECORDS, ARRIVALS))
+    return trends.tier_migration(*periods)
 
 
 def weekly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +18,11 @@ def weekly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weekly_risk_trend(summary_inputs(read_input(spark, data_dir), "activity_date"))
 
 
+def reels_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each regular user's reels time is rising or falling, and where it now stands."""
+    return trends.reels_escalation(summary_inputs(read_input(spark, data_dir), "activity_date"))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model feature has shifted since the period that the models learned from."""
     before, after = (summaries_of(spark, data_dir, name) for name in (RECORDS, ARRIVALS))

@@ -43,7 +43,8 @@ WITH both_periods AS (
     UNION ALL SELECT feature, value, true FROM {sql.feature_values(_LATER)}),
 shares AS (
     SELECT *,
-        count_if(NOT later) OVER up_to / nullif(count_if(NOT later) OVER everyone, 0) AS share_before,
+        count_if(NOT later) OVER up_to / nullif(count_if(NOT later) OVER everyone, 0)
+            AS share_before,
         count_if(later) OVER up_to / nullif(count_if(later) OVER everyone, 0) AS share_after
     FROM both_periods WHERE value IS NOT NULL
     WINDOW everyone AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value))
@@ -52,3 +53,15 @@ SELECT feature, count(value) FILTER (NOT later) AS n_before, count(value) FILTER
     max(abs(share_before - share_after)) AS ks_distance
 FROM {sql.FEATURE_NAMES} LEFT JOIN shares USING (feature) GROUP BY feature
 """
+
+REELS_TREND_LINES = """
+WITH days AS (
+    SELECT user_id, activity_date, avg(time_on_reels_per_day) AS y,
+        activity_date - max(activity_date) OVER (PARTITION BY user_id) AS x
+    FROM usage_records
+    WHERE user_id IS NOT NULL AND activity_date IS NOT NULL AND isfinite(time_on_reels_per_day)
+    GROUP BY user_id, activity_date)
+SELECT user_id, count(*) AS active_days, max(activity_date) AS last_date, avg(y) AS avg_reels_time,
+    7 * regr_slope(y, x) AS weekly_change, regr_intercept(y, x) AS latest_level
+FROM days GROUP BY user_id HAVING count(*) >= 7
+"""

@@ -21,7 +21,7 @@ WELLBEING_MEASURES = ("sleep_hours_per_night", "exercise_hours_per_week", "body_
 def heavy_reels_lift(
     df: DataFrame, label: str = TIER, minutes: float = HEAVY_REELS_MINUTES
 ) -> DataFrame:
-    """One row: the High rate above ``minutes`` of reels a day, that of the rest, and their ratio."""
+    """One row: the High rate above ``minutes`` of daily reels, that of the rest, their ratio."""
     heavy, high = exceeds(F.col("avg_reels_time"), minutes), is_high(label).cast("int")
     rates = df.agg(
         F.count_if(heavy).alias("heavy_summaries"),

@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from scrollgauge.functions.codes import age_band, ordinal_label, tier_of_label
 from scrollgauge.functions.dates import week_start
-from scrollgauge.functions.numbers import total
+from scrollgauge.functions.numbers import is_finite, total
 from scrollgauge.operators.features import BINARY, FEATURE_SOURCES, finite_values
 from scrollgauge.operators.ordering import running_totals, share_ranked_higher
 from scrollgauge.operators.reshape import stack
 from scrollgauge.operators.statistics import distribution_shift
 from scrollgauge.operators.summaries import summarize_users
 from scrollgauge.operators.tiers import DEFAULT_LIMITS, TierLimits
-from scrollgauge.schema import SCORE, TIER
+from scrollgauge.schema import REELS_MINUTES, SCORE, TIER
 from scrollgauge.sources.literals import from_rows
 from scrollgauge.sources.scratch import materialize
 
 ABSENT = "Absent"
 
+# A line through fewer days than this is mostly noise.
+TREND_DAYS = 7
+
 
 def tier_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     """Users per pair of tiers in two periods, and their share of those who began in that tier.
@@ -77,6 +80,31 @@ def weekly_risk_trend(silver: DataFrame, limits: TierLimits = DEFAULT_LIMITS) ->
     return rates.withColumn("previous_high_rate", F.max("high_rate").over(week_before))
 
 
+def reels_escalation(silver: DataFrame, fewest_days: int = TREND_DAYS) -> DataFrame:
+    """The straight line through each user's daily reels time, to spot use that is building up.
+
+    A day's value is the mean of its finite records, and users with under ``fewest_days`` such days
+    are left out. ``weekly_change`` is the line's slope in minutes a week, and ``latest_level`` its
+    height on the user's last day.
+    """
+    day, reels = F.col("activity_date"), F.col(REELS_MINUTES)
+    days = (
+        silver.where(F.col("user_id").isNotNull() & day.isNotNull() & is_finite(reels))
+        .groupBy("user_id", day)
+        .agg(F.avg(reels).alias("minutes"))
+    )
+    number = F.unix_date(day)
+    slope = F.regr_slope("minutes", number)
+    lines = days.groupBy("user_id").agg(
+        F.count("*").alias("active_days"),
+        F.max(day).alias("last_date"),
+        F.avg("minutes").alias("avg_reels_time"),
+        (7 * slope).alias("weekly_change"),
+        (F.avg("minutes") + slope * (F.max(number) - F.avg(number))).alias("latest_level"),
+    )
+    return lines.where(F.col("active_days") >= fewest_days)
+
+
 def feature_drift(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per model feature, how far its finite values have shifted between two sets of summaries."""
     periods = {"before": before.select(*FEATURE_SOURCES), "after": after.select(*FEATURE_SOURCES)}

@@ -22,6 +22,8 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
 def describe(spark: SparkSession, table: str) -> tuple[str, str]:
     """A table's storage format and its location."""
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    if details["type"] == "VIEW":
+        raise ValueError(f"{table} is a view and has no files of its own")
     return details["provider"].lower(), files.qualify(spark, details["location"])
 
 

@@ -7,6 +7,7 @@ the slots run out, they are all folded into the first.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,26 +33,37 @@ WHERE _recency = 1
 """
 
 
-class KeyedTable:
-    """A warehouse table to upsert into, created if need be. Null keys match null keys.
+def changes_of(name: str) -> str:
+    """The table behind the view ``name``; drop it to start afresh."""
+    return f"{name}_changes"
+
+
+def _current_rows(warehouse: Warehouse, name: str, keys: Sequence[str]) -> str:
+    return _CURRENT_ROWS.format(
+        log=warehouse.qualified(changes_of(name)),
+        columns=", ".join(warehouse.read(changes_of(name)).drop("slot").columns),
+        keys=", ".join(keys),
+        same_key=" AND ".join(f"folded.{key} <=> changed.{key}" for key in keys),
+    )
+
 
-    Read it with ``warehouse.read(name)``. To empty it, drop the table named by ``log_name``.
-    """
+def read_keyed(warehouse: Warehouse, name: str, keys: Sequence[str]) -> DataFrame:
+    """The current row of each key. Unlike the view, this works without a lasting catalog."""
+    return warehouse.spark.sql(_current_rows(warehouse, name, keys))
+
+
+class KeyedTable:
+    """A warehouse table to upsert into, created if need be. Null keys match null keys."""
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str]):
-        self.warehouse = warehouse
-        self.name = name
-        self.log_name = f"{name}_changes"
-        self.keys = keys
+        if warehouse.folder(name).current():
+            raise ValueError(f"{name} is kept by another kind of job; drop it or use another name")
         slotted = StructType([*schema, StructField("slot", IntegerType())])
-        self._log = warehouse.partitioned(self.log_name, slotted, "slot")
-        current_rows = _CURRENT_ROWS.format(
-            log=self._log.table,
-            columns=", ".join(schema.names),
-            keys=", ".join(keys),
-            same_key=" AND ".join(f"folded.{key} <=> changed.{key}" for key in keys),
-        )
-        catalog.create_view(warehouse.spark, warehouse.qualified(name), current_rows)
+        self._log = warehouse.partitioned(changes_of(name), slotted, "slot")
+        self._read = partial(read_keyed, warehouse, name, keys)
+        self._keys = keys
+        view = warehouse.qualified(name)
+        catalog.create_view(warehouse.spark, view, _current_rows(warehouse, name, keys))
 
     def is_new(self) -> bool:
         """Whether nothing was upserted yet."""
@@ -63,15 +75,14 @@ class KeyedTable:
 
     def matching(self, df: DataFrame) -> DataFrame:
         """The stored rows whose key occurs in ``df``."""
-        return join_null_safe(self.warehouse.read(self.name), df, self.keys, "left_semi")
+        return join_null_safe(self._read(), df, self._keys, "left_semi")
 
     def upsert(self, changes: DataFrame, tag: str) -> None:
-        """Store ``changes``, one row per key, in place of the rows with those keys; once per tag."""
+        """Store ``changes``, one row per key, over the rows with those keys; once per tag."""
         slot = (min(map(int, self._log.last_updated()), default=-1) + 1) % SLOTS
         rows, replaced = changes, [slot]
         if slot == 0 and not self.is_new():
-            stored = self.warehouse.read(self.name)
-            unchanged = join_null_safe(stored, changes, self.keys, "left_anti")
+            unchanged = join_null_safe(self._read(), changes, self._keys, "left_anti")
             rows, replaced = unchanged.unionByName(changes), range(SLOTS)
         slotted = rows.withColumn("slot", F.lit(slot))
         self._log.replace_partitions(slotted, list(map(str, replaced)), tag)

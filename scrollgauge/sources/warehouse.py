@@ -80,13 +80,13 @@ class Warehouse:
             raise ValueError(f"A table name is in lower case and starts with its layer: {name!r}")
         return VersionedFolder(self.spark, f"{self.root}/{layer}/{name}")
 
-    def table_names(self) -> list[str]:
+    def table_names(self, *, dropped_too: bool = False) -> list[str]:
         """The stored tables, layer by layer."""
         names = []
         for layer in LAYERS:
             folders = files.list_descending(self.spark, f"{self.root}/{layer}/{layer}_*")
             names += sorted(map(files.name_of, folders))
-        return [name for name in names if self.folder(name).current()]
+        return [name for name in names if dropped_too or self.folder(name).current()]
 
     def exists(self, name: str) -> bool:
         """Whether the catalog has the table."""

@@ -16,7 +16,9 @@ from scrollgauge.schema import ARRIVAL_SCHEMA
 from scrollgauge.sources.warehouse import Warehouse
 
 
-def stream_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_arrivals(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The arrival log as a stream over the Parquet files that land in a folder."""
     reader = spark.readStream.schema(ARRIVAL_SCHEMA)
     if files_per_batch:
@@ -24,7 +26,9 @@ def stream_arrivals(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
-def _writer(rows: DataFrame, warehouse: Warehouse, table: str, every: str | None) -> DataStreamWriter:
+def _writer(
+    rows: DataFrame, warehouse: Warehouse, table: str, every: str | None
+) -> DataStreamWriter:
     checkpoint = f"{warehouse.folder(table).current().path}/_checkpoint"
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
@@ -54,7 +58,7 @@ def start_updating(
 
 
 def drop_orphans(warehouse: Warehouse, table: str, *companions: str) -> None:
-    """If a stream's ``table`` is gone it starts from the beginning, and so must its other tables."""
+    """If a stream's ``table`` is gone it starts afresh, and so must its other tables."""
     if not warehouse.exists(table):
         for companion in companions:
             warehouse.drop(companion)

@@ -8,7 +8,7 @@ from scrollgauge import tables
 from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules
 from scrollgauge.operators.summaries import record_count, summarize_users, summary_inputs
 from scrollgauge.schema import SUMMARY_KEYS
-from scrollgauge.sources.keyed import KeyedTable
+from scrollgauge.sources.keyed import KeyedTable, changes_of, read_keyed
 from scrollgauge.sources.scratch import materialized
 from scrollgauge.sources.warehouse import Warehouse
 from scrollgauge.streaming.runner import start_updating
@@ -38,9 +38,9 @@ def start_user_summary(
         with materialized(batch, warehouse.spark) as changes:
             table.upsert(changes, tag)
 
-    return start_updating(summaries, warehouse, table.log_name, apply, every)
+    return start_updating(summaries, warehouse, changes_of(tables.LIVE_SUMMARY), apply, every)
 
 
 def read_live_summaries(warehouse: Warehouse) -> DataFrame:
     """The summaries of all arrivals so far, with ``record_count`` and ``last_received_ts``."""
-    return warehouse.read(tables.LIVE_SUMMARY)
+    return read_keyed(warehouse, tables.LIVE_SUMMARY, SUMMARY_KEYS)

@@ -4,6 +4,7 @@ import random
 from datetime import UTC, date, datetime, time, timedelta
 from math import inf, nan
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,7 +23,8 @@ REGIONS = pa.schema({"country": pa.string(), "region_name": pa.string()})
 
 # Composed and decomposed accents differ, and the last two sort differently in UTF-16 and UTF-8.
 _COUNTRIES = ["Arn", "arn", "Arn ", "Bel, Isle of", "Cé", "Cé", "", None, "Ａ", "\U0001f30d"]
-_SPELLINGS = ["Male", " mALE ", "female", "non-binary", "\tmale", "Male\xa0", "école  b", "", " ", None]
+_BLANKS = ["", " ", None]
+_SPELLINGS = ["Male", " mALE ", "female", "non-binary", "\tmale", "Male\xa0", "école  b", *_BLANKS]
 _ANSWERS = ["Yes", " y ", "TRUE", "1", "no", "N", "0", "former", "1.0", "\ty", "", None]
 
 
@@ -99,7 +101,9 @@ def numbered_lines(files: dict) -> list[dict]:
     ]
 
 
-def write_data_folder(folder: Path, records=(), arrivals=(), lines=(), legacy=(), regions=()) -> str:
+def write_data_folder(
+    folder: Path, records=(), arrivals=(), lines=(), legacy=(), regions=()
+) -> str:
     write_table(folder / "usage_records.parquet", records, RECORDS)
     write_table(folder / "usage_arrivals.parquet", arrivals, ARRIVALS)
     write_table(folder / "usage_csv_lines.parquet", lines, LINES)
@@ -164,6 +168,21 @@ def awkward_arrivals(count: int, seed: int) -> list[dict]:
     return arrivals
 
 
+class Export(NamedTuple):
+    csv_dir: str
+    data_dir: str
+
+
+def export(folder: Path, seed: int) -> Export:
+    """Awkward records as a CSV folder and, for SQL, as a data folder. CSV has no empty text."""
+    records = [
+        {name: None if value == "" else value for name, value in values.items()}
+        for values in awkward_records(300, seed)
+    ]
+    csv_dir = write_csv(folder / "csv" / "usage.csv", [HEADER, *map(csv_line, records)])
+    return Export(csv_dir, write_data_folder(folder / "data", records))
+
+
 def faulty_lines() -> list[str]:
     plain = csv_line(record())
     unfit = {
@@ -188,7 +207,11 @@ def faulty_lines() -> list[str]:
 
 def awkward_tables() -> dict:
     exported = [csv_line(values) for values in awkward_records(300, seed=2)]
-    lines = {10: [HEADER, *exported[:250]], 9: [HEADER], -3: [HEADER, *exported[250:], *faulty_lines()]}
+    lines = {
+        10: [HEADER, *exported[:250]],
+        9: [HEADER],
+        -3: [HEADER, *exported[250:], *faulty_lines()],
+    }
     layouts = [
         USAGE_SCHEMA.names[::-1],
         [" User_Id", "DEVICE_KIND", "AGE ", "profile_note", "activity_date"],

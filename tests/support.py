@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -60,7 +61,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """A DataFrame has the column names, types and rows that the SQL gives."""
 
     def columns(table):
-        return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
+        return [(f.name, getattr(f.type, "value_type", f.type)) for f in table.schema]
 
     got, wanted = actual.toArrow(), run_sql(sql, data_dir)
     assert columns(got) == columns(wanted), f"{columns(got)} != {columns(wanted)}"
@@ -72,6 +73,12 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage holds."""
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def pairwise_auc(labels, scores) -> float:
     """The area under the ROC curve, from every pair of a positive and a negative row."""
     labels, scores = np.asarray(labels, bool), np.asarray(scores, float)

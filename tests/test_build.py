@@ -14,7 +14,7 @@ from scrollgauge.queries import layers_sql
 from scrollgauge.queries.inputs import read_input
 from scrollgauge.sources import files
 from tests import made_up
-from tests.made_up import HEADER, csv_line
+from tests.made_up import export
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
 SMALL_MODELS = ModelSettings(
@@ -24,16 +24,6 @@ SMALL_MODELS = ModelSettings(
 )
 
 
-def export(folder, seed):
-    """Made-up records as a CSV folder and, for SQL, as a data folder. CSV has no empty text."""
-    records = [
-        {name: None if value == "" else value for name, value in values.items()}
-        for values in made_up.awkward_records(300, seed)
-    ]
-    csv_dir = made_up.write_csv(folder / "csv" / "usage.csv", [HEADER, *map(csv_line, records)])
-    return csv_dir, made_up.write_data_folder(folder / "data", records)
-
-
 def test_a_second_build_gives_the_same_tables(spark, tmp_path):
     csv_dir, data_dir = export(tmp_path, seed=1)
     root, settings = str(tmp_path / "warehouse"), BuildSettings(models=SMALL_MODELS)
@@ -67,7 +57,9 @@ def test_a_stopped_build_resumes_over_an_older_one(spark, tmp_path, monkeypatch,
 
     # Another namespace stands for a new session, which has only the folders to go by.
     source = csv_dir if stage == "bronze" else str(tmp_path / "gone")
-    warehouse = run_build(spark, source, root, namespace=f"after_{stage}", until="countries", resume=True)
+    warehouse = run_build(
+        spark, source, root, namespace=f"resumed_{stage}", until="countries", resume=True
+    )
     countries = warehouse.read(tables.COUNTRY_ENGAGEMENT)
     assert_matches_sql(countries, layers_sql.COUNTRY_ENGAGEMENT, data_dir)
     reused = [step["stage"] for step in reported()["build"] if step["reused"]]
@@ -76,8 +68,9 @@ def test_a_stopped_build_resumes_over_an_older_one(spark, tmp_path, monkeypatch,
 
 def test_gold_steps_can_be_repeated_on_an_enriched_table(spark, warehouse, awkward_dir):
     gold.build_gold(warehouse, summary_inputs(read_input(spark, awkward_dir)))
-    assert_matches_sql(gold.build_segmentation(warehouse), layers_sql.RISK_SEGMENTATION, awkward_dir)
-    assert_matches_sql(gold.enrich_user_engagement(warehouse), layers_sql.ENRICHED_USERS, awkward_dir)
+    segmented, enriched = gold.build_segmentation(warehouse), gold.enrich_user_engagement(warehouse)
+    assert_matches_sql(segmented, layers_sql.RISK_SEGMENTATION, awkward_dir)
+    assert_matches_sql(enriched, layers_sql.ENRICHED_USERS, awkward_dir)
 
 
 def test_merged_deliveries_equal_a_rebuild_and_count_once(spark, warehouse):

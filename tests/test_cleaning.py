@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from scrollgauge.functions import codes
 from scrollgauge.functions.dates import utc_date, week_start
 from scrollgauge.functions.numbers import exceeds, is_finite, percentage
-from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_usage, stamp_ingestion
+from scrollgauge.operators.cleaning import (
+    DEFAULT_RULES,
+    CleaningRules,
+    clean_usage,
+    stamp_ingestion,
+)
 from scrollgauge.queries.inputs import read_input
 from scrollgauge.sources.literals import from_rows
 from tests import made_up
@@ -67,7 +72,10 @@ def test_expression(spark, expression, data_type, given, expected):
 
 def test_utc_date_ignores_the_session_time_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
-    instants = [datetime(2025, 4, 1, 23, 59, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 1, UTC)]
+    instants = [
+        datetime(2025, 4, 1, 23, 59, tzinfo=UTC),
+        datetime(1969, 12, 31, 23, 59, 59, 1, UTC),
+    ]
     assert apply(spark, utc_date, "timestamp", instants) == [each.date() for each in instants]
 
 
@@ -90,7 +98,8 @@ def test_rules_can_be_changed_and_other_columns_pass_through(spark):
         [("Sí", " aRN", -1, " as Is"), ("yes", None, 10**6, None)],
         "vegan string, country string, steps int, other string",
     )
-    assert_same_rows(clean_usage(raw, rules), [(True, "Arn", None, " as Is"), (None, None, 10**6, None)])
+    expected = [(True, "Arn", None, " as Is"), (None, None, 10**6, None)]
+    assert_same_rows(clean_usage(raw, rules), expected)
 
 
 def test_a_missing_column_is_an_error(spark):

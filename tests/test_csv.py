@@ -17,7 +17,10 @@ from tests.support import assert_same_rows
 
 THREE = StructType().add("n", "integer").add("note", "string").add("x", "double")
 RECORDS = made_up.awkward_records(200, seed=5)
-VALUES = [[record[name] if record[name] != "" else None for name in USAGE_SCHEMA.names] for record in RECORDS]
+VALUES = [
+    [record[name] if record[name] != "" else None for name in USAGE_SCHEMA.names]
+    for record in RECORDS
+]
 
 
 @pytest.fixture
@@ -73,7 +76,8 @@ def test_types_are_inferred_from_every_value(spark, tmp_path):
     assert_same_rows(infer_columns(spark, folder), expected)
     inferred = read_csv(spark, folder)
     assert inferred.dtypes == [(name, data_type) for _, name, data_type, _ in expected]
-    assert_same_rows(inferred.select("small", "truth"), [(1, True), (-(2**31), False), (None, True)])
+    typed = [(1, True), (-(2**31), False), (None, True)]
+    assert_same_rows(inferred.select("small", "truth"), typed)
 
 
 def test_inference_needs_a_header_and_reading_needs_plain_types(spark, tmp_path):
@@ -84,7 +88,8 @@ def test_inference_needs_a_header_and_reading_needs_plain_types(spark, tmp_path)
 
 
 def test_reordering_a_files_columns_changes_nothing(spark, tmp_path, small_blocks, as_if_large):
-    layouts = [USAGE_SCHEMA.names, [f" {name.upper()}" for name in ["extra", *USAGE_SCHEMA.names][::-1]]]
+    reordered = [f" {name.upper()}" for name in ["extra", *USAGE_SCHEMA.names][::-1]]
+    layouts = [USAGE_SCHEMA.names, reordered]
     for number, names in enumerate(layouts):
         lines = [",".join(names), *(csv_line(record, names) for record in RECORDS)]
         write_csv(tmp_path / f"exporter {number}" / "usage.csv", lines)

@@ -5,18 +5,13 @@ from pyspark.sql import functions as F
 from scrollgauge.operators.enrichment import attach_tiers
 from scrollgauge.operators.joins import join_null_safe, look_up
 from scrollgauge.operators.reshape import COPIES_PER_CHUNK, repeat_rows
-from scrollgauge.reports.countries import country_engagement, country_risk_ranking
 from scrollgauge.operators.summaries import summarize_users
 from scrollgauge.operators.tiers import assign_tiers
+from scrollgauge.reports.countries import country_engagement, country_risk_ranking
 from scrollgauge.schema import TIER, TIERS
 from scrollgauge.sources.literals import from_rows
 from tests import made_up
-from tests.support import assert_same_rows, plan_of
-
-
-def largest_task_share(df):
-    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+from tests.support import assert_same_rows, largest_task_share, plan_of
 
 
 def test_null_keys_match(spark):
@@ -56,7 +51,8 @@ def test_enrichment_equals_a_plain_left_join_and_drops_stale_tiers(spark):
     segmentation = from_rows(spark, zip(users, tiers, strict=True), f"user_id int, {TIER} string")
     summaries = from_rows(spark, enumerate([*users, 4]), "n int, user_id int")
     stale = summaries.withColumn(TIER, F.lit("stale"))
-    assert_same_rows(attach_tiers(stale, segmentation), summaries.join(segmentation, "user_id", "left"))
+    plain = summaries.join(segmentation, "user_id", "left")
+    assert_same_rows(attach_tiers(stale, segmentation), plain)
 
 
 def test_one_user_with_two_ages_is_four_rows_but_one_ranked_user(spark):

@@ -1,0 +1,69 @@
+"""Tables with one row per key: upserts, folding and restarts."""
+
+import random
+
+import pytest
+
+from scrollgauge.sources import keyed
+from scrollgauge.sources.keyed import KeyedTable, changes_of
+from scrollgauge.sources.literals import from_rows
+from scrollgauge.sources.warehouse import Warehouse
+from tests.support import assert_same_rows
+
+NAME = "gold_things"
+
+
+def things(spark, *rows):
+    return from_rows(spark, rows, "key int, value int")
+
+
+def open_table(warehouse):
+    return KeyedTable(warehouse, NAME, things(warehouse.spark).schema, ["key"])
+
+
+def test_upserts_behave_like_a_dictionary_across_folds(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "SLOTS", 3)
+    draw, expected = random.Random(0), {}
+    for number, size in enumerate([4, 2, 0, 3, 1, 2, 0, 5]):
+        changes = dict.fromkeys(draw.sample([None, *range(6)], size), number)
+        open_table(warehouse).upsert(things(spark, *changes.items()), str(number))
+        expected |= changes
+        assert_same_rows(spark.sql(f"SELECT * FROM {warehouse.qualified(NAME)}"), expected.items())
+
+
+def test_an_upsert_writes_only_its_own_rows_until_the_slots_run_out(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "SLOTS", 2)
+    table = open_table(warehouse)
+    table.upsert(things(spark, *((key, 0) for key in range(100))), "load")
+    first_files = set(warehouse.read(changes_of(NAME)).inputFiles())
+
+    table.upsert(things(spark, (1, 1)), "change")
+    assert first_files < set(warehouse.read(changes_of(NAME)).inputFiles())
+    assert warehouse.read(changes_of(NAME)).count() == 101
+
+    table.upsert(things(spark, (2, 2)), "fold")
+    assert warehouse.read(changes_of(NAME)).count() == 100
+
+
+def test_a_repeated_tag_changes_nothing_in_a_new_session(spark, warehouse):
+    table = open_table(warehouse)
+    table.upsert(things(spark, (1, 1), (None, 1)), "first")
+    table.upsert(things(spark, (None, 2)), "second")
+
+    # Another namespace stands for a new session, which has only the folders to go by.
+    reopened = open_table(Warehouse.open(spark, warehouse.root, f"{warehouse.namespace}_again"))
+    reopened.upsert(things(spark, (None, 1)), "first")
+    assert_same_rows(reopened.matching(things(spark, (None, 0), (9, 0))), [(None, 2)])
+
+
+def test_a_plain_table_of_the_same_name_is_not_replaced(spark, warehouse):
+    warehouse.replace(NAME, things(spark, (1, 1)))
+    with pytest.raises(ValueError, match="another kind of job"):
+        open_table(warehouse)
+    assert_same_rows(warehouse.read(NAME), [(1, 1)])
+
+
+def test_the_view_cannot_be_replaced_as_a_table(spark, warehouse):
+    open_table(warehouse)
+    with pytest.raises(ValueError, match="is a view"):
+        warehouse.replace(NAME, things(spark))

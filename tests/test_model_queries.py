@@ -84,6 +84,39 @@ def test_tier_forest_beats_the_commonest_tier(spark, supplied_dir, reported):
     assert reported()["publishing tier_forest"] == [{"version": 1}]
 
 
+def test_the_tier_forest_seldom_confuses_high_and_low(spark, supplied_dir):
+    cells = run(insights.tier_forest_confusion, spark, supplied_dir)
+    rows = expected_examples(supplied_dir, multiclass=True)
+    per_tier = rows[rows.split == "test"].addiction_risk_level.value_counts()
+    assert cells.groupby("true_tier").test_rows.sum().to_dict() == per_tier.to_dict()
+    for side in ("true", "predicted"):
+        whole = cells.groupby(f"{side}_tier").test_rows.transform("sum")
+        assert np.allclose(cells[f"share_of_{side}"], cells.test_rows / whole)
+
+    shares = cells.set_index(["true_tier", "predicted_tier"]).share_of_true
+    assert all(shares[tier, tier] >= 0.7 for tier in per_tier.index)
+    assert shares.get(("High", "Low"), 0) <= 0.02
+
+
+def test_only_a_better_model_is_promoted(spark, supplied_dir, predictions):
+    first, second, third = training.gated_model_promotion(spark, supplied_dir).collect()
+    shallow, full = first.accuracy, pytest.approx(predictions.correct.mean())
+    assert first == (1, shallow, None, None, True)
+    assert second == (2, full, 1, shallow, True)
+    assert third == (3, shallow, 2, full, False)
+
+
+def test_tighter_reels_caps_relieve_more_users(spark, supplied_dir, examples):
+    result = run(insights.reels_cap_impact, spark, supplied_dir).sort_values("cap_minutes")
+    for row in result.itertuples():
+        excess = examples.avg_reels_time - row.cap_minutes
+        assert row.capped_summaries == (excess > 0).sum()
+        assert row.avg_minutes_saved == pytest.approx(excess[excess > 0].mean())
+        assert row.high_after <= row.high_before <= row.capped_summaries
+    assert result.share_of_high_relieved.is_monotonic_decreasing
+    assert 0 < result.share_of_high_relieved.max() <= 1
+
+
 def test_boosting_is_accurate_on_both_splits(spark, supplied_dir, examples):
     result = run(training.risk_boosting_training, spark, supplied_dir)
     assert_same_columns(result, examples, [*KEYS, "split", "label"])
@@ -209,7 +242,8 @@ def test_all_features_beat_screen_time_alone(spark, supplied_dir, predictions):
     assert (result.test_rows == len(predictions)).all()
     assert (result.auc >= 0.85).all() and (result.accuracy >= 0.80).all()
     assert result.auc["all"] > result.auc["time"]
-    assert result.auc["all"] == pytest.approx(pairwise_auc(predictions.label, predictions[PROBABILITY]))
+    by_pairs = pairwise_auc(predictions.label, predictions[PROBABILITY])
+    assert result.auc["all"] == pytest.approx(by_pairs)
 
 
 def test_shuffling_reels_time_costs_the_most_accuracy(spark, supplied_dir, predictions):
@@ -295,6 +329,9 @@ ROWS_WITHOUT_DATA = {
     training.risk_model_publishing: 2,
     training.prediction_dashboard: 1,
     training.pinned_version_scoring: 0,
+    training.gated_model_promotion: 3,
+    insights.tier_forest_confusion: 0,
+    insights.reels_cap_impact: 5,
     insights.segment_stability: 0,
     insights.risk_calibration: 0,
     insights.forest_cross_validation: 8,

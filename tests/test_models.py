@@ -14,6 +14,7 @@ from scrollgauge.models.clusters import behaviour_clusters
 from scrollgauge.models.examples import prepare_examples
 from scrollgauge.models.explanations import explain_high_risk
 from scrollgauge.models.importance import permutation_importance, with_donor
+from scrollgauge.models.interventions import reels_cap_impact, with_reels_cap
 from scrollgauge.models.odds import odds_ratios
 from scrollgauge.models.runs import log_run, train_and_evaluate
 from scrollgauge.models.scoring import HIGH_PROBABILITY, score
@@ -22,9 +23,10 @@ from scrollgauge.models.training import RISK_BOOSTING, RISK_FOREST, TIER_FOREST,
 from scrollgauge.operators.features import BEHAVIOURS, BINARY
 from scrollgauge.operators.summaries import summarize_users
 from scrollgauge.operators.tiers import assign_tiers
-from scrollgauge.plans.modelling import release_risk_model
+from scrollgauge.plans.modelling import RISK_MODEL, challenge_prod, release_risk_model
 from scrollgauge.queries.inputs import tiered_users
 from scrollgauge.schema import SUMMARY_KEYS
+from scrollgauge.sources.literals import from_rows
 from scrollgauge.streaming.risk import start_risk_scoring
 from scrollgauge.streaming.runner import stream_arrivals
 from tests import made_up
@@ -76,7 +78,8 @@ def test_a_fit_does_not_depend_on_how_the_rows_lie(spark, awkward_dir):
 def test_a_class_without_train_rows_still_has_a_probability(tiered, spec):
     rows = prepare_examples(tiered, spec.features).rows
     model = fit(replace(spec, num_trees=2), rows.where("label = 0"))
-    [(probability, prediction)] = score(model, rows).select("probability", "prediction").distinct().collect()
+    answers = score(model, rows).select("probability", "prediction")
+    [(probability, prediction)] = answers.distinct().collect()
     assert len(probability) == spec.features.classes and prediction == 0
     assert spec.boosted or probability[-1] == 0
 
@@ -136,7 +139,7 @@ def test_contributions_average_over_every_order_of_change(model, examples):
     account = {row.behaviour: row for row in explained if row.user_id == explained[0].user_id}
 
     def probability(own):
-        values = [account[b].user_value if b in own else account[b].typical_value for b in BEHAVIOURS]
+        values = [account[b]["user_value" if b in own else "typical_value"] for b in BEHAVIOURS]
         minutes, _, feed, reels, length = values
         ratios = [part / (minutes + 1e-6) for part in (reels, feed, length)]
         return model.stages[-1].predictProbability(Vectors.dense(*values, *ratios, 0.3, 0))[1]
@@ -149,6 +152,34 @@ def test_contributions_average_over_every_order_of_change(model, examples):
     assert account["avg_reels_time"].position == 1
 
 
+def test_a_reels_cap_shortens_the_day_and_its_sessions(spark):
+    columns = "avg_reels_time double, avg_daily_minutes double, avg_session_length double"
+    usage = [(100, 200, 10), (60, 200, 10), (100, 80, 8), (100, 0, 10), (100, -5, 10)]
+    assert_same_rows(
+        with_reels_cap(from_rows(spark, usage, columns), F.lit(60)),
+        [(60, 160, 8, 40), (60, 200, 10, 0), (60, 60, 6, 40), (60, 0, 10, 40), (60, -5, 10, 40)],
+    )
+
+
+def test_cap_impact_equals_scoring_each_cap_alone(model, examples):
+    def high(rows):
+        return score(model, BINARY.derive(rows)).where("prediction = 1").count()
+
+    expected = []
+    for cap in (70, 500):
+        above = examples.rows.where(F.col("avg_reels_time") > cap)
+        before, after = high(above), high(with_reels_cap(above, F.lit(cap)))
+        expected.append((cap, above.count(), before, after, (before - after) / high(examples.rows)))
+    impact = reels_cap_impact(model, examples.rows, caps=(70, 500))
+    assert_same_rows(impact.drop("avg_minutes_saved"), expected)
+
+
+def test_an_equal_challenger_is_kept_but_leaves_prod_alone(warehouse, model, examples):
+    assert [challenge_prod(warehouse, model, examples).promoted for _ in range(2)] == [True, False]
+    store = ModelStore.of(warehouse)
+    assert (store.versions(RISK_MODEL), store.resolve(RISK_MODEL, "prod")) == ([1, 2], 1)
+
+
 def test_constant_features_have_even_odds_and_one_class_has_none(spark, tiered):
     ratios = dict(odds_ratios(tiered).select("term", "odds_ratio").collect())
     assert ratios["age"] == ratios["avg_daily_minutes"] == 1
@@ -167,7 +198,9 @@ def test_few_distinct_points_each_get_a_cluster(spark, points):
     assert_same_rows(clustered.select("user_id", "cluster_id", "squared_distance"), expected)
 
 
-def test_arrivals_are_scored_like_summaries_of_one_record(spark, warehouse, tmp_path, model, examples):
+def test_arrivals_are_scored_like_summaries_of_one_record(
+    spark, warehouse, tmp_path, model, examples
+):
     release_risk_model(warehouse, model, examples.rows)
     keen = {"time_on_reels_per_day": 99.0, "time_on_feed_per_day": 40.0}
     files = [

@@ -16,7 +16,10 @@ from tests.support import assert_same_rows, pairwise_auc, rows_of, run_sql
 
 _draw = random.Random(3)
 SAMPLES = {
-    "ties": ([_draw.randrange(9) for _ in range(400)], [_draw.randrange(3, 12) for _ in range(301)]),
+    "ties": (
+        [_draw.randrange(9) for _ in range(400)],
+        [_draw.randrange(3, 12) for _ in range(301)],
+    ),
     "smooth": ([_draw.gauss(0, 1) for _ in range(500)], [_draw.gauss(1, 2) for _ in range(200)]),
     None: ([1, 2], [3, 4]),
 }
@@ -35,7 +38,8 @@ def samples(spark, as_if_large):
 
 def test_auc_counts_every_pair(samples):
     expected = [
-        (group, pairwise_auc([0] * len(a) + [1] * len(b), a + b)) for group, (a, b) in SAMPLES.items()
+        (group, pairwise_auc([0] * len(a) + [1] * len(b), a + b))
+        for group, (a, b) in SAMPLES.items()
     ]
     result = area_under_roc(samples, "v", F.col("second"), ["g"])
     assert_same_rows(result, [*expected, ("one-sided", None)])
@@ -73,7 +77,7 @@ def test_estimated_users_are_close_in_every_period(spark, data_dir):
 
 def test_estimated_users_stay_close_in_large_overlapping_periods(spark):
     def period(start, end):
-        return spark.range(start, end).select(F.lit("Arn").alias("country"), F.col("id").alias("user_id"))
+        return spark.range(start, end).toDF("user_id").withColumn("country", F.lit("Arn"))
 
     result = approx_country_users({"a": period(0, 600_000), "b": period(400_000, 1_000_000)})
     users = dict(result.select("period", "approx_users").collect())
@@ -100,7 +104,8 @@ def test_estimated_quantiles_are_close_in_rank(spark, data_dir):
                 continue
             slack = 0.002 + 1 / len(values)
             assert estimate in values
-            assert (values < estimate).mean() - slack <= share <= (values <= estimate).mean() + slack
+            below, up_to = (values < estimate).mean(), (values <= estimate).mean()
+            assert below - slack <= share <= up_to + slack
 
 
 def test_estimated_tiers_differ_only_near_the_limits(spark, data_dir):

@@ -27,7 +27,8 @@ def feed(spark, warehouse, tmp_path):
 
     def run(start, *files, **options):
         for rows in files:
-            made_up.write_table(landing / f"{len(list(landing.iterdir()))}.parquet", rows, made_up.ARRIVALS)
+            number = len(list(landing.iterdir()))
+            made_up.write_table(landing / f"{number}.parquet", rows, made_up.ARRIVALS)
         arrivals = stream_arrivals(spark, str(landing), files_per_batch=1)
         start(warehouse, arrivals, **options).awaitTermination()
 
@@ -80,11 +81,18 @@ def test_the_latest_version_of_a_day_wins_whenever_it_comes(warehouse, feed, sto
     )
     stop_after_one_write(
         silver.start_silver_upsert,
-        [arrival(4), arrival(5, on=1), arrival(6, on=1, age=5), arrival(7, on=2), arrival(8, activity_date=None)],
+        [
+            arrival(4),
+            arrival(5, on=1),
+            arrival(6, on=1, age=5),
+            arrival(7, on=2),
+            arrival(9, on=2),
+            arrival(8, activity_date=None),
+        ],
     )
-    stored = silver.read_latest_usage(warehouse).select("activity_date", "arrival_id", "age", "gender")
+    stored = silver.read_latest_usage(warehouse)
     expected = [(day(0), 1, None, "Male"), (day(1), 6, None, "Female"), (day(2), 9, 30, "Female")]
-    assert_same_rows(stored, expected)
+    assert_same_rows(stored.select("activity_date", "arrival_id", "age", "gender"), expected)
     assert_same_rows(warehouse.read(tables.ARRIVAL_QUARANTINE).select("arrival_id"), [(3,), (8,)])
 
 
@@ -126,16 +134,15 @@ def test_late_days_extend_and_join_streaks(warehouse, feed, stop_after_one_write
         *(heavy(30 + on, on, user_id=None) for on in range(3)),
         heavy(40, 3, minutes=60.0, user_id=2),
     ]
-    feed(start, [*(heavy(on, on) for on in (0, 1, 2, 4, 5, 6)), *others], [heavy(7, 1, minutes=5.0)])
-    assert_same_rows(
-        streaks.read_streaks(warehouse), [(1, day(0), day(2), 3, 90.0), (1, day(4), day(6), 3, 90.0)]
-    )
+    with_a_gap = [heavy(on, on) for on in (0, 1, 2, 4, 5, 6)]
+    feed(start, [*with_a_gap, *others], [heavy(7, 1, minutes=5.0)])
+    apart = [(1, day(0), day(2), 3, 90.0), (1, day(4), day(6), 3, 90.0)]
+    assert_same_rows(streaks.read_streaks(warehouse), apart)
 
     stop_after_one_write(start, [heavy(8, 3), heavy(9, 3), heavy(10, 0, minutes=nan, user_id=2)])
     feed(start, [heavy(11, 1, minutes=200.0)])
-    assert_same_rows(
-        streaks.read_streaks(warehouse), [(1, day(0), day(6), 7, 200.0), (2, day(0), day(2), 3, nan)]
-    )
+    joined = [(1, day(0), day(6), 7, 200.0), (2, day(0), day(2), 3, nan)]
+    assert_same_rows(streaks.read_streaks(warehouse), joined)
 
 
 def test_dropping_a_streams_table_starts_it_from_the_beginning(warehouse, feed):
@@ -161,7 +168,8 @@ def test_a_stream_with_an_interval_keeps_running(spark, warehouse, tmp_path):
     query = summaries.start_user_summary(warehouse, arrivals, every="100 milliseconds")
     try:
         for count in (1, 2):
-            made_up.frame(spark, [arrival(count)], made_up.ARRIVALS).write.parquet(str(landing), "append")
+            landed = made_up.frame(spark, [arrival(count)], made_up.ARRIVALS)
+            landed.write.parquet(str(landing), "append")
             query.processAllAvailable()
             assert summaries.read_live_summaries(warehouse).first().record_count == count
     finally:

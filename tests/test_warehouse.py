@@ -56,7 +56,8 @@ def test_a_table_can_be_replaced_from_itself(spark, tmp_path, fmt):
 def test_only_announced_schema_changes_are_written(spark, warehouse):
     rows = things(spark, (1, "a", 1))
     warehouse.replace(NAME, rows)
-    for changed in (rows.drop("value"), rows.withColumn("key", rows.value), rows.withColumn("new", rows.key)):
+    retyped, widened = rows.withColumn("key", rows.value), rows.withColumn("new", rows.key)
+    for changed in (rows.drop("value"), retyped, widened):
         with pytest.raises(SchemaChangeError):
             warehouse.replace(NAME, changed)
     assert_same_rows(warehouse.read(NAME), rows)
