@@ -44,27 +44,26 @@ def reels_cap_impact(
     caps: Sequence[int] = REELS_CAPS,
     features: FeatureSet = BINARY,
 ) -> DataFrame:
-    """Per cap: the summaries above it, how many of those are predicted High without and with it.
+    """Per cap: the summaries above it, those of them predicted High, and those who stay High.
 
     ``share_of_high_relieved`` sets the difference against all ``rows`` predicted High, and
-    ``avg_minutes_saved`` is the reels time that a capped summary loses per day.
+    ``avg_minutes_saved`` is the reels time that a capped summary loses per day. Trees need not
+    answer lower for less use, so a few summaries may turn High: they count as ``newly_high``.
     """
-    before = materialize(score(model, rows).select(*FEATURE_SOURCES, "prediction"))
-    all_high = before.where(F.col("prediction") == 1).count()
+    high, was_high, cap = F.col("prediction") == 1, F.col("was_high"), F.col("cap_minutes")
+    before = materialize(score(model, rows).select(*FEATURE_SOURCES, high.alias("was_high")))
+    all_high = before.where(was_high).count()
 
-    cap = F.col("cap_minutes")
-    above = (
-        before.withColumnRenamed("prediction", "uncapped")
-        .withColumn("cap_minutes", F.explode(F.lit(list(caps))))
-        .where(F.col("avg_reels_time") > cap)
-    )
+    under_each_cap = before.withColumn("cap_minutes", F.explode(F.lit(list(caps))))
+    above = under_each_cap.where(F.col("avg_reels_time") > cap)
     outcomes = (
         score(model, features.derive(with_reels_cap(above, cap)))
         .groupBy("cap_minutes")
         .agg(
             F.count("*").alias("capped_summaries"),
-            F.sum("uncapped").alias("high_before"),
-            F.sum("prediction").alias("high_after"),
+            F.count_if(was_high).alias("high_before"),
+            F.count_if(was_high & high).alias("high_after"),
+            F.count_if(~was_high & high).alias("newly_high"),
             F.avg("minutes_saved").alias("avg_minutes_saved"),
         )
     )
@@ -72,6 +71,6 @@ def reels_cap_impact(
     return (
         from_rows(rows.sparkSession, zip(caps), "cap_minutes int")
         .join(outcomes, "cap_minutes", "left")
-        .fillna(0, ["capped_summaries", "high_before", "high_after"])
+        .fillna(0, ["capped_summaries", "high_before", "high_after", "newly_high"])
         .withColumn("share_of_high_relieved", F.try_divide(relieved, F.lit(all_high)))
     )

@@ -163,13 +163,16 @@ def test_a_reels_cap_shortens_the_day_and_its_sessions(spark):
 
 def test_cap_impact_equals_scoring_each_cap_alone(model, examples):
     def high(rows):
-        return score(model, BINARY.derive(rows)).where("prediction = 1").count()
+        flagged = score(model, BINARY.derive(rows)).where("prediction = 1")
+        return {row.user_id for row in flagged.collect()}
 
     expected = []
     for cap in (70, 500):
         above = examples.rows.where(F.col("avg_reels_time") > cap)
         before, after = high(above), high(with_reels_cap(above, F.lit(cap)))
-        expected.append((cap, above.count(), before, after, (before - after) / high(examples.rows)))
+        sizes = map(len, (before, before & after, after - before))
+        relieved = len(before - after) / len(high(examples.rows))
+        expected.append((cap, above.count(), *sizes, relieved))
     impact = reels_cap_impact(model, examples.rows, caps=(70, 500))
     assert_same_rows(impact.drop("avg_minutes_saved"), expected)
 
