@@ -14,9 +14,12 @@ from scrollgauge.schema import SUMMARY_KEYS, TIER
 from scrollgauge.sources.literals import from_rows
 from scrollgauge.sources.scratch import materialize
 
+# A search ends when no centre moves further than this many standard deviations.
+SETTLED_WITHIN = 0.01
+
 
 def behaviour_clusters(
-    tiered: DataFrame, clusters: int = 5, starts: int = 3, seed: int = SEED
+    tiered: DataFrame, clusters: int = 5, starts: int = 2, seed: int = SEED
 ) -> DataFrame:
     """Group the summaries with finite usage means by k-means, and show each group's High rate.
 
@@ -53,7 +56,7 @@ def _assign(points: DataFrame, clusters: int, seeds: range) -> DataFrame:
     vectors = points.withColumn("features", array_to_vector(F.col("point"))).persist()
 
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=100, tol=1e-3)
+        kmeans = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=100, tol=SETTLED_WITHIN)
         return kmeans.setPredictionCol("cluster").fit(vectors)
 
     try:

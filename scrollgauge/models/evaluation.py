@@ -116,10 +116,12 @@ def calibration(scored: DataFrame) -> DataFrame:
     ranked = running_totals(rows, order, ["rows", "label"])
     decile = (F.expr("rows_before * 10 div rows_total") + 1).cast("int")
     caught = F.max(F.col("label_before") + F.col("label"))
+    # Summation error must not lift a decile of equal probabilities above the one before it.
+    lowest, mean, highest = (figure(HIGH_PROBABILITY) for figure in (F.min, F.avg, F.max))
     return ranked.groupBy(decile.alias("decile")).agg(
         F.count("*").alias("test_rows"),
         F.sum("label").alias("high_rows"),
-        F.avg(HIGH_PROBABILITY).alias("mean_probability"),
+        F.greatest(lowest, F.least(mean, highest)).alias("mean_probability"),
         F.avg("label").alias("high_rate"),
         F.try_divide(caught, F.max("label_total")).alias("cumulative_recall"),
     )

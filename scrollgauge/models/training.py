@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from scrollgauge.figures import log, report, rows_per_class
 from scrollgauge.operators.features import BINARY, MULTICLASS, FeatureSet
 from scrollgauge.schema import SUMMARY_KEYS
+from scrollgauge.sources.scratch import checkpoint
 
 # Every partition ships split statistics at every tree level, which limits how many are useful.
 ROWS_PER_PARTITION = 100_000
@@ -48,7 +49,9 @@ class ModelSpec:
         if self.boosted:
             return GBTClassifier(maxIter=self.num_trees, stepSize=0.1, **shared)
         # Remembering each row's node spares a walk from the root of every tree at every level.
-        return RandomForestClassifier(numTrees=self.num_trees, cacheNodeIds=True, **shared)
+        return RandomForestClassifier(
+            numTrees=self.num_trees, cacheNodeIds=True, checkpointInterval=20, **shared
+        )
 
 
 TIER_FOREST = ModelSpec("tier_forest", MULTICLASS)
@@ -79,11 +82,8 @@ def fit(spec: ModelSpec, train: DataFrame) -> PipelineModel:
         F.col("label").alias("label", metadata=classes),
         (_balancing_weight(class_rows) if spec.balanced else F.lit(1.0)).alias("weight"),
     )
-    vectors.persist()
-    try:
-        return PipelineModel([assembler, spec.classifier().fit(vectors)])
-    finally:
-        vectors.unpersist()
+    # MLlib samples rows to place its splits, and Spark cannot retry a sample of shuffled rows.
+    return PipelineModel([assembler, spec.classifier().fit(checkpoint(vectors))])
 
 
 def lay_out(summaries: DataFrame, rows: int, alike_in: Sequence[str] = ()) -> DataFrame:
@@ -93,9 +93,11 @@ def lay_out(summaries: DataFrame, rows: int, alike_in: Sequence[str] = ()) -> Da
     through the same tree nodes one after another, which a processor's caches reward.
     """
     partitions = min(max(math.ceil(rows / ROWS_PER_PARTITION), FEWEST_PARTITIONS), MOST_PARTITIONS)
-    sizes = [F.floor(2 * F.log1p(F.abs(column))) for column in alike_in]
-    dealt = summaries.repartition(partitions, *SUMMARY_KEYS)
-    return dealt.sortWithinPartitions(*sizes, *SUMMARY_KEYS)
+    sizes = F.lit(0.0)
+    for column in alike_in:
+        sizes = sizes * 32 + F.floor(2 * F.log1p(F.abs(column)))
+    dealt = summaries.repartition(partitions, *SUMMARY_KEYS).withColumn("_sizes", sizes)
+    return dealt.sortWithinPartitions("_sizes", *SUMMARY_KEYS).drop("_sizes")
 
 
 def _balancing_weight(class_rows: Mapping[int, int]) -> Column:

@@ -27,6 +27,16 @@ def describe(spark: SparkSession, table: str) -> tuple[str, str]:
     return details["provider"].lower(), files.qualify(spark, details["location"])
 
 
+def properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """A table's properties."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+
+
+def set_property(spark: SparkSession, table: str, key: str, value: str) -> None:
+    """Add or change one property of a table."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
+
+
 def create_table(
     spark: SparkSession,
     table: str,

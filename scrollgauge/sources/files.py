@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 

@@ -6,6 +6,7 @@ such as a delivery or micro-batch id, and an update whose tag is already stored
 """
 
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from scrollgauge.operators.joins import join_null_safe
 from scrollgauge.sources import catalog, files
 from scrollgauge.sources.folders import Version, VersionedFolder, conform
 
+# The table property that holds the number of the last update that the catalog points at.
+_LAST_SEEN = "scrollgauge.last_update"
+
 
 class PartitionedTable:
     """A catalog table partitioned by a non-null date or whole number.
@@ -55,11 +59,11 @@ class PartitionedTable:
         if not self.has_update(tag):
             rows = conform(rows, self.read())
             with self._updates.new_version(tag) as update:
+                rows.write.save(update.path, self.fmt, mode="append", partitionBy=self.column)
                 # A partition that loses all its rows still needs an empty folder to point at.
-                for value in partitions:
+                for value in set(partitions) - set(self._partitions_in(update)):
                     files.make_folder(self.spark, f"{update.path}/{self.column}={value}")
-                rows.write.save(update.path, self.fmt, mode="append", partitionBy=self.column)
-        self.publish_last_update()
+        self.publish()
 
     def upsert(
         self, changes: DataFrame, keys: Sequence[str], tag: str, retired: DataFrame | None = None
@@ -84,10 +88,10 @@ class PartitionedTable:
         rows = derive(source.read(changed)).hint("rebalance", self.column)
         self.replace_partitions(rows, changed, tag)
 
-    def locations(self) -> dict[str, str]:
-        """The current folder of every partition."""
+    def locations(self, after: int = 0) -> dict[str, str]:
+        """The current folder of every partition, or of those changed ``after`` an update number."""
         current: dict[str, str] = {}
-        for update in self._updates.finished():
+        for update in takewhile(lambda update: update.number > after, self._updates.finished()):
             for value, location in self._partitions_in(update).items():
                 current.setdefault(value, location)
         return current
@@ -97,15 +101,16 @@ class PartitionedTable:
         written = (self._partitions_in(update).values() for update in self._updates.begun())
         return sorted(set().union(*written) - set(self.locations().values()))
 
-    def publish_all(self) -> None:
-        """Point every partition of a new catalog entry at its current folder."""
-        catalog.point_partitions(self.spark, self.table, self.column, self.locations())
+    def publish(self) -> None:
+        """Point the catalog at the updates that it hasn't seen.
 
-    def publish_last_update(self) -> None:
-        """Point the catalog at the last update; this also mends a stop just before that step."""
+        These may come from a job that stopped just before this step, or that had its own catalog.
+        """
+        seen = int(catalog.properties(self.spark, self.table).get(_LAST_SEEN, 0))
         last = self._updates.current()
-        if last:
-            catalog.point_partitions(self.spark, self.table, self.column, self._partitions_in(last))
+        if last and last.number > seen:
+            catalog.point_partitions(self.spark, self.table, self.column, self.locations(seen))
+            catalog.set_property(self.spark, self.table, _LAST_SEEN, str(last.number))
 
     def _partitions_in(self, update: Version) -> dict[str, str]:
         folders = files.list_descending(self.spark, f"{update.path}/{self.column}=*")

@@ -65,3 +65,12 @@ def materialized(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         file_system, made_here = hadoop_path(spark, folder)
         file_system.delete(made_here, True)
         file_system.cancelDeleteOnExit(made_here)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint. Unlike :func:`materialize`, it keeps partitions and row order."""
+    spark = df.sparkSession
+    folder = shared_folder(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint()

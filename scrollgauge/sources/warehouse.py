@@ -62,6 +62,8 @@ class Warehouse:
             current = warehouse.folder(name).current()
             if warehouse._catalog_location(name) != current.path:
                 warehouse._publish(name, current, spark.read.format(fmt).load(current.path))
+            elif partitioned := warehouse._as_partitioned(name):
+                partitioned.publish()
         return warehouse
 
     @classmethod
@@ -136,7 +138,7 @@ class Warehouse:
         """A table to update by partition; an empty one if it doesn't exist yet."""
         self._ensure(name, schema, _PARTITIONED_BY + column)
         table = self._as_partitioned(name)
-        table.publish_last_update()
+        table.publish()
         return table
 
     def stream_target(self, name: str, schema: StructType) -> str:
@@ -216,7 +218,7 @@ class Warehouse:
         column = partitioned.column if partitioned else None
         catalog.create_table(self.spark, table, rows.schema, self.fmt, version.path, column)
         if partitioned:
-            partitioned.publish_all()
+            partitioned.publish()
 
     def _can_be_repointed(self, name: str, rows: DataFrame) -> bool:
         location = self._catalog_location(name)

@@ -134,12 +134,20 @@ def test_a_partition_can_lose_all_its_rows(spark, warehouse, partitioned):
 
 def test_an_update_that_missed_the_catalog_is_picked_up(spark, warehouse, partitioned, monkeypatch):
     with monkeypatch.context() as stopped:
-        stopped.setattr(catalog, "point_partitions", lambda *_: None)
+        stopped.setattr(partitioned, "publish", lambda: None)
         partitioned.upsert(things(spark, (3, "C", 2)), ["key"], "second")
     reopened = warehouse.partitioned(NAME, things(spark).schema, "part")
     assert_same_rows(reopened.read(["2"]), [(3, "C", 2)])
 
 
+def test_all_updates_made_under_another_catalog_are_picked_up(spark, warehouse, partitioned):
+    elsewhere = Warehouse.open(spark, warehouse.root, f"{warehouse.namespace}_elsewhere")
+    table = elsewhere.partitioned(NAME, things(spark).schema, "part")
+    table.upsert(things(spark, (3, "C", 2)), ["key"], "second")
+    table.upsert(things(spark, (4, "d", 3)), ["key"], "third")
+    assert_same_rows(Warehouse.open(spark, warehouse.root).read(NAME), table.read())
+
+
 def test_partitioned_tables_refuse_what_would_corrupt_them(spark, warehouse, partitioned):
     with pytest.raises(ValueError, match="without part"):
         partitioned.upsert(things(spark, (9, "z", None)), ["key"], "second")
