@@ -141,9 +141,10 @@ def stream(warehouse: Warehouse, job: str, landing_path: str, every: str | None)
 
 def score(warehouse: Warehouse, records_path: str, version: str) -> DataFrame:
     """Replace the prediction table with a published model's answers for Parquet records."""
+    number = ModelStore.of(warehouse).resolve(RISK_MODEL, version)
     records = warehouse.spark.read.parquet(records_path)
     summaries = materialize(summarize_users(summary_inputs(records)))
-    return store_predictions(warehouse, complete_rows(BINARY.derive(summaries), BINARY), version)
+    return store_predictions(warehouse, complete_rows(BINARY.derive(summaries), BINARY), number)
 
 
 def promote(warehouse: Warehouse, version: str) -> None:

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scrollgauge.functions.cleaning import (
     NO_WORDS,
@@ -14,7 +15,8 @@ from scrollgauge.functions.cleaning import (
     standard_spelling,
     within,
 )
-from scrollgauge.schema import CATEGORY_COLUMNS, DAILY_MINUTES, FLAG_COLUMNS
+from scrollgauge.functions.csv_text import parse_field
+from scrollgauge.schema import CATEGORY_COLUMNS, DAILY_MINUTES, FLAG_COLUMNS, USAGE_SCHEMA
 
 # The lowest and highest believable value of each checked number; None means no limit.
 PLAUSIBLE_RANGES = {
@@ -63,6 +65,17 @@ class CleaningRules:
 DEFAULT_RULES = CleaningRules()
 
 
+def restore_types(records: DataFrame, schema: StructType = USAGE_SCHEMA) -> DataFrame:
+    """Parse those numbers and dates of ``schema`` that are held as text; unfit values become null.
+
+    Type inference leaves a whole column as text if a single value doesn't fit.
+    """
+    as_text = {name for name, kind in records.dtypes if kind == "string"}
+    declared = {column.name: column.dataType.simpleString() for column in schema}
+    mistyped = (name for name, kind in declared.items() if name in as_text and kind != "string")
+    return records.withColumns({c: parse_field(F.col(c), declared[c]) for c in mistyped})
+
+
 def clean_usage(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Apply every rule in one projection; other columns pass through. Works on streams too."""
     return records.withColumns({column: rules.cleaned(column) for column in rules.columns})

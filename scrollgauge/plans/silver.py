@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from scrollgauge import tables
 from scrollgauge.figures import report
-from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_usage
+from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_usage, restore_types
 from scrollgauge.reports.audits import range_profile
 from scrollgauge.sources.folders import DEFAULT_TAG
 from scrollgauge.sources.warehouse import Warehouse
@@ -17,7 +17,7 @@ def build_silver(
     tag: str = DEFAULT_TAG,
 ) -> DataFrame:
     """Replace silver, schema included, report its size and value ranges, and return its rows."""
-    cleaned = clean_usage(bronze, rules)
+    cleaned = clean_usage(restore_types(bronze), rules)
     silver = warehouse.replace(tables.SILVER, cleaned, overwrite_schema=True, tag=tag)
     ranges = range_profile(silver).first().asDict()
     report("silver", bronze_rows=bronze.count(), silver_rows=silver.count(), **ranges)

@@ -83,10 +83,12 @@ def test_a_delivery_is_merged_once(run, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("loader", "rows"), [("by-position", 2), ("by-header", 2), ("inferred", 2), ("checked", 1)]
+    ("loader", "rows"), [("by-position", 3), ("by-header", 3), ("inferred", 3), ("checked", 1)]
 )
 def test_every_loader_feeds_the_build(run, tmp_path, loader, rows):
-    csv_dir = made_up.write_csv(tmp_path / "in" / "a.csv", [HEADER, csv_line(record()), "2,Arn"])
+    # Made up for the test: a line cut short, and one with text where numbers belong.
+    faulty = ["2,Arn", csv_line(record(user_id=3, body_mass_index="n/a", sessions_per_day="many"))]
+    csv_dir = made_up.write_csv(tmp_path / "in" / "a.csv", [HEADER, csv_line(record()), *faulty])
     options = "--loader", loader, "--until", "summaries", "--warehouse", tmp_path / "root"
     assert {row.row_count for row in run("build", csv_dir, *options).collect()} == {rows}
 
