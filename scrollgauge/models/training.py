@@ -24,6 +24,9 @@ FEWEST_PARTITIONS, MOST_PARTITIONS = 8, 20_000
 
 CONCURRENT_FITS = 4
 
+# Balancing repeats a row at most this often; its weight makes up the rest.
+MOST_COPIES = 10
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -74,13 +77,16 @@ def fit(spec: ModelSpec, train: DataFrame) -> PipelineModel:
         blank = {column: F.lit(0) for column in (*spec.features.columns, "label")}
         rows, class_rows = train.sparkSession.range(1).withColumns(blank), {0: 1}
 
+    if spec.balanced:
+        rows = balance_classes(rows, class_rows)
+    else:
+        rows = rows.withColumn("weight", F.lit(1.0))
+
     # Declaring the classes keeps one probability for each, even for a class without rows.
     classes = {"ml_attr": {"type": "nominal", "num_vals": spec.features.classes}}
     assembler = VectorAssembler(inputCols=list(spec.features.columns), outputCol="features")
     vectors = assembler.transform(rows).select(
-        "features",
-        F.col("label").alias("label", metadata=classes),
-        (_balancing_weight(class_rows) if spec.balanced else F.lit(1.0)).alias("weight"),
+        "features", F.col("label").alias("label", metadata=classes), "weight"
     )
     # MLlib samples rows to place its splits, and Spark cannot retry a sample of shuffled rows.
     return PipelineModel([assembler, spec.classifier().fit(checkpoint(vectors))])
@@ -100,10 +106,17 @@ def lay_out(summaries: DataFrame, rows: int, alike_in: Sequence[str] = ()) -> Da
     return dealt.sortWithinPartitions("_sizes", *SUMMARY_KEYS).drop("_sizes")
 
 
-def _balancing_weight(class_rows: Mapping[int, int]) -> Column:
-    even_share = sum(class_rows.values()) / len(class_rows)
-    label = F.col("label")
-    return F.coalesce(*(F.when(label == c, even_share / rows) for c, rows in class_rows.items()))
+def balance_classes(rows: DataFrame, class_rows: Mapping[int, int]) -> DataFrame:
+    """Repeat the rows of rarer classes, and add a ``weight`` that makes all classes' totals equal.
+
+    Weights alone count for nothing in a leaf of one class, and deep trees end in many of those. A
+    repeated row also gets into more of the trees' bootstrap samples.
+    """
+    label, largest = F.col("label"), max(class_rows.values())
+    shortfall = F.coalesce(*(F.when(label == c, largest / n) for c, n in class_rows.items()))
+    copies = F.least(F.round(shortfall), F.lit(MOST_COPIES)).cast("int")
+    weighted = rows.withColumn("weight", shortfall / copies)
+    return weighted.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
 
 
 def side_by_side(

@@ -87,11 +87,11 @@ def compare_feature_sets(
     )
 
 
-def review_versions(store: ModelStore, name: str, examples: Examples) -> DataFrame:
+def describe_versions(store: ModelStore, name: str, examples: Examples) -> DataFrame:
     """Each published version of a model as it loads from the store, with its held-out accuracy."""
     prod = store.resolve(name, PROD)
 
-    def review(version: int) -> tuple:
+    def describe(version: int) -> tuple:
         model = store.load(name, version)
         ensemble = model.stages[-1]
         return (
@@ -108,7 +108,7 @@ def review_versions(store: ModelStore, name: str, examples: Examples) -> DataFra
 
     return from_rows(
         store.spark,
-        side_by_side(store.spark, review, store.versions(name)),
+        side_by_side(store.spark, describe, store.versions(name)),
         "version int, is_prod boolean, num_trees int, max_depth int, feature_names array<string>, "
         "train_rows bigint, test_rows bigint, skipped_rows bigint, accuracy double",
     )

@@ -3,6 +3,9 @@
 An account with k summaries has k tiers, and each summary is shown with all of them: k * k rows.
 The pairs are never formed. Tiers are counted per account, and a summary meets at most one count
 for each tier, so figures over the enriched rows take work in proportion to the summaries.
+
+The join needs no salt: however many records an account has, it has at most one summary for each
+country, age and gender.
 """
 
 from pyspark.sql import DataFrame

@@ -13,7 +13,7 @@ from scrollgauge.models.runs import log_run, train_all
 from scrollgauge.models.scoring import HIGH_PROBABILITY, score
 from scrollgauge.models.store import PROD, ModelStore
 from scrollgauge.models.training import RISK_BOOSTING, RISK_FOREST, TIER_FOREST, fit, side_by_side
-from scrollgauge.models.validation import review_versions
+from scrollgauge.models.validation import describe_versions
 from scrollgauge.operators.features import MULTICLASS
 from scrollgauge.plans import modelling
 from scrollgauge.queries.inputs import ARRIVALS, examples_of, summaries_of, tiered_users
@@ -79,7 +79,7 @@ def risk_model_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit(RISK_FOREST, examples.train)
     for _ in range(2):
         modelling.release_risk_model(warehouse, model, examples.rows)
-    return review_versions(ModelStore.of(warehouse), modelling.RISK_MODEL, examples)
+    return describe_versions(ModelStore.of(warehouse), modelling.RISK_MODEL, examples)
 
 
 def gated_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:

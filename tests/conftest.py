@@ -38,6 +38,12 @@ def awkward_dir(tmp_path_factory):
     return made_up.write_data_folder(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("learnable")
+    return made_up.write_data_folder(folder, **made_up.learnable_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up.write_data_folder(tmp_path_factory.mktemp("empty"))

@@ -168,6 +168,42 @@ def awkward_arrivals(count: int, seed: int) -> list[dict]:
     return arrivals
 
 
+def habitual_records(users: range, seed: int) -> list[dict]:
+    """One record per user, whose score follows from lasting habits, and mostly from reels time."""
+    chance = random.Random(seed)
+
+    def one(user: int) -> dict:
+        habits = random.Random(user)
+        keenness = habits.lognormvariate(0, 0.6)
+        reels = round(160 * keenness * habits.lognormvariate(0, 0.3) * chance.uniform(0.9, 1.1)) / 4
+        feed = round(120 * keenness**0.5 * habits.lognormvariate(0, 0.4)) / 4
+        daily, sessions = reels + feed + habits.randrange(60), habits.randrange(2, 20)
+        score = (3 * reels + feed + 4 * sessions) * chance.uniform(0.9, 1.1)
+        return record(
+            user_id=user,
+            country=habits.choice(_COUNTRIES),
+            age=habits.randrange(13, 70),
+            gender=habits.choice(_SPELLINGS),
+            daily_active_minutes_instagram=daily,
+            sessions_per_day=sessions,
+            time_on_reels_per_day=reels,
+            time_on_feed_per_day=feed,
+            average_session_length_minutes=round(4 * daily / sessions) / 4,
+            user_engagement_score=round(score) / 64,
+        )
+
+    return [one(user) for user in users]
+
+
+def learnable_tables() -> dict:
+    """Two periods of overlapping users whose tiers a model can learn, among awkward records."""
+    later = [*habitual_records(range(1500, 4500), seed=1), *awkward_records(150, seed=1)]
+    return {
+        "records": [*habitual_records(range(1000, 4000), seed=0), *awkward_records(150, seed=0)],
+        "arrivals": [arrival(number, **values) for number, values in enumerate(later)],
+    }
+
+
 class Export(NamedTuple):
     csv_dir: str
     data_dir: str

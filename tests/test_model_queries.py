@@ -40,8 +40,8 @@ def assert_predicts_above_half(result):
 
 
 @pytest.fixture(scope="module")
-def examples(supplied_dir):
-    return expected_examples(supplied_dir)
+def examples(learnable_dir):
+    return expected_examples(learnable_dir)
 
 
 @pytest.fixture(scope="module")
@@ -50,9 +50,9 @@ def held_out(examples):
 
 
 @pytest.fixture(scope="module")
-def predictions(spark, supplied_dir, held_out):
+def predictions(spark, learnable_dir, held_out):
     """The prediction table with the true labels. Fits are repeatable, so other queries agree."""
-    stored = run(training.gold_risk_predictions, spark, supplied_dir)
+    stored = run(training.gold_risk_predictions, spark, learnable_dir)
     labelled = stored.merge(held_out[[*KEYS, "label"]].astype(stored[KEYS].dtypes), on=KEYS)
     return labelled.assign(correct=labelled.label == labelled.predicted_addiction_risk)
 
@@ -67,9 +67,9 @@ def test_prediction_table_covers_the_held_out_users(predictions, held_out):
     assert_beats_never_flagging(predictions.correct.mean(), predictions.label)
 
 
-def test_tier_forest_beats_the_commonest_tier(spark, supplied_dir, reported):
-    result = run(training.tier_forest_training, spark, supplied_dir)
-    rows = expected_examples(supplied_dir, multiclass=True)
+def test_tier_forest_beats_the_commonest_tier(spark, learnable_dir, reported):
+    result = run(training.tier_forest_training, spark, learnable_dir)
+    rows = expected_examples(learnable_dir, multiclass=True)
     assert_same_columns(result, rows[rows.split == "test"], [*KEYS, "label"])
     probability = np.stack(result.probability)
     assert probability.shape[1] == 3 and np.allclose(probability.sum(axis=1), 1)
@@ -80,13 +80,13 @@ def test_tier_forest_beats_the_commonest_tier(spark, supplied_dir, reported):
 
     [sizes] = reported()["multiclass examples"]
     assert (sizes["train_rows"], sizes["test_rows"]) == (len(rows) - len(result), len(result))
-    assert sum(sizes.values()) == run_sql(f"FROM {sql.SUMMARIES}", supplied_dir).num_rows
+    assert sum(sizes.values()) == run_sql(f"FROM {sql.SUMMARIES}", learnable_dir).num_rows
     assert reported()["publishing tier_forest"] == [{"version": 1}]
 
 
-def test_the_tier_forest_seldom_confuses_high_and_low(spark, supplied_dir):
-    cells = run(insights.tier_forest_confusion, spark, supplied_dir)
-    rows = expected_examples(supplied_dir, multiclass=True)
+def test_the_tier_forest_seldom_confuses_high_and_low(spark, learnable_dir):
+    cells = run(insights.tier_forest_confusion, spark, learnable_dir)
+    rows = expected_examples(learnable_dir, multiclass=True)
     per_tier = rows[rows.split == "test"].addiction_risk_level.value_counts()
     assert cells.groupby("true_tier").test_rows.sum().to_dict() == per_tier.to_dict()
     for side in ("true", "predicted"):
@@ -98,16 +98,16 @@ def test_the_tier_forest_seldom_confuses_high_and_low(spark, supplied_dir):
     assert shares.get(("High", "Low"), 0) <= 0.02
 
 
-def test_only_a_better_model_is_promoted(spark, supplied_dir, predictions):
-    first, second, third = training.gated_model_promotion(spark, supplied_dir).collect()
+def test_only_a_better_model_is_promoted(spark, learnable_dir, predictions):
+    first, second, third = training.gated_model_promotion(spark, learnable_dir).collect()
     shallow, full = first.accuracy, pytest.approx(predictions.correct.mean())
     assert first == (1, shallow, None, None, True)
     assert second == (2, full, 1, shallow, True)
     assert third == (3, shallow, 2, full, False)
 
 
-def test_tighter_reels_caps_relieve_more_users(spark, supplied_dir, examples):
-    result = run(insights.reels_cap_impact, spark, supplied_dir).sort_values("cap_minutes")
+def test_tighter_reels_caps_relieve_more_users(spark, learnable_dir, examples):
+    result = run(insights.reels_cap_impact, spark, learnable_dir).sort_values("cap_minutes")
     for row in result.itertuples():
         excess = examples.avg_reels_time - row.cap_minutes
         assert row.capped_summaries == (excess > 0).sum()
@@ -117,8 +117,8 @@ def test_tighter_reels_caps_relieve_more_users(spark, supplied_dir, examples):
     assert 0 < result.share_of_high_relieved.max() <= 1
 
 
-def test_boosting_is_accurate_on_both_splits(spark, supplied_dir, examples):
-    result = run(training.risk_boosting_training, spark, supplied_dir)
+def test_boosting_is_accurate_on_both_splits(spark, learnable_dir, examples):
+    result = run(training.risk_boosting_training, spark, learnable_dir)
     assert_same_columns(result, examples, [*KEYS, "split", "label"])
     assert_predicts_above_half(result)
     for _, rows in result.groupby("split"):
@@ -127,8 +127,8 @@ def test_boosting_is_accurate_on_both_splits(spark, supplied_dir, examples):
         assert_beats_never_flagging(accuracy, rows.label)
 
 
-def test_balancing_misses_fewer_high_risk_users(spark, supplied_dir, held_out, predictions):
-    result = run(training.balanced_risk_forest, spark, supplied_dir)
+def test_balancing_misses_fewer_high_risk_users(spark, learnable_dir, held_out, predictions):
+    result = run(training.balanced_risk_forest, spark, learnable_dir)
     assert_same_columns(result, held_out, [*KEYS, "label"])
     assert_predicts_above_half(result)
     recall = (result.prediction == result.label).groupby(result.label).mean()
@@ -136,19 +136,20 @@ def test_balancing_misses_fewer_high_risk_users(spark, supplied_dir, held_out, p
     assert recall[1] > predictions[predictions.label == 1].correct.mean()
 
 
-def test_reels_time_leads_the_feature_importances(spark, supplied_dir):
-    result = run(training.gold_feature_importance, spark, supplied_dir).set_index("feature")
+def test_reels_time_leads_the_feature_importances(spark, learnable_dir):
+    result = run(training.gold_feature_importance, spark, learnable_dir).set_index("feature")
     assert set(result.index) == set(sql.SEVEN_FEATURES)
     assert result.importance.is_monotonic_decreasing and result.index[0] == "avg_reels_time"
     assert result.importance.sum() == pytest.approx(1)
     assert 0 <= result.importance["gender_encoded"] < 0.05
 
 
-def test_run_log_compares_the_three_models(spark, supplied_dir, examples, predictions):
-    log = run(training.evaluation_run_log, spark, supplied_dir)
+def test_run_log_compares_the_three_models(spark, learnable_dir, examples, predictions):
+    log = run(training.evaluation_run_log, spark, learnable_dir)
     sizes = [len(examples) - len(predictions), len(predictions)]
+    tier_sizes = expected_examples(learnable_dir, multiclass=True).split.value_counts()
     assert log.iloc[:, :6].values.tolist() == [
-        ["tier_forest", 1, 50, 10, *sizes],
+        ["tier_forest", 1, 50, 10, tier_sizes["train"], tier_sizes["test"]],
         ["risk_boosting", 2, 50, 5, *sizes],
         ["risk_forest", 3, 50, 10, *sizes],
     ]
@@ -157,19 +158,19 @@ def test_run_log_compares_the_three_models(spark, supplied_dir, examples, predic
     assert log.majority_accuracy[2] == pytest.approx((predictions.label == 0).mean())
 
 
-def test_both_published_versions_reload_alike(spark, supplied_dir, examples, predictions):
-    summaries = run_sql(f"FROM {sql.SUMMARIES}", supplied_dir).num_rows
+def test_both_published_versions_reload_alike(spark, learnable_dir, examples, predictions):
+    summaries = run_sql(f"FROM {sql.SUMMARIES}", learnable_dir).num_rows
     sizes = len(examples) - len(predictions), len(predictions), summaries - len(examples)
     described = 50, 10, list(sql.TEN_FEATURES), *sizes, predictions.correct.mean()
     assert_same_rows(
-        training.risk_model_publishing(spark, supplied_dir),
+        training.risk_model_publishing(spark, learnable_dir),
         [(1, False, *described), (2, True, *described)],
     )
 
 
-def test_pinned_and_prod_versions_both_rank_the_new_period(spark, supplied_dir):
-    result = run(training.pinned_version_scoring, spark, supplied_dir)
-    truth = expected_examples(supplied_dir, tiered=sql.segmented(sql.summarized("usage_arrivals")))
+def test_pinned_and_prod_versions_both_rank_the_new_period(spark, learnable_dir):
+    result = run(training.pinned_version_scoring, spark, learnable_dir)
+    truth = expected_examples(learnable_dir, tiered=sql.segmented(sql.summarized("usage_arrivals")))
     versions = dict(iter(result.groupby(["requested", "model_version"])))
     assert set(versions) == {("1", 1), ("prod", 2)}
     for rows in versions.values():
@@ -180,7 +181,7 @@ def test_pinned_and_prod_versions_both_rank_the_new_period(spark, supplied_dir):
     assert versions["1", 1][PROBABILITY].nunique() < versions["prod", 2][PROBABILITY].nunique()
 
 
-def test_prediction_dashboard_adds_up_the_prediction_table(spark, supplied_dir, predictions):
+def test_prediction_dashboard_adds_up_the_prediction_table(spark, learnable_dir, predictions):
     def figures(rows):
         high = rows[rows.addiction_risk_label == "High"]
         users, high_users = rows.user_id.nunique(), high.user_id.nunique()
@@ -193,11 +194,11 @@ def test_prediction_dashboard_adds_up_the_prediction_table(spark, supplied_dir,
         for _, rows in predictions.groupby("country", dropna=False)
     ]
     expected = [("all", None, *figures(predictions)), *countries]
-    assert_same_rows(training.prediction_dashboard(spark, supplied_dir), expected)
+    assert_same_rows(training.prediction_dashboard(spark, learnable_dir), expected)
     assert 0.12 <= figures(predictions)[4] <= 0.28
 
 
-def test_accuracy_is_stable_across_segments(spark, supplied_dir, predictions):
+def test_accuracy_is_stable_across_segments(spark, learnable_dir, predictions):
     bands = np.array(["13-17", "18-24", "25-34", "35-49", "50+"])
     banded = predictions.assign(age_band=bands[np.digitize(predictions.age, [18, 25, 35, 50])])
     expected = []
@@ -207,22 +208,22 @@ def test_accuracy_is_stable_across_segments(spark, supplied_dir, predictions):
             shares = rows.correct.mean(), max(rows.label.mean(), 1 - rows.label.mean())
             expected.append((dimension, rows[dimension].iloc[0], *counts, *shares))
             assert len(rows) < 200 or rows.correct.mean() >= 0.80
-    assert_same_rows(insights.segment_stability(spark, supplied_dir), expected)
+    assert_same_rows(insights.segment_stability(spark, learnable_dir), expected)
 
 
-def test_probabilities_are_calibrated(spark, supplied_dir, predictions):
+def test_probabilities_are_calibrated(spark, learnable_dir, predictions):
     ordered = predictions.sort_values(KEYS, na_position="first")
     ordered = ordered.sort_values(PROBABILITY, ascending=False, kind="stable")
     deciles = ordered.groupby(np.arange(len(ordered)) * 10 // len(ordered) + 1)
     high, probability, rate = deciles.label.sum(), deciles[PROBABILITY].mean(), deciles.label.mean()
     recall = high.cumsum() / high.sum()
     expected = zip(high.index, deciles.size(), high, probability, rate, recall, strict=True)
-    assert_same_rows(insights.risk_calibration(spark, supplied_dir), expected)
+    assert_same_rows(insights.risk_calibration(spark, learnable_dir), expected)
     assert recall[3] >= 0.85 and (rate - probability).abs().mean() <= 0.05
 
 
-def test_cross_validation_uses_only_train_users(spark, supplied_dir, examples):
-    result = run(insights.forest_cross_validation, spark, supplied_dir)
+def test_cross_validation_uses_only_train_users(spark, learnable_dir, examples):
+    result = run(insights.forest_cross_validation, spark, learnable_dir)
     train = examples[examples.split == "train"]
     expected = [
         (depth, fold, len(train) - len(rows), len(rows), (rows.label == 0).mean())
@@ -236,8 +237,8 @@ def test_cross_validation_uses_only_train_users(spark, supplied_dir, examples):
     assert (result.is_best == (result.max_depth == means.idxmax())).all()
 
 
-def test_all_features_beat_screen_time_alone(spark, supplied_dir, predictions):
-    result = run(insights.content_vs_time_models, spark, supplied_dir).set_index("feature_set")
+def test_all_features_beat_screen_time_alone(spark, learnable_dir, predictions):
+    result = run(insights.content_vs_time_models, spark, learnable_dir).set_index("feature_set")
     assert set(result.index) == {"time", "content", "all"}
     assert (result.test_rows == len(predictions)).all()
     assert (result.auc >= 0.85).all() and (result.accuracy >= 0.80).all()
@@ -246,8 +247,8 @@ def test_all_features_beat_screen_time_alone(spark, supplied_dir, predictions):
     assert result.auc["all"] == pytest.approx(by_pairs)
 
 
-def test_shuffling_reels_time_costs_the_most_accuracy(spark, supplied_dir, predictions):
-    result = run(insights.risk_forest_importance, spark, supplied_dir).set_index("feature")
+def test_shuffling_reels_time_costs_the_most_accuracy(spark, learnable_dir, predictions):
+    result = run(insights.risk_forest_importance, spark, learnable_dir).set_index("feature")
     assert tuple(result.index) == sql.TEN_FEATURES
     assert result.importance.sum() == pytest.approx(1)
     assert (result.test_rows == len(predictions)).all()
@@ -257,8 +258,8 @@ def test_shuffling_reels_time_costs_the_most_accuracy(spark, supplied_dir, predi
     assert abs(drop["gender_encoded"]) <= 0.02
 
 
-def test_explanations_account_for_each_high_prediction(spark, supplied_dir, predictions):
-    result = run(insights.user_risk_explanations, spark, supplied_dir)
+def test_explanations_account_for_each_high_prediction(spark, learnable_dir, predictions):
+    result = run(insights.user_risk_explanations, spark, learnable_dir)
     users = result.groupby(KEYS, dropna=False)
     assert (users.position.apply(sorted).map(tuple) == (1, 2, 3, 4, 5)).all()
     gap = users[PROBABILITY].first() - users.baseline_probability.first()
@@ -273,11 +274,11 @@ def test_explanations_account_for_each_high_prediction(spark, supplied_dir, pred
     )
 
 
-def test_earlier_usage_foretells_the_next_period(spark, supplied_dir, held_out):
-    result = run(insights.next_period_risk_forecast, spark, supplied_dir)
+def test_earlier_usage_foretells_the_next_period(spark, learnable_dir, held_out):
+    result = run(insights.next_period_risk_forecast, spark, learnable_dir)
     later = f"""SELECT user_id, max({sql.IS_HIGH}::INTEGER) AS next_label
         FROM {sql.segmented(sql.summarized("usage_arrivals"))} GROUP BY user_id"""
-    expected = held_out.merge(to_pandas(run_sql(later, supplied_dir)), on="user_id")
+    expected = held_out.merge(to_pandas(run_sql(later, learnable_dir)), on="user_id")
     assert_same_columns(result, expected, [*KEYS, "next_label"])
     assert_predicts_above_half(result)
     assert pairwise_auc(result.next_label, result[PROBABILITY]) >= 0.85

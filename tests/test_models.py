@@ -19,7 +19,13 @@ from scrollgauge.models.odds import odds_ratios
 from scrollgauge.models.runs import log_run, train_and_evaluate
 from scrollgauge.models.scoring import HIGH_PROBABILITY, score
 from scrollgauge.models.store import ModelStore
-from scrollgauge.models.training import RISK_BOOSTING, RISK_FOREST, TIER_FOREST, fit
+from scrollgauge.models.training import (
+    RISK_BOOSTING,
+    RISK_FOREST,
+    TIER_FOREST,
+    balance_classes,
+    fit,
+)
 from scrollgauge.operators.features import BEHAVIOURS, BINARY
 from scrollgauge.operators.summaries import summarize_users
 from scrollgauge.operators.tiers import assign_tiers
@@ -84,6 +90,14 @@ def test_a_class_without_train_rows_still_has_a_probability(tiered, spec):
     assert spec.boosted or probability[-1] == 0
 
 
+def test_balanced_classes_weigh_the_same_however_rare_one_is(spark):
+    class_rows = {0: 1000, 1: 270, 2: 3}
+    labels = [(label,) for label, rows in class_rows.items() for _ in range(rows)]
+    balanced = balance_classes(from_rows(spark, labels, "label int"), class_rows)
+    totals = balanced.groupBy("label").agg(F.count("*"), F.sum("weight"))
+    assert_same_rows(totals, [(0, 1000, 1000.0), (1, 1080, 1000.0), (2, 30, 1000.0)])
+
+
 def test_a_published_model_answers_as_before_from_its_features_alone(warehouse, model, examples):
     store = ModelStore.of(warehouse)
     store.publish("risk", model, examples.rows)
