@@ -127,13 +127,22 @@ def test_boosting_is_accurate_on_both_splits(spark, learnable_dir, examples):
         assert_beats_never_flagging(accuracy, rows.label)
 
 
-def test_balancing_misses_fewer_high_risk_users(spark, learnable_dir, held_out, predictions):
+def test_the_balanced_forest_recalls_both_classes(spark, learnable_dir, held_out):
     result = run(training.balanced_risk_forest, spark, learnable_dir)
     assert_same_columns(result, held_out, [*KEYS, "label"])
     assert_predicts_above_half(result)
     recall = (result.prediction == result.label).groupby(result.label).mean()
     assert recall[1] >= 0.75 and recall[0] >= 0.80
-    assert recall[1] > predictions[predictions.label == 1].correct.mean()
+
+
+def test_balancing_misses_fewer_high_risk_users_where_classes_overlap(spark, supplied_dir):
+    high = expected_examples(supplied_dir).query("label == 1 and split == 'test'")[KEYS]
+
+    def caught(query):
+        scored = run(query, spark, supplied_dir)
+        return (scored.merge(high.astype(scored[KEYS].dtypes), on=KEYS)[PROBABILITY] > 0.5).sum()
+
+    assert caught(training.balanced_risk_forest) > caught(training.gold_risk_predictions) > 0
 
 
 def test_reels_time_leads_the_feature_importances(spark, learnable_dir):
