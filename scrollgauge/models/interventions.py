@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scrollgauge.models.scoring import score
-from scrollgauge.operators.features import BINARY, FEATURE_SOURCES, FeatureSet
+from scrollgauge.operators.features import BEHAVIOURS, BINARY, FeatureSet
+from scrollgauge.schema import SUMMARY_KEYS
 from scrollgauge.sources.literals import from_rows
 from scrollgauge.sources.scratch import materialize
 
@@ -19,7 +20,7 @@ REELS_CAPS = (30, 45, 60, 90, 120)
 
 
 def with_reels_cap(summaries: DataFrame, cap: Column) -> DataFrame:
-    """Summaries as they would be with mean reels time held to ``cap``, and the ``minutes_saved``.
+    """Summaries as they would be with mean reels time held to ``cap``.
 
     Daily minutes fall by as much, though not below the cap. The number of sessions stays, so they
     shorten in proportion.
@@ -30,7 +31,6 @@ def with_reels_cap(summaries: DataFrame, cap: Column) -> DataFrame:
     shrink = F.when(shorter_day < daily, shorter_day / daily).otherwise(1.0)
     return summaries.withColumns(
         {
-            "minutes_saved": saved,
             "avg_reels_time": F.least(reels, cap),
             "avg_daily_minutes": shorter_day,
             "avg_session_length": F.col("avg_session_length") * shrink,
@@ -47,30 +47,42 @@ def reels_cap_impact(
     """Per cap: the summaries above it, those of them predicted High, and those who stay High.
 
     ``share_of_high_relieved`` sets the difference against all ``rows`` predicted High, and
-    ``avg_minutes_saved`` is the reels time that a capped summary loses per day. Trees need not
-    answer lower for less use, so a few summaries may turn High: they count as ``newly_high``.
+    ``avg_minutes_saved`` is the reels time that a capped summary loses per day.
+
+    Trees answer erratically for usage unlike any they have seen. It is therefore assumed that less
+    reels time never raises the risk: a summary that one cap relieves counts for all tighter ones.
     """
-    high, was_high, cap = F.col("prediction") == 1, F.col("was_high"), F.col("cap_minutes")
-    before = materialize(score(model, rows).select(*FEATURE_SOURCES, high.alias("was_high")))
-    all_high = before.where(was_high).count()
+    cap, reels, high = F.col("cap_minutes"), F.col("avg_reels_time"), F.col("prediction") == 1
+    each_cap = F.explode(F.lit(list(caps)))
+    scored = materialize(score(model, rows).select(*SUMMARY_KEYS, *BEHAVIOURS, "prediction"))
+    above = scored.withColumn("cap_minutes", each_cap).where(reels > cap)
+    touched = above.groupBy(cap).agg(
+        F.count("*").alias("capped_summaries"),
+        F.count_if(high).alias("high_before"),
+        F.avg(reels - cap).alias("avg_minutes_saved"),
+    )
 
-    under_each_cap = before.withColumn("cap_minutes", F.explode(F.lit(list(caps))))
-    above = under_each_cap.where(F.col("avg_reels_time") > cap)
-    outcomes = (
-        score(model, features.derive(with_reels_cap(above, cap)))
-        .groupBy("cap_minutes")
-        .agg(
-            F.count("*").alias("capped_summaries"),
-            F.count_if(was_high).alias("high_before"),
-            F.count_if(was_high & high).alias("high_after"),
-            F.count_if(~was_high & high).alias("newly_high"),
-            F.avg("minutes_saved").alias("avg_minutes_saved"),
-        )
+    capped = with_reels_cap(above.where(high).drop("prediction"), cap)
+    relieved = (
+        score(model, features.derive(capped))
+        .groupBy(*SUMMARY_KEYS)
+        .agg(F.max(F.when(~high, cap)).alias("loosest_relief"))
+        .withColumn("cap_minutes", each_cap)
+        .groupBy(cap)
+        .agg(F.count_if(cap <= F.col("loosest_relief")).alias("relieved"))
     )
-    relieved = F.col("high_before") - F.col("high_after")
+    all_high = F.lit(scored.where(high).count())
     return (
         from_rows(rows.sparkSession, zip(caps), "cap_minutes int")
-        .join(outcomes, "cap_minutes", "left")
-        .fillna(0, ["capped_summaries", "high_before", "high_after", "newly_high"])
-        .withColumn("share_of_high_relieved", F.try_divide(relieved, F.lit(all_high)))
+        .join(touched, "cap_minutes", "left")
+        .join(relieved, "cap_minutes", "left")
+        .fillna(0, ["capped_summaries", "high_before", "relieved"])
+        .select(
+            cap,
+            "capped_summaries",
+            "high_before",
+            (F.col("high_before") - F.col("relieved")).alias("high_after"),
+            F.try_divide("relieved", all_high).alias("share_of_high_relieved"),
+            "avg_minutes_saved",
+        )
     )

@@ -171,23 +171,23 @@ def test_a_reels_cap_shortens_the_day_and_its_sessions(spark):
     usage = [(100, 200, 10), (60, 200, 10), (100, 80, 8), (100, 0, 10), (100, -5, 10)]
     assert_same_rows(
         with_reels_cap(from_rows(spark, usage, columns), F.lit(60)),
-        [(60, 160, 8, 40), (60, 200, 10, 0), (60, 60, 6, 40), (60, 0, 10, 40), (60, -5, 10, 40)],
+        [(60, 160, 8), (60, 200, 10), (60, 60, 6), (60, 0, 10), (60, -5, 10)],
     )
 
 
-def test_cap_impact_equals_scoring_each_cap_alone(model, examples):
+def test_cap_impact_equals_scoring_ever_tighter_caps_in_turn(model, examples):
     def high(rows):
         flagged = score(model, BINARY.derive(rows)).where("prediction = 1")
         return {row.user_id for row in flagged.collect()}
 
-    expected = []
-    for cap in (70, 500):
+    caps, relieved, expected = (500, 80, 70, 10), set(), []
+    for cap in caps:
         above = examples.rows.where(F.col("avg_reels_time") > cap)
-        before, after = high(above), high(with_reels_cap(above, F.lit(cap)))
-        sizes = map(len, (before, before & after, after - before))
-        relieved = len(before - after) / len(high(examples.rows))
-        expected.append((cap, above.count(), *sizes, relieved))
-    impact = reels_cap_impact(model, examples.rows, caps=(70, 500))
+        before = high(above)
+        relieved |= before - high(with_reels_cap(above, F.lit(cap)))
+        share = len(relieved) / len(high(examples.rows))
+        expected.append((cap, above.count(), len(before), len(before - relieved), share))
+    impact = reels_cap_impact(model, examples.rows, caps)
     assert_same_rows(impact.drop("avg_minutes_saved"), expected)
 
 
