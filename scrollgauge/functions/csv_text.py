@@ -1,15 +1,14 @@
 """Expressions over CSV text: the shape of a line, and whether a field fits a type.
 
-Every CSV job types its fields here, so that they all agree on what fits. The patterns are
-stricter than Spark's casts, which would read '5d' as 5.0 and '2025' as a date.
+Commas separate fields, double quotes may enclose one, and within them a backslash escapes a quote.
+Every CSV job splits and types its lines here, so that they all agree on what a field is and what
+fits. Unlike Spark's parser, which fails beyond a set number of fields, these take any line; and
+they are stricter than its casts, which would read '5d' as 5.0 and '2025' as a date.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The dialect of the exports: commas, double quotes, and a backslash before an inner quote.
-DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
-
 _WHOLE = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN"
 _SPELLINGS = {
@@ -25,7 +24,9 @@ INFERRED_TYPES = ("int", "bigint", "double", "date", "boolean", "string")
 
 # Possessive quantifiers keep the match linear, and off the stack, however long a field is.
 _OPENING_QUOTE = r'(?<![^,])"'
-_QUOTED_FIELD = rf'(?s){_OPENING_QUOTE}(?:[^"\\]++|\\.|"")*+"'
+_INSIDE_QUOTES = r'(?:[^"\\]++|\\.?|"")*+'
+_QUOTED_FIELD = rf'(?s){_OPENING_QUOTE}{_INSIDE_QUOTES}"'
+_FIELD_AFTER_COMMA = rf'(?s),((?:"{_INSIDE_QUOTES})?+[^,]*+)'
 
 
 def _is_spelled(text: Column, pattern: str) -> Column:
@@ -64,20 +65,27 @@ def narrowest_type(text: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line is empty or all spaces."""
-    return F.trim(line) == ""
+    """Whether a line holds nothing but spaces, tabs and other control characters."""
+    return ~line.rlike(r"[^\x00-\x20]")
 
 
-def _mask_quoted_fields(line: Column) -> Column:
-    return F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "x")).otherwise(line)
+def split_fields(line: Column) -> Column:
+    """The fields of a line, without their quotes. A quote that never closes takes the rest."""
 
+    def unquoted(field: Column) -> Column:
+        inside = F.regexp_replace(field, r'\\(["\\])|\A"|"\z', "$1")
+        return F.when(field.startswith('"'), inside).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
-def has_open_quote(line: Column) -> Column:
-    """Whether a quoted field of the line never closes."""
-    return line.contains('"') & _mask_quoted_fields(line).rlike(_OPENING_QUOTE)
 
+def field_at(fields: Column | str, index: Column | int) -> Column:
+    """One of the :func:`split_fields`, counted from 0; null if it is empty or missing."""
+    field = F.get(fields, index)
+    return F.when(field != "", field)
 
-def field_count(line: Column) -> Column:
-    """The number of fields in a line whose quotes all close, empty ones included."""
-    masked = _mask_quoted_fields(line)
-    return F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(","))) + 1
+
+def has_open_quote(line: Column) -> Column:
+    """Whether a quoted field of the line never closes."""
+    return line.contains('"') & F.regexp_replace(line, _QUOTED_FIELD, "x").rlike(_OPENING_QUOTE)

@@ -184,7 +184,7 @@ def split_lines(lines: str) -> str:
     SELECT *,
         regexp_extract_all(',' || line_text, ',("(?:[^"\\]|\\.)*"[^,]*|[^,]*)', 1) AS raw,
         [nullif(if(f LIKE '"%"', replace(f[2:-2], '\"', '"'), f), '') FOR f IN raw] AS fields
-    FROM {lines} WHERE trim(line_text, ' ') <> '')"""
+    FROM {lines} WHERE regexp_matches(line_text, '[^\x00-\x20]'))"""
 
 
 def typed_field(text: str, data_type: str) -> str:

@@ -9,58 +9,63 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
-
-from scrollgauge.functions.csv_text import DIALECT, INFERRED_TYPES, narrowest_type, parse_field
+from pyspark.sql.types import DataType, StructField, StructType
+
+from scrollgauge.functions.csv_text import (
+    INFERRED_TYPES,
+    field_at,
+    narrowest_type,
+    parse_field,
+    split_fields,
+)
 from scrollgauge.sources.literals import from_rows
 
-_OPTIONS = {**DIALECT, "header": "true", "recursiveFileLookup": "true"}
-
-
-def text_fields(width: int) -> StructType:
-    """A schema that takes the first ``width`` fields of a line as text."""
-    return StructType([StructField(f"field_{index}", StringType()) for index in range(width)])
+# Spark's reader drops each file's header and the blank lines. No line holds a line end, so with
+# those for separator and quote it hands over every other line whole, however many fields it has.
+_WHOLE_LINES = {"sep": "\r", "quote": "\r", "header": "true", "recursiveFileLookup": "true"}
+_LINE = "line string"
 
 
-def typed_columns(fields: Sequence[Column], schema: StructType) -> list[Column]:
-    """The columns of ``schema``, each parsed from the field at its position."""
+def typed_columns(schema: StructType, indexes: Sequence[Column] | None = None) -> list[Column]:
+    """The columns of ``schema``, each parsed from ``fields`` at its position or at its index."""
     return [
-        parse_field(text, column.dataType.simpleString()).alias(column.name)
-        for text, column in zip(fields, schema, strict=True)
+        parse_field(field_at("fields", index), column.dataType.simpleString()).alias(column.name)
+        for index, column in zip(indexes or range(len(schema)), schema, strict=True)
     ]
 
 
-def _typed(fields: DataFrame, schema: StructType) -> DataFrame:
-    return fields.select(typed_columns([F.col(name) for name in fields.columns], schema))
+def _split(lines: DataFrame) -> DataFrame:
+    return lines.select(split_fields(F.col("line")).alias("fields"))
 
 
-def read_fields(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """The :func:`text_fields` of every record in the files at or below ``path``."""
-    return spark.read.options(**_OPTIONS).schema(text_fields(width)).csv(path)
+def read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The ``fields`` of every record in the files at or below ``path``."""
+    return _split(spark.read.options(**_WHOLE_LINES).csv(path, _LINE))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The records at or below ``path``. Without a ``schema``, an extra pass infers one."""
     schema = infer_schema(spark, path) if schema is None else schema
-    return _typed(read_fields(spark, path, len(schema)), schema)
+    return read_fields(spark, path).select(typed_columns(schema))
 
 
 def stream_csv(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The records of :func:`read_csv` as a stream that picks up files as they land."""
-    reader = spark.readStream.options(**_OPTIONS).schema(text_fields(len(schema)))
+    reader = spark.readStream.options(**_WHOLE_LINES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _typed(reader.csv(path), schema)
+    return _split(reader.csv(path, _LINE)).select(typed_columns(schema))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names, as written, of the first file by name at or below ``path``."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     first_file = listing.agg(F.min("path")).first()[0]
-    header = spark.read.options(**DIALECT).csv(first_file).first() if first_file else None
-    return [name or "" for name in header or ()]
+    reader = spark.read.options(**_WHOLE_LINES)
+    header = _split(reader.csv(first_file, _LINE, header=False)).first() if first_file else None
+    return header.fields if header else []
 
 
 def infer_columns(spark: SparkSession, path: str, header_path: str | None = None) -> DataFrame:
@@ -70,8 +75,8 @@ def infer_columns(spark: SparkSession, path: str, header_path: str | None = None
     values, else string. Names come from the first file at ``header_path``, by default ``path``.
     """
     names = read_header(spark, header_path or path)
-    fields = read_fields(spark, path, max(len(names), 1))
-    values = fields.select(F.posexplode(F.array("*")).alias("index", "text")).dropna()
+    named = F.posexplode(F.slice("fields", 1, len(names))).alias("index", "text")
+    values = read_fields(spark, path).select(named).where(F.col("text") != "")
     kinds = values.groupBy("index", narrowest_type(F.col("text")).alias("kind")).count()
 
     kind = F.col("kind")
@@ -88,9 +93,16 @@ def infer_columns(spark: SparkSession, path: str, header_path: str | None = None
     )
 
 
-def infer_schema(spark: SparkSession, path: str) -> StructType:
-    """The findings of :func:`infer_columns` as a schema."""
-    columns = sorted(infer_columns(spark, path).collect())
-    if not columns:
+def infer_schema(spark: SparkSession, path: str, header_path: str | None = None) -> StructType:
+    """The findings of :func:`infer_columns` as a schema.
+
+    A name that is empty, or that an earlier column has in any case, gets its position appended.
+    """
+    fields = {}
+    for position, name, data_type, _ in sorted(infer_columns(spark, path, header_path).collect()):
+        while not name or name.lower() in fields:
+            name = f"{name}_{position}"
+        fields[name.lower()] = StructField(name, DataType.fromDDL(data_type))
+    if not fields:
         raise ValueError(f"No CSV header found at {path}")
-    return StructType([StructField(c.column_name, DataType.fromDDL(c.data_type)) for c in columns])
+    return StructType(list(fields.values()))

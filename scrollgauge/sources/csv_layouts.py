@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scrollgauge.functions.csv_text import DIALECT, field_count, is_blank
+from scrollgauge.functions.csv_text import is_blank, split_fields
 from scrollgauge.operators.joins import look_up
-from scrollgauge.sources.csv_files import read_fields, text_fields, typed_columns
-from scrollgauge.sources.scratch import materialize
+from scrollgauge.sources.csv_files import read_fields, typed_columns
 
 SOURCE_FILE = "source_file"
 
@@ -19,26 +18,19 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType) -> Data
     name repeats, the first wins. Unknown columns are dropped and absent ones are null. However
     many layouts there are, the files are scanned twice: for the headers, then for the records.
     """
-    headers = materialize(_headers(spark, path))
-    width = headers.agg(F.max(field_count(F.col("header")))).first()[0] or 1
-    fields = text_fields(width)
-
-    header = F.from_csv("header", fields.simpleString(), DIALECT)
-    names = F.array(*(F.lower(F.trim(f"header.{field}")) for field in fields.names))
+    names = F.transform(split_fields(F.col("header")), lambda name: F.lower(F.trim(name)))
     wanted = F.lit([name.lower() for name in schema.names])
     indexes = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     layouts = (
-        headers.withColumn("header", header)
+        _headers(spark, path)
         .withColumn("names", names)
         .select(SOURCE_FILE, "file_size", indexes.alias("indexes"))
     )
 
-    records = read_fields(spark, path, width).select(
-        F.col("_metadata.file_path").alias(SOURCE_FILE), F.array(*fields.names).alias("fields")
-    )
-    picked = [F.get("fields", F.col("indexes")[position]) for position in range(len(schema))]
+    records = read_fields(spark, path).withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    picked = [F.col("indexes")[position] for position in range(len(schema))]
     laid_out = look_up(records, layouts, [SOURCE_FILE], weight="file_size")
-    return laid_out.select(SOURCE_FILE, *typed_columns(picked, schema))
+    return laid_out.select(SOURCE_FILE, *typed_columns(schema, picked))
 
 
 def _headers(spark: SparkSession, path: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from scrollgauge.functions.csv_text import DIALECT, field_count, has_open_quote, is_blank
+from scrollgauge.functions.csv_text import field_at, has_open_quote, is_blank, split_fields
 from scrollgauge.operators.joins import look_up
-from scrollgauge.sources.csv_files import text_fields, typed_columns
+from scrollgauge.sources.csv_files import typed_columns
 from scrollgauge.sources.scratch import materialize
 
 LINE_COLUMNS = ("file_id", "line_no", "line_text")
@@ -49,21 +49,19 @@ def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     whose field doesn't fit. An empty field is no fault, nor is an implausible number.
     """
     line = F.col("line_text")
-    fields = text_fields(len(schema))
-    texts = [F.col(f"_fields.{name}") for name in fields.names]
     typed = (
         lines.where((F.col("line_no") != 1) & ~is_blank(line))
-        .withColumn("_fields", F.from_csv(line, fields.simpleString(), DIALECT))
-        .select(*LINE_COLUMNS, "_fields", *typed_columns(texts, schema))
+        .withColumn("fields", split_fields(line))
+        .select(*LINE_COLUMNS, F.col("fields").alias("_fields"), *typed_columns(schema))
     )
 
     unfit = [
-        F.when(text.isNotNull() & F.col(column.name).isNull(), column.name)
-        for text, column in zip(texts, schema, strict=True)
+        F.when(field_at("_fields", index).isNotNull() & F.col(column.name).isNull(), column.name)
+        for index, column in enumerate(schema)
         if column.dataType != StringType()
     ]
     measured = typed.withColumns(
-        {"_width": field_count(line), "_unfit": F.coalesce(*unfit, F.lit(None).cast("string"))}
+        {"_width": F.size("_fields"), "_unfit": F.coalesce(*unfit, F.lit(None).cast("string"))}
     )
     reason = (
         F.when(has_open_quote(line), "broken_quoting")

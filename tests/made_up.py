@@ -16,6 +16,11 @@ HEADER = ",".join(USAGE_SCHEMA.names)
 FIRST_DAY = date(2025, 4, 1)
 SHARED_ACCOUNT = 7
 
+BLANK_LINES = ("", "   ", "\t", " \t ", "\x1a")
+
+# More fields than Spark's CSV parser takes, as in an export that has lost its line ends.
+OVER_WIDE = "," * 21_000
+
 RECORDS = to_arrow_schema(USAGE_SCHEMA).append(pa.field("ingestion_ts", pa.timestamp("us", "UTC")))
 ARRIVALS = to_arrow_schema(ARRIVAL_SCHEMA)
 LINES = pa.schema({"file_id": pa.int64(), "line_no": pa.int64(), "line_text": pa.string()})
@@ -230,8 +235,9 @@ def faulty_lines() -> list[str]:
     return [
         *(csv_line(record(**{column: text})) for column in unfit for text in unfit[column]),
         csv_line(record(age="x", sessions_per_day="y")),
-        "",
-        "   ",
+        *BLANK_LINES,
+        plain + OVER_WIDE,
+        f'{plain},"surplus, quoted"{OVER_WIDE}',
         "5",
         ",",
         plain.removesuffix(","),
@@ -257,7 +263,7 @@ def awkward_tables() -> dict:
         file_id: [",".join(names), *(csv_line(r, names) for r in awkward_records(30, file_id)), ""]
         for file_id, names in enumerate(layouts)
     }
-    legacy[3] = ['age,"Country",AGE', '1,"x, y",2,surplus', "3.5", "  "]
+    legacy[3] = ['age,"Country",AGE', '1,"x, y",2,surplus', "3.5", *BLANK_LINES, f"4{OVER_WIDE}"]
     legacy[4] = [HEADER]
     regions = {"Arn": "North", "Bel, Isle of": "North", "Cé": "South", "Nowhere": "Empty"}
     return {

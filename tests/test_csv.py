@@ -11,9 +11,10 @@ from scrollgauge.sources.csv_files import infer_columns, read_csv
 from scrollgauge.sources.csv_layouts import SOURCE_FILE, read_csv_by_name
 from scrollgauge.sources.csv_lines import check_lines, read_lines
 from scrollgauge.sources.folders import read_folder
+from scrollgauge.streaming.bronze import start_bronze_ingestion
 from tests import made_up
-from tests.made_up import HEADER, csv_line, write_csv
-from tests.support import assert_same_rows
+from tests.made_up import BLANK_LINES, HEADER, OVER_WIDE, csv_line, write_csv
+from tests.support import assert_same_rows, plan_of
 
 THREE = StructType().add("n", "integer").add("note", "string").add("x", "double")
 RECORDS = made_up.awkward_records(200, seed=5)
@@ -51,6 +52,32 @@ def test_an_open_quote_does_not_swallow_the_next_line(spark, tmp_path):
     assert_same_rows(read_csv(spark, folder, THREE).select("n", "x"), [(1, None), (3, 4.0)])
 
 
+def test_all_readers_skip_the_same_lines_and_survive_any_other(spark, warehouse, tmp_path):
+    odd = [f"1,a,2{OVER_WIDE}", f'2,"a""{OVER_WIDE}",3', f'3,"{OVER_WIDE}', "\x004,\x00", "\t,\\"]
+    folder = write_csv(tmp_path / "in" / "f.csv", ["n,note,x", *BLANK_LINES, *odd])
+    start_bronze_ingestion(warehouse, folder, schema=THREE).awaitTermination()
+    for records in (
+        read_csv(spark, folder, THREE),
+        read_csv_by_name(spark, folder, THREE),
+        check_lines(read_lines(spark, folder), THREE),
+        warehouse.read(tables.BRONZE),
+    ):
+        expected = [(1, 2.0), (2, 3.0), (3, None), (None, None), (None, None)]
+        assert_same_rows(records.select("n", "x"), expected)
+    assert_same_rows(read_csv(spark, folder).select("n"), zip(["1", "2", "3", "\x004", "\t"]))
+
+
+def test_a_large_file_is_read_in_blocks_without_a_shuffle(spark, tmp_path, small_blocks):
+    folder = write_csv(tmp_path / "usage.csv", [HEADER, *map(csv_line, RECORDS)])
+    records = read_csv(spark, folder, USAGE_SCHEMA)
+    assert records.rdd.getNumPartitions() > 4 and "Exchange" not in plan_of(records)
+
+
+def test_empty_and_repeated_names_are_told_apart(spark, tmp_path):
+    folder = write_csv(tmp_path / "f.csv", ["a,,A,b", "1,2,3,4"])
+    assert read_csv(spark, folder).first().asDict() == {"a": 1, "_2": 2, "A_3": 3, "b": 4}
+
+
 def test_types_are_inferred_from_every_value(spark, tmp_path):
     columns = {
         "small": (["1", "-2147483648", ""], "int"),
@@ -128,12 +155,13 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         '1,a,"2\\"': ("broken_quoting", None),
         '"': ("broken_quoting", None),
         'x,"a,b"': ("too_few_fields", None),
-        "\t": ("too_few_fields", None),
+        "\xa0": ("too_few_fields", None),
+        f"1,a,2{OVER_WIDE}": ("too_many_fields", None),
         "x,a,2,": ("too_many_fields", None),
         "1.5,a,y": ("bad_value", "n"),
         '1,a,"2,5"': ("bad_value", "x"),
     }
-    lines = made_up.numbered_lines({1: ["broken,header", "", "  ", *verdicts]})
+    lines = made_up.numbered_lines({1: ["broken,header", *BLANK_LINES, *verdicts]})
     checked = check_lines(made_up.frame(spark, lines, made_up.LINES), THREE)
     assert_same_rows(
         checked.select("line_text", "reason", "bad_column"),
@@ -145,7 +173,7 @@ def test_every_line_is_either_loaded_or_quarantined(spark, warehouse, tmp_path):
     faulty = made_up.faulty_lines()
     folder = write_csv(tmp_path / "in" / "f.csv", [HEADER, *faulty, *map(csv_line, RECORDS)])
     quarantine = ingest_checked_lines(warehouse, read_lines(spark, folder))
-    set_aside = [(n, text) for n, text in enumerate(faulty, start=2) if text.strip()]
+    set_aside = [(n, text) for n, text in enumerate(faulty, start=2) if text not in BLANK_LINES]
     assert_same_rows(quarantine.select("line_no", "line_text"), set_aside)
     assert_same_rows(warehouse.read(tables.BRONZE).drop("ingestion_ts"), VALUES)
 
