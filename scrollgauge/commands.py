@@ -37,8 +37,7 @@ from scrollgauge.reports.dashboard import (
     risk_by_age,
     risk_distribution,
 )
-from scrollgauge.schema import RISK_LABEL, SUMMARY_KEYS, TIER
-from scrollgauge.sources.keyed import read_keyed
+from scrollgauge.schema import RISK_LABEL, TIER
 from scrollgauge.sources.literals import from_rows
 from scrollgauge.sources.scratch import materialize
 from scrollgauge.sources.warehouse import Warehouse
@@ -160,8 +159,6 @@ def report(warehouse: Warehouse, name: str, predicted: bool) -> DataFrame:
 
 def show_table(warehouse: Warehouse, name: str) -> DataFrame:
     """Show or export a stored table."""
-    if name in (tables.RUNNING_SUMMARY, tables.LIVE_SUMMARY):
-        return read_keyed(warehouse, name, SUMMARY_KEYS)
     return warehouse.read(name)
 
 

@@ -45,7 +45,6 @@ def means_over_parts(means: Iterable[str]) -> list[Column]:
     return [F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_count")).alias(m) for m in means]
 
 
-def add_totals(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key of either side, the sum of both sides in each of the other columns of ``new``."""
-    sums = (F.sum(column).alias(column) for column in new.columns if column not in keys)
-    return stored.select(*new.columns).unionByName(new).groupBy(*keys).agg(*sums)
+def means_of_parts(means: Iterable[str]) -> list[str]:
+    """The SQL expressions that finish the means within one row of summed :func:`mean_parts`."""
+    return [f"try_divide({mean}_sum, {mean}_count) AS {mean}" for mean in means]

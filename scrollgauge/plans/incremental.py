@@ -1,26 +1,20 @@
-"""Folding deliveries of new records into stored summaries, without reading old records again.
+"""Folding deliveries of new records into stored summaries, without reading anything stored.
 
-Beside each mean the table keeps the sum and count behind it, so a merged mean is the mean over all
-records and not a mean of means.
+The table holds the sum and count behind each mean, and these add up: a delivery appends its own.
+So a merged mean is the mean over all records, and not a mean of means.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scrollgauge import tables
 from scrollgauge.figures import report
 from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules
-from scrollgauge.operators.summaries import add_totals, mean_parts, record_count, summary_inputs
-from scrollgauge.schema import SUMMARY_COLUMNS, SUMMARY_KEYS, SUMMARY_MEANS
-from scrollgauge.sources.keyed import KeyedTable, read_keyed
-from scrollgauge.sources.scratch import materialized
+from scrollgauge.operators.summaries import mean_parts, means_of_parts, record_count, summary_inputs
+from scrollgauge.schema import SUMMARY_KEYS, SUMMARY_MEANS
+from scrollgauge.sources.folding import Folding
 from scrollgauge.sources.warehouse import Warehouse
 
 
-def _with_means(totals: DataFrame) -> DataFrame:
-    return totals.withColumns({m: F.try_divide(f"{m}_sum", f"{m}_count") for m in SUMMARY_MEANS})
-
-
 def merge_delivery(
     warehouse: Warehouse, records: DataFrame, delivery_id: str, rules: CleaningRules = DEFAULT_RULES
 ) -> bool:
@@ -34,19 +28,14 @@ def merge_delivery(
         .groupBy(*SUMMARY_KEYS)
         .agg(*mean_parts(SUMMARY_MEANS), record_count())
     )
-    table = KeyedTable(warehouse, tables.RUNNING_SUMMARY, _with_means(totals).schema, SUMMARY_KEYS)
-    merged_before = table.has_update(delivery_id)
-    if table.is_new():
-        table.upsert(_with_means(totals), delivery_id)
-    elif not merged_before:
-        with materialized(totals, warehouse.spark) as delivered:
-            merged = add_totals(table.matching(delivered), delivered, SUMMARY_KEYS)
-            table.upsert(_with_means(merged), delivery_id)
-    report("merge", delivery_id=delivery_id, merged_before=merged_before)
-    return not merged_before
+    shown = [*means_of_parts(SUMMARY_MEANS), "record_count"]
+    folding = Folding.sums(SUMMARY_KEYS, totals.columns, shown)
+    table = warehouse.folding(tables.RUNNING_SUMMARY, totals.schema, folding)
+    is_new = table.append(totals, delivery_id)
+    report("merge", delivery_id=delivery_id, merged_before=not is_new)
+    return is_new
 
 
 def read_running_summaries(warehouse: Warehouse) -> DataFrame:
     """The summaries of all records merged so far, with their ``record_count``."""
-    summaries = read_keyed(warehouse, tables.RUNNING_SUMMARY, SUMMARY_KEYS)
-    return summaries.select(*SUMMARY_COLUMNS, "record_count")
+    return warehouse.read(tables.RUNNING_SUMMARY)

@@ -1,13 +1,15 @@
-"""External catalog tables: names that point at folders, and can be pointed elsewhere."""
+"""External catalog tables and views: names that point at folders, and can be pointed elsewhere."""
 
 import json
-from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from scrollgauge.sources import files
 
+# The property in which a view names the folder that it reads.
+_FOLDER = "scrollgauge.folder"
+
 
 def _text(value: str) -> str:
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
@@ -19,48 +21,25 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_text(location)}")
 
 
-def describe(spark: SparkSession, table: str) -> tuple[str, str]:
-    """A table's storage format and its location."""
-    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
-    if details["type"] == "VIEW":
-        raise ValueError(f"{table} is a view and has no files of its own")
-    return details["provider"].lower(), files.qualify(spark, details["location"])
-
-
-def properties(spark: SparkSession, table: str) -> dict[str, str]:
-    """A table's properties."""
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+def _describe(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
 
 
-def set_property(spark: SparkSession, table: str, key: str, value: str) -> None:
-    """Add or change one property of a table."""
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_text(key)} = {_text(value)})")
+def location_of(spark: SparkSession, name: str) -> str:
+    """The folder that a table or one of our views points at."""
+    details = _describe(spark, name)
+    location = details.get("location") or details.get("table_properties", {}).get(_FOLDER)
+    if not location:
+        raise ValueError(f"{name} is a view and has no files of its own")
+    return files.qualify(spark, location)
 
 
 def create_table(
-    spark: SparkSession,
-    table: str,
-    schema: StructType,
-    fmt: str,
-    location: str,
-    partition_column: str | None = None,
+    spark: SparkSession, table: str, schema: StructType, fmt: str, location: str
 ) -> None:
     """Enter the files at ``location`` in the catalog. Dropping the table will leave them there."""
-    partitioning = f"PARTITIONED BY ({partition_column})" if partition_column else ""
-    spark.sql(
-        f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) "
-        f"USING {fmt} {partitioning} LOCATION {_text(location)}"
-    )
-
-
-def create_view(spark: SparkSession, view: str, query: str) -> None:
-    """Give a SQL query a lasting name, in place of an earlier view of that name."""
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-
-
-def drop_table(spark: SparkSession, table: str) -> None:
-    """Remove a table from the catalog, if it is there."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    columns = schema.toNullable().toDDL()
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING {fmt} LOCATION {_text(location)}")
 
 
 def point_table(spark: SparkSession, table: str, location: str) -> None:
@@ -69,18 +48,15 @@ def point_table(spark: SparkSession, table: str, location: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def point_partitions(
-    spark: SparkSession, table: str, column: str, locations: Mapping[str, str]
-) -> None:
-    """Switch partitions, given by value, to other folders; unknown partitions are added."""
-    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    additions = []
-    for value, location in locations.items():
-        partition = f"PARTITION ({column} = {_text(value)})"
-        if f"{column}={value}" in known:
-            spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {_text(location)}")
-        else:
-            additions.append(f"{partition} LOCATION {_text(location)}")
-    if additions:
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(additions)}")
-    spark.catalog.refreshTable(table)
+def point_view(spark: SparkSession, view: str, location: str, query: str) -> None:
+    """Create a view of files below ``location``, or switch it to another query, in one step."""
+    if spark.catalog.tableExists(view):
+        spark.sql(f"ALTER VIEW {view} AS {query}")
+    else:
+        spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ('{_FOLDER}' = {_text(location)}) AS {query}")
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Remove a table or view from the catalog, if it is there."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"DROP {'VIEW' if _describe(spark, name)['type'] == 'VIEW' else 'TABLE'} {name}")

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,15 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """As :func:`write_text`, but the file appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    file_system, target = hadoop_path(spark, path)
+    if file_system.exists(target) or not file_system.rename(hadoop_path(spark, draft)[1], target):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, target = hadoop_path(spark, path)

@@ -49,7 +49,7 @@ class VersionedFolder:
 
     def begun(self, tag: str | None = None) -> Iterator[Version]:
         """The versions, finished or not, newest first; with ``tag``, only those that carry it."""
-        pattern = f"{self.path}/v{'[0-9]' * _DIGITS}-{'*' if tag is None else _checked(tag)}"
+        pattern = f"{self.path}/v{'[0-9]' * _DIGITS}-{'*' if tag is None else checked_tag(tag)}"
         for path in files.list_descending(self.spark, pattern):
             number, _, found_tag = files.name_of(path).removeprefix("v").partition("-")
             yield Version(int(number), found_tag, path)
@@ -68,7 +68,7 @@ class VersionedFolder:
         """An empty version to fill. It becomes current only if the block ends without error."""
         newest = next(self.begun(), None)
         number = newest.number + 1 if newest else 1
-        version = Version(number, tag, f"{self.path}/v{number:0{_DIGITS}d}-{_checked(tag)}")
+        version = Version(number, tag, f"{self.path}/v{number:0{_DIGITS}d}-{checked_tag(tag)}")
         files.make_folder(self.spark, version.path)
         yield version
         files.write_text(self.spark, f"{version.path}/{_MARKER}")
@@ -80,7 +80,8 @@ class VersionedFolder:
                 pass
 
 
-def _checked(tag: str) -> str:
+def checked_tag(tag: str) -> str:
+    """The tag, provided that it is safe as part of a file name."""
     if not re.fullmatch(r"[\w.-]+", tag, re.ASCII):
         raise ValueError(f"A tag may hold only letters, digits, '.', '_' and '-', not {tag!r}")
     return tag

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,9 @@ from scrollgauge.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders made within the innermost open scratch_scope.
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one is given its own."""
@@ -33,21 +37,41 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, uniquely named folder that is removed when the application ends."""
+    """Make a new, uniquely named folder, which lasts until its scope or the application ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/scrollgauge-{uuid.uuid4().hex}"
     file_system, made_here = hadoop_path(spark, folder)
     file_system.mkdirs(made_here)
     file_system.deleteOnExit(made_here)
+    _scoped_folders.get([]).append(folder)
     return folder
 
 
+def _release(spark: SparkSession, folder: str) -> None:
+    file_system, made_here = hadoop_path(spark, folder)
+    file_system.delete(made_here, True)
+    file_system.cancelDeleteOnExit(made_here)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, as a job that stores tables can."""
+    made = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made:
+            _release(spark, folder)
+
+
 def _write_and_read(df: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     df.write.mode("append").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a DataFrame now and return one that reads the result, until the application ends."""
+    """Compute a DataFrame now and return one that reads the result from a scratch folder."""
     spark = df.sparkSession
     return _write_and_read(df, scratch_folder(spark), spark)
 
@@ -62,9 +86,7 @@ def materialized(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     try:
         yield _write_and_read(df, folder, spark)
     finally:
-        file_system, made_here = hadoop_path(spark, folder)
-        file_system.delete(made_here, True)
-        file_system.cancelDeleteOnExit(made_here)
+        _release(spark, folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -16,14 +16,14 @@ from scrollgauge.sources.folders import (
     conform,
     replace_folder,
 )
+from scrollgauge.sources.folding import Folding, FoldingTable
 from scrollgauge.sources.literals import from_rows, no_rows
-from scrollgauge.sources.partitioned import PartitionedTable
 from scrollgauge.sources.scratch import scratch_folder
 
 LAYERS = ("bronze", "silver", "gold")
 
 # Tags of the versions that are filled bit by bit after their creation.
-_PARTITIONED_BY = "_by-"
+_FOLDING = "_folding"
 _STREAMED = "_streamed"
 
 
@@ -60,10 +60,10 @@ class Warehouse:
             files.make_folder(spark, f"{root}/{layer}")
         for name in warehouse.table_names():
             current = warehouse.folder(name).current()
-            if warehouse._catalog_location(name) != current.path:
+            if current.tag == _FOLDING:
+                warehouse._open_folding(name, current)
+            elif warehouse._catalog_location(name) != current.path:
                 warehouse._publish(name, current, spark.read.format(fmt).load(current.path))
-            elif partitioned := warehouse._as_partitioned(name):
-                partitioned.publish()
         return warehouse
 
     @classmethod
@@ -106,7 +106,8 @@ class Warehouse:
 
         ``df`` may read the table that it replaces. See :func:`replace_folder` for the options.
         """
-        self._catalog_location(name)
+        if (self._catalog_location(name) or "").endswith(_FOLDING):
+            raise ValueError(f"{name} is kept by another kind of job; drop it or use another name")
         version = replace_folder(
             df, self.folder(name).path, overwrite_schema=overwrite_schema, tag=tag, fmt=self.fmt
         )
@@ -123,8 +124,7 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table, creating it if need be. Earlier rows are not rewritten."""
         if not self.create_if_absent(name, df):
-            tag = self.folder(name).current().tag
-            if tag == _STREAMED or tag.startswith(_PARTITIONED_BY):
+            if self.folder(name).current().tag in (_STREAMED, _FOLDING):
                 raise ValueError(f"{name} is kept by another kind of job")
             conform(df, self.read(name)).write.insertInto(self.qualified(name))
 
@@ -134,31 +134,38 @@ class Warehouse:
         self.folder(name).clear()
         catalog.drop_table(self.spark, self.qualified(name))
 
-    def partitioned(self, name: str, schema: StructType, column: str) -> PartitionedTable:
-        """A table to update by partition; an empty one if it doesn't exist yet."""
-        self._ensure(name, schema, _PARTITIONED_BY + column)
-        table = self._as_partitioned(name)
-        table.publish()
+    def folding(self, name: str, schema: StructType, folding: Folding) -> FoldingTable:
+        """A table to update by appending rows of ``schema``, created if need be."""
+        if not self._is_kept_as(name, _FOLDING):
+            self._catalog_location(name)
+            with self.folder(name).new_version(_FOLDING) as version:
+                FoldingTable.set_up(no_rows(self.spark, schema), folding, version.path, self.fmt)
+        table = self._open_folding(name, self.folder(name).current())
+        table.use(folding)
         return table
 
     def stream_target(self, name: str, schema: StructType) -> str:
         """The qualified name of a table for a stream to append to, created if need be."""
-        self._ensure(name, schema, _STREAMED)
+        empty = no_rows(self.spark, schema)
+        if self._is_kept_as(name, _STREAMED):
+            conform(empty, self.read(name))
+        else:
+            self.replace(name, empty, tag=_STREAMED)
         return self.qualified(name)
 
     def detail(self, name: str) -> Figures:
         """A table's size in rows, columns, files and bytes, with its format and location."""
         rows = self.read(name)
-        fmt, location = catalog.describe(self.spark, self.qualified(name))
-        partitioned = self._as_partitioned(name)
-        folders = list(partitioned.locations().values()) if partitioned else [location]
+        location, current = self._catalog_location(name), self.folder(name).current()
+        is_folding = current.tag == _FOLDING
+        folders = self._open_folding(name, current).locations() if is_folding else [location]
         data_files = self.spark.read.format("binaryFile").load(folders)
         num_files, size_bytes = data_files.agg(F.count("*"), F.sum("length")).first()
         return {
             "table_name": name,
             "row_count": rows.count(),
             "column_count": len(rows.columns),
-            "format": fmt,
+            "format": self.fmt,
             "location": location,
             "num_files": num_files,
             "size_bytes": size_bytes or 0,
@@ -178,52 +185,46 @@ class Warehouse:
         folder = self.folder(name)
         current = folder.current()
         superseded = sorted(version.path for version in folder.begun() if version != current)
-        partitioned = self._as_partitioned(name)
-        return superseded + (partitioned.superseded_folders() if partitioned else [])
+        if current and current.tag == _FOLDING:
+            superseded += self._open_folding(name, current).superseded_folders()
+        return superseded
 
-    def _ensure(self, name: str, schema: StructType, tag: str) -> None:
-        empty = no_rows(self.spark, schema)
+    def _is_kept_as(self, name: str, tag: str) -> bool:
+        """Whether the table exists. If it does, its version must have this tag."""
         current = self.folder(name).current()
-        if current is None:
-            self.replace(name, empty, tag=tag)
-        elif current.tag != tag:
+        if current and current.tag != tag:
             raise ValueError(f"{name} is kept by another kind of job; drop it or use another name")
-        else:
-            conform(empty, self.read(name))
+        return current is not None
 
-    def _as_partitioned(self, name: str) -> PartitionedTable | None:
-        current = self.folder(name).current()
-        if current is None or not current.tag.startswith(_PARTITIONED_BY):
-            return None
-        column = current.tag.removeprefix(_PARTITIONED_BY)
-        return PartitionedTable(self.spark, self.qualified(name), column, current.path, self.fmt)
+    def _open_folding(self, name: str, version: Version) -> FoldingTable:
+        if self._catalog_location(name) != version.path:
+            catalog.drop_table(self.spark, self.qualified(name))
+        table = FoldingTable(self.spark, self.qualified(name), version.path, self.fmt)
+        table.publish()
+        return table
 
     def _catalog_location(self, name: str) -> str | None:
         """Where the catalog entry points, if there is one. Someone else's table is an error."""
         folder = self.folder(name)
         if not self.exists(name):
             return None
-        _, location = catalog.describe(self.spark, self.qualified(name))
+        location = catalog.location_of(self.spark, self.qualified(name))
         if not location.startswith(f"{folder.path}/"):
             raise ValueError(f"{self.qualified(name)} is not this warehouse's: it is at {location}")
         return location
 
     def _publish(self, name: str, version: Version, rows: DataFrame) -> None:
         table = self.qualified(name)
-        partitioned = self._as_partitioned(name)
-        if not partitioned and self._can_be_repointed(name, rows):
+        if self._can_be_repointed(name, rows):
             catalog.point_table(self.spark, table, version.path)
-            return
-        catalog.drop_table(self.spark, table)
-        column = partitioned.column if partitioned else None
-        catalog.create_table(self.spark, table, rows.schema, self.fmt, version.path, column)
-        if partitioned:
-            partitioned.publish()
+        else:
+            catalog.drop_table(self.spark, table)
+            catalog.create_table(self.spark, table, rows.schema, self.fmt, version.path)
 
     def _can_be_repointed(self, name: str, rows: DataFrame) -> bool:
         location = self._catalog_location(name)
         return (
             location is not None
-            and _PARTITIONED_BY not in files.name_of(location)
+            and not location.endswith(_FOLDING)
             and self.spark.table(self.qualified(name)).dtypes == rows.dtypes
         )

@@ -1,8 +1,8 @@
 """Keeping daily usage figures per country current, with late records on the day they describe.
 
-Exact distinct users with no limit on lateness would make stream state grow for ever. Totals per
-user and day are kept in a table partitioned by day instead, and a micro-batch reads and rewrites
-only the days that it has records for.
+Exact distinct users with no limit on lateness would make stream state grow for ever. A table lists
+the users seen on each day instead. A micro-batch appends those that are new to it, and adds their
+number and its own sums to the daily table.
 """
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from scrollgauge import tables
 from scrollgauge.functions.dates import utc_date
 from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules
-from scrollgauge.operators.summaries import add_totals, mean_parts, means_over_parts, record_count
+from scrollgauge.operators.joins import join_null_safe
+from scrollgauge.operators.summaries import mean_parts, means_of_parts, record_count
 from scrollgauge.schema import USAGE_MEANS
+from scrollgauge.sources.folding import Folding
 from scrollgauge.sources.scratch import materialized
 from scrollgauge.sources.warehouse import Warehouse
 from scrollgauge.streaming.runner import drop_orphans, start_updating
@@ -23,7 +25,8 @@ DAY = "activity_date"
 # A record is on time when it comes in at most this many days after the day it describes.
 ON_TIME_DAYS = 1
 
-_KEYS = (DAY, "country", "user_id")
+_COUNTRY_DAY = (DAY, "country")
+_KEYS = (*_COUNTRY_DAY, "user_id")
 _MEANS = ("avg_daily_minutes", "avg_reels_time")
 
 
@@ -38,14 +41,24 @@ def user_day_totals(arrivals: DataFrame, rules: CleaningRules = DEFAULT_RULES) -
     )
 
 
-def country_days(totals: DataFrame) -> DataFrame:
-    """The figures per day and country, from :func:`user_day_totals`."""
-    return totals.groupBy(DAY, "country").agg(
-        F.sum("record_count").alias("record_count"),
-        F.count("user_id").alias("total_users"),
-        F.sum("late_records").alias("late_records"),
-        *means_over_parts(_MEANS),
-    )
+def unseen_users(totals: DataFrame, seen: DataFrame) -> DataFrame:
+    """The days, countries and user ids of some :func:`user_day_totals` that ``seen`` lacks.
+
+    Only their days of ``seen`` are read, and these are not shuffled if the totals are few.
+    """
+    users = totals.select(*_KEYS).where(F.col("user_id").isNotNull())
+    days = [day for (day,) in users.select(F.col(DAY).cast("string")).distinct().collect()]
+    of_those_days = seen.where(F.col(DAY).isin([F.lit(day).cast("date") for day in days]))
+    known = join_null_safe(of_those_days, users, _KEYS, "left_semi")
+    return join_null_safe(users, known, _KEYS, "left_anti")
+
+
+def country_day_totals(totals: DataFrame, new_users: DataFrame) -> DataFrame:
+    """What some :func:`user_day_totals`, and the new users among them, add per day and country."""
+    counted = new_users.withColumn("total_users", F.lit(1))
+    rows = totals.withColumn("total_users", F.lit(0)).unionByName(counted, allowMissingColumns=True)
+    sums = (F.sum(column).alias(column) for column in rows.drop(*_KEYS).columns)
+    return rows.groupBy(*_COUNTRY_DAY).agg(*sums)
 
 
 def start_daily_country_usage(
@@ -57,21 +70,27 @@ def start_daily_country_usage(
 ) -> StreamingQuery:
     """Fold a stream of arrivals into the daily table. Resends and corrections each count."""
     spark, shape = warehouse.spark, user_day_totals(arrivals, rules)
-    drop_orphans(warehouse, tables.DAILY_COUNTRY_USAGE, tables.DAILY_USER_TOTALS)
-    totals = warehouse.partitioned(tables.DAILY_USER_TOTALS, shape.schema, DAY)
-    daily = warehouse.partitioned(tables.DAILY_COUNTRY_USAGE, country_days(shape).schema, DAY)
+    user_shape = shape.select(*_KEYS)
+    daily_shape = country_day_totals(shape, user_shape)
+    shown = ["record_count", "total_users", "late_records", *means_of_parts(_MEANS)]
+    summed = Folding.sums(_COUNTRY_DAY, daily_shape.columns, shown)
+
+    drop_orphans(warehouse, tables.DAILY_COUNTRY_USAGE, tables.DAILY_USERS)
+    users = warehouse.folding(tables.DAILY_USERS, user_shape.schema, Folding(_KEYS))
+    daily = warehouse.folding(tables.DAILY_COUNTRY_USAGE, daily_shape.schema, summed)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        with materialized(user_day_totals(batch, rules), spark) as new:
-            days = totals.partitions_of(new)
-            merged = add_totals(totals.read(days), new, _KEYS)
-            totals.replace_partitions(merged.hint("rebalance", DAY), days, tag)
-        daily.follow(totals, country_days, tag)
+        with (
+            materialized(user_day_totals(batch, rules), spark) as totals,
+            materialized(unseen_users(totals, warehouse.read(tables.DAILY_USERS)), spark) as new,
+        ):
+            # In this order, a batch that is run again finds the same users new until both are stored.
+            daily.append(country_day_totals(totals, new), tag)
+            users.append(new, tag)
 
     return start_updating(arrivals, warehouse, tables.DAILY_COUNTRY_USAGE, apply, every)
 
 
 def read_daily_country_usage(warehouse: Warehouse) -> DataFrame:
-    """The stored figures, led by their day."""
-    daily = warehouse.read(tables.DAILY_COUNTRY_USAGE)
-    return daily.select(DAY, *daily.drop(DAY).columns)
+    """The stored figures per day and country."""
+    return warehouse.read(tables.DAILY_COUNTRY_USAGE)

@@ -1,48 +1,25 @@
 """Keeping the latest clean version of each user's day, so resends and corrections count once.
 
-The table is partitioned by day. A micro-batch rewrites only the days that it has records for,
-however long the history is, and the table itself is the stream's only state.
+A micro-batch appends its own latest versions, however old the days that they describe, and the
+table shows the latest of all. The table is the stream's only state.
 """
 
-import operator
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scrollgauge import tables
 from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_usage
-from scrollgauge.schema import ARRIVAL_SCHEMA
-from scrollgauge.sources.scratch import materialized
+from scrollgauge.sources.folding import Folding
 from scrollgauge.sources.warehouse import Warehouse
 from scrollgauge.streaming.runner import drop_orphans, start_updating
 
-DAY_KEYS = ("user_id", "activity_date")
-
-# What makes one version of a day later than another, in order of precedence.
-VERSION_ORDER = ("received_ts", "arrival_id")
+_LATEST = Folding.latest(keys=("activity_date", "user_id"), order=("received_ts", "arrival_id"))
 
 
 def latest_versions(arrivals: DataFrame) -> DataFrame:
     """The last arrival of each user's day. Each task keeps only its own last before the shuffle."""
-    latest_first = Window.partitionBy(*DAY_KEYS).orderBy(*map(F.desc, VERSION_ORDER))
-    numbered = arrivals.withColumn("_age", F.row_number().over(latest_first))
-    return numbered.where(F.col("_age") == 1).drop("_age")
-
-
-def _unbeaten(
-    rows: DataFrame, rivals: DataFrame, beats: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """The rows for whose day no rival has a version that ``beats`` their own."""
-    version = F.struct(*VERSION_ORDER)
-    rival_keys = [F.col(key).alias(f"_rival_{key}") for key in DAY_KEYS]
-    same_day = [F.col(key) == F.col(f"_rival_{key}") for key in DAY_KEYS]
-    return rows.join(
-        rivals.select(*rival_keys, version.alias("_rival_version")),
-        [*same_day, beats(F.col("_rival_version"), version)],
-        "left_anti",
-    )
+    return _LATEST.combined(arrivals)
 
 
 def start_silver_upsert(
@@ -53,33 +30,20 @@ def start_silver_upsert(
     every: str | None = None,
 ) -> StreamingQuery:
     """Upsert a stream of arrivals. Those without a user id or date go, raw, to a quarantine."""
-    spark = warehouse.spark
     has_keys = F.col("user_id").isNotNull() & F.col("activity_date").isNotNull()
-
-    def set_aside(rows: DataFrame, batch_no: str) -> DataFrame:
-        return rows.where(~has_keys).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-
     drop_orphans(warehouse, tables.LATEST_USAGE, tables.ARRIVAL_QUARANTINE)
-    quarantine = warehouse.partitioned(
-        tables.ARRIVAL_QUARANTINE, set_aside(arrivals, "0").schema, "batch_no"
-    )
-    table = warehouse.partitioned(
-        tables.LATEST_USAGE, clean_usage(arrivals, rules).schema, "activity_date"
-    )
+    every_row = Folding(["arrival_id"])
+    quarantine = warehouse.folding(tables.ARRIVAL_QUARANTINE, arrivals.schema, every_row)
+    table = warehouse.folding(tables.LATEST_USAGE, clean_usage(arrivals, rules).schema, _LATEST)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        quarantine.replace_partitions(set_aside(batch, tag), [tag], tag)
-        latest = clean_usage(latest_versions(batch.where(has_keys)), rules)
-        with materialized(latest, spark) as offered:
-            days = table.partitions_of(offered)
-            stored = table.read(days)
-            staying = _unbeaten(stored, offered, operator.gt)
-            incoming = _unbeaten(offered, stored, operator.ge).hint("rebalance", table.column)
-            table.replace_partitions(staying.unionByName(incoming), days, tag)
+        if not (keyless := batch.where(~has_keys)).isEmpty():
+            quarantine.append(keyless, tag)
+        table.append(clean_usage(latest_versions(batch.where(has_keys)), rules), tag)
 
     return start_updating(arrivals, warehouse, tables.LATEST_USAGE, apply, every)
 
 
 def read_latest_usage(warehouse: Warehouse) -> DataFrame:
-    """The stored days, in the column order of the arrival log."""
-    return warehouse.read(tables.LATEST_USAGE).select(*ARRIVAL_SCHEMA.names)
+    """The stored days, with the columns of the arrival log."""
+    return warehouse.read(tables.LATEST_USAGE)

@@ -1,25 +1,38 @@
 """Early warning of users who watch reels heavily several days in a row.
 
-Every run of heavy days is stored, short ones too, partitioned by its last day. A new day can only
-touch runs that end on the day before it or later, so a micro-batch looks no further back than its
-own oldest record. The streak table holds the runs that are long enough.
+Every run of heavy days is stored, short ones too. A micro-batch appends the runs that its own
+records make, and reads nothing stored. The streak table joins each user's runs that touch, and
+shows those that are long enough.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scrollgauge import tables
 from scrollgauge.functions.numbers import exceeds
 from scrollgauge.schema import HEAVY_REELS_MINUTES, REELS_MINUTES
-from scrollgauge.sources.scratch import materialized
+from scrollgauge.sources.folding import Folding
 from scrollgauge.sources.warehouse import Warehouse
-from scrollgauge.streaming.runner import drop_orphans, start_updating
+from scrollgauge.streaming.runner import start_updating
 
 STREAK_DAYS = 3
 
 _PEAK = "peak_reels_minutes"
-_STREAK_COLUMNS = ("user_id", "start_date", "end_date", "streak_days", _PEAK)
+
+# A run begins a new streak if it starts more than a day after all of the user's earlier ones end.
+_JOINED_RUNS = f"""
+SELECT user_id, min(start_date) AS start_date, max(end_date) AS end_date, max({_PEAK}) AS {_PEAK}
+FROM (
+    SELECT *, count_if(datediff(start_date, reached) > 1) OVER (
+        PARTITION BY user_id ORDER BY start_date, end_date) AS streak_no
+    FROM (
+        SELECT *, max(end_date) OVER (
+            PARTITION BY user_id ORDER BY start_date, end_date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+        FROM {{rows}}))
+GROUP BY user_id, streak_no
+"""
 
 
 def heavy_records(arrivals: DataFrame, minutes: float = HEAVY_REELS_MINUTES) -> DataFrame:
@@ -36,27 +49,11 @@ def distinct_runs(runs: DataFrame) -> DataFrame:
     return runs.groupBy("user_id", "start_date", "end_date").agg(F.max(_PEAK).alias(_PEAK))
 
 
-def join_runs(runs: DataFrame) -> DataFrame:
-    """Join each user's runs that overlap or adjoin."""
-    in_order = Window.partitionBy("user_id").orderBy("start_date", "end_date")
-    reached = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        runs.withColumn("after_gap", F.datediff("start_date", reached) > 1)
-        .withColumn("run_no", F.count_if("after_gap").over(in_order))
-        .groupBy("user_id", "run_no")
-        .agg(
-            F.min("start_date").alias("start_date"),
-            F.max("end_date").alias("end_date"),
-            F.max(_PEAK).alias(_PEAK),
-        )
-        .drop("run_no")
-    )
-
-
-def long_runs(runs: DataFrame, days: int = STREAK_DAYS) -> DataFrame:
-    """The runs of at least ``days`` days, with their length."""
-    measured = runs.withColumn("streak_days", F.datediff("end_date", "start_date") + 1)
-    return measured.where(F.col("streak_days") >= days).select(*_STREAK_COLUMNS)
+def _streaks_of(days: int) -> Folding:
+    length = "datediff(end_date, start_date) + 1"
+    columns = f"user_id, start_date, end_date, {length} AS streak_days, {_PEAK}"
+    long_runs = f"SELECT {columns} FROM {{rows}} WHERE {length} >= {days:d}"
+    return Folding(["user_id"], _JOINED_RUNS, long_runs)
 
 
 def start_heavy_reels_streaks(
@@ -71,23 +68,15 @@ def start_heavy_reels_streaks(
 
     A day stays heavy once any arrival says so, even if a correction is lower.
     """
-    spark, heavy = warehouse.spark, heavy_records(arrivals, minutes)
-    drop_orphans(warehouse, tables.HEAVY_STREAKS, tables.HEAVY_RUNS)
-    runs = warehouse.partitioned(tables.HEAVY_RUNS, heavy.schema, "end_date")
-    streaks = warehouse.partitioned(tables.HEAVY_STREAKS, long_runs(heavy).schema, "end_date")
+    heavy, streaks = heavy_records(arrivals, minutes), _streaks_of(days)
+    table = warehouse.folding(tables.HEAVY_STREAKS, heavy.schema, streaks)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        with materialized(distinct_runs(batch), spark) as new_days:
-            reach = new_days.agg(F.date_sub(F.min("start_date"), 1).cast("string")).first()[0]
-            recent = runs.read().where(F.col("end_date") >= F.lit(reach).cast("date"))
-            affected = recent.join(new_days, "user_id", "left_semi")
-            with materialized(join_runs(affected.unionByName(new_days)), spark) as joined:
-                runs.upsert(joined, ["user_id", "end_date"], tag, retired=affected)
-        streaks.follow(runs, lambda changed: long_runs(changed, days), tag)
+        table.append(streaks.combined(distinct_runs(batch)), tag)
 
     return start_updating(heavy, warehouse, tables.HEAVY_STREAKS, apply, every)
 
 
 def read_streaks(warehouse: Warehouse) -> DataFrame:
     """The stored streaks."""
-    return warehouse.read(tables.HEAVY_STREAKS).select(*_STREAK_COLUMNS)
+    return warehouse.read(tables.HEAVY_STREAKS)

@@ -8,8 +8,7 @@ from scrollgauge import tables
 from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules
 from scrollgauge.operators.summaries import record_count, summarize_users, summary_inputs
 from scrollgauge.schema import SUMMARY_KEYS
-from scrollgauge.sources.keyed import KeyedTable, changes_of, read_keyed
-from scrollgauge.sources.scratch import materialized
+from scrollgauge.sources.folding import Folding
 from scrollgauge.sources.warehouse import Warehouse
 from scrollgauge.streaming.runner import start_updating
 
@@ -31,16 +30,17 @@ def start_user_summary(
         record_count(),
         F.max("received_ts").alias("last_received_ts"),
     )
-    table = KeyedTable(warehouse, tables.LIVE_SUMMARY, summaries.schema, SUMMARY_KEYS)
+    fullest = Folding.latest(SUMMARY_KEYS, ["record_count"])
+    table = warehouse.folding(tables.LIVE_SUMMARY, summaries.schema, fullest)
 
     def apply(batch: DataFrame, tag: str) -> None:
-        # The state store must see each batch computed exactly once, even one that is stored.
-        with materialized(batch, warehouse.spark) as changes:
-            table.upsert(changes, tag)
+        if not table.append(batch, tag):
+            # The state store must see each batch computed, even one that is stored already.
+            batch.write.format("noop").mode("append").save()
 
-    return start_updating(summaries, warehouse, changes_of(tables.LIVE_SUMMARY), apply, every)
+    return start_updating(summaries, warehouse, tables.LIVE_SUMMARY, apply, every)
 
 
 def read_live_summaries(warehouse: Warehouse) -> DataFrame:
     """The summaries of all arrivals so far, with ``record_count`` and ``last_received_ts``."""
-    return read_keyed(warehouse, tables.LIVE_SUMMARY, SUMMARY_KEYS)
+    return warehouse.read(tables.LIVE_SUMMARY)

@@ -18,8 +18,7 @@ RUNNING_SUMMARY = "gold_running_user_summary"
 # Streams.
 LATEST_USAGE = "silver_latest_usage"
 ARRIVAL_QUARANTINE = "silver_arrival_quarantine"
-DAILY_USER_TOTALS = "silver_daily_user_totals"
-HEAVY_RUNS = "silver_heavy_reels_runs"
+DAILY_USERS = "silver_daily_users"
 LIVE_SUMMARY = "gold_live_user_summary"
 DAILY_COUNTRY_USAGE = "gold_daily_country_usage"
 HEAVY_STREAKS = "gold_heavy_reels_streaks"

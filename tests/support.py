@@ -2,10 +2,12 @@
 
 import math
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,16 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(got, wanted)
 
 
+def local(location: str) -> Path:
+    """The path of a location on the local file system."""
+    return Path(urlparse(location).path)
+
+
+def rows_on_disk(location: str) -> int:
+    """The rows in all Parquet files below a local folder, whether or not they still count."""
+    return sum(pq.read_metadata(path).num_rows for path in local(location).rglob("*.parquet"))
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()

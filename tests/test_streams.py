@@ -11,12 +11,13 @@ from scrollgauge import tables
 from scrollgauge.operators.cleaning import clean_usage
 from scrollgauge.operators.summaries import record_count, summarize_users
 from scrollgauge.operators.tiers import Cutoffs
-from scrollgauge.sources.partitioned import PartitionedTable
+from scrollgauge.sources import folding
+from scrollgauge.sources.folding import FoldingTable
 from scrollgauge.streaming import bronze, daily, risk, silver, streaks, summaries
 from scrollgauge.streaming.runner import stream_arrivals
 from tests import made_up
 from tests.made_up import HEADER, arrival, csv_line, day, morning_after, record
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of, rows_on_disk
 
 
 @pytest.fixture
@@ -40,14 +41,14 @@ def stop_after_one_write(monkeypatch, feed):
     """As ``feed``, but the stream dies after its first table update and is then restarted."""
 
     def run(start, rows):
-        write = PartitionedTable.replace_partitions
+        write = FoldingTable.append
 
         def write_and_die(*arguments):
             write(*arguments)
             raise InterruptedError
 
         with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-            broken.setattr(PartitionedTable, "replace_partitions", write_and_die)
+            broken.setattr(FoldingTable, "append", write_and_die)
             feed(start, rows)
         feed(start)
 
@@ -145,6 +146,36 @@ def test_late_days_extend_and_join_streaks(warehouse, feed, stop_after_one_write
     assert_same_rows(streaks.read_streaks(warehouse), joined)
 
 
+UPDATED_TABLES = {
+    tables.LATEST_USAGE: silver.start_silver_upsert,
+    tables.LIVE_SUMMARY: summaries.start_user_summary,
+    tables.DAILY_COUNTRY_USAGE: daily.start_daily_country_usage,
+    tables.HEAVY_STREAKS: streaks.start_heavy_reels_streaks,
+}
+
+
+@pytest.mark.parametrize("table", UPDATED_TABLES)
+def test_a_small_batch_writes_little_however_much_its_days_hold(warehouse, feed, table):
+    feed(UPDATED_TABLES[table], [heavy(n, n % 4, user_id=n // 4) for n in range(4000)])
+    before = rows_on_disk(warehouse.root)
+    feed(UPDATED_TABLES[table], [heavy(5000 + n, n % 5, user_id=995 + n) for n in range(10)])
+    assert 0 < rows_on_disk(warehouse.root) - before <= 20
+    assert warehouse.superseded_folders(tables.ARRIVAL_QUARANTINE) == []
+
+
+@pytest.mark.parametrize("table", UPDATED_TABLES)
+def test_folded_batches_equal_one_batch(warehouse, feed, monkeypatch, spark, tmp_path, table):
+    monkeypatch.setattr(folding, "FOLD_PARTS", 2)
+    arrivals, start = made_up.awkward_arrivals(600, seed=8), UPDATED_TABLES[table]
+    feed(start, arrivals[:100], arrivals[100:400], arrivals[400:])
+    folded = rows_of(warehouse.read(table))
+    assert folded and warehouse.superseded_folders(table)
+
+    warehouse.drop(table)
+    start(warehouse, stream_arrivals(spark, str(tmp_path / "landing"))).awaitTermination()
+    assert_same_rows(warehouse.read(table), folded)
+
+
 def test_dropping_a_streams_table_starts_it_from_the_beginning(warehouse, feed):
     feed(daily.start_daily_country_usage, [arrival(1)], [arrival(2)])
     warehouse.drop(tables.DAILY_COUNTRY_USAGE)

@@ -1,8 +1,6 @@
-"""Replacing, updating and recovering stored tables."""
+"""Replacing, extending and recovering stored tables."""
 
-from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,15 +13,11 @@ from scrollgauge.sources.folders import SchemaChangeError, read_folder, replace_
 from scrollgauge.sources.literals import from_rows
 from scrollgauge.sources.scratch import materialize, materialized, shared_folder
 from scrollgauge.sources.warehouse import Warehouse
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, local
 
 NAME = "gold_things"
 
 
-def local(location: str) -> Path:
-    return Path(urlparse(location).path)
-
-
 def things(spark, *rows):
     return from_rows(spark, rows, "key int, value string, part int")
 
@@ -35,13 +29,6 @@ def forget_catalog(warehouse):
     return Warehouse.open(warehouse.spark, warehouse.root)
 
 
-@pytest.fixture
-def partitioned(spark, warehouse):
-    table = warehouse.partitioned(NAME, things(spark).schema, "part")
-    table.upsert(things(spark, (1, "a", 1), (None, "b", 1), (3, "c", 2)), ["key"], "first")
-    return table
-
-
 @pytest.mark.parametrize("fmt", ["parquet", "orc"])
 def test_a_table_can_be_replaced_from_itself(spark, tmp_path, fmt):
     warehouse = Warehouse.open(spark, str(tmp_path / "it's a root"), fmt=fmt)
@@ -111,53 +98,6 @@ def test_names_and_tags_cannot_leave_the_warehouse(spark, warehouse, name, tag):
         warehouse.replace(name, spark.range(1), tag=tag)
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse, partitioned):
-    before = partitioned.locations()
-    partitioned.upsert(things(spark, (None, "B", 1), (4, "d", 3)), ["key"], "second")
-    expected = [(1, "a", 1), (None, "B", 1), (3, "c", 2), (4, "d", 3)]
-    assert_same_rows(warehouse.read(NAME), expected)
-    assert partitioned.locations()["2"] == before["2"]
-    assert warehouse.superseded_folders(NAME) == [before["1"]]
-    assert_same_rows(forget_catalog(warehouse).read(NAME), expected)
-
-
-def test_an_update_counts_once_however_often_it_comes(spark, partitioned):
-    partitioned.upsert(things(spark, (1, "new", 1)), ["key"], "second")
-    partitioned.upsert(things(spark, (1, "old", 1)), ["key"], "first")
-    assert_same_rows(partitioned.read(["1"]), [(1, "new", 1), (None, "b", 1)])
-
-
-def test_a_partition_can_lose_all_its_rows(spark, warehouse, partitioned):
-    partitioned.upsert(things(spark), ["key"], "second", retired=things(spark, (3, "c", 2)))
-    assert_same_rows(forget_catalog(warehouse).read(NAME), [(1, "a", 1), (None, "b", 1)])
-
-
-def test_an_update_that_missed_the_catalog_is_picked_up(spark, warehouse, partitioned, monkeypatch):
-    with monkeypatch.context() as stopped:
-        stopped.setattr(partitioned, "publish", lambda: None)
-        partitioned.upsert(things(spark, (3, "C", 2)), ["key"], "second")
-    reopened = warehouse.partitioned(NAME, things(spark).schema, "part")
-    assert_same_rows(reopened.read(["2"]), [(3, "C", 2)])
-
-
-def test_all_updates_made_under_another_catalog_are_picked_up(spark, warehouse, partitioned):
-    elsewhere = Warehouse.open(spark, warehouse.root, f"{warehouse.namespace}_elsewhere")
-    table = elsewhere.partitioned(NAME, things(spark).schema, "part")
-    table.upsert(things(spark, (3, "C", 2)), ["key"], "second")
-    table.upsert(things(spark, (4, "d", 3)), ["key"], "third")
-    assert_same_rows(Warehouse.open(spark, warehouse.root).read(NAME), table.read())
-
-
-def test_partitioned_tables_refuse_what_would_corrupt_them(spark, warehouse, partitioned):
-    with pytest.raises(ValueError, match="without part"):
-        partitioned.upsert(things(spark, (9, "z", None)), ["key"], "second")
-    with pytest.raises(ValueError, match="another kind of job"):
-        warehouse.append(NAME, things(spark))
-    with pytest.raises(ValueError, match="another kind of job"):
-        warehouse.stream_target(NAME, things(spark).schema)
-    assert_same_rows(warehouse.replace(NAME, things(spark, (9, "z", 9))), [(9, "z", 9)])
-
-
 def test_table_detail_matches_the_stored_files(spark, data_dir):
     records = read_input(spark, data_dir)
     bronze, silver = table_detail(spark, data_dir).collect()
