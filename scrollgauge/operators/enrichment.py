@@ -4,32 +4,44 @@ An account with k summaries has k tiers, and each summary is shown with all of t
 The pairs are never formed. Tiers are counted per account, and a summary meets at most one count
 for each tier, so figures over the enriched rows take work in proportion to the summaries.
 
-The join needs no salt: however many records an account has, it has at most one summary for each
-country, age and gender.
+There is one join. Summaries without a user id go around it, and those of an account that would
+give more rows than one task's share are dealt over all tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scrollgauge.operators.reshape import one_row_each, repeat_rows
+from scrollgauge.operators.joins import left_join_known
+from scrollgauge.operators.reshape import one_row_each
 from scrollgauge.schema import TIER, TIERS
+from scrollgauge.session import shuffle_width
+from scrollgauge.sources.scratch import materialize
 
 COPIES = "copies"
 
 
 def weighted_enrichment(summaries: DataFrame, segmentation: DataFrame) -> DataFrame:
     """The rows of :func:`attach_tiers` with equal pairs folded into one, counted in ``copies``."""
-    tiers = (*TIERS, None)
-    per_account = (
+    tiers, tasks = (*TIERS, None), shuffle_width(summaries.sparkSession)
+    counts = F.array(*(F.count_if(F.col(TIER).eqNullSafe(tier)) for tier in tiers))
+    accounts = materialize(
         segmentation.where(F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.array(*(F.count_if(F.col(TIER).eqNullSafe(tier)) for tier in tiers)).alias("counts"))
+        .agg(counts.alias("counts"), F.pow(F.count("*"), 2).alias("rows"))
     )
-    held = per_account.select(
+    # There must be fewer of these accounts than tasks.
+    large = accounts.where(F.col("rows") * tasks > accounts.agg(F.sum("rows")).scalar())
+    is_large = F.col("user_id").isin([user_id for (user_id,) in large.select("user_id").collect()])
+    salts = F.when(is_large, tasks).otherwise(1)
+
+    held = accounts.select(
         "user_id",
         one_row_each({TIER: tier, COPIES: F.col("counts")[i]} for i, tier in enumerate(tiers)),
     ).where(F.col(COPIES) > 0)
-    return summaries.drop(TIER).join(held, "user_id", "left").fillna({COPIES: 1})
+    held = held.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    summaries = summaries.drop(TIER)
+    salted = summaries.withColumn("_salt", F.pmod(F.hash(*summaries.columns), salts))
+    return left_join_known(salted, held, ["user_id", "_salt"]).drop("_salt").fillna({COPIES: 1})
 
 
 def attach_tiers(summaries: DataFrame, segmentation: DataFrame) -> DataFrame:
@@ -38,4 +50,5 @@ def attach_tiers(summaries: DataFrame, segmentation: DataFrame) -> DataFrame:
     A summary without a user id, or whose id isn't segmented, appears once with a null tier. A tier
     column that the summaries already have is discarded.
     """
-    return repeat_rows(weighted_enrichment(summaries, segmentation), COPIES)
+    copy = F.explode(F.sequence(F.lit(1), COPIES))
+    return weighted_enrichment(summaries, segmentation).withColumn(COPIES, copy).drop(COPIES)

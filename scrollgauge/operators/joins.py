@@ -18,6 +18,13 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def left_join_known(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join. Rows whose first key is null can't match, so they go around its shuffle."""
+    is_known = F.col(keys[0]).isNotNull()
+    joined = left.where(is_known).join(right, list(keys), "left")
+    return joined.unionByName(left.where(~is_known), allowMissingColumns=True)
+
+
 def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
     """Give each row the other columns of its key's entry in ``lookup``; rows without one go.
 

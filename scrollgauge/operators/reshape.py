@@ -6,11 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scrollgauge.session import shuffle_width
-
-# The most copies of one row that a task makes at once.
-COPIES_PER_CHUNK = 64
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
@@ -42,26 +37,3 @@ def aggregate_each(
     each = (F.struct(F.lit(c).alias(name), figures(c).alias("figures")) for c in columns)
     wide = df.groupBy(*by).agg(F.array(*each).alias("columns"))
     return wide.select(*by, F.inline("columns")).select(*by, name, "figures.*")
-
-
-def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
-    """Each row as many times as its positive ``copies`` column says, without that column.
-
-    Rows with many copies are cut into chunks and dealt over the cluster first, so that no task
-    has to write them all. The other rows stay where they are.
-    """
-    count = F.col(copies)
-    chunk_starts = F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_CHUNK))
-    chunks = (
-        df.where(count > COPIES_PER_CHUNK)
-        .withColumn("_start", F.explode(chunk_starts))
-        .repartition(shuffle_width(df.sparkSession), *df.columns, "_start")
-        .withColumn(copies, F.least(count - F.col("_start"), F.lit(COPIES_PER_CHUNK)))
-        .drop("_start")
-    )
-    return (
-        df.where(count <= COPIES_PER_CHUNK)
-        .unionByName(chunks)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), count)))
-        .drop("_copy", copies)
-    )

@@ -4,7 +4,6 @@ from pyspark.sql import functions as F
 
 from scrollgauge.operators.enrichment import attach_tiers
 from scrollgauge.operators.joins import join_null_safe, look_up
-from scrollgauge.operators.reshape import COPIES_PER_CHUNK, repeat_rows
 from scrollgauge.operators.summaries import summarize_users
 from scrollgauge.operators.tiers import assign_tiers
 from scrollgauge.reports.countries import country_engagement, country_risk_ranking
@@ -36,13 +35,15 @@ def test_a_small_lookup_needs_no_shuffle(spark):
     assert "Exchange hashpartitioning" not in plan_of(joined)
 
 
-def test_rows_are_repeated_exactly_and_large_runs_are_spread(spark, configure):
+def test_enrichment_is_one_join_that_spreads_a_large_account(spark, configure, as_if_large):
     configure({"spark.sql.shuffle.partitions": "32"})
-    counts = [1, 2, COPIES_PER_CHUNK, COPIES_PER_CHUNK + 1, 3 * COPIES_PER_CHUNK, 50_001]
-    df = from_rows(spark, zip(counts, counts, strict=True), "id bigint, copies bigint")
-    repeated = repeat_rows(df.coalesce(1), "copies")
-    assert_same_rows(repeated.groupBy("id").count(), df)
-    assert largest_task_share(repeated) < 0.1
+    user_id = "CASE WHEN id < 300 THEN 0 WHEN id < 2000 THEN id END AS user_id"
+    tiered = spark.range(0, 30_000, 1, 16).selectExpr("id", user_id, f"'Low' AS {TIER}")
+    enriched = attach_tiers(tiered, tiered)
+    assert plan_of(enriched).count("Join") == 1
+    copies = enriched.groupBy("id").count()
+    assert_same_rows(copies, [(n, 300 if n < 300 else 1) for n in range(30_000)])
+    assert largest_task_share(enriched) < 0.12
 
 
 def test_enrichment_equals_a_plain_left_join_and_drops_stale_tiers(spark):
