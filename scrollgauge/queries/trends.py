@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scrollgauge.operators.reshape import union_all
 from scrollgauge.operators.summaries import summary_inputs
+from scrollgauge.plans.history import snapshot_days, update_tier_history
 from scrollgauge.queries.inputs import ARRIVALS, RECORDS, read_input, summaries_of, tiered_users
 from scrollgauge.reports import trends
+from scrollgauge.sources.warehouse import Warehouse
 
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,8 +22,18 @@ def weekly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reels_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each regular user's reels time is rising or falling, and where it now stands."""
-    return trends.reels_escalation(summary_inputs(read_input(spark, data_dir), "activity_date"))
+    """How fast each regular user's reels time changes, with a warning for rises short of High."""
+    silver = summary_inputs(read_input(spark, data_dir), "activity_date")
+    return trends.reels_escalation(silver, tiered_users(spark, data_dir, ["user_id"]))
+
+
+def risk_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's tiers from month to month; the last month is added to the stored earlier ones."""
+    periods = (read_input(spark, data_dir, name) for name in (RECORDS, ARRIVALS))
+    silver = union_all(summary_inputs(records, "activity_date") for records in periods)
+    warehouse, days = Warehouse.scratch(spark), snapshot_days(silver)
+    update_tier_history(warehouse, silver, days[:-1])
+    return update_tier_history(warehouse, silver, days)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

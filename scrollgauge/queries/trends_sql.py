@@ -54,7 +54,7 @@ SELECT feature, count(value) FILTER (NOT later) AS n_before, count(value) FILTER
 FROM {sql.FEATURE_NAMES} LEFT JOIN shares USING (feature) GROUP BY feature
 """
 
-REELS_TREND_LINES = """
+REELS_TREND_LINES = f"""
 WITH days AS (
     SELECT user_id, activity_date, avg(time_on_reels_per_day) AS y,
         activity_date - max(activity_date) OVER (PARTITION BY user_id) AS x
@@ -62,6 +62,28 @@ WITH days AS (
     WHERE user_id IS NOT NULL AND activity_date IS NOT NULL AND isfinite(time_on_reels_per_day)
     GROUP BY user_id, activity_date)
 SELECT user_id, count(*) AS active_days, max(activity_date) AS last_date, avg(y) AS avg_reels_time,
-    7 * regr_slope(y, x) AS weekly_change, regr_intercept(y, x) AS latest_level
-FROM days GROUP BY user_id HAVING count(*) >= 7
+    7 * regr_slope(y, x) AS weekly_change, regr_intercept(y, x) AS latest_level,
+    tier AS addiction_risk_level, round(weekly_change, 6) > 2 AND tier <> 'High' AS early_warning
+FROM days JOIN {_highest_tiers(sql.TIERED)} USING (user_id)
+GROUP BY user_id, tier HAVING count(*) >= 7
+"""
+
+_MONTH_END_SUMMARIES = sql.summarized(
+    "(FROM records JOIN months ON activity_date <= valid_from)", ", valid_from"
+)
+
+TIER_HISTORY = f"""
+WITH records AS (FROM usage_records UNION ALL BY NAME FROM usage_arrivals),
+months AS (SELECT DISTINCT last_day(activity_date) AS valid_from FROM records),
+snapshots AS (
+    SELECT user_id, valid_from, arg_max(addiction_risk_level, {sql.TIER_CODE}) AS tier
+    FROM {sql.segmented(_MONTH_END_SUMMARIES, "PARTITION BY valid_from")}
+    WHERE user_id IS NOT NULL GROUP BY user_id, valid_from),
+changes AS (
+    SELECT *, lag(tier) OVER (PARTITION BY user_id ORDER BY valid_from) AS previous_level
+    FROM snapshots QUALIFY tier IS DISTINCT FROM previous_level)
+SELECT user_id, valid_from,
+    lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to,
+    tier AS addiction_risk_level, previous_level
+FROM changes
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrollgauge.functions.codes import age_band, ordinal_label, tier_of_label
+from scrollgauge.functions.codes import age_band, is_high, ordinal_label, tier_of_label
 from scrollgauge.functions.dates import week_start
 from scrollgauge.functions.numbers import is_finite, total
 from scrollgauge.operators.features import BINARY, FEATURE_SOURCES, finite_values
@@ -21,6 +21,9 @@ ABSENT = "Absent"
 # A line through fewer days than this is mostly noise.
 TREND_DAYS = 7
 
+# Daily reels time is rising when it gains more than this many minutes a week.
+RISING_MINUTES = 2.0
+
 
 def tier_migration(before: DataFrame, after: DataFrame) -> DataFrame:
     """Users per pair of tiers in two periods, and their share of those who began in that tier.
@@ -80,8 +83,21 @@ def weekly_risk_trend(silver: DataFrame, limits: TierLimits = DEFAULT_LIMITS) ->
     return rates.withColumn("previous_high_rate", F.max("high_rate").over(week_before))
 
 
-def reels_escalation(silver: DataFrame, fewest_days: int = TREND_DAYS) -> DataFrame:
-    """The straight line through each user's daily reels time, to spot use that is building up.
+def reels_escalation(
+    silver: DataFrame, tiered: DataFrame, rising_minutes: float = RISING_MINUTES
+) -> DataFrame:
+    """The :func:`reels_trends` with each user's highest tier, to spot use that is building up.
+
+    ``early_warning`` marks the users whose reels time is rising but who are not High yet.
+    """
+    highest = tier_of_label(F.max(ordinal_label(F.col(TIER)))).alias(TIER)
+    users = reels_trends(silver).join(tiered.groupBy("user_id").agg(highest), "user_id", "left")
+    is_rising = F.round("weekly_change", 6) > rising_minutes
+    return users.withColumn("early_warning", is_rising & ~is_high())
+
+
+def reels_trends(silver: DataFrame, fewest_days: int = TREND_DAYS) -> DataFrame:
+    """The straight line through each user's daily reels time.
 
     A day's value is the mean of its finite records, and users with under ``fewest_days`` such days
     are left out. ``weekly_change`` is the line's slope in minutes a week, and ``latest_level`` its

@@ -13,6 +13,8 @@ PREDICTIONS = "gold_user_addiction_predictions"
 LINE_QUARANTINE = "bronze_line_quarantine"
 TRAINING_RUNS = "gold_training_runs"
 DASHBOARD_CUBE = "gold_dashboard_cube"
+PREDICTION_CUBE = "gold_prediction_cube"
+TIER_HISTORY = "gold_risk_tier_history"
 RUNNING_SUMMARY = "gold_running_user_summary"
 
 # Streams.

@@ -9,7 +9,7 @@ from scrollgauge.operators.enrichment import attach_tiers
 from scrollgauge.operators.tiers import segment_users
 from scrollgauge.queries import audits, behaviour, countries, dashboard, estimates, trends
 from scrollgauge.queries.inputs import ARRIVALS, read_input, summaries_of, tiered_users
-from scrollgauge.schema import SUMMARY_KEYS
+from scrollgauge.schema import SCORE, SUMMARY_KEYS
 from scrollgauge.streaming.silver import latest_versions
 from tests.support import largest_task_share, plan_of
 
@@ -35,7 +35,7 @@ def test_summaries_are_summed_in_each_task_before_their_one_shuffle(spark, suppl
         (audits.range_profile, {"age", "sleep_hours_per_night", "body_mass_index"}),
         (audits.score_stats, {*SUMMARY_KEYS, "user_engagement_score"}),
         (estimates.approx_country_users, {"user_id", "country"}),
-        (trends.reels_escalation, {"user_id", "activity_date", "time_on_reels_per_day"}),
+        (trends.reels_escalation, {"user_id", "activity_date", "time_on_reels_per_day", SCORE}),
     ],
 )
 def test_only_the_needed_columns_are_read(spark, supplied_dir, query, columns):

@@ -65,6 +65,7 @@ EXACT_QUERIES = {
     storage.table_create_if_absent: storage_sql.STATES_AFTER_CREATE_AND_DROP,
     trends.feature_drift: trends_sql.FEATURE_DRIFT,
     trends.reels_escalation: trends_sql.REELS_TREND_LINES,
+    trends.risk_tier_history: trends_sql.TIER_HISTORY,
     trends.tier_migration: trends_sql.TIER_MIGRATION,
     trends.weekly_risk_trend: trends_sql.WEEKLY_RISK_TREND,
 }

@@ -8,7 +8,8 @@ from scrollgauge.operators.cleaning import clean_usage
 from scrollgauge.queries import behaviour_sql
 from scrollgauge.queries.inputs import read_input, tiered_users
 from scrollgauge.reports.lifestyle import COMMON_VALUES, lifestyle_risk_profile
-from scrollgauge.reports.trends import reels_escalation
+from scrollgauge.reports.trends import reels_escalation, reels_trends
+from scrollgauge.sources.literals import from_rows
 from tests import made_up
 from tests.made_up import day, record
 from tests.support import assert_matches_sql, assert_same_rows
@@ -44,5 +45,21 @@ def test_a_trend_line_counts_each_day_once_and_minds_the_gaps(spark):
         *(watched(2, on, 30.0) for on in days),
         *(watched(3, on, 30.0) for on in days[1:] * 2),
     ]
-    lines = reels_escalation(made_up.frame(spark, records))
+    lines = reels_trends(made_up.frame(spark, records))
     assert_same_rows(lines, [(1, 7, day(20), 20.0, 14.0, 50.0), (2, 7, day(20), 30.0, 0.0, 30.0)])
+
+
+def test_only_rising_users_who_are_not_high_yet_get_a_warning(spark):
+    daily_gains = {1: 1.0, 2: 1.0, 3: 0.25, 4: -1.0}
+    records = [
+        record(user_id=user, activity_date=day(on), time_on_reels_per_day=30 + gain * on)
+        for user, gain in daily_gains.items()
+        for on in range(7)
+    ]
+    tiers = [(1, "Low"), (1, "Medium"), (2, "Low"), (2, "High"), (3, "Medium"), (4, "Low")]
+    tiered = from_rows(spark, tiers, "user_id bigint, addiction_risk_level string")
+    users = reels_escalation(made_up.frame(spark, records), tiered)
+    assert_same_rows(
+        users.select("user_id", "addiction_risk_level", "early_warning"),
+        [(1, "Medium", True), (2, "High", False), (3, "Medium", False), (4, "Low", False)],
+    )
