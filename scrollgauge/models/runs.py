@@ -1,10 +1,11 @@
-"""Training runs, and the stored log in which they can be compared."""
+"""Training runs, and the stored log in which they can be compared and traced to their models."""
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from scrollgauge import tables
@@ -12,13 +13,21 @@ from scrollgauge.figures import report
 from scrollgauge.models.evaluation import accuracy_by
 from scrollgauge.models.examples import Examples, prepare_examples
 from scrollgauge.models.scoring import score
-from scrollgauge.models.training import ModelSpec, fit, side_by_side
+from scrollgauge.models.store import ModelStore
+from scrollgauge.models.training import ModelSpec, fit_on, side_by_side, training_rows
+from scrollgauge.operators.features import FeatureSet
 from scrollgauge.sources.literals import from_rows
 from scrollgauge.sources.warehouse import Warehouse
 
+DEFAULT_EXPERIMENT = "default"
+
+# The columns of the log that say where a run came from and where its model is.
+LINEAGE_COLUMNS = ("experiment", "run_id", "build_id", "model_version")
+
 _LOG_SCHEMA = (
     "run_name string, run_no int, num_trees int, max_depth int, train_rows bigint, "
-    "test_rows bigint, majority_accuracy double, accuracy double"
+    "test_rows bigint, majority_accuracy double, accuracy double, "
+    "experiment string, run_id string, build_id string, model_version int"
 )
 
 
@@ -28,41 +37,76 @@ class Run:
 
     spec: ModelSpec
     examples: Examples
+    train_rows: int
     model: PipelineModel
     majority_accuracy: float | None
     accuracy: float | None
 
 
-def train_and_evaluate(spec: ModelSpec, examples: Examples) -> Run:
-    """Fit on the train rows and judge on the test rows."""
-    model = fit(spec, examples.train)
-    result = accuracy_by(score(model, examples.test)).drop("rows").first()
-    return Run(spec, examples, model, **report(f"evaluating {spec.name}", **result.asDict()))
+@dataclass(frozen=True)
+class Origin:
+    """The experiment and the build that some runs belong to."""
 
+    experiment: str = DEFAULT_EXPERIMENT
+    build_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
-def train_all(specs: Sequence[ModelSpec], tiered: DataFrame) -> list[Run]:
-    """One run for each spec, side by side. Specs with the same features share their examples."""
-    feature_sets = dict.fromkeys(spec.features for spec in specs)
-    examples = {features: prepare_examples(tiered, features) for features in feature_sets}
-    return side_by_side(
-        tiered.sparkSession, lambda spec: train_and_evaluate(spec, examples[spec.features]), specs
-    )
 
+def train_all(
+    specs: Sequence[ModelSpec], tiered: DataFrame, most_rows: int | None = None
+) -> list[Run]:
+    """One run for each spec, side by side. Specs with the same features share their stored rows.
 
-def log_run(warehouse: Warehouse, run: Run) -> int:
-    """Append a run to the warehouse's log, leaving earlier runs as they are; return its number."""
-    number = 1
-    if warehouse.exists(tables.TRAINING_RUNS):
-        number += warehouse.read(tables.TRAINING_RUNS).agg(F.max("run_no")).first()[0]
-    entry = (
-        run.spec.name,
-        number,
-        run.spec.num_trees,
-        run.spec.max_depth,
-        run.examples.train_rows,
-        run.examples.test_rows,
-        run.majority_accuracy,
-        run.accuracy,
+    ``most_rows`` is that of :func:`scrollgauge.models.training.training_rows`. Every held-out row
+    is judged regardless.
+    """
+
+    def prepare(features: FeatureSet) -> tuple[Examples, DataFrame]:
+        examples = prepare_examples(tiered, features)
+        return examples, training_rows(examples.train, features, most_rows)
+
+    def train_and_evaluate(spec: ModelSpec) -> Run:
+        examples, rows = prepared[spec.features]
+        model = fit_on(spec, rows)
+        result = accuracy_by(score(model, examples.test)).drop("rows").first()
+        figures = report(f"evaluating {spec.name}", **result.asDict())
+        return Run(spec, examples, rows.count(), model, **figures)
+
+    spark, feature_sets = tiered.sparkSession, {spec.features for spec in specs}
+    prepared = dict(zip(feature_sets, side_by_side(spark, prepare, feature_sets), strict=True))
+    return side_by_side(spark, train_and_evaluate, specs)
+
+
+def record_runs(warehouse: Warehouse, runs: Sequence[Run], origin: Origin) -> list[int]:
+    """Save the models of differently named runs and log the runs; return the models' versions.
+
+    Earlier runs stay as they are. Those from before the log had lineage get nulls for it.
+    """
+    spark, store = warehouse.spark, ModelStore.of(warehouse)
+    versions = side_by_side(
+        spark, lambda run: store.publish(run.spec.name, run.model, run.examples.rows), runs
     )
-    warehouse.append(tables.TRAINING_RUNS, from_rows(warehouse.spark, [entry], _LOG_SCHEMA))
-    return number
+    logged, last_number = None, 0
+    if warehouse.exists(tables.TRAINING_RUNS):
+        logged = warehouse.read(tables.TRAINING_RUNS)
+        last_number = logged.agg(F.max("run_no")).first()[0]
+    entries = [
+        (
+            *(run.spec.name, number, run.spec.num_trees, run.spec.max_depth),
+            *(run.train_rows, run.examples.test_rows, run.majority_accuracy, run.accuracy),
+            *(origin.experiment, uuid.uuid4().hex, origin.build_id, version),
+        )
+        for number, (run, version) in enumerate(zip(runs, versions, strict=True), last_number + 1)
+    ]
+    entries = from_rows(spark, entries, _LOG_SCHEMA).coalesce(1)
+    if logged is None or logged.columns == entries.columns:
+        warehouse.append(tables.TRAINING_RUNS, entries)
+    else:
+        widened = entries.unionByName(logged, allowMissingColumns=True)
+        warehouse.replace(tables.TRAINING_RUNS, widened, overwrite_schema=True)
+    return versions
+
+
+def reproduce(warehouse: Warehouse, logged: Row, test: DataFrame) -> float | None:
+    """The accuracy on ``test`` of the saved model that a row of the log names."""
+    model = ModelStore.of(warehouse).load(logged.run_name, logged.model_version)
+    return accuracy_by(score(model, test)).first().accuracy

@@ -52,11 +52,13 @@ def label_where_complete(model: PipelineModel, rows: DataFrame, *kept: str) -> D
     once and no row is lost.
     """
     features, complete = feature_names(model), F.col("is_complete")
-    filled = rows.withColumn("is_complete", all_finite(features)).withColumns(
-        {name: F.when(complete, F.col(name)).otherwise(0) for name in features}
+    filled = rows.withColumn("is_complete", all_finite(features)).select(
+        F.struct(*kept).alias("kept"),
+        complete,
+        *(F.when(complete, F.col(name)).otherwise(0).alias(name) for name in features),
     )
     answers = (F.when(complete, F.col(c)).alias(c) for c in (HIGH_PROBABILITY, RISK_LABEL))
-    return label_risk(model, filled).select(*kept, complete, *answers)
+    return label_risk(model, filled).select("kept.*", complete, *answers)
 
 
 def prediction_table(model: PipelineModel, rows: DataFrame) -> DataFrame:

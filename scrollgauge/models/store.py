@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from scrollgauge.figures import report
 from scrollgauge.models.scoring import feature_names, score
 from scrollgauge.sources import files
-from scrollgauge.sources.folders import VersionedFolder
+from scrollgauge.sources.folders import Version, VersionedFolder, read_folder, replace_folder
 from scrollgauge.sources.warehouse import Warehouse
 
 PROD = "prod"
@@ -21,14 +21,15 @@ class ModelStore:
     Where a method takes a ``version``, that is a number, as int or text, or an alias.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, written: list[Version] | None = None):
         self.spark = spark
         self.root = root
+        self._written = [] if written is None else written
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> "ModelStore":
         """The store beside a warehouse's layers."""
-        return cls(warehouse.spark, f"{warehouse.root}/models")
+        return cls(warehouse.spark, f"{warehouse.root}/models", warehouse.written)
 
     def names(self) -> list[str]:
         """The models that have a published version."""
@@ -52,7 +53,7 @@ class ModelStore:
         }
         with self._versions(name).new_version("model") as version:
             model.save(f"{version.path}/model")
-            example.write.parquet(f"{version.path}/example")
+            self._written.append(replace_folder(example, f"{version.path}/example"))
             files.write_text(self.spark, f"{version.path}/signature.json", json.dumps(signature))
         report(f"publishing {name}", version=version.number)
         return version.number
@@ -92,7 +93,21 @@ class ModelStore:
 
     def example(self, name: str, version: int | str = PROD) -> DataFrame:
         """The example row of a published model, with the answer that it gave before saving."""
-        return self.spark.read.parquet(f"{self._path(name, version)}/example")
+        return read_folder(self.spark, f"{self._path(name, version)}/example")
+
+    def withdraw_examples(self) -> None:
+        """Leave every version without its example row, which holds some real user's features."""
+        for folder in self._examples():
+            if not (example := read_folder(self.spark, folder.path)).isEmpty():
+                replace_folder(example.limit(0), folder.path)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of withdrawn examples, for a retention job to remove."""
+        return [path for folder in self._examples() for path in folder.superseded()]
+
+    def _examples(self) -> list[VersionedFolder]:
+        saved = (version for name in self.names() for version in self._versions(name).finished())
+        return [VersionedFolder(self.spark, f"{version.path}/example") for version in saved]
 
     def _path(self, name: str, version: int | str) -> str:
         number = self.resolve(name, version)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -62,20 +63,37 @@ RISK_BOOSTING = ModelSpec("risk_boosting", BINARY, max_depth=5, boosted=True)
 RISK_FOREST = ModelSpec("risk_forest", BINARY)
 
 
-def fit(spec: ModelSpec, train: DataFrame) -> PipelineModel:
-    """Fit a model on complete, labelled summaries. The result scores plain feature columns.
+def training_rows(
+    train: DataFrame, features: FeatureSet, most_rows: int | None = None
+) -> DataFrame:
+    """Complete, labelled summaries, stored in a form that any number of fits can share.
 
-    Bootstrap samples depend on where rows lie, so the rows are laid out in a fixed way first: the
-    same summaries give the same model on any cluster.
+    Bootstrap samples depend on where rows lie, so the rows are laid out in a fixed way: the same
+    summaries give the same model on any cluster. With ``most_rows``, a hash of their keys picks a
+    sample of about that many, which bounds the cost of the many passes that trees make.
     """
-    class_rows = rows_per_class(train, "label")
+    count = train.count()
+    if most_rows is not None and count > most_rows:
+        train = train.where(F.pmod(F.xxhash64(*SUMMARY_KEYS), F.lit(count)) < most_rows)
+        count = most_rows
+    kept = [c for c in train.columns if c in (*features.columns, "label", "bucket")]
+    # MLlib samples rows to place its splits, and Spark cannot retry a sample of shuffled rows.
+    return checkpoint(lay_out(train, count, features.columns).select(kept))
+
+
+def fit(spec: ModelSpec, train: DataFrame) -> PipelineModel:
+    """Fit one model on complete, labelled summaries. The result scores plain feature columns."""
+    return fit_on(spec, training_rows(train, spec.features))
+
+
+def fit_on(spec: ModelSpec, rows: DataFrame) -> PipelineModel:
+    """Fit a model on :func:`training_rows`, or on those of them that a filter lets through."""
+    class_rows = rows_per_class(rows, "label")
     report(f"fitting {spec.name}", train_class_rows=dict(sorted(class_rows.items())))
-    if class_rows:
-        rows = lay_out(train, sum(class_rows.values()), spec.features.columns)
-    else:
+    if not class_rows:
         log.warning("%s has no rows to learn from and will always answer class 0", spec.name)
         blank = {column: F.lit(0) for column in (*spec.features.columns, "label")}
-        rows, class_rows = train.sparkSession.range(1).withColumns(blank), {0: 1}
+        rows, class_rows = rows.sparkSession.range(1).withColumns(blank), {0: 1}
 
     if spec.balanced:
         rows = balance_classes(rows, class_rows)
@@ -88,8 +106,13 @@ def fit(spec: ModelSpec, train: DataFrame) -> PipelineModel:
     vectors = assembler.transform(rows).select(
         "features", F.col("label").alias("label", metadata=classes), "weight"
     )
-    # MLlib samples rows to place its splits, and Spark cannot retry a sample of shuffled rows.
-    return PipelineModel([assembler, spec.classifier().fit(checkpoint(vectors))])
+    return PipelineModel([assembler, spec.classifier().fit(vectors)])
+
+
+def has_learned(model: PipelineModel) -> bool:
+    """Whether any tree of a model has a split. If none has, it gives everyone the same answer."""
+    ensemble = model.stages[-1]
+    return ensemble.totalNumNodes > ensemble.getNumTrees
 
 
 def lay_out(summaries: DataFrame, rows: int, alike_in: Sequence[str] = ()) -> DataFrame:
@@ -124,5 +147,6 @@ def side_by_side(
 ) -> list[Result]:
     """Do ``work`` for each item, a few at a time: a lone fit idles cores between passes."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(work), item) for item in items]
         return [each.result() for each in running]

@@ -12,7 +12,7 @@ from scrollgauge.models.evaluation import accuracy_by
 from scrollgauge.models.examples import Examples
 from scrollgauge.models.scoring import HIGH_PROBABILITY, feature_names, score
 from scrollgauge.models.store import PROD, ModelStore
-from scrollgauge.models.training import ModelSpec, fit, side_by_side
+from scrollgauge.models.training import ModelSpec, fit_on, side_by_side, training_rows
 from scrollgauge.operators.features import BINARY
 from scrollgauge.operators.reshape import stack
 from scrollgauge.operators.splits import TRAIN_PERCENT
@@ -37,11 +37,12 @@ def cross_validate(
     the highest mean accuracy, and the smallest of them on a tie.
     """
     fold_of_row = F.floor(F.col("bucket") * folds / TRAIN_PERCENT)
+    train = training_rows(examples.train, spec.features)
 
     def validate(trial: tuple[int, int]) -> Row:
         depth, fold = trial
-        model = fit(replace(spec, max_depth=depth), examples.train.where(fold_of_row != fold))
-        return accuracy_by(score(model, examples.train.where(fold_of_row == fold))).first()
+        model = fit_on(replace(spec, max_depth=depth), train.where(fold_of_row != fold))
+        return accuracy_by(score(model, train.where(fold_of_row == fold))).first()
 
     spark = examples.rows.sparkSession
     trials = list(product(sorted(depths, reverse=True), range(folds)))
@@ -70,10 +71,11 @@ def compare_feature_sets(
     spec: ModelSpec, examples: Examples, sets: Mapping[str, Sequence[str]] = CONTENT_AND_TIME
 ) -> DataFrame:
     """Held-out accuracy and AUC of one binary model for each named subset of the features."""
+    train = training_rows(examples.train, spec.features)
 
     def score_test_rows(columns: Sequence[str]) -> DataFrame:
         narrowed = replace(spec, features=replace(spec.features, columns=tuple(columns)))
-        scored = score(fit(narrowed, examples.train), examples.test)
+        scored = score(fit_on(narrowed, train), examples.test)
         return materialize(scored.select("label", "prediction", HIGH_PROBABILITY))
 
     spark, by = examples.rows.sparkSession, ["feature_set"]

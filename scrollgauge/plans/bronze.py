@@ -12,7 +12,7 @@ from scrollgauge.sources.csv_files import read_csv
 from scrollgauge.sources.csv_layouts import read_csv_by_name
 from scrollgauge.sources.csv_lines import LINE_COLUMNS, check_lines, read_lines
 from scrollgauge.sources.folders import DEFAULT_TAG
-from scrollgauge.sources.scratch import materialized
+from scrollgauge.sources.scratch import materialized, scratch_scope
 from scrollgauge.sources.warehouse import Warehouse
 
 
@@ -23,7 +23,7 @@ def store_bronze(warehouse: Warehouse, records: DataFrame, tag: str = DEFAULT_TA
     """
     stamped = stamp_ingestion(records)
     stored = warehouse.replace(tables.BRONZE, stamped, overwrite_schema=True, tag=tag)
-    report("bronze", **warehouse.detail(tables.BRONZE))
+    report("bronze", schema=stored.schema.toDDL(), **warehouse.detail(tables.BRONZE))
     return stored
 
 
@@ -41,14 +41,16 @@ def ingest_csv_by_name(
     warehouse: Warehouse, path: str, schema: StructType = USAGE_SCHEMA, tag: str = DEFAULT_TAG
 ) -> DataFrame:
     """Load CSV files of differing layouts by their headers, keeping each record's source file."""
-    return store_bronze(warehouse, read_csv_by_name(warehouse.spark, path, schema), tag)
+    with scratch_scope(warehouse.spark):
+        return store_bronze(warehouse, read_csv_by_name(warehouse.spark, path, schema), tag)
 
 
 def ingest_checked_csv(
     warehouse: Warehouse, path: str, schema: StructType = USAGE_SCHEMA, tag: str = DEFAULT_TAG
 ) -> DataFrame:
     """As :func:`ingest_csv`, but faulty lines go to the quarantine instead of being patched up."""
-    ingest_checked_lines(warehouse, read_lines(warehouse.spark, path), schema, tag)
+    with scratch_scope(warehouse.spark):
+        ingest_checked_lines(warehouse, read_lines(warehouse.spark, path), schema, tag)
     return warehouse.read(tables.BRONZE)
 
 

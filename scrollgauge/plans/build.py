@@ -64,8 +64,8 @@ def run_build(
     if until not in STAGES:
         raise ValueError(f"Unknown stage {until!r}; the stages are {', '.join(STAGES)}")
     warehouse = Warehouse.open(spark, warehouse_root, namespace)
-    work = _work_of_stages(warehouse, csv_path, settings)
     build_id = (resume and _last_build_id(warehouse)) or uuid.uuid4().hex
+    work = _work_of_stages(warehouse, csv_path, settings, build_id)
 
     up_to_date = resume
     for stage, table in STAGES.items():
@@ -80,7 +80,7 @@ def run_build(
 
 
 def _work_of_stages(
-    warehouse: Warehouse, csv_path: str, settings: BuildSettings
+    warehouse: Warehouse, csv_path: str, settings: BuildSettings, build_id: str
 ) -> dict[str, Callable[[str], DataFrame]]:
     read = warehouse.read
     return {
@@ -90,7 +90,7 @@ def _work_of_stages(
         "segmentation": lambda tag: gold.build_segmentation(warehouse, settings.limits, tag),
         "enrichment": lambda tag: gold.enrich_user_engagement(warehouse, tag),
         "countries": lambda tag: gold.build_country_engagement(warehouse, tag),
-        "models": lambda tag: build_models(warehouse, settings.models, tag),
+        "models": lambda tag: build_models(warehouse, settings.models, build_id, tag),
     }
 
 

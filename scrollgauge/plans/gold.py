@@ -11,9 +11,10 @@ from scrollgauge.operators.enrichment import attach_tiers
 from scrollgauge.operators.summaries import summarize_users
 from scrollgauge.operators.tiers import DEFAULT_LIMITS, TierLimits, segment_users
 from scrollgauge.reports.countries import country_engagement, riskiest_first
-from scrollgauge.reports.dashboard import dashboard_cube
+from scrollgauge.reports.dashboard import dashboard_cube, prediction_cube
 from scrollgauge.schema import TIER
 from scrollgauge.sources.folders import DEFAULT_TAG
+from scrollgauge.sources.scratch import scratch_scope
 from scrollgauge.sources.warehouse import Warehouse
 
 
@@ -37,17 +38,19 @@ def build_segmentation(
     warehouse: Warehouse, limits: TierLimits = DEFAULT_LIMITS, tag: str = DEFAULT_TAG
 ) -> DataFrame:
     """Rank the stored summaries, drop any earlier segmentation table and write it anew."""
-    ranked = segment_users(stored_summaries(warehouse), limits)
-    warehouse.drop(tables.SEGMENTATION)
-    stored = warehouse.replace(tables.SEGMENTATION, ranked, tag=tag)
+    with scratch_scope(warehouse.spark):
+        ranked = segment_users(stored_summaries(warehouse), limits)
+        warehouse.drop(tables.SEGMENTATION)
+        stored = warehouse.replace(tables.SEGMENTATION, ranked, tag=tag)
     report("segmentation", rows_per_tier=rows_per_class(stored, TIER))
     return stored
 
 
 def enrich_user_engagement(warehouse: Warehouse, tag: str = DEFAULT_TAG) -> DataFrame:
     """Rewrite the user engagement table with the tiers of each user id; safe to repeat."""
-    enriched = attach_tiers(stored_summaries(warehouse), warehouse.read(tables.SEGMENTATION))
-    stored = warehouse.replace(tables.USER_ENGAGEMENT, enriched, overwrite_schema=True, tag=tag)
+    with scratch_scope(warehouse.spark):
+        enriched = attach_tiers(stored_summaries(warehouse), warehouse.read(tables.SEGMENTATION))
+        stored = warehouse.replace(tables.USER_ENGAGEMENT, enriched, overwrite_schema=True, tag=tag)
     report("enrichment", rows_per_tier=rows_per_class(stored, TIER))
     return stored
 
@@ -72,3 +75,9 @@ def build_gold(
 def build_dashboard_cube(warehouse: Warehouse, tiered: DataFrame) -> DataFrame:
     """Replace the one table from which every filtered dashboard visual is drawn."""
     return warehouse.replace(tables.DASHBOARD_CUBE, dashboard_cube(tiered))
+
+
+def build_prediction_cube(warehouse: Warehouse) -> DataFrame:
+    """Replace the table behind the model's visuals, from the stored predictions alone."""
+    cube = prediction_cube(warehouse.read(tables.PREDICTIONS))
+    return warehouse.replace(tables.PREDICTION_CUBE, cube)

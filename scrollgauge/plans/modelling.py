@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scrollgauge import tables
-from scrollgauge.figures import report, rows_per_class
+from scrollgauge.figures import log, report, rows_per_class
 from scrollgauge.models.evaluation import accuracy_by
 from scrollgauge.models.examples import Examples
 from scrollgauge.models.importance import impurity_importance
-from scrollgauge.models.runs import log_run, train_all
+from scrollgauge.models.runs import DEFAULT_EXPERIMENT, Origin, record_runs, train_all
 from scrollgauge.models.scoring import HIGH_PROBABILITY, label_risk, prediction_table, score
 from scrollgauge.models.store import PROD, ModelStore
-from scrollgauge.models.training import RISK_BOOSTING, RISK_FOREST, TIER_FOREST, ModelSpec
+from scrollgauge.models.training import (
+    RISK_BOOSTING,
+    RISK_FOREST,
+    TIER_FOREST,
+    ModelSpec,
+    has_learned,
+)
 from scrollgauge.operators.features import BINARY, complete_rows
 from scrollgauge.operators.reshape import union_all
 from scrollgauge.schema import RISK_LABEL, SUMMARY_KEYS
@@ -28,12 +34,18 @@ RISK_MODEL = RISK_FOREST.name
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The three models of a build, and whether to score everyone or only the held-out users."""
+    """The three models of a build, and whether to score everyone or only the held-out users.
+
+    Runs are logged under ``experiment``. With ``most_train_rows``, the models are fitted on a
+    sample of about that many summaries.
+    """
 
     tier_forest: ModelSpec = TIER_FOREST
     risk_boosting: ModelSpec = RISK_BOOSTING
     risk_forest: ModelSpec = RISK_FOREST
     score_everyone: bool = False
+    experiment: str = DEFAULT_EXPERIMENT
+    most_train_rows: int | None = None
 
 
 DEFAULT_MODELS = ModelSettings()
@@ -49,10 +61,22 @@ def store_feature_importance(
 
 
 def release_risk_model(warehouse: Warehouse, model: PipelineModel, rows: DataFrame) -> int:
-    """Publish the risk model's next version, with an example from ``rows``, and make it prod."""
+    """Publish the risk model's next version, with an example from ``rows``, and make it prod.
+
+    A model that has learned nothing never replaces one that has. Returns the version that is prod.
+    """
     store = ModelStore.of(warehouse)
-    store.publish(RISK_MODEL, model, rows)
-    return store.set_alias(RISK_MODEL, PROD)
+    return _promote(store, store.publish(RISK_MODEL, model, rows), model)
+
+
+def _promote(store: ModelStore, version: int, model: PipelineModel) -> int:
+    prod = store.aliased(RISK_MODEL, PROD)
+    if prod is None or has_learned(model) or not has_learned(store.load(RISK_MODEL, prod)):
+        return store.set_alias(RISK_MODEL, PROD, version)
+    reason = "it had no complete rows of both classes to learn from"
+    log.warning("Version %d of %s does not become prod: %s", version, RISK_MODEL, reason)
+    report("promotion refused", version=version, prod_version=prod, reason=reason)
+    return prod
 
 
 class Challenge(NamedTuple):
@@ -118,23 +142,19 @@ def score_with_versions(
 
 
 def build_models(
-    warehouse: Warehouse, settings: ModelSettings = DEFAULT_MODELS, tag: str = DEFAULT_TAG
+    warehouse: Warehouse, settings: ModelSettings, build_id: str, tag: str = DEFAULT_TAG
 ) -> DataFrame:
-    """Fit, judge and log the three models; store importances; release the risk forest and score.
+    """Fit, judge, save and log the three models; store importances; promote the risk forest; score.
 
     The models learn from the segmentation table, where each summary has its own tier once.
     """
     specs = settings.tier_forest, settings.risk_boosting, settings.risk_forest
-    runs = train_all(specs, warehouse.read(tables.SEGMENTATION))
-    for run in runs:
-        log_run(warehouse, run)
+    runs = train_all(specs, warehouse.read(tables.SEGMENTATION), settings.most_train_rows)
+    *_, risk_version = record_runs(warehouse, runs, Origin(settings.experiment, build_id))
 
     tier_forest, _, risk_forest = runs
-    store = ModelStore.of(warehouse)
-    store.publish(tier_forest.spec.name, tier_forest.model, tier_forest.examples.rows)
     store_feature_importance(warehouse, tier_forest.model, tag)
-
+    _promote(ModelStore.of(warehouse), risk_version, risk_forest.model)
     examples = risk_forest.examples
-    release_risk_model(warehouse, risk_forest.model, examples.rows)
     to_score = examples.rows if settings.score_everyone else examples.test
     return store_predictions(warehouse, to_score, tag=tag)

@@ -3,20 +3,40 @@
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scrollgauge import tables
 from scrollgauge.models.evaluation import with_split_accuracy
-from scrollgauge.models.examples import Examples
-from scrollgauge.models.runs import log_run, train_all
+from scrollgauge.models.examples import Examples, prepare_examples
+from scrollgauge.models.monitoring import replay_by_day, weekly_reliability
+from scrollgauge.models.runs import LINEAGE_COLUMNS, Origin, record_runs, reproduce, train_all
 from scrollgauge.models.scoring import HIGH_PROBABILITY, score
 from scrollgauge.models.store import PROD, ModelStore
-from scrollgauge.models.training import RISK_BOOSTING, RISK_FOREST, TIER_FOREST, fit, side_by_side
+from scrollgauge.models.training import (
+    RISK_BOOSTING,
+    RISK_FOREST,
+    TIER_FOREST,
+    fit,
+    fit_on,
+    side_by_side,
+    training_rows,
+)
 from scrollgauge.models.validation import describe_versions
-from scrollgauge.operators.features import MULTICLASS
-from scrollgauge.plans import modelling
-from scrollgauge.queries.inputs import ARRIVALS, examples_of, summaries_of, tiered_users
+from scrollgauge.operators.features import BINARY, MULTICLASS
+from scrollgauge.operators.splits import TEST, split_by_user
+from scrollgauge.operators.summaries import summary_inputs
+from scrollgauge.plans import gold, modelling
+from scrollgauge.plans.erasure import erase_underage
+from scrollgauge.plans.silver import build_silver
+from scrollgauge.queries.inputs import (
+    ARRIVALS,
+    RECORDS,
+    examples_of,
+    read_input,
+    summaries_of,
+    tiered_users,
+)
 from scrollgauge.reports import dashboard
 from scrollgauge.schema import SCORE, SUMMARY_KEYS
 from scrollgauge.sources.literals import from_rows
@@ -28,16 +48,19 @@ SMALL_RISK_FOREST = replace(RISK_FOREST, num_trees=10, max_depth=3)
 
 
 def _shallow_and_full_forest(examples: Examples) -> list[PipelineModel]:
-    specs = SMALL_RISK_FOREST, RISK_FOREST
-    return side_by_side(examples.rows.sparkSession, lambda spec: fit(spec, examples.train), specs)
+    specs, rows = (SMALL_RISK_FOREST, RISK_FOREST), training_rows(examples.train, BINARY)
+    return side_by_side(rows.sparkSession, lambda spec: fit_on(spec, rows), specs)
+
+
+def _release_and_predict(warehouse: Warehouse, examples: Examples) -> DataFrame:
+    modelling.release_risk_model(warehouse, fit(RISK_FOREST, examples.train), examples.rows)
+    return modelling.store_predictions(warehouse, examples.test)
 
 
 def tier_forest_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, log and save the three-class forest; return its answers for the held-out users."""
-    warehouse = Warehouse.scratch(spark)
     [run] = train_all([TIER_FOREST], tiered_users(spark, data_dir))
-    log_run(warehouse, run)
-    ModelStore.of(warehouse).publish(run.spec.name, run.model, run.examples.rows)
+    record_runs(Warehouse.scratch(spark), [run], Origin())
     accuracy = F.lit(run.accuracy).cast("double").alias("accuracy")
     scored = score(run.model, run.examples.test)
     return scored.select(*SUMMARY_KEYS, "label", "prediction", "probability", accuracy)
@@ -68,9 +91,32 @@ def gold_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluation_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after one run of each of the three classifiers."""
     warehouse = Warehouse.scratch(spark)
-    for run in train_all([TIER_FOREST, RISK_BOOSTING, RISK_FOREST], tiered_users(spark, data_dir)):
-        log_run(warehouse, run)
-    return warehouse.read(tables.TRAINING_RUNS).orderBy("run_no")
+    runs = train_all([TIER_FOREST, RISK_BOOSTING, RISK_FOREST], tiered_users(spark, data_dir))
+    record_runs(warehouse, runs, Origin())
+    return warehouse.read(tables.TRAINING_RUNS).drop(*LINEAGE_COLUMNS).orderBy("run_no")
+
+
+def run_model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of two builds, each with the accuracy that its saved model gives when reloaded."""
+    warehouse, held_out = Warehouse.scratch(spark), {}
+    for experiment, period in (("baseline", RECORDS), ("refresh", ARRIVALS)):
+        origin = Origin(experiment)
+        runs = train_all([TIER_FOREST, RISK_FOREST], tiered_users(spark, data_dir, name=period))
+        record_runs(warehouse, runs, origin)
+        held_out |= {(origin.build_id, run.spec.name): run.examples.test for run in runs}
+
+    def reproduced(run: Row) -> tuple:
+        return run.run_id, reproduce(warehouse, run, held_out[run.build_id, run.run_name])
+
+    logged = warehouse.read(tables.TRAINING_RUNS)
+    again = side_by_side(spark, reproduced, logged.collect())
+    again = from_rows(spark, again, "run_id string, reproduced_accuracy double")
+    return logged.join(again, "run_id").select(
+        "experiment",
+        F.col("run_name").alias("model_name"),
+        *("run_id", "build_id", "model_version"),
+        *("train_rows", "test_rows", "accuracy", "reproduced_accuracy"),
+    )
 
 
 def risk_model_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +141,7 @@ def gated_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_risk_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release the risk forest, load it as prod, and store its predictions for held-out users."""
-    warehouse, examples = Warehouse.scratch(spark), examples_of(spark, data_dir)
-    modelling.release_risk_model(warehouse, fit(RISK_FOREST, examples.train), examples.rows)
-    return modelling.store_predictions(warehouse, examples.test)
+    return _release_and_predict(Warehouse.scratch(spark), examples_of(spark, data_dir))
 
 
 def prediction_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +149,38 @@ def prediction_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.prediction_dashboard(gold_risk_predictions(spark, data_dir))
 
 
+def predicted_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction dashboard's figures for every combination of filters, as a stored table."""
+    warehouse = Warehouse.scratch(spark)
+    _release_and_predict(warehouse, examples_of(spark, data_dir))
+    return gold.build_prediction_cube(warehouse)
+
+
+def early_detection_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk forest's answer after each day of each held-out user, and its first alert."""
+    tiered = tiered_users(spark, data_dir)
+    model = fit(RISK_FOREST, prepare_examples(tiered, BINARY).train)
+    held_out = split_by_user(read_input(spark, data_dir)).where(F.col("split") == TEST)
+    return replay_by_day(model, summary_inputs(held_out, "activity_date"), tiered)
+
+
+def prod_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, whether the prod model still meets its reliability goal on the arrivals."""
+    warehouse, examples = Warehouse.scratch(spark), examples_of(spark, data_dir)
+    modelling.release_risk_model(warehouse, fit(RISK_FOREST, examples.train), examples.rows)
+    arrivals = summary_inputs(read_input(spark, data_dir, ARRIVALS), "activity_date")
+    return weekly_reliability(ModelStore.of(warehouse).load(modelling.RISK_MODEL, PROD), arrivals)
+
+
+def underage_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each table of a build loses when the accounts that stated an age under 13 are erased."""
+    warehouse = Warehouse.scratch(spark)
+    bronze = warehouse.replace(tables.BRONZE, read_input(spark, data_dir))
+    gold.build_gold(warehouse, build_silver(warehouse, bronze))
+    _release_and_predict(warehouse, prepare_examples(warehouse.read(tables.SEGMENTATION), BINARY))
+    return erase_underage(warehouse)
+
+
 def pinned_version_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the arrivals' users with a pinned first release and with the prod model after it."""
     warehouse, examples = Warehouse.scratch(spark), examples_of(spark, data_dir)

@@ -4,16 +4,18 @@ Reports with a ``label`` work on the tiers of the segmentation table and, given
 :data:`scrollgauge.schema.RISK_LABEL`, on the model's labels in the prediction table.
 """
 
+from collections.abc import Mapping
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrollgauge.functions.codes import age_band, is_high
+from scrollgauge.operators.joins import left_join_known
 from scrollgauge.operators.reshape import stack
 from scrollgauge.operators.summaries import mean_parts, means_over_parts
 from scrollgauge.reports.headcounts import count_summaries, count_users, overall
-from scrollgauge.schema import RISK_LABEL, SCORE, SUMMARY_KEYS, TIER
+from scrollgauge.schema import HIGH, LOW, RISK_LABEL, SCORE, SUMMARY_KEYS, TIER
 
 _MINUTES = {"avg_daily_minutes": "avg_daily_minutes"}
 WATCH_TIMES = ("avg_daily_minutes", "avg_reels_time", "avg_feed_time")
@@ -50,32 +52,68 @@ def top_engaged_users(summaries: DataFrame, count: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
-def prediction_dashboard(predictions: DataFrame) -> DataFrame:
-    """Users, predicted high-risk users and watch time, for each country and over all of them."""
+def _prediction_means() -> dict[str, Column | str]:
     high = is_high(RISK_LABEL)
-    high_means = {
+    return {
+        **_MINUTES,
         "high_daily_minutes": F.when(high, F.col("avg_daily_minutes")),
         "high_reels_time": F.when(high, F.col("avg_reels_time")),
     }
-    means = {**_MINUTES, **high_means}
-    everyone = count_users(predictions, [], RISK_LABEL, means)
-    scopes = {
-        "country": count_users(predictions, ["country"], RISK_LABEL, means),
-        "all": everyone.withColumn("country", F.lit(None).cast("string")),
-    }
-    return stack(scopes, "scope").select(
-        "scope",
-        "country",
+
+
+def _prediction_figures() -> list[Column | str]:
+    return [
         "summaries",
         "total_users",
         *_MINUTES,
         "high_risk_users",
         F.try_divide("high_risk_users", "total_users").alias("high_rate"),
-        *high_means,
+        "high_daily_minutes",
+        "high_reels_time",
+    ]
+
+
+def prediction_dashboard(predictions: DataFrame) -> DataFrame:
+    """Users, predicted high-risk users and watch time, for each country and over all of them."""
+    everyone = count_users(predictions, [], RISK_LABEL, _prediction_means())
+    scopes = {
+        "country": count_users(predictions, ["country"], RISK_LABEL, _prediction_means()),
+        "all": everyone.withColumn("country", F.lit(None).cast("string")),
+    }
+    return stack(scopes, "scope").select("scope", "country", *_prediction_figures())
+
+
+def prediction_cube(predictions: DataFrame) -> DataFrame:
+    """The figures of :func:`prediction_dashboard` in each cell of a :func:`dashboard_cube`.
+
+    Every cell has a High and a Low part, even an empty one, so a visual never loses a series.
+    ``label_share`` is a part's share of its cell's summaries.
+    """
+    cube = dashboard_cube(predictions, RISK_LABEL, _prediction_means())
+    filters = ("country", "age_band", "gender")
+    whole = "all"
+    figures = F.struct(*cube.drop("rolled_up", *filters, RISK_LABEL).columns)
+    by_label = F.collect_list(F.struct(F.coalesce(RISK_LABEL, F.lit(whole)), figures))
+    cells = cube.groupBy(F.col("rolled_up").bitwiseOR(1).alias("cell"), *filters).agg(
+        F.map_from_entries(by_label).alias("by_label")
+    )
+    parts = (
+        cells.withColumn("part", F.explode(F.lit([whole, HIGH, LOW])))
+        .withColumn("figures", F.try_element_at("by_label", "part"))
+        .select("*", "figures.*")
+    )
+    return parts.fillna(0, ["summaries", "total_users", "high_risk_users"]).select(
+        (F.col("cell") - (F.col("part") != whole).cast("int")).alias("rolled_up"),
+        *filters,
+        F.nullif("part", F.lit(whole)).alias(RISK_LABEL),
+        *_prediction_figures(),
+        (F.col("summaries") / F.col("by_label")[whole]["summaries"]).alias("label_share"),
     )
 
 
-def dashboard_cube(df: DataFrame, label: str = TIER) -> DataFrame:
+def dashboard_cube(
+    df: DataFrame, label: str = TIER, means: Mapping[str, Column | str] = _MINUTES
+) -> DataFrame:
     """The headline figures for every combination of country, age band, gender and tier filters.
 
     A dimension without a filter is null, and ``rolled_up`` tells that from a true null: it adds 8,
@@ -95,14 +133,14 @@ def dashboard_cube(df: DataFrame, label: str = TIER) -> DataFrame:
         .select("user_id", F.col("user_id").alias("split_user"))
     )
     finest = (
-        df.withColumn("age_band", age_band(F.col("age")))
-        .join(split_users, "user_id", "left")
+        left_join_known(df, split_users, ["user_id"])
+        .withColumn("age_band", age_band(F.col("age")))
         .groupBy(*dimensions, "split_user")
         .agg(
             F.count("*").alias("rows"),
             F.count_if(identified).alias("user_rows"),
             F.count_if(identified & is_high(label)).alias("high_user_rows"),
-            *mean_parts(_MINUTES),
+            *mean_parts(means),
         )
     )
 
@@ -125,5 +163,5 @@ def dashboard_cube(df: DataFrame, label: str = TIER) -> DataFrame:
         F.sum("rows").alias("summaries"),
         users("user_rows").alias("total_users"),
         users("high_user_rows").alias("high_risk_users"),
-        *means_over_parts(_MINUTES),
+        *means_over_parts(means),
     )

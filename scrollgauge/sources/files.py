@@ -30,6 +30,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(target)
 
 
+def remove_own_folder(spark: SparkSession, made_here: str) -> None:
+    """Delete a folder that this run has made, with all that it holds."""
+    file_system, target = hadoop_path(spark, made_here)
+    file_system.delete(target, True)
+    file_system.cancelDeleteOnExit(target)
+
+
 def list_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, from the last name to the first."""
     file_system, target = hadoop_path(spark, pattern)

@@ -63,6 +63,11 @@ class VersionedFolder:
         newest = next(self.finished(), None)
         return newest if newest and newest.tag != _CLEARED_TAG else None
 
+    def superseded(self) -> list[str]:
+        """The paths of the versions that were replaced, dropped or never finished."""
+        current = self.current()
+        return sorted(v.path for v in self.begun() if v != current and v.tag != _CLEARED_TAG)
+
     @contextmanager
     def new_version(self, tag: str = DEFAULT_TAG) -> Iterator[Version]:
         """An empty version to fill. It becomes current only if the block ends without error."""

@@ -47,7 +47,7 @@ class Folding:
 
     @classmethod
     def sums(cls, keys: Sequence[str], columns: Sequence[str], shown: Sequence[str]) -> "Folding":
-        """Each key has the sums of its other ``columns``, and is ``shown`` as expressions of them."""
+        """Each key has the sums of its other ``columns``, ``shown`` through SQL expressions."""
         summed = ", ".join(c if c in keys else f"sum({c}) AS {c}" for c in columns)
         combine = f"SELECT {summed} FROM {{rows}} GROUP BY {', '.join(keys)}"
         return cls(keys, combine, f"SELECT {', '.join([*keys, *shown])} FROM {{rows}}")
@@ -134,7 +134,7 @@ class FoldingTable:
         return f"SELECT * FROM {self.fmt}.`{quoted}/{{{','.join(folders)}}}`"
 
     def _write(self, rows: DataFrame) -> list:
-        """Write a new part, and return it with its size in a list; an empty list if it has no rows."""
+        """Write a new part, and list it with its number of rows, unless it has none."""
         folder = f"parts/{self._number + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows.write.save(f"{self.location}/{folder}", self.fmt)
         size = self.spark.read.load(f"{self.location}/{folder}", self.fmt, rows.schema).count()

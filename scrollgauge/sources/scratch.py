@@ -16,7 +16,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scrollgauge.sources.files import hadoop_path
+from scrollgauge.sources.files import hadoop_path, remove_own_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,15 +46,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def _release(spark: SparkSession, folder: str) -> None:
-    file_system, made_here = hadoop_path(spark, folder)
-    file_system.delete(made_here, True)
-    file_system.cancelDeleteOnExit(made_here)
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that a block makes when it ends, as a job that stores tables can."""
+    """Remove the scratch folders that a block makes when it ends; its results must be stored."""
     made = []
     outer = _scoped_folders.set(made)
     try:
@@ -62,7 +56,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folders.reset(outer)
         for folder in made:
-            _release(spark, folder)
+            remove_own_folder(spark, folder)
 
 
 def _write_and_read(df: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
@@ -86,7 +80,7 @@ def materialized(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     try:
         yield _write_and_read(df, folder, spark)
     finally:
-        _release(spark, folder)
+        remove_own_folder(spark, folder)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

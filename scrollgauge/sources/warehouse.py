@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ class Warehouse:
         self.root = root
         self.namespace = namespace
         self.fmt = fmt
+        self.written: list[Version] = []
 
     @classmethod
     def open(
@@ -111,6 +113,7 @@ class Warehouse:
         version = replace_folder(
             df, self.folder(name).path, overwrite_schema=overwrite_schema, tag=tag, fmt=self.fmt
         )
+        self.written.append(version)
         self._publish(name, version, df)
         return self.spark.table(self.qualified(name))
 
@@ -183,12 +186,17 @@ class Warehouse:
     def superseded_folders(self, name: str) -> list[str]:
         """The folders of a table that no longer count, for a retention job to remove."""
         folder = self.folder(name)
-        current = folder.current()
-        superseded = sorted(version.path for version in folder.begun() if version != current)
+        current, superseded = folder.current(), folder.superseded()
         if current and current.tag == _FOLDING:
             superseded += self._open_folding(name, current).superseded_folders()
         return superseded
 
+    def discard_own(self, superseded: Collection[str]) -> None:
+        """Delete those of some superseded folders that were ``written`` through this object."""
+        for version in self.written:
+            if version.path in superseded:
+                files.remove_own_folder(self.spark, version.path)
+
     def _is_kept_as(self, name: str, tag: str) -> bool:
         """Whether the table exists. If it does, its version must have this tag."""
         current = self.folder(name).current()

@@ -84,7 +84,7 @@ def start_daily_country_usage(
             materialized(user_day_totals(batch, rules), spark) as totals,
             materialized(unseen_users(totals, warehouse.read(tables.DAILY_USERS)), spark) as new,
         ):
-            # In this order, a batch that is run again finds the same users new until both are stored.
+            # In this order, a rerun after a stop between the two finds the same users new.
             daily.append(country_day_totals(totals, new), tag)
             users.append(new, tag)
 

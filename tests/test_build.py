@@ -5,17 +5,19 @@ from dataclasses import replace
 import pytest
 
 from scrollgauge import tables
+from scrollgauge.models.store import ModelStore
 from scrollgauge.operators.summaries import record_count, summarize_users, summary_inputs
 from scrollgauge.plans import gold
+from scrollgauge.plans.bronze import ingest_checked_csv, ingest_csv_by_name
 from scrollgauge.plans.build import STAGES, BuildSettings, run_build, table_inventory
 from scrollgauge.plans.incremental import merge_delivery, read_running_summaries
-from scrollgauge.plans.modelling import DEFAULT_MODELS, ModelSettings
+from scrollgauge.plans.modelling import DEFAULT_MODELS, RISK_MODEL, ModelSettings
 from scrollgauge.queries import layers_sql
 from scrollgauge.queries.inputs import read_input
 from scrollgauge.sources import files
 from tests import made_up
 from tests.made_up import export
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, local, rows_of, rows_on_disk
 
 SMALL_MODELS = ModelSettings(
     replace(DEFAULT_MODELS.tier_forest, num_trees=3),
@@ -39,6 +41,27 @@ def test_a_second_build_gives_the_same_tables(spark, tmp_path):
     assert warehouse.read(tables.TRAINING_RUNS).count() == 6
 
 
+def test_a_build_without_complete_rows_leaves_prod_alone(spark, tmp_path, reported):
+    root, settings = str(tmp_path / "warehouse"), BuildSettings(models=SMALL_MODELS)
+    ageless = [made_up.csv_line(made_up.record(user_id=user, age=None)) for user in range(20)]
+    broken_export = made_up.write_csv(tmp_path / "ageless" / "usage.csv", [made_up.HEADER, *ageless])
+    for csv_dir in (export(tmp_path, seed=1).csv_dir, broken_export):
+        warehouse = run_build(spark, csv_dir, root, settings=settings)
+    assert ModelStore.of(warehouse).resolve(RISK_MODEL, "prod") == 1
+    [refusal] = reported()["promotion refused"]
+    assert (refusal["version"], refusal["prod_version"]) == (2, 1)
+    assert "no complete rows" in refusal["reason"]
+
+
+@pytest.mark.parametrize("ingest", [ingest_checked_csv, ingest_csv_by_name])
+def test_a_build_leaves_none_of_its_scratch_folders(spark, tmp_path, ingest):
+    shared = local(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("scrollgauge-*"))
+    settings = BuildSettings(ingest, models=SMALL_MODELS)
+    run_build(spark, export(tmp_path, seed=1).csv_dir, str(tmp_path / "root"), settings=settings)
+    assert set(shared.glob("scrollgauge-*")) == before
+
+
 @pytest.mark.parametrize("stage", ["bronze", "summaries", "segmentation", "enrichment"])
 def test_a_stopped_build_resumes_over_an_older_one(spark, tmp_path, monkeypatch, reported, stage):
     root = str(tmp_path / "warehouse")
@@ -83,3 +106,10 @@ def test_merged_deliveries_equal_a_rebuild_and_count_once(spark, warehouse):
     assert merged == [True, True, True, False, True, False]
     rebuilt = summarize_users(summary_inputs(made_up.frame(spark, records)), record_count())
     assert_same_rows(read_running_summaries(warehouse), rebuilt)
+
+
+def test_small_deliveries_never_rewrite_the_stored_summaries(spark, warehouse):
+    merge_delivery(warehouse, made_up.frame(spark, made_up.habitual_records(range(2000), 0)), "all")
+    for user in range(17):
+        merge_delivery(warehouse, made_up.frame(spark, [made_up.record(user_id=user)]), str(user))
+    assert rows_on_disk(warehouse.root) <= 2000 + 3 * 17

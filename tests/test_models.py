@@ -10,13 +10,14 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from scrollgauge import tables
+from scrollgauge.models import training
 from scrollgauge.models.clusters import behaviour_clusters
 from scrollgauge.models.examples import prepare_examples
 from scrollgauge.models.explanations import explain_high_risk
 from scrollgauge.models.importance import permutation_importance, with_donor
 from scrollgauge.models.interventions import reels_cap_impact, with_reels_cap
 from scrollgauge.models.odds import odds_ratios
-from scrollgauge.models.runs import log_run, train_and_evaluate
+from scrollgauge.models.runs import LINEAGE_COLUMNS, Origin, record_runs, reproduce, train_all
 from scrollgauge.models.scoring import HIGH_PROBABILITY, score
 from scrollgauge.models.store import ModelStore
 from scrollgauge.models.training import (
@@ -122,14 +123,35 @@ def test_versions_compare_as_numbers_and_aliases_can_go_back(warehouse, model, e
             store.load(name, version)
 
 
-def test_the_run_log_only_grows(warehouse, examples):
-    run = train_and_evaluate(SMALL, examples)
-    assert log_run(warehouse, run) == 1
+def test_the_run_log_only_grows_and_names_each_saved_model(warehouse, tiered):
+    [run] = train_all([SMALL], tiered)
+    assert record_runs(warehouse, [run], Origin("trial", "one")) == [1]
     [first] = warehouse.read(tables.TRAINING_RUNS).collect()
-    assert log_run(warehouse, replace(run, accuracy=None)) == 2
-    assert_same_rows(
-        warehouse.read(tables.TRAINING_RUNS), [first, (first.run_name, 2, *first[2:-1], None)]
-    )
+    assert record_runs(warehouse, [replace(run, accuracy=None)], Origin("trial", "two")) == [2]
+    earlier, later = warehouse.read(tables.TRAINING_RUNS).orderBy("run_no").collect()
+    assert earlier == first and later.run_id != first.run_id
+    assert later == (first.run_name, 2, *first[2:7], None, "trial", later.run_id, "two", 2)
+    assert reproduce(warehouse, first, run.examples.test) == first.accuracy
+
+
+def test_a_log_without_lineage_keeps_its_runs(warehouse, tiered):
+    runs = train_all([SMALL], tiered)
+    record_runs(warehouse, runs, Origin())
+    older = warehouse.read(tables.TRAINING_RUNS).drop(*LINEAGE_COLUMNS)
+    warehouse.replace(tables.TRAINING_RUNS, older, overwrite_schema=True)
+    record_runs(warehouse, runs, Origin())
+    logged = warehouse.read(tables.TRAINING_RUNS)
+    assert_same_rows(logged.select("run_no", "model_version"), [(1, None), (2, 2)])
+
+
+def test_fits_on_the_same_features_share_their_rows_which_may_be_bounded(tiered, monkeypatch):
+    stored, checkpoint = [], training.checkpoint
+    monkeypatch.setattr(training, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    runs = train_all([SMALL, replace(SMALL, name="deeper", max_depth=5)], tiered, most_rows=150)
+    assert len(stored) == 1
+    for run in runs:
+        assert run.train_rows == stored[0].count() == pytest.approx(150, abs=30)
+        assert run.accuracy > run.majority_accuracy
 
 
 def test_every_row_donates_once_to_an_unrelated_row(spark):
