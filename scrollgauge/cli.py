@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from scrollgauge import commands
 from scrollgauge.figures import log
+from scrollgauge.models.runs import DEFAULT_EXPERIMENT
 from scrollgauge.models.store import PROD
 from scrollgauge.plans.build import STAGES
 from scrollgauge.session import build_session
@@ -41,6 +42,8 @@ def build_parser() -> ArgumentParser:
     build.add_argument("--until", choices=STAGES, default="models", help="the last stage to run")
     build.add_argument("--resume", action="store_true", help="carry on with the last build")
     build.add_argument("--score-everyone", action="store_true", help="not only held-out users")
+    build.add_argument("--experiment", default=DEFAULT_EXPERIMENT, help="its name in the run log")
+    build.add_argument("--most-train-rows", type=int, help="fit on a sample of about this size")
 
     merge = add("merge", commands.merge, stored)
     merge.add_argument("records_path")
@@ -51,11 +54,14 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("landing_path")
     stream.add_argument("--every", help="keep running at an interval such as '10 minutes'")
 
-    score = add("score", commands.score, stored, shown)
-    score.add_argument("records_path")
-    score.add_argument("--version", default=PROD, help="a number or an alias (default: prod)")
+    for name, run in (("score", commands.score), ("monitor", commands.monitor)):
+        apply = add(name, run, stored, shown)
+        apply.add_argument("records_path")
+        apply.add_argument("--version", default=PROD, help="a number or an alias (default: prod)")
 
     add("promote", commands.promote, stored).add_argument("version")
+    add("history", commands.history, stored, shown)
+    add("erase-underage", commands.erase, stored, shown)
 
     report = add("report", commands.report, stored, shown)
     report.add_argument("name", choices=commands.REPORTS)

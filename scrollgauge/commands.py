@@ -7,12 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from scrollgauge import tables
+from scrollgauge.models.monitoring import weekly_reliability
 from scrollgauge.models.store import PROD, ModelStore
 from scrollgauge.operators.features import BINARY, complete_rows
 from scrollgauge.operators.summaries import summarize_users, summary_inputs
 from scrollgauge.operators.tiers import cutoffs_of
 from scrollgauge.plans import bronze
 from scrollgauge.plans.build import BuildSettings, run_build, table_inventory
+from scrollgauge.plans.erasure import erase_underage, superseded_folders
+from scrollgauge.plans.history import update_tier_history
 from scrollgauge.plans.incremental import merge_delivery
 from scrollgauge.plans.modelling import RISK_MODEL, ModelSettings, store_predictions
 from scrollgauge.queries import (
@@ -39,7 +42,7 @@ from scrollgauge.reports.dashboard import (
 )
 from scrollgauge.schema import RISK_LABEL, TIER
 from scrollgauge.sources.literals import from_rows
-from scrollgauge.sources.scratch import materialize
+from scrollgauge.sources.scratch import materialized
 from scrollgauge.sources.warehouse import Warehouse
 from scrollgauge.streaming.bronze import start_bronze_ingestion
 from scrollgauge.streaming.daily import start_daily_country_usage
@@ -105,10 +108,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 
 def build(
-    warehouse: Warehouse, csv_path: str, loader: str, until: str, resume: bool, score_everyone: bool
+    warehouse: Warehouse, csv_path: str, loader: str, until: str, resume: bool, **model_settings
 ) -> DataFrame:
     """Build the warehouse from CSV files, up to the predictions, and show what it holds."""
-    settings = BuildSettings(LOADERS[loader], models=ModelSettings(score_everyone=score_everyone))
+    settings = BuildSettings(LOADERS[loader], models=ModelSettings(**model_settings))
     run_build(
         warehouse.spark,
         csv_path,
@@ -142,8 +145,25 @@ def score(warehouse: Warehouse, records_path: str, version: str) -> DataFrame:
     """Replace the prediction table with a published model's answers for Parquet records."""
     number = ModelStore.of(warehouse).resolve(RISK_MODEL, version)
     records = warehouse.spark.read.parquet(records_path)
-    summaries = materialize(summarize_users(summary_inputs(records)))
-    return store_predictions(warehouse, complete_rows(BINARY.derive(summaries), BINARY), number)
+    with materialized(summarize_users(summary_inputs(records)), warehouse.spark) as summaries:
+        return store_predictions(warehouse, complete_rows(BINARY.derive(summaries), BINARY), number)
+
+
+def monitor(warehouse: Warehouse, records_path: str, version: str) -> DataFrame:
+    """Check week by week whether a published model is still reliable on Parquet records."""
+    silver = summary_inputs(warehouse.spark.read.parquet(records_path), "activity_date")
+    model = ModelStore.of(warehouse).load(RISK_MODEL, version)
+    return weekly_reliability(model, silver).orderBy("week_start")
+
+
+def history(warehouse: Warehouse) -> DataFrame:
+    """Add the months of silver that the tier history doesn't have yet."""
+    return update_tier_history(warehouse, warehouse.read(tables.SILVER))
+
+
+def erase(warehouse: Warehouse) -> DataFrame:
+    """Erase the accounts that stated an age under 13; then remove what 'superseded' lists."""
+    return erase_underage(warehouse)
 
 
 def promote(warehouse: Warehouse, version: str) -> None:
@@ -180,8 +200,7 @@ def list_models(warehouse: Warehouse) -> DataFrame:
 
 def list_superseded(warehouse: Warehouse) -> DataFrame:
     """List the folders that no table reads any more, for a retention job to remove."""
-    names = warehouse.table_names(dropped_too=True)
-    rows = [(name, folder) for name in names for folder in warehouse.superseded_folders(name)]
+    rows = [(name, folder) for folder, name in superseded_folders(warehouse).items()]
     return from_rows(warehouse.spark, rows, "table_name string, folder string")
 
 

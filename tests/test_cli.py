@@ -58,7 +58,8 @@ def test_a_report_treats_predicted_labels_as_it_does_tiers(run, built, name):
 def test_scoring_the_same_records_again_gives_the_same_predictions(run, built, export):
     stored = run("show", tables.PREDICTIONS, *built)
     main(["promote", "1", *built])
-    assert_same_rows(run("models", *built), [("risk_forest", 1, True), ("tier_forest", 1, False)])
+    saved = [("risk_forest", 1, True), ("tier_forest", 1, False), ("risk_boosting", 1, False)]
+    assert_same_rows(run("models", *built), saved)
     assert_same_rows(run("score", f"{export.data_dir}/usage_records.parquet", *built), stored)
     with pytest.raises(LookupError):
         main(["promote", "2", *built])
@@ -74,6 +75,21 @@ def test_a_streams_table_is_found_by_a_later_session(run, built, tmp_path, job,
     assert run("show", table, *built, "--namespace", f"after_{job}").count() == rows
 
 
+def test_a_built_warehouse_can_be_monitored_and_given_a_history(run, built, export):
+    weeks = run("monitor", f"{export.data_dir}/usage_records.parquet", *built)
+    assert weeks.where("scored_rows > 0 AND accuracy > 0.5").count() > 1
+    assert_same_rows(run("history", *built), run("history", *built))
+
+
+def test_an_erasure_in_a_later_run_lists_the_copies_that_it_may_not_delete(run, tmp_path):
+    lines = [HEADER, *(csv_line(record(user_id=age, age=age)) for age in (12, 13))]
+    warehouse = "--warehouse", tmp_path / "root"
+    run("build", made_up.write_csv(tmp_path / "in" / "a.csv", lines), "--until", "silver", *warehouse)
+    assert {row[1:3] for row in run("erase-underage", *warehouse).collect()} == {(2, 1)}
+    superseded = {row.table_name for row in run("superseded", *warehouse).collect()}
+    assert superseded == {tables.BRONZE, tables.SILVER}
+
+
 def test_a_delivery_is_merged_once(run, tmp_path):
     delivery, warehouse = tmp_path / "delivery.parquet", ("--warehouse", str(tmp_path / "root"))
     made_up.write_table(delivery, [record(), record()], made_up.RECORDS)

@@ -1,5 +1,7 @@
 """The model queries, held to held-out accuracy and to rows and labels worked out in SQL."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -190,14 +192,100 @@ def test_pinned_and_prod_versions_both_rank_the_new_period(spark, learnable_dir)
     assert versions["1", 1][PROBABILITY].nunique() < versions["prod", 2][PROBABILITY].nunique()
 
 
-def test_prediction_dashboard_adds_up_the_prediction_table(spark, learnable_dir, predictions):
-    def figures(rows):
-        high = rows[rows.addiction_risk_label == "High"]
-        users, high_users = rows.user_id.nunique(), high.user_id.nunique()
-        times = [high[c].mean() if high_users else None for c in sql.BEHAVIOURS[::3]]
-        minutes = rows.avg_daily_minutes.mean()
-        return len(rows), users, minutes, high_users, high_users / users, *times
+def figures(rows):
+    if rows.empty:
+        return 0, 0, None, 0, None, None, None
+    high = rows[rows.addiction_risk_label == "High"]
+    users, high_users = rows.user_id.nunique(), high.user_id.nunique()
+    times = [high[c].mean() if high_users else None for c in sql.BEHAVIOURS[::3]]
+    minutes = rows.avg_daily_minutes.mean()
+    return len(rows), users, minutes, high_users, high_users / users, *times
+
 
+def with_age_band(rows):
+    bands = np.array(["13-17", "18-24", "25-34", "35-49", "50+"])
+    return rows.assign(age_band=bands[np.digitize(rows.age, [18, 25, 35, 50])])
+
+
+def test_the_prediction_cube_adds_up_every_filter_of_the_table(spark, learnable_dir, predictions):
+    rows, expected = with_age_band(predictions).assign(everyone=0), []
+    dimensions = {"country": 8, "age_band": 4, "gender": 2}
+    for chosen in product([True, False], repeat=3):
+        filters = [name for name, is_chosen in zip(dimensions, chosen, strict=True) if is_chosen]
+        rolled_up = sum(bit for name, bit in dimensions.items() if name not in filters)
+        for _, cell in rows.groupby([*filters, "everyone"], dropna=False):
+            values = [cell[name].iloc[0] if name in filters else None for name in dimensions]
+            expected.append((rolled_up + 1, *values, None, *figures(cell), 1.0))
+            for label in ("High", "Low"):
+                part = cell[cell.addiction_risk_label == label]
+                expected.append((rolled_up, *values, label, *figures(part), len(part) / len(cell)))
+    assert_same_rows(training.predicted_dashboard_cube(spark, learnable_dir), expected)
+
+
+def test_each_logged_run_leads_to_a_model_with_its_accuracy(spark, learnable_dir, predictions):
+    runs = run(training.run_model_lineage, spark, learnable_dir)
+    assert_same_rows(
+        runs[["experiment", "model_name", "model_version"]].itertuples(index=False),
+        [
+            (experiment, name, version)
+            for version, experiment in enumerate(["baseline", "refresh"], start=1)
+            for name in ("tier_forest", "risk_forest")
+        ],
+    )
+    assert runs.run_id.nunique() == 4
+    assert runs.groupby("build_id").experiment.nunique().tolist() == [1, 1]
+    assert (runs.accuracy == runs.reproduced_accuracy).all() and (runs.accuracy > 0.7).all()
+    baseline = runs.set_index(["experiment", "model_name"]).loc["baseline", "risk_forest"]
+    assert baseline.test_rows == len(predictions)
+    assert baseline.accuracy == pytest.approx(predictions.correct.mean())
+
+
+def test_the_replay_uses_only_the_records_up_to_each_day(spark, learnable_dir):
+    days = run(training.early_detection_replay, spark, learnable_dir).sort_values("day_no")
+    same_summary = " AND ".join(f"days.{key} IS NOT DISTINCT FROM tiers.{key}" for key in KEYS)
+    running = f"""
+        WITH days AS (
+            SELECT DISTINCT {sql.KEYS}, activity_date, dense_rank() OVER so_far,
+                count(*) OVER so_far, avg(daily_active_minutes_instagram) OVER so_far,
+                avg(time_on_reels_per_day) OVER so_far
+            FROM {sql.cleaned("usage_records")}
+            WHERE activity_date IS NOT NULL AND {sql.SPLIT} = 'test'
+            WINDOW so_far AS (PARTITION BY {sql.KEYS} ORDER BY activity_date))
+        SELECT days.*, {sql.IS_HIGH}::INTEGER FROM days JOIN {sql.TIERED} tiers ON {same_summary}"""
+    found = days.drop(columns=[PROBABILITY, "is_first_alert"])
+    expected = to_pandas(run_sql(running, learnable_dir))
+    assert_same_rows(found.itertuples(index=False), expected.itertuples(index=False))
+
+    alerts = days[days[PROBABILITY] > 0.5].drop_duplicates(KEYS)
+    assert set(alerts.index) == set(days.index[days.is_first_alert])
+    first_days = days[days.day_no == 1].dropna(subset=PROBABILITY)
+    assert pairwise_auc(first_days.label, first_days[PROBABILITY]) >= 0.9
+
+
+def test_the_prod_model_is_judged_on_each_week_alone(spark, learnable_dir):
+    weeks = run(training.prod_model_monitoring, spark, learnable_dir)
+    summaries = sql.summarized(
+        "(FROM usage_arrivals WHERE activity_date IS NOT NULL)",
+        ", date_trunc('week', activity_date)::DATE AS week_start",
+    )
+    complete = sql.all_finite(sql.TEN_FEATURES)
+    counts = f"""
+        SELECT week_start, count(*) FILTER ({complete}), count(*) FILTER (NOT {complete}),
+            count(*) FILTER ({complete} AND label = 1)
+        FROM {sql.with_ten_features(sql.segmented(summaries, "PARTITION BY week_start"))}
+        GROUP BY week_start"""
+    assert_same_rows(weeks.iloc[:, :4].itertuples(index=False), run_sql(counts, learnable_dir))
+
+    rates = weeks[["accuracy", "high_precision", "high_recall"]]
+    wrong = weeks.high_rows + weeks.predicted_high_rows - 2 * weeks.true_positives
+    divisors = weeks.predicted_high_rows, weeks.high_rows
+    expected = [1 - wrong / weeks.scored_rows, *(weeks.true_positives / n for n in divisors)]
+    np.testing.assert_allclose(rates.T, expected)
+    assert (weeks.below_goal == (rates < 0.8).any(axis=1)).all()
+    assert (rates[weeks.scored_rows >= 500].min() >= [0.85, 0.60, 0.75]).all()
+
+
+def test_prediction_dashboard_adds_up_the_prediction_table(spark, learnable_dir, predictions):
     countries = [
         ("country", rows.country.iloc[0], *figures(rows))
         for _, rows in predictions.groupby("country", dropna=False)
@@ -208,8 +296,7 @@ def test_prediction_dashboard_adds_up_the_prediction_table(spark, learnable_dir,
 
 
 def test_accuracy_is_stable_across_segments(spark, learnable_dir, predictions):
-    bands = np.array(["13-17", "18-24", "25-34", "35-49", "50+"])
-    banded = predictions.assign(age_band=bands[np.digitize(predictions.age, [18, 25, 35, 50])])
+    banded = with_age_band(predictions)
     expected = []
     for dimension in ("country", "gender", "age_band"):
         for _, rows in banded.groupby(dimension, dropna=False):
@@ -340,6 +427,11 @@ ROWS_WITHOUT_DATA = {
     training.prediction_dashboard: 1,
     training.pinned_version_scoring: 0,
     training.gated_model_promotion: 3,
+    training.predicted_dashboard_cube: 0,
+    training.run_model_lineage: 4,
+    training.early_detection_replay: 0,
+    training.prod_model_monitoring: 0,
+    training.underage_account_erasure: 6,
     insights.tier_forest_confusion: 0,
     insights.reels_cap_impact: 5,
     insights.segment_stability: 0,
