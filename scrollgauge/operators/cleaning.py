@@ -76,6 +76,24 @@ def restore_types(records: DataFrame, schema: StructType = USAGE_SCHEMA) -> Data
     return records.withColumns({c: parse_field(F.col(c), declared[c]) for c in mistyped})
 
 
+def convert_by_position(records: DataFrame, schema: StructType) -> list[Column]:
+    """The columns of ``schema``, each from the column of ``records`` that stands at its position.
+
+    This reads a table whose names and types were inferred. An unfit or missing value is null; a
+    whole number fits a whole type even if it is stored as a double.
+    """
+    converted = []
+    for position, wanted in enumerate(schema):
+        kind, value = wanted.dataType.simpleString(), F.lit(None)
+        if position < len(records.columns):
+            name, stored_kind = records.dtypes[position]
+            value = F.col(f"`{name.replace('`', '``')}`")
+            if stored_kind == "double" and kind in ("int", "bigint"):
+                value = F.when(value == F.rint(value), value.try_cast("decimal(20)"))
+        converted.append(parse_field(value.cast("string"), kind).alias(wanted.name))
+    return converted
+
+
 def clean_usage(records: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Apply every rule in one projection; other columns pass through. Works on streams too."""
     return records.withColumns({column: rules.cleaned(column) for column in rules.columns})
