@@ -3,22 +3,26 @@
 The first pass judges each block alone, by its length and its densities of stop words and links.
 The second gives the blocks that this leaves open the labels of their nearest decided neighbours.
 The method is that of Pomikálek, "Removing boilerplate and duplicate content from web corpora"
-(2011). Markup helps where a page has it: marked furniture is set aside, and the edges of a marked
-article count as good neighbours, where the edges of a page count as bad ones.
+(2011).
+
+Notices and readers' comments are prose too, so the page's structure helps between the passes.
+Marked furniture is set aside. Prose counts as decided only within the element that holds the bulk
+of it. And if that is marked as an article, its edges are good neighbours; those of a page are bad.
 """
 
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scrollgauge.llm.frames import valid_text, with_computed
-from scrollgauge.llm.html_blocks import HEADINGS, Block, Zone, split_blocks
+from scrollgauge.llm.html_blocks import HEADINGS, Block, Element, split_blocks
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -38,6 +42,11 @@ STOP_WORDS = (
 _COMMENTS_HEADING = re.compile(
     r"[\W\d]*(readers?'? )?(comments|kommentare|commentaires|comentarios)[\W\d]*", re.IGNORECASE
 )
+
+# Text counts this many times towards being the body for each sign that it is: being prose, being in
+# a marked article, and standing with the headline.
+_SIGN_WEIGHT = 3
+
 _WORD = re.compile(r"\w+")
 
 
@@ -81,10 +90,15 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The article of one page."""
     blocks = _without_furniture(split_blocks(html))
     labels = classify_blocks(blocks, rules)
-    zone = _article_zone(blocks, labels)
-    inside = [n for n, block in enumerate(blocks) if block.element.zone >= zone]
-    blocks, labels = [blocks[n] for n in inside], [labels[n] for n in inside]
-    kept = inherit_labels(blocks, labels, in_article=zone is not Zone.UNMARKED)
+    body = _find_body(blocks, labels)
+    if body is None:
+        return ""
+    if body.article:
+        inside = [pair for pair in zip(blocks, labels) if pair[0].number in body.article.blocks]
+        blocks, labels = map(list, zip(*inside))
+    else:
+        labels = _decided_within(body, blocks, labels, rules)
+    kept = inherit_labels(blocks, labels, body.article or body)
     return "\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
 
 
@@ -104,7 +118,7 @@ def classify_blocks(blocks: list[Block], rules: BlockRules) -> list[Label]:
     """The first pass: a label for each block, whatever its neighbours."""
     words = [_WORD.findall(block.text.lower()) for block in blocks]
     uses = Counter(word for in_block in words for word in in_block)
-    stop_words = max(rules.stop_words, key=lambda listed: sum(uses[w] for w in listed & uses.keys()))
+    stop_words = max(rules.stop_words, key=lambda stops: sum(uses[w] for w in stops & uses.keys()))
 
     def label(block: Block, words: list[str]) -> Label:
         if block.link_density > rules.max_link_density:
@@ -117,29 +131,54 @@ def classify_blocks(blocks: list[Block], rules: BlockRules) -> list[Label]:
     return list(map(label, blocks, words))
 
 
-def _article_zone(blocks: list[Block], labels: list[Label]) -> Zone:
-    """The surest marked zone that isn't dwarfed by the prose outside it."""
-    if any(b.element.tag == "h1" and b.element.zone is Zone.ARTICLE for b in blocks):
-        return Zone.ARTICLE
-    prose = [b for b, label in zip(blocks, labels) if label in (Label.GOOD, Label.PROSE)]
-    for zone in sorted({block.element.zone for block in blocks}, reverse=True):
-        inside = sum(len(block.text) for block in blocks if block.element.zone >= zone)
-        if 2 * inside >= sum(len(block.text) for block in prose if block.element.zone < zone):
-            return zone
-    return Zone.UNMARKED
-
-
-def inherit_labels(blocks: list[Block], labels: list[Label], in_article: bool) -> list[bool]:
+def _find_body(blocks: list[Block], labels: list[Label]) -> Element | None:
+    """The element with the weightiest paragraphs, stretched over those that are set like it."""
+    weights, good_holders = Counter(), set()
+    for block, label in zip(blocks, labels):
+        if label is not Label.BAD:
+            element = block.element
+            holder = element.article or element.parent or element
+            signs = (label is not Label.UNCLEAR) + bool(element.article) + holder.has_headline
+            weights[holder] += len(block.text) * _SIGN_WEIGHT**signs
+            if label is Label.GOOD:
+                good_holders.add(holder)
+    headed_articles = [x for x in weights if x.tag == "article" and x.has_headline]
+    body = max(headed_articles or weights, key=weights.get, default=None)
+    if body is None or body.article or (body.has_headline and not body.is_section):
+        return body
+    others = weights if body.is_section else (body, *good_holders)
+    alike = [holder.blocks for holder in others if holder.path == body.path]
+    return replace(body, blocks=range(min(x.start for x in alike), max(x.stop for x in alike)))
+
+
+def _decided_within(
+    body: Element, blocks: list[Block], labels: list[Label], rules: BlockRules
+) -> list[Label]:
+    """Reopen the good blocks that are not in the body and don't run on from it.
+
+    If that leaves none, the body's longest block may stand in.
+    """
+    inside = {n for n, block in enumerate(blocks) if block.number in body.blocks}
+    inside.update(takewhile(lambda n: labels[n] is Label.GOOD, range(max(inside) + 1, len(labels))))
+    labels = [
+        Label.PROSE if label is Label.GOOD and n not in inside else label
+        for n, label in enumerate(labels)
+    ]
+    if Label.GOOD not in labels:
+        size, longest = max((len(blocks[n].text), n) for n in inside if labels[n] is not Label.BAD)
+        if labels[longest] is Label.PROSE or size >= rules.long_chars or body.has_headline:
+            labels[longest] = Label.GOOD
+    return labels
+
+
+def inherit_labels(blocks: list[Block], labels: list[Label], body: Element) -> list[bool]:
     """The second pass: whether to keep each block.
 
     An open block goes with its nearest decided neighbours if they agree. If they don't, a heading
-    goes with what follows it, and other text stays if it is in a marked article or shares its
-    parent with the good neighbour. Where no block is good, the longest prose is taken to be.
+    goes with what follows it, and other text stays if it is in the body. A marked article always
+    keeps its headline and its prose.
     """
-    labels = labels.copy()
-    prose = [n for n, label in enumerate(labels) if label is Label.PROSE]
-    if prose and Label.GOOD not in labels:
-        labels[max(prose, key=lambda n: len(blocks[n].text))] = Label.GOOD
+    is_marked = body.article is not None
 
     def latest_decided(numbers: Iterable[int]) -> Iterator[int | None]:
         latest = None
@@ -148,16 +187,15 @@ def inherit_labels(blocks: list[Block], labels: list[Label], in_article: bool) -
             yield latest
 
     def is_good(n: int | None) -> bool:
-        return in_article if n is None else labels[n] is Label.GOOD
+        return is_marked if n is None else labels[n] is Label.GOOD
 
     def is_kept(n: int, before: int | None, after: int | None) -> bool:
-        element = blocks[n].element
-        if in_article and (element.tag == "h1" or labels[n] is Label.PROSE):
+        tag = blocks[n].element.tag
+        if is_marked and (tag == "h1" or labels[n] is Label.PROSE):
             return True
-        if is_good(before) == is_good(after) or (element.tag in HEADINGS and after == n + 1):
+        if is_good(before) == is_good(after) or (tag in HEADINGS and after == n + 1):
             return is_good(after)
-        good = after if is_good(after) else before
-        return in_article or element.parent is blocks[good].element.parent
+        return blocks[n].number in body.blocks or (tag == "h1" and is_good(after))
 
     numbers = range(len(blocks))
     afters = reversed(list(latest_decided(reversed(numbers))))

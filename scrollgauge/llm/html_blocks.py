@@ -3,7 +3,6 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from enum import IntEnum
 from html.parser import HTMLParser
 
 # Elements by their part in the layout of a page.
@@ -13,6 +12,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
+INLINE_BOXES = frozenset("ins span".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template
@@ -32,42 +32,41 @@ FURNITURE = frozenset(
     sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
-# The same for the article itself, and for the wider main area of a page.
+# The same for the article itself.
 ARTICLE = frozenset("article entry post story".split())
-MAIN_AREA = frozenset("content main".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^<>]*+\Z")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Zone(IntEnum):
-    """How surely the markup says that a part of the page is the article."""
-
-    UNMARKED = 0
-    NAMED_MAIN = 1
-    MAIN = 2
-    NAMED_ARTICLE = 3
-    ARTICLE = 4
-
-
 @dataclass(eq=False, repr=False)
 class Element:
-    """An element, with what it inherits from those around it and gathers from those within."""
+    """An element, with what it inherits from those around it and gathers from those within.
+
+    Elements have the same ``path`` if they and their ancestors have the same tags and classes.
+    ``article`` is the element, if any, that is marked as the article which this one is part of.
+    """
 
     tag: str
     parent: "Element | None" = None
-    zone: Zone = Zone.UNMARKED
+    path: int = 0
+    is_section: bool = False
+    article: "Element | None" = None
     is_furniture: bool = False
     is_unseen: bool = False
     in_link: bool = False
     chars: int = 0
     has_headline: bool = False
+    # The numbers of the blocks within it.
+    blocks: range = range(0)
 
 
 @dataclass(frozen=True)
 class Block:
     """The text between two block-level tags, and the innermost block element that holds it."""
 
+    number: int
     text: str
     link_density: float
     element: Element
@@ -77,7 +76,8 @@ def split_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
     # Marked sections are comments in HTML, and the parser rejects those it doesn't know.
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-[")
+    reader.feed(_CUT_OFF_TAG.sub("", html))
     reader.close()
     return reader.blocks
 
@@ -88,34 +88,34 @@ def _names(attributes: dict[str, str | None]) -> set[str]:
     return {part.lower() for part in _NAME_PART.findall(named)}
 
 
-def _zone_of(tag: str, names: set[str]) -> Zone:
-    marks = {
-        Zone.ARTICLE: tag == "article",
-        Zone.NAMED_ARTICLE: ARTICLE & names,
-        Zone.MAIN: tag == "main",
-        Zone.NAMED_MAIN: MAIN_AREA & names,
-    }
-    return next((zone for zone, is_met in marks.items() if is_met), Zone.UNMARKED)
-
-
 def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
-    names = set() if tag in ("html", "body") else _names(attributes)
-    marks = FURNITURE & (names | {tag})
-    is_block = tag in BLOCK_TAGS
-    zone = max(parent.zone, _zone_of(tag, names)) if is_block else parent.zone
+    names = {tag} if tag in ("html", "body") else {tag} | _names(attributes)
+    marks, is_block = FURNITURE & names, tag in BLOCK_TAGS
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-    is_unseen = tag in UNSEEN_TAGS or is_hidden or (marks and not is_block)
-    # The header of an article holds its headline; that of a page is furniture.
-    heads_article = marks == {"header"} and zone >= Zone.NAMED_ARTICLE
-    return Element(
+    is_unseen = tag in UNSEEN_TAGS or is_hidden or (marks and tag in INLINE_BOXES)
+    # The header of an article holds its headline, and an article within one is a comment on it.
+    heads_article = marks == {"header"} and parent.article is not None
+    is_comment = tag == "article" and parent.article is not None and parent.article.tag == tag
+    child = Element(
         tag,
         parent,
-        zone,
-        is_furniture=bool(marks) and not heads_article,
+        path=hash((parent.path, tag, attributes.get("class"))) if is_block else parent.path,
+        is_section=tag == "section" or "class" in attributes,
+        article=parent.article,
+        is_furniture=is_comment or (bool(marks) and is_block and not heads_article),
         is_unseen=parent.is_unseen or bool(is_unseen),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         has_headline=tag in ("h1", "main"),
     )
+    if tag == "article" or (is_block and parent.article is None and ARTICLE & names):
+        child.article = child
+    return child
+
+
+def _is_frame(element: Element, page: Element) -> bool:
+    """Whether an element has the headline and most of the text, whatever its names suggest."""
+    is_landmark = element.tag in ("header", "nav", "footer", "aside")
+    return element.has_headline and 2 * element.chars > page.chars and not is_landmark
 
 
 class _BlockReader(HTMLParser):
@@ -146,6 +146,7 @@ class _BlockReader(HTMLParser):
             self._close("a")
         if tag not in VOID_TAGS:
             element = _child_of(self._open[-1], tag, dict(attrs))
+            element.blocks = range(len(self.blocks), 0)
             self._elements.append(element)
             self._open.append(element)
             self._open_tags[tag] += 1
@@ -171,11 +172,10 @@ class _BlockReader(HTMLParser):
             self._close(self._open[-1].tag)
         self._end_block()
         page, *elements = self._elements
+        page.blocks = range(len(self.blocks))
         for element in elements:
-            # Whatever it is called, an element with the headline and most of the text is a frame.
-            is_frame = element.has_headline and 2 * element.chars > page.chars
-            is_frame &= element.tag not in ("header", "nav", "footer", "aside")
-            element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_frame
+            is_marked = element.is_furniture and not _is_frame(element, page)
+            element.is_furniture = is_marked or element.parent.is_furniture
 
     def _close(self, tag: str) -> None:
         """Close the innermost open element with this tag, if any, and all that are open in it."""
@@ -186,6 +186,7 @@ class _BlockReader(HTMLParser):
                 self._open_blocks.pop()
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
+            element.blocks = range(element.blocks.start, len(self.blocks))
             element.parent.chars += element.chars
             element.parent.has_headline |= element.has_headline
 
@@ -193,5 +194,5 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             element = self._open_blocks[-1]
             element.chars += len(text)
-            self.blocks.append(Block(text, self._link_chars / len(text), element))
+            self.blocks.append(Block(len(self.blocks), text, self._link_chars / len(text), element))
         self._pieces, self._link_chars, self._after_break = [], 0, False

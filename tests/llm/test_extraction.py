@@ -5,6 +5,8 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from scrollgauge.llm import queries
 from scrollgauge.llm.extraction import (
@@ -20,11 +22,12 @@ from tests.llm.made_up import junk, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
 # All pages, adverts and reader comments here are made up for the tests.
-LINES = ["A headline", prose(60, 1), "Short.", prose(50, 2), "A subheading", prose(40, 3), "The end."]
+LINES = ["A headline", prose(60, 1), "Short.", prose(50, 2), "Part two", prose(40, 3), "The end."]
 TAGS = ["h1", "p", "p", "p", "h2", "p", "p"]
 BODY = "".join(f"<{tag}>{line}</{tag}>" for tag, line in zip(TAGS, LINES))
 LINKS = "<ul>" + "<li><a href='/x'>Some other page</a>" * 4 + "</ul>"
 CHATTER = f"<p>{prose(70, 9)}</p>"
+COMMENT = f"<div class=f><div><a href=/u>A reader</a></div>{CHATTER}</div>"
 
 LAYOUTS = {
     "landmarks": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}
@@ -35,6 +38,12 @@ LAYOUTS = {
         <div class="sidebar"><p>About us</p></div></div><ol id="comments"><li>{CHATTER}</ol>""",
     "no names": f"""<div>Welcome</div>{LINKS}<div>Buy this, it is the best of all.</div>
         <div>{BODY}</div><div>{LINKS}</div><div>&copy; Nobody</div>""",
+    "meaningless names": f"""<div class=a>{CHATTER}</div><div class=b>{LINKS}</div>
+        <div class=c><div class=d>{BODY}</div><div class=e>{COMMENT * 5}</div></div>""",
+    "sections": "".join(f"<div class=s>{part}</div>" for part in re.split("(?=<h2>)", BODY))
+    + f"{LINKS}{COMMENT}",
+    "teasers and nested comments": f"""<article>{BODY}<article>{CHATTER}</article></article>
+        <article><h2>Next</h2>{CHATTER}</article>""",
     "a table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Imprint<td>{LINKS}</table>",
     "one big form": f"<form><div>{LINKS}</div><div>{BODY}</div></form>",
     "unmarked comments": f"<div>{BODY}</div><div><h3>2 Comments</h3>{CHATTER}{CHATTER}</div>",
@@ -61,12 +70,24 @@ def test_the_same_short_block_goes_with_its_neighbours():
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<article><p> a&amp;b &lt;i&gt;\n\t&#233;<b>x<i>y</b> <a href=z>z</a>&nbsp;1<br>2<br> <br>3"
-    assert main_text(page) == "a&b <i> éxy z 1 2\n3"
+    page = "<article><p> a&amp;b &lt;i&gt;\n\t&#233;<b>x<i>y</b> <a href=z>z</a>&nbsp;1<br>2"
+    assert main_text(f"{page}<br> <br>3") == "a&b <i> éxy z 1 2\n3"
 
 
 def test_a_marked_article_is_kept_even_if_it_is_no_prose():
-    assert main_text(f"{CHATTER}<article><h1>Hi</h1>{junk(80, 2)}</article>") == f"Hi\n{junk(80, 2)}"
+    text = "word " * 80 + junk(80, 2)
+    assert main_text(f"{CHATTER}<article><h1>Hi</h1>{text}</article>") == f"Hi\n{text}"
+
+
+NAMES = "a article b br div h1 li main nav p section span td".split()
+SOUP = [*(f"<{n}>" for n in NAMES), *(f"</{n}>" for n in NAMES), "<p class=post>", "<div class=s>"]
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from(SOUP) | st.sampled_from([" Hi ", LINKS, CHATTER]), max_size=30))
+def test_any_tag_soup_gives_some_of_its_blocks_in_order(pieces):
+    blocks = (block.text for block in split_blocks("".join(pieces)))
+    assert all(line in blocks for line in main_text("".join(pieces)).splitlines())
 
 
 def test_odd_rows_and_clashing_columns(spark):
