@@ -59,7 +59,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 def group_blocks(
     batches: Iterable[pa.RecordBatch], key: str, column: str, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """As :func:`whole_groups`, in blocks whose ``column`` exceeds ``limit`` by one group at most."""
+    """As :func:`whole_groups`, in blocks whose ``column`` exceeds ``limit`` by a group at most."""
     for batch in whole_groups(batches, key):
         groups = run_offsets(batch[key].to_numpy())
         sizes = np.add.reduceat(lengths_of(batch[column]), groups[:-1])

@@ -76,7 +76,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") ->
 
 
 def decode(docs: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids") -> DataFrame:
-    """Add the bytes that each row's ids spell, as ``decoded``. Null and unknown ids spell nothing."""
+    """Add the bytes that each row's ids spell, as ``decoded``. Null and unknown ids have none."""
     ids = [F.col(ids_column)]
     return with_computed(
         docs, lambda x: [tokenizer.decode(x)], ids, "decoded binary", batch_bytes=BATCH_BYTES // 2

@@ -42,7 +42,7 @@ class Syncmers:
             raise ValueError("s must be positive, and k from 1 to 255 longer")
 
     def anchors(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the closed syncmers of several texts start in their joint bytes, and their hashes."""
+        """Where the syncmers of several texts start in their joint bytes, and their hashes."""
         inner = window_hashes(data, self.s)
         smallest = sliding_min(inner, self.k - self.s + 1)
         at_edge = (inner[: len(smallest)] == smallest) | (inner[self.k - self.s :] == smallest)

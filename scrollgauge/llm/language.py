@@ -53,7 +53,8 @@ class LanguageModel:
         """Each text's language, that language's expected share of its words, and its spans."""
         words, numbers = spelled_words(texts)
         own = potentials_of(word_features(words.vocabulary, self.lexicons).scores(self.weights))
-        beliefs = forward_backward(own.take(words.codes, 0), np.exp(self.transitions), words.offsets)
+        own = own.take(words.codes, axis=0)
+        beliefs = forward_backward(own, np.exp(self.transitions), words.offsets)
         marginals, text = beliefs.marginals(), owners_of(words.offsets)
 
         names, lengths = pa.array([*self.languages, UNDETERMINED]), np.diff(words.offsets)
@@ -70,7 +71,9 @@ class LanguageModel:
         return [names.take(winners), shares, list_array(spans, runs.searchsorted(words.offsets))]
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, and the ``spans`` of words in each language.
 
     Spans run from ``start`` to before ``end``, counting a text's words from 0. Only the text is

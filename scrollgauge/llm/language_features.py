@@ -19,7 +19,7 @@ _PREFIX, _SUFFIX, _LEXICON = np.uint64(1 << 61), np.uint64(1 << 62), np.uint64(1
 
 
 def spelled_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words that have a letter, as lower-case letters only, and their numbers in their texts."""
+    """The words that have a letter, as lower-case letters only, and their places in the texts."""
     vocabulary, codes, offsets = split_words(texts)
     letters = pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\pL\pM]+", "")
     encoded = letters.dictionary_encode()

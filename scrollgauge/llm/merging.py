@@ -15,7 +15,7 @@ WIDEST_ROW = 4096
 
 
 class PairTable:
-    """An open-addressing hash table from two tokens to the token that their bytes spell together."""
+    """An open-addressing hash table from two tokens to the one that they spell together."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         pairs = {

@@ -29,7 +29,7 @@ FAN_IN = 256
 def cyclic_weights(
     docs: DataFrame, cycle: Sequence[float] = (1, 2, 3), source_column: str = "source"
 ) -> DataFrame:
-    """Weights (source, weight) that go through ``cycle`` over the sources by code point, null last."""
+    """Rows (source, weight) that repeat ``cycle`` over the sources by code point, null last."""
     sources = docs.select(F.col(source_column).cast("string").alias("source")).distinct()
     turn = ((F.col("position") - 1) % len(cycle)).cast("int")
     weight = F.get(F.lit([float(weight) for weight in cycle]), turn).alias("weight")
@@ -63,7 +63,8 @@ def plan_mix(
     source = F.col(source_column).cast("string").alias("source")
     key = F.struct(row_key(id_column, text_column).alias("row"), source)
     words = F.regexp_count(F.col(text_column).cast("string"), F.lit(WORD_PATTERN))
-    sized = docs.select(key.alias("key"), source, F.coalesce(words, F.lit(0)).cast("long").alias("size"))
+    size = F.coalesce(words, F.lit(0)).cast("long").alias("size")
+    sized = docs.select(key.alias("key"), source, size)
     with stored_steps(docs.sparkSession) as store:
         units = store(sized.groupBy(sized.columns).agg(F.sum("size").alias("room")))
         sources = units.groupBy("source").agg(
@@ -84,7 +85,7 @@ class MixPlan:
         self._docs, self._key, self._decisions = docs, key, decisions
 
     def annotated(self) -> DataFrame:
-        """Each row once, with ``size``, ``source_size``, its source's ``target``, and ``copies``."""
+        """Each row, with ``size``, ``source_size``, its source's ``target`` and ``copies``."""
         return with_joined(self._docs, self._key, self._decisions)
 
     def mixed(self) -> DataFrame:

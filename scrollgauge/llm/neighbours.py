@@ -58,7 +58,7 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
-    """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, the row's id, ``score``.
+    """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, id and ``score``.
 
     The score is the inner product in double precision, and ties go to the smaller id. A row is no
     neighbour of a query with its id. A query whose buckets hold fewer than ``k`` rows is compared
@@ -200,7 +200,8 @@ def _plan_visits(batches: Iterable[pa.RecordBatch], tables: HashTables) -> Itera
             buckets = np.take_along_axis(buckets, by_cell, axis=1).ravel()
             cells = buckets & CELL_MASK
             runs = run_offsets(cells * QUERIES_AT_ONCE + query)
-            visits = queries.take(query[runs[:-1]]).append_column("cell", pa.array(cells[runs[:-1]]))
+            firsts = runs[:-1]
+            visits = queries.take(query[firsts]).append_column("cell", pa.array(cells[firsts]))
             yield visits.append_column("buckets", list_array(buckets, runs))
 
 
@@ -246,7 +247,7 @@ def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) ->
     """One row per query, with its ``k`` best distinct candidates in order."""
     order = np.lexsort((ids, -scores, query_ids))
     is_new = np.ones(len(order), bool)
-    is_new[1:] = np.any([np.diff(values[order]) != 0 for values in (query_ids, ids, scores)], axis=0)
+    is_new[1:] = np.any([np.diff(key[order]) != 0 for key in (query_ids, ids, scores)], axis=0)
     order = order[is_new]
     runs = run_offsets(query_ids[order])
     sizes = np.minimum(np.diff(runs), k)

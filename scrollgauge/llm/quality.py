@@ -67,10 +67,8 @@ def fit_quality_model(
     texts = texts.where(F.col("text").rlike(WORD_PATTERN)).withColumn("key", F.xxhash64("text"))
     with materialized(texts.select("id", "key"), docs.sparkSession) as keys:
         good = keys.join(trusted.select(F.col(id_column).alias("id")).distinct(), "id", "left_semi")
-        positives, unlabelled = (
-            bounded_sample(rows.select("key"), sample_rows).withColumn("trusted", F.lit(rows is good))
-            for rows in (good, keys)
-        )
+        positives = bounded_sample(good.select("key", F.lit(True).alias("trusted")), sample_rows)
+        unlabelled = bounded_sample(keys.select("key", F.lit(False).alias("trusted")), sample_rows)
         chosen = texts.join(F.broadcast(positives.union(unlabelled)), "key")
         sample = with_computed(chosen, _signal_lists, [F.col("text")], "signals array<float>")
         sample = sample.groupBy("key", "trusted").agg(F.first("signals").alias("signals"))
@@ -111,4 +109,5 @@ def keep_good(
 ) -> DataFrame:
     """The rows that score ``threshold`` or more, with their own columns."""
     score = spare_name()
-    return score_quality(docs, model, text_column, score).where(F.col(score) >= threshold).drop(score)
+    scored = score_quality(docs, model, text_column, score)
+    return scored.where(F.col(score) >= threshold).drop(score)

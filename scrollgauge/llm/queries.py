@@ -1,4 +1,4 @@
-"""Each operator applied to a data folder's documents, pages or embeddings, as a ready-made query."""
+"""Ready-made queries: each operator on the documents, pages or embeddings of a data folder."""
 
 import os
 

@@ -137,7 +137,7 @@ def _repeated_spans(
 
 
 def _pieces_to_search(distinct: DataFrame, store: Store) -> DataFrame:
-    """Per text, its pieces of anchors that have a piece without a copy, and those anchors' bytes."""
+    """Per text, its pieces of anchors that have one without a copy; ``load`` is their bytes."""
     anchors = distinct.groupBy("anchor").agg(
         F.sum(F.col("end") - F.col("start")).alias("load"), F.min("copies").alias("fewest")
     )

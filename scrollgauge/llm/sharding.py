@@ -23,7 +23,7 @@ MAX_SLOTS = 1_048_573
 
 
 def _preferences(shard: int, slots: int) -> Iterator[int]:
-    """Every slot, in the shard's own order. Any step visits them all, since their number is prime."""
+    """Every slot, in the shard's own order. Any step visits them all, as their number is prime."""
     digest = hashlib.sha256(str(shard).encode()).digest()
     first, step = int.from_bytes(digest[:16]) % slots, int.from_bytes(digest[16:]) % (slots - 1) + 1
     return (slot % slots for slot in count(first, step))
@@ -54,7 +54,7 @@ def assign_shards(
     """
     owners = F.split(F.lit(",".join(map(str, fill_table(shards, slots)))), ",").cast("array<int>")
     slot, shard = spare_name(), spare_name()
-    table = df.sparkSession.range(1, numPartitions=1).select(F.posexplode(owners).alias(slot, shard))
+    table = df.sparkSession.tvf.posexplode(owners).toDF(slot, shard)
     wanted = F.pmod(F.xxhash64(F.col(key_column).cast("string")), F.lit(slots)).cast("int")
     placed = df.join(F.broadcast(table), wanted == F.col(slot), "left")
     return placed.withColumns({"slot": F.col(slot), "shard": F.col(shard)}).drop(slot, shard)

@@ -73,7 +73,7 @@ class RarityOrder:
     shingle_shares: np.ndarray
 
     def tokens(self, shingles: Shingles) -> np.ndarray:
-        """The shingles' hashes with the estimate in their top bits, so that rare ones sort first."""
+        """The shingles' hashes with the estimate in their top bits, so rare ones sort first."""
         by_word = self.word_shares[_slots(shingles.words, WORD_COUNTERS)].astype(np.int16)
         by_chance = sum(by_word[ahead:][shingles.first_words] for ahead in range(self.width))
         counted = self.shingle_shares[_slots(shingles.hashes, SHINGLE_COUNTERS)]

@@ -46,7 +46,7 @@ class HashTables:
 
     @classmethod
     def draw(cls, tables: int, dimensions: int, radius: float, width: float, seed: int):
-        """Random tables. Until ``hashes`` is raised, each has one bucket, which holds everything."""
+        """Random tables. Until ``hashes`` is raised, each has one bucket for everything."""
         random = np.random.default_rng(seed)
         directions = random.normal(size=(tables, MAX_HASHES, dimensions + 1)) / width
         codes = random.integers(2**63, size=(tables, MAX_HASHES + 1)) | 1

@@ -32,7 +32,8 @@ def expected_ids(tokenizer):
     return lambda text: library.encode_ordinary(text or "")
 
 
-assigned = st.characters(exclude_categories=["Cn", "Cs"])
+UNASSIGNED = ("Cn", "Cs")
+assigned = st.characters(exclude_categories=UNASSIGNED)
 
 
 @settings(deadline=None, max_examples=200)
@@ -44,7 +45,7 @@ def test_any_text_gets_the_library_s_ids_and_comes_back(tokenizer, expected_ids,
 
 
 def test_every_assigned_character_is_split_alike(tokenizer, expected_ids):
-    characters = (c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs"))
+    characters = (c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in UNASSIGNED)
     text = "".join(f" {character}'s" for character in characters)
     assert tokenizer.encode(pa.array([text]))[0].as_py() == expected_ids(text)
 

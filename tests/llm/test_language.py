@@ -29,8 +29,8 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     for first, stop in pairwise(offsets):
         places = np.arange(first, stop)
         paths = [np.array(path, int) for path in product(range(3), repeat=len(places))]
-        weights = np.array([own[places, p].prod() * transitions[p[:-1], p[1:]].prod() for p in paths])
-        for path, probability in zip(paths, weights / weights.sum()):
+        weights = [own[places, p].prod() * transitions[p[:-1], p[1:]].prod() for p in paths]
+        for path, probability in zip(paths, np.divide(weights, sum(weights))):
             marginals[places, path] += probability
             np.add.at(counts, (path[:-1], path[1:]), probability)
 
@@ -92,6 +92,7 @@ def test_empty_tables(spark, model):
 
 def test_held_out_accuracy_on_the_supplied_documents(spark, supplied_dir):
     docs = spark.read.parquet(f"{supplied_dir}/documents.parquet")
-    held_out = queries.document_languages(spark, supplied_dir).where("held_out").join(docs, "doc_id")
+    held_out = queries.document_languages(spark, supplied_dir).where("held_out")
+    held_out = held_out.join(docs, "doc_id")
     accuracy, rows = held_out.agg(F.avg(F.expr("int(lang = lang_pred)")), F.count("*")).first()
     assert accuracy > 0.97 and rows == pytest.approx(docs.count() / 3, rel=0.2)

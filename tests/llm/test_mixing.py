@@ -49,12 +49,13 @@ def test_weights_cycle_over_the_sources_by_code_point(spark):
 
 
 @pytest.mark.parametrize(
-    ("share", "targets"), [(1.0, [0, 30, 420, 550]), (0.06, [0, 30, 20, 10]), (9, [0, 30, 420, 2550])]
+    ("share", "targets"),
+    [(1.0, [0, 30, 420, 550]), (0.06, [0, 30, 20, 10]), (9, [0, 30, 420, 2550])],
 )
 def test_what_full_sources_cannot_supply_is_shared_again(spark, share, targets):
     rows = [(0, 2.0), (10, 3.0), (140, 2.0), (850, 1.0)]
     sources = with_targets(from_rows(spark, rows, "source_size long, weight double"), share, 3)
-    assert [row.target for row in sources.orderBy("source_size").collect()] == pytest.approx(targets)
+    assert [row.target for row in sorted(sources.collect())] == pytest.approx(targets)
 
 
 def test_a_deep_tree_meets_the_targets_whatever_the_layout(spark, as_if_large):

@@ -68,7 +68,8 @@ def test_small_sets_of_few_tokens(spark, percent):
     weights = [1 / (n + 1) for n in range(400)]
     texts = [" ".join(draw.choices(words, weights, k=draw.randint(1, 30))) for _ in range(300)]
     texts += [edited(text, 1, n) for n, text in enumerate(texts[:100])]
-    assert_groups_match_all_pairs(documents(spark, texts), Similarity(1, percent), block_tokens=9000)
+    docs = documents(spark, texts)
+    assert_groups_match_all_pairs(docs, Similarity(1, percent), block_tokens=9000)
 
 
 def test_a_prefix_grows_only_where_that_lowers_the_cost(spark):

@@ -53,12 +53,12 @@ def test_probes_are_the_cheapest_of_all_perturbations():
 
 def test_tuned_tables_probe_a_small_part_of_clustered_vectors():
     random = np.random.default_rng(0)
-    vectors = random.normal(size=(100, 32)).repeat(30, axis=0) + 0.2 * random.normal(size=(3000, 32))
+    vectors = random.normal(random.normal(size=(100, 32)).repeat(30, axis=0), 0.2)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     query, _, neighbour, _ = map(list, zip(*best_of_all_pairs(vectors)))
     tables = HashTables.draw(8, 32, 1.0, 0.8, 0).tuned(vectors[query], vectors[neighbour], 0.95, 64)
-    buckets, one_per_cluster = tables.buckets(vectors), vectors[1::30]
-    probed = np.array([np.isin(buckets, x).any(axis=1) for x in tables.probe_order(one_per_cluster)])
+    buckets, one_per_cluster = tables.buckets(vectors), tables.probe_order(vectors[1::30])
+    probed = np.array([np.isin(buckets, x).any(axis=1) for x in one_per_cluster])
     in_own_cluster = np.eye(100, dtype=bool).repeat(30, axis=1)
     assert probed[in_own_cluster].mean() > 0.85 and probed.mean() < 0.05
 
@@ -97,5 +97,6 @@ def test_no_candidates_give_no_rows(spark, rows):
 def test_recall_on_the_supplied_embeddings(spark, supplied_dir):
     table = pq.read_table(f"{supplied_dir}/embeddings.parquet").sort_by("vec_id")
     found = queries.embedding_neighbours(spark, supplied_dir)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert found.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert_mostly_found(found, np.array(table["embedding"].to_pylist()))

@@ -108,10 +108,9 @@ def test_an_empty_table_gives_an_empty_one(spark):
 
 def test_the_query_matches_counting_on_the_supplied_documents(spark, supplied_dir):
     docs = pq.read_table(f"{supplied_dir}/documents.parquet").to_pydict()
+    sizes, cuts = [len(text.encode()) for text in docs["text"]], cut_by_counting(docs["text"], 200)
     expected = [
-        (n, size := len(text.encode()), size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for n, text, (runs, kept) in zip(
-            docs["doc_id"], docs["text"], cut_by_counting(docs["text"], 200)
-        )
+        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, (runs, kept) in zip(docs["doc_id"], sizes, cuts)
     ]
     assert_same_rows(queries.repeated_substrings(spark, supplied_dir), expected)
