@@ -35,7 +35,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and drop documents until the sources weigh 1, 2 and 3 in turn. Copies keep their id."""
+    """Repeat and drop documents until sources weigh 1, 2 and 3 in turn. Copies keep their id."""
     return plan_mix(docs, cyclic_weights(docs)).mixed()
 
 
