@@ -44,7 +44,7 @@ def test_a_second_build_gives_the_same_tables(spark, tmp_path):
 def test_a_build_without_complete_rows_leaves_prod_alone(spark, tmp_path, reported):
     root, settings = str(tmp_path / "warehouse"), BuildSettings(models=SMALL_MODELS)
     ageless = [made_up.csv_line(made_up.record(user_id=user, age=None)) for user in range(20)]
-    broken_export = made_up.write_csv(tmp_path / "ageless" / "usage.csv", [made_up.HEADER, *ageless])
+    broken_export = made_up.write_csv(tmp_path / "ageless" / "a.csv", [made_up.HEADER, *ageless])
     for csv_dir in (export(tmp_path, seed=1).csv_dir, broken_export):
         warehouse = run_build(spark, csv_dir, root, settings=settings)
     assert ModelStore.of(warehouse).resolve(RISK_MODEL, "prod") == 1

@@ -84,7 +84,8 @@ def test_a_built_warehouse_can_be_monitored_and_given_a_history(run, built, expo
 def test_an_erasure_in_a_later_run_lists_the_copies_that_it_may_not_delete(run, tmp_path):
     lines = [HEADER, *(csv_line(record(user_id=age, age=age)) for age in (12, 13))]
     warehouse = "--warehouse", tmp_path / "root"
-    run("build", made_up.write_csv(tmp_path / "in" / "a.csv", lines), "--until", "silver", *warehouse)
+    csv_dir = made_up.write_csv(tmp_path / "in" / "a.csv", lines)
+    run("build", csv_dir, "--until", "silver", *warehouse)
     assert {row[1:3] for row in run("erase-underage", *warehouse).collect()} == {(2, 1)}
     superseded = {row.table_name for row in run("superseded", *warehouse).collect()}
     assert superseded == {tables.BRONZE, tables.SILVER}

@@ -146,7 +146,7 @@ def test_a_log_without_lineage_keeps_its_runs(warehouse, tiered):
 
 def test_fits_on_the_same_features_share_their_rows_which_may_be_bounded(tiered, monkeypatch):
     stored, checkpoint = [], training.checkpoint
-    monkeypatch.setattr(training, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(training, "checkpoint", lambda df: stored.append(df) or checkpoint(df))
     runs = train_all([SMALL, replace(SMALL, name="deeper", max_depth=5)], tiered, most_rows=150)
     assert len(stored) == 1
     for run in runs:
