@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrollgauge.llm.bpe import decode, encode
+from scrollgauge.llm.frames import stored_steps
 from scrollgauge.llm.mixing import cyclic_weights, plan_mix
 from scrollgauge.llm.near_duplicates import drop_near_duplicates
 from scrollgauge.llm.prefixes import Similarity
@@ -58,6 +59,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents. Each result is stored as Parquet and read again."""
     docs = read_input(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last_stage) = STAGES
+    with stored_steps(spark) as store:
+        for _, stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir))
