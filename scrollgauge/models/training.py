@@ -20,8 +20,9 @@ from scrollgauge.schema import SUMMARY_KEYS
 from scrollgauge.sources.scratch import checkpoint
 
 # Every partition ships split statistics at every tree level, which limits how many are useful.
-ROWS_PER_PARTITION = 100_000
-FEWEST_PARTITIONS, MOST_PARTITIONS = 8, 20_000
+# The first few are smaller, so that a modest table still keeps one machine's cores busy.
+ROWS_PER_PARTITION, MOST_PARTITIONS = 100_000, 20_000
+ROWS_PER_SMALL_PARTITION, MOST_SMALL_PARTITIONS = 10_000, 8
 
 CONCURRENT_FITS = 4
 
@@ -121,7 +122,10 @@ def lay_out(summaries: DataFrame, rows: int, alike_in: Sequence[str] = ()) -> Da
     Rows of about the same size in the columns ``alike_in`` come to lie together. They then pass
     through the same tree nodes one after another, which a processor's caches reward.
     """
-    partitions = min(max(math.ceil(rows / ROWS_PER_PARTITION), FEWEST_PARTITIONS), MOST_PARTITIONS)
+    partitions = max(
+        min(math.ceil(rows / ROWS_PER_PARTITION), MOST_PARTITIONS),
+        min(rows // ROWS_PER_SMALL_PARTITION + 1, MOST_SMALL_PARTITIONS),
+    )
     sizes = F.lit(0.0)
     for column in alike_in:
         sizes = sizes * 32 + F.floor(2 * F.log1p(F.abs(column)))
