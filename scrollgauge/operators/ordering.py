@@ -14,6 +14,9 @@ from scrollgauge.operators.joins import join_null_safe, look_up
 from scrollgauge.session import shuffle_width
 from scrollgauge.sources.scratch import materialize
 
+# So few rows, as in a report per country, are numbered faster by one task than in ranges.
+ONE_TASK_ROWS = 10_000
+
 
 def running_totals(
     df: DataFrame, order: Sequence[Column], weights: Sequence[str], by: Sequence[str] = ()
@@ -64,6 +67,10 @@ def _sum_before(weight: str, ordered: WindowSpec) -> Column:
 
 def with_position(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Lead each row with its ``position``, from 1, in an order without ties."""
+    df = materialize(df)
+    if df.count() <= ONE_TASK_ROWS:
+        position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        return df.coalesce(1).select(position.alias("position"), "*")
     counted = running_totals(df.withColumn("_row", F.lit(1)), order, ["_row"])
     return counted.select((F.col("_row_before") + 1).alias("position"), *df.columns)
 

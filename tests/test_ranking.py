@@ -11,7 +11,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from scrollgauge.functions.codes import is_high
-from scrollgauge.operators.ordering import running_totals, with_percent_rank, with_position
+from scrollgauge.operators.ordering import (
+    ONE_TASK_ROWS,
+    running_totals,
+    with_percent_rank,
+    with_position,
+)
 from scrollgauge.operators.selection import values_at_ranks
 from scrollgauge.operators.tiers import (
     Cutoffs,
@@ -116,9 +121,10 @@ def test_running_totals_spread_one_group_over_many_tasks(spark, as_if_large):
     assert max(row.rows for row in per_task.collect()) < 4000 / 2
 
 
-def test_positions_count_from_one(spark, as_if_large):
-    placed = with_position(spark.range(100), [F.desc("id")])
-    assert_same_rows(placed, [(100 - n, n) for n in range(100)])
+@pytest.mark.parametrize("rows", [100, ONE_TASK_ROWS + 1])
+def test_positions_count_from_one(spark, as_if_large, rows):
+    placed = with_position(spark.range(rows), [F.desc("id")])
+    assert_same_rows(placed, [(rows - n, n) for n in range(rows)])
 
 
 def test_tier_limits_can_be_changed_but_must_be_in_order(spark):
