@@ -35,11 +35,16 @@ def valid_text(column: str) -> Column:
 
 
 def row_key(id_column: str, text_column: str) -> Column:
-    """What tells documents apart even if ids repeat or are null. Keys sort by id, null last."""
+    """What tells documents apart even if ids repeat or are null. Keys sort by id, null last.
+
+    Every field is nullable, as in a stored key. A join of the two would otherwise cast one side,
+    and shuffle it again for that.
+    """
+    doc_id, text = F.col(id_column), F.col(text_column)
     return F.struct(
-        F.col(id_column).isNull().alias("unnamed"),
-        F.col(id_column).alias("id"),
-        F.xxhash64(text_column).alias("digest"),
+        F.when(doc_id.isNull(), True).alias("unnamed"),
+        doc_id.alias("id"),
+        F.when(text.isNotNull(), F.xxhash64(text)).alias("digest"),
     )
 
 

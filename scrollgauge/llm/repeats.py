@@ -71,7 +71,7 @@ def remove_repeats(
     if not 0 < min(min_bytes, block_bytes) <= max(min_bytes, block_bytes) <= MAX_SYMBOLS // 8:
         raise ValueError(f"min_bytes and block_bytes must be from 1 to {MAX_SYMBOLS // 8}")
     key, data = row_key(id_column, text_column), F.col(text_column).cast("binary")
-    texts = docs.select(key.alias("key"), F.lit(0).alias("base"), data.alias("data"))
+    texts = docs.select(key.alias("key"), data.alias("data"))
     with stored_steps(docs.sparkSession) as store:
         spans = reduce(DataFrame.union, _repeated_spans(texts, min_bytes, block_bytes, store))
         in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
@@ -103,10 +103,11 @@ def without_repeats(
 def _repeated_spans(
     texts: DataFrame, min_bytes: int, block_bytes: int, store: Store
 ) -> Iterator[DataFrame]:
-    """Tables of (key, start, end) that together cover the repeats of (key, base, data) rows.
+    """Tables of (key, start, end) that together cover the repeats of (key, data) rows.
 
-    ``data`` is the part of the document ``key`` that starts at the offset ``base``.
+    In later rounds, ``data`` is the part of the document ``key`` that starts at offset ``base``.
     """
+    texts, once = (df.withColumn("base", F.lit(0)) for df in (texts, texts.dropDuplicates(["key"])))
     key = f"key {texts.schema['key'].dataType.simpleString()}"
     for anchor_bytes in sorted({min_bytes // 3 + 1, min_bytes - min_bytes // 12, min_bytes}):
         cut = partial(_cut_pieces, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
@@ -121,8 +122,7 @@ def _repeated_spans(
         copied = shared.join(distinct.where("copies > 1"), ["anchor", "content"], "left_semi")
         yield copied.select("key", "start", "end")
 
-        wanted = _pieces_to_search(distinct, store)
-        with_text = texts.dropDuplicates(["key", "base"]).join(wanted, ["key", "base"])
+        with_text = once.join(_pieces_to_search(distinct, store), ["key", "base"])
         fetched = store(
             with_text.mapInArrow(_fetch, f"{key}, base int, data binary, anchor long, load long")
         )
@@ -131,7 +131,7 @@ def _repeated_spans(
         search = partial(_search_blocks, min_bytes=min_bytes, block_bytes=block_bytes)
         yield store(blocks.mapInArrow(search, f"{key}, start int, end int"))
 
-        texts = fetched.where(is_crowded).select("key", "base", "data")
+        texts = once = fetched.where(is_crowded).select("key", "base", "data")
         if not texts.count():
             return
 
