@@ -16,7 +16,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 from functools import partial
-from itertools import takewhile
+from itertools import compress, takewhile
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -88,32 +89,40 @@ def _extract(rules: BlockRules, pages: pa.Array) -> list[list[str]]:
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The article of one page."""
-    blocks = _without_furniture(split_blocks(html))
+    blocks = _without_furniture(split_blocks(html), rules)
     labels = classify_blocks(blocks, rules)
     body = _find_body(blocks, labels)
     if body is None:
         return ""
+    headlines = [] if body.has_headline else _headlines_above(body, blocks)
     if body.article:
-        inside = [pair for pair in zip(blocks, labels) if pair[0].number in body.article.blocks]
+        inside = [pair for pair in zip(blocks, labels) if pair[0].number in body.blocks]
         blocks, labels = map(list, zip(*inside))
     else:
         labels = _decided_within(body, blocks, labels, rules)
-    kept = inherit_labels(blocks, labels, body.article or body)
-    return "\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
+    kept = {*headlines[-1:], *compress(blocks, inherit_labels(blocks, labels, body))}
+    return "\n".join(block.text for block in sorted(kept, key=attrgetter("number")))
 
 
-def _without_furniture(blocks: list[Block]) -> list[Block]:
+def _without_furniture(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks that are not marked as furniture, up to a heading that opens the comments."""
-    kept = []
+    kept, has_text = [], False
     for block in blocks:
         if block.element.is_furniture:
             continue
-        if kept and block.element.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+        if has_text and block.element.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
             break
         kept.append(block)
+        has_text |= len(block.text) >= rules.short_chars or block.element.tag == "h1"
     return kept
 
 
+def _headlines_above(body: Element, blocks: list[Block]) -> list[Block]:
+    """The headlines right above the body, with at most a byline and a date between."""
+    near = range(body.blocks.start - 3, body.blocks.start)
+    return [block for block in blocks if block.element.tag == "h1" and block.number in near]
+
+
 def classify_blocks(blocks: list[Block], rules: BlockRules) -> list[Label]:
     """The first pass: a label for each block, whatever its neighbours."""
     words = [_WORD.findall(block.text.lower()) for block in blocks]
@@ -131,17 +140,21 @@ def classify_blocks(blocks: list[Block], rules: BlockRules) -> list[Label]:
     return list(map(label, blocks, words))
 
 
+def _holder(block: Block) -> Element:
+    element = block.element
+    return element.article or element.parent or element
+
+
 def _find_body(blocks: list[Block], labels: list[Label]) -> Element | None:
     """The element with the weightiest paragraphs, stretched over those that are set like it."""
-    weights, good_holders = Counter(), set()
+    headed = {_holder(block) for block in blocks if block.element.tag == "h1"}
+    good_holders = {_holder(block) for block, label in zip(blocks, labels) if label is Label.GOOD}
+    weights = Counter()
     for block, label in zip(blocks, labels):
         if label is not Label.BAD:
-            element = block.element
-            holder = element.article or element.parent or element
-            signs = (label is not Label.UNCLEAR) + bool(element.article) + holder.has_headline
+            holder = _holder(block)
+            signs = (label is not Label.UNCLEAR) + bool(holder.article) + (holder in headed)
             weights[holder] += len(block.text) * _SIGN_WEIGHT**signs
-            if label is Label.GOOD:
-                good_holders.add(holder)
     headed_articles = [x for x in weights if x.tag == "article" and x.has_headline]
     body = max(headed_articles or weights, key=weights.get, default=None)
     if body is None or body.article or (body.has_headline and not body.is_section):
@@ -195,7 +208,7 @@ def inherit_labels(blocks: list[Block], labels: list[Label], body: Element) -> l
             return True
         if is_good(before) == is_good(after) or (tag in HEADINGS and after == n + 1):
             return is_good(after)
-        return blocks[n].number in body.blocks or (tag == "h1" and is_good(after))
+        return blocks[n].number in body.blocks
 
     numbers = range(len(blocks))
     afters = reversed(list(latest_decided(reversed(numbers))))

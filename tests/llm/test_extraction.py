@@ -44,6 +44,8 @@ LAYOUTS = {
     + f"{LINKS}{COMMENT}",
     "teasers and nested comments": f"""<article>{BODY}<article>{CHATTER}</article></article>
         <article><h2>Next</h2>{CHATTER}</article>""",
+    "a headline above the body": f"""<h1>Site</h1><nav>{LINKS}</nav>
+        {BODY.replace("</h1>", "</h1><div class=entry-content>")}</div>""",
     "a table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Imprint<td>{LINKS}</table>",
     "one big form": f"<form><div>{LINKS}</div><div>{BODY}</div></form>",
     "unmarked comments": f"<div>{BODY}</div><div><h3>2 Comments</h3>{CHATTER}{CHATTER}</div>",
@@ -107,12 +109,21 @@ def test_odd_rows_and_clashing_columns(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+def marked_article(page):
+    marked = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(x).split()) for x in re.split("<[^>]*>", marked))
+    return "\n".join(filter(None, blocks))
+
+
 def test_the_query_finds_the_marked_articles_of_the_supplied_pages(spark, supplied_dir):
-    def article(page):
-        marked = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(x).split()) for x in re.split("<[^>]*>", marked))
-        text = "\n".join(filter(None, blocks))
-        return page["page_id"], page["url"], text, len(text)
-
-    pages = pq.read_table(f"{supplied_dir}/pages.parquet").to_pylist()
-    assert_same_rows(queries.page_texts(spark, supplied_dir), list(map(article, pages)))
+    pages = pq.read_table(f"{supplied_dir}/pages.parquet").to_pydict()
+    articles = list(map(marked_article, pages["html"]))
+    expected = zip(pages["page_id"], pages["url"], articles, map(len, articles))
+    assert_same_rows(queries.page_texts(spark, supplied_dir), expected)
+
+
+def test_the_rules_find_those_articles_without_any_marks(supplied_dir):
+    pages = pq.read_table(f"{supplied_dir}/pages.parquet")["html"].to_pylist()
+    unmarked = (re.sub(r"<(/?)(nav|article|footer|div)[^>]*>", r"<\1div>", page) for page in pages)
+    exact = sum(main_text(bare) == marked_article(page) for bare, page in zip(unmarked, pages))
+    assert exact >= 0.98 * len(pages)
