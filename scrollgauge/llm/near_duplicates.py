@@ -117,7 +117,7 @@ def _connect(
 ) -> DataFrame:
     """The smallest node, ``root``, that each other linked ``node`` is connected to."""
     groups, probers = candidate_groups(sets, similarity, store)
-    homes = groups.groupBy("node").agg(F.min("hub").alias("hub"))
+    homes = groups.groupBy("node").agg(F.max_by("hub", F.struct("lists", "hub")).alias("hub"))
     candidates = sets.join(homes, "node").join(probers, "node", "left").fillna({"matches": 0})
     candidates = candidates.join(texts.dropDuplicates(["key"]), "key")
     candidates = store(candidates.select("node", "hub", "size", "matches", "prefix", "text"))

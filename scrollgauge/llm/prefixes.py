@@ -33,6 +33,10 @@ class Similarity:
         if self.words < 1 or not 0 < self.percent <= 100:
             raise ValueError("words must be positive, and percent from 1 to 100")
 
+    def is_met(self, overlap, size, other_size):
+        """Whether sets with this overlap and these sizes are similar, as arrays or as columns."""
+        return (100 + self.percent) * overlap >= self.percent * (size + other_size)
+
     def slack(self, sizes: np.ndarray) -> np.ndarray:
         """How many tokens of a set a similar set may lack."""
         return sizes * (100 - self.percent) // 100
@@ -52,7 +56,9 @@ def candidate_groups(
 ) -> tuple[DataFrame, DataFrame]:
     """Groups (hub, node) such that any two similar sets share one, and each prober's ``matches``.
 
-    ``sets`` has the columns node, size, slack and prefix. A hub is a member of its own group.
+    ``sets`` has the columns node, size, slack and prefix. The candidates from short lists form a
+    group around each smaller set. A crowded list joins the group of its most typical set, the one
+    with the fewest tokens of its own. ``lists`` counts the crowded lists behind a membership.
     """
     entries = sets.select(
         "node",
@@ -61,17 +67,34 @@ def candidate_groups(
         F.size("prefix").alias("longest"),
         F.posexplode("prefix").alias("position", "token"),
     )
-    lists = entries.groupBy("token").agg(F.count("*").alias("length"), F.min("node").alias("hub"))
-    shared = store(entries.join(store(lists.where("length > 1")), "token"))
+    shared = store(_shared_entries(entries, similarity, store))
     plans = store(choose_prefixes(shared))
     probes = shared.join(plans, "node").where("position < slack + matches")
 
     is_crowded = F.col("length") > SHORT_LIST
     pairs = _matching_pairs(probes.where(~is_crowded), shared.where(~is_crowded), similarity)
-    paired = pairs.select(F.col("other").alias("hub"), F.explode(F.array("node", "other")))
-    opened = store(probes.where(is_crowded & F.col("opens_crowded")).select("token").distinct())
-    crowds = shared.where(is_crowded).join(opened, "token", "left_semi").select("hub", "node")
-    return store(crowds.union(paired).distinct()), plans.select("node", "matches")
+    paired = pairs.select("other", F.explode(F.array("node", "other")), F.lit(0))
+
+    crowded = shared.where(is_crowded)
+    opened = probes.where(is_crowded & F.col("opens_crowded")).select("token").distinct()
+    hubs = crowded.groupBy("token").agg(F.min(F.struct("unshared", "node"))["node"].alias("hub"))
+    crowds = crowded.join(store(hubs.join(opened, "token")), "token")
+    members = crowds.select("hub", "node", F.lit(1).alias("lists")).union(paired)
+    groups = store(members.groupBy("hub", "node").agg(F.sum("lists").alias("lists")))
+    return groups, plans.select("node", "matches")
+
+
+def _shared_entries(entries: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The entries of the lists in which a set may have a partner, with each list's ``length``.
+
+    The tokens of a set that come before its first in any other prefix are ``unshared``. No partner
+    has them, and they may leave too little for the overlap that even the list's least set needs.
+    """
+    lists = entries.groupBy("token").agg(F.count("*").alias("length"), F.min("size").alias("least"))
+    shared = entries.join(store(lists.where("length > 1")), "token")
+    shared = shared.withColumn("unshared", F.min("position").over(Window.partitionBy("node")))
+    size = F.col("size")
+    return shared.where(similarity.is_met(size - F.col("unshared"), size, F.col("least")))
 
 
 def choose_prefixes(shared: DataFrame) -> DataFrame:
@@ -123,12 +146,12 @@ def _matching_pairs(probes: DataFrame, indexed: DataFrame, similarity: Similarit
         F.col("size").alias("other_size"),
         F.col("position").alias("other_position"),
     )
-    size, other_size, percent = F.col("size"), F.col("other_size"), similarity.percent
+    size, other_size = F.col("size"), F.col("other_size")
     is_smaller = (other_size < size) | (other_size == size) & (F.col("other") < F.col("node"))
     # If this token is among the first ``matches`` shared ones, the overlap can be no larger.
     tokens_left = F.least(size - F.col("position"), other_size - F.col("other_position"))
     reachable = F.least(tokens_left + F.col("matches") - 1, other_size)
-    may_be_similar = (100 + percent) * reachable >= percent * (size + other_size)
+    may_be_similar = similarity.is_met(reachable, size, other_size)
     hits = probes.join(indexed, "token").where(is_smaller & may_be_similar)
     counted = hits.groupBy("node", "other", "short_matches").count()
     return counted.where("count >= short_matches").select("node", "other")

@@ -39,16 +39,20 @@ def _tile(*blocks: Column) -> Column:
 def spanning_tiles(members: DataFrame, block_tokens: int, store: Store) -> DataFrame:
     """Tiles (tile, node, label) that join each block of a group to its parent in a binary tree.
 
-    This work is linear, and it connects most of a group of near copies however large it is.
+    The hub is in all of them. This work is linear, and it connects most of a group of near copies
+    however large that is.
     """
-    groups = members.groupBy("hub").agg(F.ceil(_weight() / block_tokens).alias("blocks"))
-    own = _block("blocks")
+    members = members.where("node <> hub")
+    groups = store(members.groupBy("hub").agg(F.ceil(_weight() / block_tokens).alias("blocks")))
+    hubs = groups.withColumn("node", F.col("hub"))
+    own, every_block = _block("blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
     # A tile has the number of its lower block; the root has one of its own only if it is alone.
     numbers = F.filter(
-        F.array(own, 2 * own + 1, 2 * own + 2),
+        F.when(F.expr("node = hub"), every_block).otherwise(F.array(own, 2 * own + 1, 2 * own + 2)),
         lambda number: (number < F.col("blocks")) & ((number > 0) | (F.col("blocks") == 1)),
     )
-    tiled = members.join(store(groups), "hub").withColumn("number", F.explode(numbers))
+    tiled = members.join(groups, "hub").select(hubs.columns).union(hubs)
+    tiled = tiled.withColumn("number", F.explode(numbers))
     return tiled.select(_tile(F.col("number")), "node", F.col("node").alias("label"))
 
 
@@ -110,20 +114,19 @@ def _merge_labels(
     A set is verified against the smaller ones that it is not yet connected to, and that share as
     many prefix tokens with it as it asks for.
     """
-    sizes, percent = np.array([len(tokens) for tokens in sets]), similarity.percent
+    sizes = np.array([len(tokens) for tokens in sets])
     probed = similarity.slack(sizes) + matches
     whole = _BitSets(sets)
     indexed = _BitSets(prefixes)
     labels = labels.copy()
     for row in np.flatnonzero(matches):
-        others = np.flatnonzero(
-            (labels[:row] != labels[row]) & (100 * sizes[:row] >= percent * sizes[row])
-        )
+        is_large_enough = similarity.is_met(sizes[:row], sizes[row], sizes[:row])
+        others = np.flatnonzero(is_large_enough & (labels[:row] != labels[row]))
         if not len(others):
             continue
         others = others[indexed.overlaps(row, others, probed[row]) >= matches[row]]
         common = whole.overlaps(row, others, sizes[row])
-        similar = others[100 * common >= percent * (sizes[row] + sizes[others] - common)]
+        similar = others[similarity.is_met(common, sizes[row], sizes[others])]
         if len(similar):
             joined = np.append(labels[similar], labels[row])
             labels[np.isin(labels, joined)] = joined.min()

@@ -7,12 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from scrollgauge.llm import queries
+from scrollgauge.llm import near_duplicates, queries
 from scrollgauge.llm.components import connected_components
 from scrollgauge.llm.frames import stored_steps
 from scrollgauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from scrollgauge.llm.prefixes import Similarity, choose_prefixes
-from scrollgauge.llm.verification import closing_tiles, spanning_tiles
+from scrollgauge.llm.verification import closing_tiles, spanning_tiles, verified_links
 from scrollgauge.sources.literals import from_rows
 from tests.llm.made_up import documents, edited, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -100,6 +100,24 @@ def test_a_connected_group_takes_linear_work(spark):
         assert closing_tiles(members, 25_000, store).isEmpty()
 
 
+def test_near_copies_on_both_sides_of_the_threshold_take_linear_work(spark, monkeypatch):
+    def variant(number):
+        words = prose(200, 0).split()
+        for place in random.Random(number).sample(range(200), number % 8):
+            words[place] = f"only{number}"
+        return " ".join(words)
+
+    def counting(tiles, *others):
+        sent.append(tiles.count())
+        return verified_links(tiles, *others)
+
+    sent = []
+    monkeypatch.setattr(near_duplicates, "verified_links", counting)
+    docs = documents(spark, map(variant, range(1000)))
+    assert_groups_match_all_pairs(docs, Similarity(3, 90), block_tokens=5000)
+    assert sum(sent) < 3 * 1000
+
+
 def test_components_of_shuffled_chains(spark):
     nodes = random.Random(0).sample(range(60), 60)
     chains = [nodes[:45], nodes[45:]]
