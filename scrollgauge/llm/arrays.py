@@ -1,7 +1,12 @@
 """NumPy building blocks for ragged data: one flat array, cut into rows by an array of offsets."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
+# Windows that are hashed at once; their hashes then stay in the processor's cache.
+SCAN_WINDOWS = 1 << 16
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each row of the given sizes starts, followed by where the last one ends."""
@@ -37,6 +42,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def stretches(data: np.ndarray, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Short overlapping parts of an array, with their starts. Each window lies in exactly one."""
+    for start in range(0, len(data) + 1, SCAN_WINDOWS):
+        yield start, data[start : start + SCAN_WINDOWS + width - 1]
+
+
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive bytes, which depends on those bytes alone."""
     if len(data) < width:

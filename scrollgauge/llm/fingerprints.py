@@ -19,16 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from scrollgauge.llm.arrays import ranges, run_offsets, scramble, sliding_min, window_hashes
-from scrollgauge.llm.batches import binary_array, flat_bytes, lengths_of, portions
+from scrollgauge.llm.arrays import (
+    ranges,
+    run_offsets,
+    scramble,
+    sliding_min,
+    stretches,
+    window_hashes,
+)
+from scrollgauge.llm.batches import binary_array, flat_bytes
 from scrollgauge.llm.frames import valid_text, with_computed
 
 ANCHOR_BYTES = 6
 ANCHOR_CHARS = 8
 
-# Bytes hashed at once; their hashes then stay in the processor's cache.
-SCAN_BYTES = 1 << 16
-
 
 @dataclass(frozen=True)
 class Syncmers:
@@ -43,22 +47,24 @@ class Syncmers:
 
     def anchors(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the syncmers of several texts start in their joint bytes, and their hashes."""
+        found = [self._closed(part, first) for first, part in stretches(data, self.k)]
+        starts, hashes = map(np.concatenate, zip(*found))
+        in_one_text = starts + self.k <= offsets[offsets.searchsorted(starts, "right")]
+        return starts[in_one_text], hashes[in_one_text]
+
+    def _closed(self, data: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
         inner = window_hashes(data, self.s)
         smallest = sliding_min(inner, self.k - self.s + 1)
         at_edge = (inner[: len(smallest)] == smallest) | (inner[self.k - self.s :] == smallest)
         starts = np.flatnonzero(at_edge)
-        starts = starts[starts + self.k <= offsets[offsets.searchsorted(starts, "right")]]
         hashes = inner[starts + self.k - self.s]
         for ahead in range(0, self.k - self.s, self.s):
             hashes = scramble(hashes) + inner[starts + ahead]
-        return starts, hashes
+        return first + starts, hashes
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
         """The fingerprint of each text."""
-        parts = portions(lengths_of(texts), SCAN_BYTES)
-        return pa.concat_arrays([self._spell(*flat_bytes(texts[a:b])) for a, b in parts])
-
-    def _spell(self, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        data, offsets = flat_bytes(texts)
         starts, hashes = self.anchors(data, offsets)
         firsts = starts.searchsorted(offsets)
         bare = np.flatnonzero((np.diff(firsts) == 0) & (np.diff(offsets) > 0))
@@ -71,7 +77,7 @@ class Syncmers:
         packed = (hashes << np.uint64(8) | gaps.astype(np.uint64)).astype("<u8")
         spelled = base64.b64encode(packed.view(np.uint8).reshape(-1, 8)[:, :ANCHOR_BYTES].tobytes())
         ends = ANCHOR_CHARS * starts.searchsorted(offsets)
-        return binary_array(np.frombuffer(spelled, np.uint8), ends).cast(pa.string())
+        return binary_array(spelled, ends).cast(pa.string())
 
 
 def read_anchors(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,6 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -30,6 +29,7 @@ from scrollgauge.llm.arrays import (
     ranges,
     run_offsets,
     sliding_min,
+    stretches,
     window_hashes,
 )
 from scrollgauge.llm.batches import (
@@ -41,12 +41,16 @@ from scrollgauge.llm.batches import (
     portions,
 )
 from scrollgauge.llm.burrows_wheeler import MAX_SYMBOLS, repeat_starts
-from scrollgauge.llm.frames import Store, row_key, stored_steps, with_computed, with_joined
+from scrollgauge.llm.frames import (
+    BATCH_BYTES,
+    Store,
+    row_key,
+    stored_steps,
+    with_computed,
+    with_joined,
+)
 from scrollgauge.sources.scratch import materialize
 
-# Bytes hashed at once; their hashes then stay in the processor's cache.
-SCAN_BYTES = 1 << 16
-
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -149,22 +153,25 @@ def _pieces_to_search(distinct: DataFrame, store: Store) -> DataFrame:
 def _scanned(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Small batches, each with the bytes and offsets of its ``data``."""
     for batch in batches:
-        for first, stop in portions(lengths_of(batch["data"]), SCAN_BYTES):
+        for first, stop in portions(lengths_of(batch["data"]), BATCH_BYTES):
             yield batch[first:stop], *flat_bytes(batch["data"][first:stop])
 
 
+def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    raw = data.tobytes()
+    return (raw[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+
+
 def _cut_pieces(batches: Batches, min_bytes: int, anchor_bytes: int) -> Batches:
     """Describe the pieces of each text. Every window lies in exactly one."""
-    choices = min_bytes - anchor_bytes + 1
+    longest = 2 * (min_bytes - anchor_bytes + 1)
     for batch, data, offsets in _scanned(batches):
-        hashes = window_hashes(data, anchor_bytes)
-        anchors = sliding_min(hashes, choices)
-        rows, first, stop = _window_runs(anchors, offsets, min_bytes, longest=2 * choices)
-        # In periodic text the anchor comes round again within a piece, which may repeat itself.
-        returns = np.flatnonzero(hashes[choices - 1 :] == anchors)
+        changes, anchors, returns = _find_anchors(data, min_bytes, anchor_bytes)
+        rows, first, stop = _window_runs(changes, offsets, min_bytes, longest)
+        # In periodic text the anchor returns within a piece, which may then repeat itself.
         sightings = 1 + np.searchsorted(returns, stop) - np.searchsorted(returns, first, "right")
-        ends, raw = stop + min_bytes - 1, data.tobytes()
-        contents = [xxh3_64_intdigest(raw[a:b]) for a, b in zip(first.tolist(), ends.tolist())]
+        ends = stop + min_bytes - 1
+        contents = map(xxh3_64_intdigest, _slices(data, first, ends))
         bases = batch["base"].to_numpy()[rows]
         yield pa.record_batch(
             {
@@ -172,19 +179,32 @@ def _cut_pieces(batches: Batches, min_bytes: int, anchor_bytes: int) -> Batches:
                 "base": bases,
                 "start": (first - offsets[rows] + bases).astype(np.int32),
                 "end": (ends - offsets[rows] + bases).astype(np.int32),
-                "anchor": anchors[first].view(np.int64),
-                "content": np.array(contents, np.uint64).view(np.int64),
+                "anchor": anchors[changes.searchsorted(first, "right") - 1].view(np.int64),
+                "content": np.fromiter(contents, np.uint64).view(np.int64),
                 "sightings": sightings.astype(np.int32),
             }
         )
 
 
+def _find_anchors(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> list[np.ndarray]:
+    """The windows at which the anchor changes, those anchors, and the windows ending in theirs."""
+    found, choices = [], min_bytes - anchor_bytes + 1
+    for first, part in stretches(data, min_bytes):
+        hashes = window_hashes(part, anchor_bytes)
+        anchors = sliding_min(hashes, choices)
+        changes, returns = run_offsets(anchors)[:-1], hashes[choices - 1 :] == anchors
+        found.append((first + changes, anchors[changes], first + np.flatnonzero(returns)))
+    changes, anchors, returns = map(np.concatenate, zip(*found))
+    is_new = run_offsets(anchors)[:-1]
+    return [changes[is_new], anchors[is_new], returns]
+
+
 def _window_runs(
-    anchors: np.ndarray, offsets: np.ndarray, min_bytes: int, longest: int
+    changes: np.ndarray, offsets: np.ndarray, min_bytes: int, longest: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs (row, first, past the last) of at most ``longest`` windows with one text and anchor."""
     past_last = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
-    cuts = np.sort(np.concatenate([run_offsets(anchors), offsets, past_last]))
+    cuts = np.sort(np.concatenate([changes, offsets, past_last]))
     cuts = cuts[run_offsets(cuts)[:-1]]
     rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
     parts = np.where(cuts[:-1] < past_last[rows], -(-np.diff(cuts) // longest), 0)
@@ -197,13 +217,13 @@ def _fetch(batches: Batches) -> Batches:
     for batch, data, offsets in _scanned(batches):
         rows = owners_of(offsets_of(lengths_of(batch["wanted"])))
         starts, ends, anchors, loads = batch["wanted"].flatten().flatten()
-        sizes = pc.subtract(ends, starts).to_numpy()
-        firsts = offsets[rows] + starts.to_numpy() - batch["base"].to_numpy()[rows]
+        shifts = offsets[rows] - batch["base"].to_numpy()[rows]
+        pieces = _slices(data, shifts + starts.to_numpy(), shifts + ends.to_numpy())
         yield pa.record_batch(
             {
                 "key": batch["key"].take(rows),
                 "base": starts,
-                "data": binary_array(data[ranges(firsts, sizes)], offsets_of(sizes)),
+                "data": pa.array(pieces, pa.binary()),
                 "anchor": anchors,
                 "load": loads,
             }
@@ -246,7 +266,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> list[p
 
     edges = [(edge - offsets[rows]).astype(np.int32) for edge in (starts, ends)]
     runs_before = np.searchsorted(rows, np.arange(len(offsets)))
-    kept = np.delete(data, ranges(starts, ends - starts))
+    kept = b"".join(_slices(data, np.append(0, ends), np.append(starts, len(data))))
     return [
         list_array(pa.StructArray.from_arrays(edges, ["start", "end"]), runs_before),
         binary_array(kept, offsets - offsets_of(ends - starts)[runs_before]),

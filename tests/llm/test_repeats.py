@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from scrollgauge.llm import queries
-from scrollgauge.llm.arrays import offsets_of
+from scrollgauge.llm.arrays import SCAN_WINDOWS, offsets_of
 from scrollgauge.llm.burrows_wheeler import common_prefixes, repeat_starts, suffix_array
 from scrollgauge.llm.repeats import remove_repeats, without_repeats
 from tests.llm.made_up import documents, edited, odd_rows, prose, with_clashing_columns
@@ -84,6 +84,13 @@ def test_the_threshold_periodic_text_and_the_ends_of_documents(spark):
     assert_cuts_match_counting(documents(spark, texts, partitions=1), 200)
 
 
+def test_a_repeat_is_found_where_a_long_text_is_hashed_in_parts(spark):
+    text = prose(30_000, 0)
+    starts = SCAN_WINDOWS - 1, 2 * SCAN_WINDOWS, 3 * SCAN_WINDOWS - 100
+    quoting = "|".join([text, *(text[start : start + 200] for start in starts)])
+    assert_cuts_match_counting(documents(spark, [quoting]), 200)
+
+
 @pytest.mark.parametrize("length", [30, 200])
 def test_a_passage_in_many_documents_is_split_over_blocks_without_loss(spark, as_if_large, length):
     passage = prose(70, 0)
