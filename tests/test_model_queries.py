@@ -282,7 +282,7 @@ def test_the_prod_model_is_judged_on_each_week_alone(spark, learnable_dir):
     expected = [1 - wrong / weeks.scored_rows, *(weeks.true_positives / n for n in divisors)]
     np.testing.assert_allclose(rates.T, expected)
     assert (weeks.below_goal == (rates < 0.8).any(axis=1)).all()
-    assert (rates[weeks.scored_rows >= 500].min() >= [0.85, 0.60, 0.75]).all()
+    assert (rates[weeks.scored_rows >= 500] >= [0.85, 0.60, 0.75]).all(axis=None)
 
 
 def test_prediction_dashboard_adds_up_the_prediction_table(spark, learnable_dir, predictions):
