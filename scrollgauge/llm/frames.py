@@ -86,7 +86,8 @@ def with_joined(df: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     match, packed = spare_name(), spare_name()
     values = F.struct(*(name for name in results.columns if name != "key"))
     results = results.select(F.col("key").alias(match), values.alias(packed))
-    return _unpack(df.join(results, key == F.col(match), "left").drop(match), packed)
+    # With the key as a column, what it is made from need not pass through the shuffle.
+    return _unpack(df.withColumn(match, key).join(results, match, "left").drop(match), packed)
 
 
 def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
