@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrollgauge.figures import report
 from scrollgauge.llm.arrays import offsets_of, owners_of, ranges, run_offsets
 from scrollgauge.llm.batches import lengths_of, list_array
 from scrollgauge.llm.frames import Store, bounded_sample, stored_steps, with_computed
@@ -119,6 +120,7 @@ def _find(
     known = rows.join(pairs, "id").groupBy("query", "id").agg(F.max("vector").alias("vector"))
     routing = max(math.ceil(math.log2(count / settings.block_rows)), 0)
     tables = replace(_tune(one_bucket, known.toArrow(), settings), routing=routing)
+    report("neighbour index", hashes=tables.hashes, probes=tables.probes, recall=tables.recall)
 
     filled = store(search(queries, tables).where(F.size("ids") == k))
     short = store(queries.join(filled, "id", "left_anti"))

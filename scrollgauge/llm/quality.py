@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scrollgauge.figures import report
 from scrollgauge.llm.batches import list_array
 from scrollgauge.llm.frames import bounded_sample, spare_name, valid_text, with_computed
 from scrollgauge.llm.positive_unlabelled import fit_positive_unlabelled, sigmoid
@@ -90,7 +91,9 @@ def _fit(sample: pa.Table, prior: float | None) -> QualityModel:
     columns = [signals.shape[1] - WORD_COLUMNS, WORD_COLUMNS, 1]
     penalties = np.float32([SIGNAL_PENALTY, WORD_PENALTY, 0]).repeat(columns)
     fitted = fit_positive_unlabelled(features[is_trusted], features[~is_trusted], penalties, prior)
-    return QualityModel(centres, spreads, *fitted)
+    model = QualityModel(centres, spreads, *fitted)
+    report("quality model", trusted_texts=int(is_trusted.sum()), prior=model.prior)
+    return model
 
 
 def score_quality(

@@ -43,6 +43,8 @@ class HashTables:
     hashes: int = 0
     probes: int = 1
     routing: int = 0
+    # The share of known neighbours that the probes found when they were tuned.
+    recall: float = 1.0
 
     @classmethod
     def draw(cls, tables: int, dimensions: int, radius: float, width: float, seed: int):
@@ -102,5 +104,6 @@ class HashTables:
             found = np.logical_or.accumulate(hits.any(axis=1), axis=1).mean(axis=0)
             if found[-1] < recall:
                 break
-            best = replace(trial, probes=int(found.searchsorted(recall)) + 1)
+            last = int(found.searchsorted(recall))
+            best = replace(trial, probes=last + 1, recall=float(found[last]))
         return best
