@@ -19,6 +19,7 @@ BATCH_BYTES = 2 << 20
 # What a row counts for at least, so that a batch of very short texts is bounded too.
 ROW_BYTES = 256
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -48,6 +49,16 @@ def row_key(id_column: str, text_column: str) -> Column:
     )
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets its own limit, have Spark send Python a few megabytes at a time.
+
+    Each batch is held several times outside the heap, in the JVM and in every Python worker. The
+    limit stays set, since a result is computed only after its operator has returned.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, 3 * BATCH_BYTES)
+
+
 def _unpack(df: DataFrame, packed: str) -> DataFrame:
     fields = df.schema[packed].dataType.names
     return df.withColumns({name: F.col(packed)[name] for name in fields}).drop(packed)
@@ -64,6 +75,7 @@ def with_computed(
 
     Only the inputs, which are strings or lists, leave the JVM.
     """
+    _prefer_small_batches(df.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -108,6 +120,7 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
     Later steps read the stored rows, so a lost executor costs only the step in progress, and Spark
     is told to release each step's shuffle files as soon as it ends.
     """
+    _prefer_small_batches(spark)
     with ExitStack() as stack:
         stack.callback(spark.conf.set, SHUFFLE_CLEANUP, spark.conf.get(SHUFFLE_CLEANUP))
         spark.conf.set(SHUFFLE_CLEANUP, "true")
