@@ -125,7 +125,7 @@ def _connect(
     tiles = spanning_tiles(candidates.select("hub", "node", "size"), block_tokens, store)
     roots = connected_components(verified_links(tiles, candidates, similarity), store)
 
-    labelled = candidates.join(roots, "node", "left")
-    labelled = labelled.select("node", "size", F.coalesce("root", "node").alias("label"))
+    labelled = candidates.withColumnRenamed("hub", "home").join(roots, "node", "left")
+    labelled = labelled.select("node", "size", "home", F.coalesce("root", "node").alias("label"))
     tiles = closing_tiles(store(groups.join(labelled, "node")), block_tokens, store)
     return connected_components(roots.union(verified_links(tiles, candidates, similarity)), store)

@@ -60,10 +60,13 @@ def closing_tiles(members: DataFrame, block_tokens: int, store: Store) -> DataFr
     """Tiles (tile, node, label) in which any two members of a group with different labels meet.
 
     The heaviest label of a group is its core. Blocks of the core never meet each other, and a
-    group that is all core has no tiles.
+    group that is all core has no tiles. Nor has one whose members all met in one spanning tile,
+    because it is small and is the ``home`` of each.
     """
-    labels = members.groupBy("hub", "label").agg(_weight().alias("weight"))
+    were_there = F.bool_and(F.expr("hub IN (home, node)")).alias("were_there")
+    labels = members.groupBy("hub", "label").agg(_weight().alias("weight"), were_there)
     groups = labels.groupBy("hub").agg(
+        (F.bool_and("were_there") & (F.sum("weight") <= block_tokens)).alias("all_met"),
         F.max(F.struct("weight", "label"))["label"].alias("core"),
         F.ceil(F.max("weight") / block_tokens).alias("core_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_tokens).alias("stray_blocks"),
@@ -71,7 +74,8 @@ def closing_tiles(members: DataFrame, block_tokens: int, store: Store) -> DataFr
     is_core, strays = F.col("label") == F.col("core"), F.col("stray_blocks")
     own = F.when(is_core, strays + _block("core_blocks")).otherwise(_block("stray_blocks"))
     partners = F.when(is_core, strays).otherwise(strays + F.col("core_blocks"))
-    dealt = members.join(store(groups.where(strays > 0)), "hub").withColumn("own", own)
+    unfinished = store(groups.where((strays > 0) & ~F.col("all_met")))
+    dealt = members.join(unfinished, "hub").withColumn("own", own)
     # A stray block meets at least one other, and its own members are compared there too.
     others = F.array_remove(F.sequence(F.lit(0), partners - 1), F.col("own"))
     tiled = dealt.withColumn("other", F.explode(others))

@@ -97,7 +97,7 @@ def test_a_connected_group_takes_linear_work(spark):
         sizes = spanning_tiles(members, 25_000, store).groupBy("tile").count()
         total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
         assert total < 2.1 * 5000 and largest < 150
-        assert closing_tiles(members, 25_000, store).isEmpty()
+        assert closing_tiles(members.withColumn("home", F.lit(0)), 25_000, store).isEmpty()
 
 
 def test_near_copies_on_both_sides_of_the_threshold_take_linear_work(spark, monkeypatch):
