@@ -10,6 +10,7 @@ Shingles are compared by 64-bit hashes.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,12 @@ from scrollgauge.llm.components import connected_components
 from scrollgauge.llm.frames import Store, row_key, spare_name, stored_steps, with_computed
 from scrollgauge.llm.prefixes import Similarity, candidate_groups
 from scrollgauge.llm.shingles import RarityOrder, learn_order, shingles_of, sorted_sets
-from scrollgauge.llm.verification import closing_tiles, spanning_tiles, verified_links
+from scrollgauge.llm.verification import (
+    closing_tiles,
+    spanning_tiles,
+    verified_links,
+    verified_pairs,
+)
 from scrollgauge.sources.scratch import materialize
 
 # Shingles in one block of a candidate group. A task holds two blocks at a time.
@@ -48,7 +54,7 @@ def near_duplicate_groups(
     and names a component only if that has no other. Other columns are ignored, and an empty table
     gives an empty one. ``block_tokens`` affects only the layout of the work.
     """
-    rows = _first_of_groups(docs, similarity, block_tokens, id_column, text_column)
+    rows = _first_of_groups(_keyed_texts(docs, id_column, text_column), similarity, block_tokens)
     return rows.select(
         F.col("key.id").alias(id_column),
         F.col("size").alias("n_shingles"),
@@ -67,32 +73,65 @@ def drop_near_duplicates(
 
     It keeps all its columns. Of several rows with the same id and text, any one stays.
     """
-    rows = _first_of_groups(docs, similarity, block_tokens, id_column, text_column)
+    rows = _first_of_groups(_keyed_texts(docs, id_column, text_column), similarity, block_tokens)
     key = spare_name()
     firsts = rows.where("key = first").select(F.col("key").alias(key)).distinct()
     once = docs.withColumn(key, row_key(id_column, text_column)).dropDuplicates([key])
     return once.join(firsts, key, "left_semi").drop(key)
 
 
-def _first_of_groups(
-    docs: DataFrame, similarity: Similarity, block_tokens: int, id_column: str, text_column: str
-) -> DataFrame:
-    """Per row: its ``key``, the ``size`` of its set, and the ``first`` key of its component."""
-    texts = docs.select(
-        row_key(id_column, text_column).alias("key"),
-        F.col(text_column).cast("string").alias("text"),
-    )
-    with stored_steps(docs.sparkSession) as store:
-        describe = partial(_describe, learn_order(texts, similarity.words), similarity)
-        columns = "size long, slack long, signature binary, prefix array<long>"
-        rows = store(with_computed(texts, describe, [F.col("text")], columns).drop("text"))
+class JaccardJoin(NamedTuple):
+    """Documents with equal sets form a class, which is named by its smallest id."""
+
+    # One row per document: its id and its class_id.
+    classes: DataFrame
+    # One row per two similar classes: class_id, the larger other_id, and their jaccard.
+    pairs: DataFrame
+
 
-        # Nodes are numbered in key order, so a component's smallest node holds its first key.
-        distinct = rows.where("size > 0").groupBy("signature", "size", "slack")
-        sets = distinct.agg(F.min("key").alias("key"), F.first("prefix").alias("prefix"))
-        sets = store(sets.orderBy("key").withColumn("node", F.monotonically_increasing_id()))
+def jaccard_join(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_tokens: int = BLOCK_TOKENS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> JaccardJoin:
+    """Every link behind the :func:`near_duplicate_groups`, with odd rows treated as there.
 
-        roots = _connect(sets, texts, similarity, block_tokens, store)
+    Exact copies cost nothing extra, but a group of n near copies may have n² / 2 links. Ask for
+    the groups unless the links themselves are needed.
+    """
+    texts = _keyed_texts(docs, id_column, text_column)
+    with stored_steps(docs.sparkSession) as store:
+        rows, sets = _distinct_sets(texts, similarity, store)
+        groups, candidates = _candidates(sets, texts, similarity, store)
+        apart = candidates.selectExpr("node", "size", "node AS label", "-1L AS home")
+        tiles = closing_tiles(store(groups.join(apart, "node")), block_tokens, store)
+        pairs = verified_pairs(tiles, candidates, similarity).selectExpr(
+            "least(node, other) AS node", "greatest(node, other) AS other", "jaccard"
+        )
+        names = sets.select("node", "signature", F.col("key.id").alias("class_id"))
+        other_names = names.selectExpr("node AS other", "class_id AS other_id")
+        pairs = pairs.join(names, "node").join(other_names, "other")
+        class_id = F.coalesce("class_id", "key.id").alias("class_id")
+        classes = rows.join(names, "signature", "left")
+        return JaccardJoin(
+            materialize(classes.select(F.col("key.id").alias(id_column), class_id)),
+            materialize(pairs.select("class_id", "other_id", "jaccard")),
+        )
+
+
+def _keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    text = F.col(text_column).cast("string")
+    return docs.select(row_key(id_column, text_column).alias("key"), text.alias("text"))
+
+
+def _first_of_groups(texts: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
+    """Per row: its ``key``, the ``size`` of its set, and the ``first`` key of its component."""
+    with stored_steps(texts.sparkSession) as store:
+        rows, sets = _distinct_sets(texts, similarity, store)
+        groups, candidates = _candidates(sets, texts, similarity, store)
+        roots = _connect(groups, candidates, similarity, block_tokens, store)
         rooted = sets.join(roots, "node", "left")
         rooted = rooted.select("signature", F.coalesce("root", "node").alias("node"))
         firsts = store(rooted.join(sets.select("node", F.col("key").alias("first")), "node"))
@@ -100,6 +139,21 @@ def _first_of_groups(
         return materialize(rows.join(firsts, "signature", "left").select("key", "size", first))
 
 
+def _distinct_sets(
+    texts: DataFrame, similarity: Similarity, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """A description of each row's set, and of each distinct non-empty set with its ``node``.
+
+    Nodes are numbered in the order of their first keys.
+    """
+    describe = partial(_describe, learn_order(texts, similarity.words), similarity)
+    columns = "size long, slack long, signature binary, prefix array<long>"
+    rows = store(with_computed(texts, describe, [F.col("text")], columns).drop("text"))
+    distinct = rows.where("size > 0").groupBy("signature", "size", "slack")
+    sets = distinct.agg(F.min("key").alias("key"), F.first("prefix").alias("prefix"))
+    return rows, store(sets.orderBy("key").withColumn("node", F.monotonically_increasing_id()))
+
+
 def _describe(order: RarityOrder, similarity: Similarity, texts: pa.Array) -> list:
     """Each text's set size, slack, signature of the whole set, and longest prefix."""
     shingles = shingles_of(texts, similarity.words)
@@ -112,20 +166,30 @@ def _describe(order: RarityOrder, similarity: Similarity, texts: pa.Array) -> li
     return [sizes, slack, signatures, list_array(prefixes, offsets_of(lengths))]
 
 
+def _candidates(
+    sets: DataFrame, texts: DataFrame, similarity: Similarity, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The candidate groups, and each of their nodes with its text and the hub of its ``home``."""
+    groups, probers = candidate_groups(sets, similarity, store)
+    homes = groups.groupBy("node").agg(F.max_by("hub", F.struct("lists", "hub")).alias("home"))
+    nodes = sets.join(homes, "node").join(probers, "node", "left").fillna({"matches": 0})
+    nodes = nodes.join(texts.dropDuplicates(["key"]), "key")
+    return groups, store(nodes.select("node", "home", "size", "matches", "prefix", "text"))
+
+
 def _connect(
-    sets: DataFrame, texts: DataFrame, similarity: Similarity, block_tokens: int, store: Store
+    groups: DataFrame,
+    candidates: DataFrame,
+    similarity: Similarity,
+    block_tokens: int,
+    store: Store,
 ) -> DataFrame:
     """The smallest node, ``root``, that each other linked ``node`` is connected to."""
-    groups, probers = candidate_groups(sets, similarity, store)
-    homes = groups.groupBy("node").agg(F.max_by("hub", F.struct("lists", "hub")).alias("hub"))
-    candidates = sets.join(homes, "node").join(probers, "node", "left").fillna({"matches": 0})
-    candidates = candidates.join(texts.dropDuplicates(["key"]), "key")
-    candidates = store(candidates.select("node", "hub", "size", "matches", "prefix", "text"))
-
-    tiles = spanning_tiles(candidates.select("hub", "node", "size"), block_tokens, store)
+    at_home = candidates.select(F.col("home").alias("hub"), "node", "size")
+    tiles = spanning_tiles(at_home, block_tokens, store)
     roots = connected_components(verified_links(tiles, candidates, similarity), store)
 
-    labelled = candidates.withColumnRenamed("hub", "home").join(roots, "node", "left")
+    labelled = candidates.join(roots, "node", "left")
     labelled = labelled.select("node", "size", "home", F.coalesce("root", "node").alias("label"))
     tiles = closing_tiles(store(groups.join(labelled, "node")), block_tokens, store)
     return connected_components(roots.union(verified_links(tiles, candidates, similarity)), store)

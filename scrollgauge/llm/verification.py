@@ -1,7 +1,7 @@
 """Comparing the texts of candidate groups, in tiles of bounded size.
 
 A group is dealt into blocks, and a tile is one or two blocks. A text travels once per tile, not
-once per candidate pair, and a tile returns only as many links as it takes to connect what it found.
+once per candidate pair, and a tile need return only as many links as connect what it found.
 """
 
 from collections.abc import Iterable, Iterator
@@ -88,53 +88,76 @@ def verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -
     ``texts`` has the columns node, size, prefix, text and matches, which is 0 for a set that is
     known to have no smaller partner.
     """
+    link = partial(_link, similarity=similarity)
+    return _gathered(tiles, texts).mapInArrow(link, "node long, root long")
+
+
+def verified_pairs(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """As :func:`verified_links`, but every similar pair (node, other), with its ``jaccard``."""
+    pair = partial(_pair, similarity=similarity)
+    pairs = _gathered(tiles, texts).mapInArrow(pair, "node long, other long, jaccard double")
+    return pairs.distinct()
+
+
+def _gathered(tiles: DataFrame, texts: DataFrame) -> DataFrame:
     tiled = tiles.join(texts, "node").repartition(shuffle_width(texts.sparkSession), "tile")
-    in_order = tiled.sortWithinPartitions("tile", "size", "node")
-    return in_order.mapInArrow(partial(_link, similarity=similarity), "node long, root long")
+    return tiled.sortWithinPartitions("tile", "size", "node")
 
 
 def _link(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for tile in _tiles_in(batches, similarity):
+        roots = tile.labels.copy()
+        for row in tile.probers:
+            similar, _ = tile.partners(row, roots[:row] != roots[row])
+            if len(similar):
+                joined = np.append(roots[similar], roots[row])
+                roots[np.isin(roots, joined)] = joined.min()
+        moved = roots < tile.labels
+        yield pa.record_batch({"node": tile.labels[moved], "root": roots[moved]})
+
+
+def _pair(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for tile in _tiles_in(batches, similarity):
+        for row in tile.probers:
+            similar, jaccard = tile.partners(row, np.ones(row, bool))
+            node, other = np.full(len(similar), tile.labels[row]), tile.labels[similar]
+            yield pa.record_batch({"node": node, "other": other, "jaccard": jaccard})
+
+
+def _tiles_in(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator["_Tile"]:
     for batch in group_blocks(batches, "tile", "text", BATCH_BYTES):
         shingles = shingles_of(batch["text"], similarity.words)
         sets = sorted_sets(shingles.hashes, shingles.offsets)
-        prefixes = list(batch["prefix"].to_numpy(zero_copy_only=False))
-        labels, matches = batch["label"].to_numpy(), batch["matches"].to_numpy()
-        tiles = (slice(*edges) for edges in pairwise(run_offsets(batch["tile"].to_numpy())))
-        roots = np.concatenate(
-            [_merge_labels(sets[t], prefixes[t], matches[t], labels[t], similarity) for t in tiles]
-        )
-        yield pa.record_batch({"node": labels[roots < labels], "root": roots[roots < labels]})
-
-
-def _merge_labels(
-    sets: list[np.ndarray],
-    prefixes: list[np.ndarray],
-    matches: np.ndarray,
-    labels: np.ndarray,
-    similarity: Similarity,
-) -> np.ndarray:
-    """For sets in ascending size: the smallest label that similar sets connect each one to.
-
-    A set is verified against the smaller ones that it is not yet connected to, and that share as
-    many prefix tokens with it as it asks for.
-    """
-    sizes = np.array([len(tokens) for tokens in sets])
-    probed = similarity.slack(sizes) + matches
-    whole = _BitSets(sets)
-    indexed = _BitSets(prefixes)
-    labels = labels.copy()
-    for row in np.flatnonzero(matches):
-        is_large_enough = similarity.is_met(sizes[:row], sizes[row], sizes[:row])
-        others = np.flatnonzero(is_large_enough & (labels[:row] != labels[row]))
+        for first, stop in pairwise(run_offsets(batch["tile"].to_numpy())):
+            yield _Tile(batch[first:stop], sets[first:stop], similarity)
+
+
+class _Tile:
+    """The sets of one tile, in ascending size."""
+
+    def __init__(self, rows: pa.RecordBatch, sets: list[np.ndarray], similarity: Similarity):
+        self.similarity = similarity
+        self.labels, self.matches = rows["label"].to_numpy(), rows["matches"].to_numpy()
+        self.probers = np.flatnonzero(self.matches)
+        self.sizes = np.array([len(tokens) for tokens in sets])
+        self.sets = _BitSets(sets)
+        self.prefixes = _BitSets(list(rows["prefix"].to_numpy(zero_copy_only=False)))
+
+    def partners(self, row: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which ``wanted`` earlier sets are similar to one, and how similar.
+
+        Only those that share as many prefix tokens with it as it asks for are verified.
+        """
+        similarity, size, matches = self.similarity, self.sizes[row], self.matches[row]
+        is_large_enough = similarity.is_met(self.sizes[:row], size, self.sizes[:row])
+        others = np.flatnonzero(wanted & is_large_enough)
         if not len(others):
-            continue
-        others = others[indexed.overlaps(row, others, probed[row]) >= matches[row]]
-        common = whole.overlaps(row, others, sizes[row])
-        similar = others[similarity.is_met(common, sizes[row], sizes[others])]
-        if len(similar):
-            joined = np.append(labels[similar], labels[row])
-            labels[np.isin(labels, joined)] = joined.min()
-    return labels
+            return others, np.empty(0)
+        shared = self.prefixes.overlaps(row, others, similarity.slack(size) + matches)
+        others = others[shared >= matches]
+        common, sizes = self.sets.overlaps(row, others, size), self.sizes[others]
+        is_similar = similarity.is_met(common, size, sizes)
+        return others[is_similar], (common / (size + sizes - common))[is_similar]
 
 
 class _BitSets:

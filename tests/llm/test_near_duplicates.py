@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from scrollgauge.llm import near_duplicates, queries
 from scrollgauge.llm.components import connected_components
 from scrollgauge.llm.frames import stored_steps
-from scrollgauge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from scrollgauge.llm.near_duplicates import (
+    drop_near_duplicates,
+    jaccard_join,
+    near_duplicate_groups,
+)
 from scrollgauge.llm.prefixes import Similarity, choose_prefixes
 from scrollgauge.llm.verification import closing_tiles, spanning_tiles, verified_links
 from scrollgauge.sources.literals import from_rows
@@ -18,13 +22,13 @@ from tests.llm.made_up import documents, edited, odd_rows, prose, with_clashing_
 from tests.support import assert_same_rows
 
 
-def groups_by_all_pairs(rows, similarity):
-    def shingles(text):
-        words = tuple((text or "").encode().lower().split())
-        starts = range(max(len(words) - similarity.words + 1, bool(words)))
-        return {words[start : start + similarity.words] for start in starts}
+def shingles(text, width):
+    words = tuple((text or "").encode().lower().split())
+    return frozenset(words[n : n + width] for n in range(max(len(words) - width + 1, bool(words))))
+
 
-    sets = [shingles(text) for _, text, *_ in rows]
+def groups_by_all_pairs(rows, similarity):
+    sets = [shingles(text, similarity.words) for _, text, *_ in rows]
     groups = [{n} for n in range(len(rows))]
     for (a, left), (b, right) in combinations(enumerate(sets), 2):
         common = len(left & right)
@@ -72,6 +76,21 @@ def test_small_sets_of_few_tokens(spark, percent):
     assert_groups_match_all_pairs(docs, Similarity(1, percent), block_tokens=9000)
 
 
+def test_the_join_lists_every_link_between_classes(spark):
+    texts = [edited(prose(100, n % 7 // 5), n % 4, n) for n in range(90)]
+    texts += [*(edited(prose(100, 2 + n // 2), 1, n) for n in range(20)), None, ""]
+    sets = [shingles(text, 3) for text in texts]
+    classes = [sets.index(tokens) if tokens else n for n, tokens in enumerate(sets)]
+    pairs = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(classes)), 2)
+        if 0 < 85 * len(sets[a] | sets[b]) <= 100 * len(sets[a] & sets[b])
+    ]
+    joined = jaccard_join(documents(spark, texts), Similarity(3, 85), block_tokens=5000)
+    assert_same_rows(joined.classes, enumerate(classes))
+    assert_same_rows(joined.pairs, pairs)
+
+
 def test_a_prefix_grows_only_where_that_lowers_the_cost(spark):
     lists = {
         "dodges one crowded list": [(0, 5000), (1, 2), (2, 2), (3, 2)],
