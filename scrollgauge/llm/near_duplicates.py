@@ -6,7 +6,8 @@ groups only, and with a bounded part of that. The second time covers every candi
 first has not connected. So no link that would change a component is lost, and a large group of near
 copies is not compared pair by pair.
 
-Shingles are compared by 64-bit hashes.
+Shingles are compared by 56-bit hashes, so two texts of a million words each count one shingle too
+many as shared about once in 70,000 times.
 """
 
 from functools import partial
@@ -18,18 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from scrollgauge.llm.arrays import offsets_of
-from scrollgauge.llm.batches import list_array
 from scrollgauge.llm.components import connected_components
 from scrollgauge.llm.frames import Store, row_key, spare_name, stored_steps, with_computed
 from scrollgauge.llm.prefixes import Similarity, candidate_groups
-from scrollgauge.llm.shingles import RarityOrder, learn_order, shingles_of, sorted_sets
-from scrollgauge.llm.verification import (
-    closing_tiles,
-    spanning_tiles,
-    verified_links,
-    verified_pairs,
-)
+from scrollgauge.llm.shingles import RarityOrder, learn_order
+from scrollgauge.llm.verification import Verifier, closing_tiles, spanning_tiles
 from scrollgauge.sources.scratch import materialize
 
 # Shingles in one block of a candidate group. A task holds two blocks at a time.
@@ -103,11 +97,12 @@ def jaccard_join(
     """
     texts = _keyed_texts(docs, id_column, text_column)
     with stored_steps(docs.sparkSession) as store:
-        rows, sets = _distinct_sets(texts, similarity, store)
+        verifier = Verifier(similarity, learn_order(texts, similarity.words))
+        rows, sets = _distinct_sets(texts, verifier.order, similarity, store)
         groups, candidates = _candidates(sets, texts, similarity, store)
         apart = candidates.selectExpr("node", "size", "node AS label", "-1L AS home")
         tiles = closing_tiles(store(groups.join(apart, "node")), block_tokens, store)
-        pairs = verified_pairs(tiles, candidates, similarity).selectExpr(
+        pairs = verifier.pairs(tiles, candidates).selectExpr(
             "least(node, other) AS node", "greatest(node, other) AS other", "jaccard"
         )
         names = sets.select("node", "signature", F.col("key.id").alias("class_id"))
@@ -129,9 +124,10 @@ def _keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame
 def _first_of_groups(texts: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
     """Per row: its ``key``, the ``size`` of its set, and the ``first`` key of its component."""
     with stored_steps(texts.sparkSession) as store:
-        rows, sets = _distinct_sets(texts, similarity, store)
+        verifier = Verifier(similarity, learn_order(texts, similarity.words))
+        rows, sets = _distinct_sets(texts, verifier.order, similarity, store)
         groups, candidates = _candidates(sets, texts, similarity, store)
-        roots = _connect(groups, candidates, similarity, block_tokens, store)
+        roots = _connect(groups, candidates, verifier, block_tokens, store)
         rooted = sets.join(roots, "node", "left")
         rooted = rooted.select("signature", F.coalesce("root", "node").alias("node"))
         firsts = store(rooted.join(sets.select("node", F.col("key").alias("first")), "node"))
@@ -140,13 +136,13 @@ def _first_of_groups(texts: DataFrame, similarity: Similarity, block_tokens: int
 
 
 def _distinct_sets(
-    texts: DataFrame, similarity: Similarity, store: Store
+    texts: DataFrame, order: RarityOrder, similarity: Similarity, store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """A description of each row's set, and of each distinct non-empty set with its ``node``.
 
     Nodes are numbered in the order of their first keys.
     """
-    describe = partial(_describe, learn_order(texts, similarity.words), similarity)
+    describe = partial(_describe, order, similarity)
     columns = "size long, slack long, signature binary, prefix array<long>"
     rows = store(with_computed(texts, describe, [F.col("text")], columns).drop("text"))
     distinct = rows.where("size > 0").groupBy("signature", "size", "slack")
@@ -156,14 +152,9 @@ def _distinct_sets(
 
 def _describe(order: RarityOrder, similarity: Similarity, texts: pa.Array) -> list:
     """Each text's set size, slack, signature of the whole set, and longest prefix."""
-    shingles = shingles_of(texts, similarity.words)
-    sets = sorted_sets(order.tokens(shingles), shingles.offsets)
-    sizes = np.array([len(tokens) for tokens in sets])
-    slack = similarity.slack(sizes)
-    lengths = slack + similarity.most_matches(sizes)
-    prefixes = np.concatenate([tokens[:length] for tokens, length in zip(sets, lengths)])
-    signatures = [xxh3_128_digest(tokens) for tokens in sets]
-    return [sizes, slack, signatures, list_array(prefixes, offsets_of(lengths))]
+    sets = order.token_sets(texts)
+    sizes, prefixes = np.array([len(tokens) for tokens in sets]), similarity.longest_prefixes(sets)
+    return [sizes, similarity.slack(sizes), list(map(xxh3_128_digest, sets)), prefixes]
 
 
 def _candidates(
@@ -174,22 +165,18 @@ def _candidates(
     homes = groups.groupBy("node").agg(F.max_by("hub", F.struct("lists", "hub")).alias("home"))
     nodes = sets.join(homes, "node").join(probers, "node", "left").fillna({"matches": 0})
     nodes = nodes.join(texts.dropDuplicates(["key"]), "key")
-    return groups, store(nodes.select("node", "home", "size", "matches", "prefix", "text"))
+    return groups, store(nodes.select("node", "home", "size", "matches", "text"))
 
 
 def _connect(
-    groups: DataFrame,
-    candidates: DataFrame,
-    similarity: Similarity,
-    block_tokens: int,
-    store: Store,
+    groups: DataFrame, candidates: DataFrame, verifier: Verifier, block_tokens: int, store: Store
 ) -> DataFrame:
     """The smallest node, ``root``, that each other linked ``node`` is connected to."""
     at_home = candidates.select(F.col("home").alias("hub"), "node", "size")
     tiles = spanning_tiles(at_home, block_tokens, store)
-    roots = connected_components(verified_links(tiles, candidates, similarity), store)
+    roots = connected_components(verifier.links(tiles, candidates), store)
 
     labelled = candidates.join(roots, "node", "left")
     labelled = labelled.select("node", "size", "home", F.coalesce("root", "node").alias("label"))
     tiles = closing_tiles(store(groups.join(labelled, "node")), block_tokens, store)
-    return connected_components(roots.union(verified_links(tiles, candidates, similarity)), store)
+    return connected_components(roots.union(verifier.links(tiles, candidates)), store)

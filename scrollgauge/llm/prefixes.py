@@ -41,14 +41,16 @@ class Similarity:
         """How many tokens of a set a similar set may lack."""
         return sizes * (100 - self.percent) // 100
 
-    def most_matches(self, sizes: np.ndarray) -> np.ndarray:
-        """The most shared prefix tokens that a set may ask of its candidates.
+    def longest_prefixes(self, sets: list[np.ndarray]) -> list[np.ndarray]:
+        """The prefix of each ordered set for the most matches that it may ask of its candidates.
 
-        This grows no faster than the overlap that the set needs, so the longest prefix of a
+        That number grows no faster than the overlap that the set needs, so the longest prefix of a
         smaller partner always holds them.
         """
+        sizes = np.array([len(tokens) for tokens in sets])
         overlap = sizes - self.slack(sizes)
-        return np.minimum(overlap, 3 + overlap * (100 - self.percent) // 400)
+        most_matches = 3 + overlap * (100 - self.percent) // 400
+        return [tokens[:length] for tokens, length in zip(sets, self.slack(sizes) + most_matches)]
 
 
 def candidate_groups(

@@ -50,12 +50,6 @@ def shingles_of(texts: pa.Array, width: int) -> Shingles:
     return Shingles(scramble(hashes[first_words]), offsets_of(sizes), words, first_words)
 
 
-def sorted_sets(tokens: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """The distinct tokens of each text, in ascending order."""
-    rows = (np.sort(tokens[first:stop]) for first, stop in pairwise(offsets.tolist()))
-    return [row[run_offsets(row)[:-1]] for row in rows]
-
-
 def _slots(hashes: np.ndarray, counters: int) -> np.ndarray:
     return hashes.view(np.int64) & (counters - 1)
 
@@ -64,21 +58,24 @@ def _slots(hashes: np.ndarray, counters: int) -> np.ndarray:
 class RarityOrder:
     """Estimates how common a shingle is. Any order gives the same links; a good one saves work.
 
-    A shingle is as likely as its words together, unless its own counter stands out from the rest,
-    as those of copied passages do. Both tables hold binary logarithms of shares of the corpus.
+    A shingle is as likely as its words together, unless its own counter is fuller than most, as
+    those of copied passages are. Both tables hold binary logarithms of shares of the corpus.
     """
 
     width: int
     word_shares: np.ndarray
     shingle_shares: np.ndarray
 
-    def tokens(self, shingles: Shingles) -> np.ndarray:
-        """The shingles' hashes with the estimate in their top bits, so rare ones sort first."""
+    def token_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct shingles, rare ones first: hashes with the estimate as top bits."""
+        shingles = shingles_of(texts, self.width)
         by_word = self.word_shares[_slots(shingles.words, WORD_COUNTERS)].astype(np.int16)
         by_chance = sum(by_word[ahead:][shingles.first_words] for ahead in range(self.width))
         counted = self.shingle_shares[_slots(shingles.hashes, SHINGLE_COUNTERS)]
         level = np.maximum(by_chance, counted).astype(np.int64) + 127
-        return level << 56 | (shingles.hashes >> np.uint64(8)).view(np.int64)
+        tokens = level << 56 | (shingles.hashes >> np.uint64(8)).view(np.int64)
+        rows = (np.sort(tokens[first:stop]) for first, stop in pairwise(shingles.offsets.tolist()))
+        return [row[run_offsets(row)[:-1]] for row in rows]
 
 
 def learn_order(texts: DataFrame, width: int) -> RarityOrder:
@@ -90,11 +87,8 @@ def learn_order(texts: DataFrame, width: int) -> RarityOrder:
         counts.reshape(COUNTER_SLICES, -1)[number] = np.frombuffer(summed, np.float32)
 
     shingles, words = np.split(counts, [SHINGLE_COUNTERS])
-    low, usual = np.quantile(shingles, [0.01, 0.5])
-    excess = np.where(shingles > usual + 2 * (usual - low) + 1, shingles - usual, 0)
-    return RarityOrder(
-        width, _log_shares(words, words.sum()), _log_shares(excess, shingles.sum())
-    )
+    excess = np.maximum(shingles - np.quantile(shingles, 2 / 3), 0)
+    return RarityOrder(width, _log_shares(words, words.sum()), _log_shares(excess, shingles.sum()))
 
 
 def _log_shares(counts: np.ndarray, total: float) -> np.ndarray:

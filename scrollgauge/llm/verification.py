@@ -5,7 +5,7 @@ once per candidate pair, and a tile need return only as many links as connect wh
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +17,7 @@ from scrollgauge.llm.arrays import run_offsets
 from scrollgauge.llm.batches import group_blocks
 from scrollgauge.llm.frames import BATCH_BYTES, Store
 from scrollgauge.llm.prefixes import Similarity
-from scrollgauge.llm.shingles import shingles_of, sorted_sets
+from scrollgauge.llm.shingles import RarityOrder
 from scrollgauge.session import shuffle_width
 
 # What a set weighs in a block besides its tokens, so that a block of tiny sets is bounded too.
@@ -82,21 +82,49 @@ def closing_tiles(members: DataFrame, block_tokens: int, store: Store) -> DataFr
     return tiled.select(_tile(F.least("own", "other"), F.greatest("own", "other")), "node", "label")
 
 
-def verified_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links (node, root) between the labels that similar texts of a tile connect.
+@dataclass(frozen=True)
+class Verifier:
+    """Compares the texts in tiles (tile, node, label).
 
-    ``texts`` has the columns node, size, prefix, text and matches, which is 0 for a set that is
-    known to have no smaller partner.
+    ``texts`` has the columns node, size, text and matches, which is 0 for a set that is known to
+    have no smaller partner.
     """
-    link = partial(_link, similarity=similarity)
-    return _gathered(tiles, texts).mapInArrow(link, "node long, root long")
 
-
-def verified_pairs(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """As :func:`verified_links`, but every similar pair (node, other), with its ``jaccard``."""
-    pair = partial(_pair, similarity=similarity)
-    pairs = _gathered(tiles, texts).mapInArrow(pair, "node long, other long, jaccard double")
-    return pairs.distinct()
+    similarity: Similarity
+    order: RarityOrder
+
+    def links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
+        """Links (node, root) between the labels that similar texts of a tile connect."""
+        return _gathered(tiles, texts).mapInArrow(self._link, "node long, root long")
+
+    def pairs(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
+        """Every similar pair (node, other) of any tile, once, with its ``jaccard``."""
+        columns = "node long, other long, jaccard double"
+        return _gathered(tiles, texts).mapInArrow(self._pair, columns).distinct()
+
+    def _link(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in self._tiles_in(batches):
+            roots = tile.labels.copy()
+            for row in tile.probers:
+                similar, _ = tile.partners(row, roots[:row] != roots[row])
+                if len(similar):
+                    joined = np.append(roots[similar], roots[row])
+                    roots[np.isin(roots, joined)] = joined.min()
+            moved = roots < tile.labels
+            yield pa.record_batch({"node": tile.labels[moved], "root": roots[moved]})
+
+    def _pair(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in self._tiles_in(batches):
+            for row in tile.probers:
+                similar, jaccard = tile.partners(row, np.ones(row, bool))
+                node, other = np.full(len(similar), tile.labels[row]), tile.labels[similar]
+                yield pa.record_batch({"node": node, "other": other, "jaccard": jaccard})
+
+    def _tiles_in(self, batches: Iterable[pa.RecordBatch]) -> Iterator["_Tile"]:
+        for batch in group_blocks(batches, "tile", "text", BATCH_BYTES):
+            sets = self.order.token_sets(batch["text"])
+            for first, stop in pairwise(run_offsets(batch["tile"].to_numpy())):
+                yield _Tile(batch[first:stop], sets[first:stop], self.similarity)
 
 
 def _gathered(tiles: DataFrame, texts: DataFrame) -> DataFrame:
@@ -104,34 +132,6 @@ def _gathered(tiles: DataFrame, texts: DataFrame) -> DataFrame:
     return tiled.sortWithinPartitions("tile", "size", "node")
 
 
-def _link(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for tile in _tiles_in(batches, similarity):
-        roots = tile.labels.copy()
-        for row in tile.probers:
-            similar, _ = tile.partners(row, roots[:row] != roots[row])
-            if len(similar):
-                joined = np.append(roots[similar], roots[row])
-                roots[np.isin(roots, joined)] = joined.min()
-        moved = roots < tile.labels
-        yield pa.record_batch({"node": tile.labels[moved], "root": roots[moved]})
-
-
-def _pair(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for tile in _tiles_in(batches, similarity):
-        for row in tile.probers:
-            similar, jaccard = tile.partners(row, np.ones(row, bool))
-            node, other = np.full(len(similar), tile.labels[row]), tile.labels[similar]
-            yield pa.record_batch({"node": node, "other": other, "jaccard": jaccard})
-
-
-def _tiles_in(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator["_Tile"]:
-    for batch in group_blocks(batches, "tile", "text", BATCH_BYTES):
-        shingles = shingles_of(batch["text"], similarity.words)
-        sets = sorted_sets(shingles.hashes, shingles.offsets)
-        for first, stop in pairwise(run_offsets(batch["tile"].to_numpy())):
-            yield _Tile(batch[first:stop], sets[first:stop], similarity)
-
-
 class _Tile:
     """The sets of one tile, in ascending size."""
 
@@ -141,7 +141,7 @@ class _Tile:
         self.probers = np.flatnonzero(self.matches)
         self.sizes = np.array([len(tokens) for tokens in sets])
         self.sets = _BitSets(sets)
-        self.prefixes = _BitSets(list(rows["prefix"].to_numpy(zero_copy_only=False)))
+        self.prefixes = _BitSets(similarity.longest_prefixes(sets))
 
     def partners(self, row: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which ``wanted`` earlier sets are similar to one, and how similar.

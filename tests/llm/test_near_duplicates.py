@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from scrollgauge.llm import near_duplicates, queries
+from scrollgauge.llm import queries
 from scrollgauge.llm.components import connected_components
 from scrollgauge.llm.frames import stored_steps
 from scrollgauge.llm.near_duplicates import (
@@ -16,7 +16,7 @@ from scrollgauge.llm.near_duplicates import (
     near_duplicate_groups,
 )
 from scrollgauge.llm.prefixes import Similarity, choose_prefixes
-from scrollgauge.llm.verification import closing_tiles, spanning_tiles, verified_links
+from scrollgauge.llm.verification import Verifier, closing_tiles, spanning_tiles
 from scrollgauge.sources.literals import from_rows
 from tests.llm.made_up import documents, edited, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows
@@ -126,12 +126,12 @@ def test_near_copies_on_both_sides_of_the_threshold_take_linear_work(spark, monk
             words[place] = f"only{number}"
         return " ".join(words)
 
-    def counting(tiles, *others):
+    def counting(verifier, tiles, texts):
         sent.append(tiles.count())
-        return verified_links(tiles, *others)
+        return links(verifier, tiles, texts)
 
-    sent = []
-    monkeypatch.setattr(near_duplicates, "verified_links", counting)
+    sent, links = [], Verifier.links
+    monkeypatch.setattr(Verifier, "links", counting)
     docs = documents(spark, map(variant, range(1000)))
     assert_groups_match_all_pairs(docs, Similarity(3, 90), block_tokens=5000)
     assert sum(sent) < 3 * 1000
