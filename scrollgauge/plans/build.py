@@ -18,6 +18,7 @@ from scrollgauge.plans.bronze import ingest_csv
 from scrollgauge.plans.modelling import DEFAULT_MODELS, ModelSettings, build_models
 from scrollgauge.plans.silver import build_silver
 from scrollgauge.schema import TIER
+from scrollgauge.sources.scratch import scratch_scope
 from scrollgauge.sources.warehouse import Warehouse
 
 # The stages in order, each with the table that it writes last.
@@ -73,7 +74,8 @@ def run_build(
         up_to_date = up_to_date and _is_stored(warehouse, table, tag)
         report("build", stage=stage, build_id=build_id, reused=up_to_date)
         if not up_to_date:
-            work[stage](tag)
+            with scratch_scope(spark):
+                work[stage](tag)
         if stage == until:
             break
     return warehouse

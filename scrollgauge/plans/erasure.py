@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scrollgauge import tables
 from scrollgauge.figures import log, report
 from scrollgauge.models.store import ModelStore
-from scrollgauge.plans.build import DEFAULT_SETTINGS, BuildSettings, table_inventory
+from scrollgauge.plans.build import DEFAULT_SETTINGS, STAGES, BuildSettings, table_inventory
 from scrollgauge.plans.gold import build_gold
 from scrollgauge.plans.silver import build_silver
 from scrollgauge.sources.scratch import materialized
@@ -51,7 +51,9 @@ def erase_underage(warehouse: Warehouse, settings: BuildSettings = DEFAULT_SETTI
     warehouse.discard_own(superseded_folders(warehouse))
     if left := superseded_folders(warehouse):
         log.warning("%d superseded folders of earlier runs may still hold erased rows", len(left))
-    report("erasure", superseded_folders=len(left))
+    covered = {*STAGES.values(), tables.TIER_HISTORY}
+    others = [name for name in warehouse.table_names() if name not in covered]
+    report("erasure", superseded_folders=len(left), untouched_tables=others)
     figures = (f"{name}_{when}" for name in _FIGURES.values() for when in ("before", "after"))
     return before.join(_inventory(warehouse, "after"), "table_name").select("table_name", *figures)
 

@@ -89,4 +89,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    made_here = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if made_here.isDefined():
+        _scoped_folders.get([]).append(made_here.get())
+    return stored

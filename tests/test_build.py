@@ -56,10 +56,10 @@ def test_a_build_without_complete_rows_leaves_prod_alone(spark, tmp_path, report
 @pytest.mark.parametrize("ingest", [ingest_checked_csv, ingest_csv_by_name])
 def test_a_build_leaves_none_of_its_scratch_folders(spark, tmp_path, ingest):
     shared = local(spark.conf.get("spark.checkpoint.dir"))
-    before = set(shared.glob("scrollgauge-*"))
+    before = set(shared.rglob("*"))
     settings = BuildSettings(ingest, models=SMALL_MODELS)
     run_build(spark, export(tmp_path, seed=1).csv_dir, str(tmp_path / "root"), settings=settings)
-    assert set(shared.glob("scrollgauge-*")) == before
+    assert set(shared.rglob("*")) <= before
 
 
 @pytest.mark.parametrize("stage", ["bronze", "summaries", "segmentation", "enrichment"])
