@@ -81,3 +81,14 @@ def decode(docs: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids")
     return with_computed(
         docs, lambda x: [tokenizer.decode(x)], ids, "decoded binary", batch_bytes=BATCH_BYTES // 2
     )
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = tokenizer.encode(texts)
+        return [ids, tokenizer.decode(ids)]
+
+    columns = "token_ids array<int>, decoded binary"
+    return with_computed(docs, there_and_back, [valid_text(text_column)], columns)

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrollgauge.llm.bpe import Tokenizer, decode, encode
+from scrollgauge.llm.bpe import Tokenizer, round_trip
 from scrollgauge.llm.extraction import extract_main_text
 from scrollgauge.llm.language import fit_language_model, identify_languages
 from scrollgauge.llm.mixing import cyclic_weights, plan_mix
@@ -88,9 +88,8 @@ def token_digests() -> dict[str, Column]:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
-    docs, tokenizer = read_input(spark, data_dir, DOCUMENTS), load_tokenizer()
-    decoded, digests = decode(encode(docs, tokenizer), tokenizer), token_digests()
-    return decoded.withColumns(digests).select("doc_id", *digests)
+    docs, digests = read_input(spark, data_dir, DOCUMENTS), token_digests()
+    return round_trip(docs, load_tokenizer()).withColumns(digests).select("doc_id", *digests)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
