@@ -27,10 +27,11 @@ def _in_fold(folds: int, fold: int) -> Column:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, by a model that has not seen the held-out third."""
+    """Each document's language and number of spans, by a model without the held-out third."""
     docs = read_input(spark, data_dir, DOCUMENTS).withColumn("held_out", _in_fold(3, 1))
     labelled = identify_languages(docs, fit_language_model(docs.where(~F.col("held_out"))))
-    return labelled.select("doc_id", "held_out", "lang_pred", "score")
+    n_spans = F.size("spans").alias("n_spans")
+    return labelled.select("doc_id", "held_out", "lang_pred", "score", n_spans)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
