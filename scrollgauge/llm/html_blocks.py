@@ -25,17 +25,20 @@ SIBLINGS |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
 # Tags, roles, and words of classes and ids that mark the furniture around an article.
 FURNITURE = frozenset(
-    """ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb
+    """ad ads advert adverts advertisement advertising alert announcement aside banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    discussion footer form gdpr header login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    disclaimer discussion foot footer form gdpr header login masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo rail recommended related replies reply
+    search share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar
+    topbar widget""".split()
 )
 
 # The same for the article itself.
 ARTICLE = frozenset("article entry post story".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# A class such as "has-sidebar" or "tag-social" doesn't say what its element is.
+_QUALIFIER = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]")
 _CUT_OFF_TAG = re.compile(r"<[a-zA-Z/!][^<>]*+\Z")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -58,6 +61,7 @@ class Element:
     in_link: bool = False
     chars: int = 0
     has_headline: bool = False
+    has_article: bool = False
     # The numbers of the blocks within it.
     blocks: range = range(0)
 
@@ -85,7 +89,8 @@ def split_blocks(html: str) -> list[Block]:
 def _names(attributes: dict[str, str | None]) -> set[str]:
     """The lower-case words of an element's class, id, role and item property."""
     named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-    return {part.lower() for part in _NAME_PART.findall(named)}
+    telling = (name for name in named.split() if not _QUALIFIER.search(name))
+    return {part.lower() for name in telling for part in _NAME_PART.findall(name)}
 
 
 def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
@@ -106,6 +111,7 @@ def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> E
         is_unseen=parent.is_unseen or bool(is_unseen),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         has_headline=tag in ("h1", "main"),
+        has_article=tag in ("article", "main") and not is_comment,
     )
     if tag == "article" or (is_block and parent.article is None and ARTICLE & names):
         child.article = child
@@ -113,9 +119,13 @@ def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> E
 
 
 def _is_frame(element: Element, page: Element) -> bool:
-    """Whether an element has the headline and most of the text, whatever its names suggest."""
+    """Whether an element holds the article, whatever its names suggest.
+
+    It does if it has the headline, and either most of the text or an element for the article.
+    """
     is_landmark = element.tag in ("header", "nav", "footer", "aside")
-    return element.has_headline and 2 * element.chars > page.chars and not is_landmark
+    is_large = element.has_article or 2 * element.chars > page.chars
+    return element.has_headline and is_large and not is_landmark
 
 
 class _BlockReader(HTMLParser):
@@ -189,6 +199,7 @@ class _BlockReader(HTMLParser):
             element.blocks = range(element.blocks.start, len(self.blocks))
             element.parent.chars += element.chars
             element.parent.has_headline |= element.has_headline
+            element.parent.has_article |= element.has_article
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):

@@ -46,6 +46,8 @@ LAYOUTS = {
         <article><h2>Next</h2>{CHATTER}</article>""",
     "a headline above the body": f"""<h1>Site</h1><nav>{LINKS}</nav>
         {BODY.replace("</h1>", "</h1><div class=entry-content>")}</div>""",
+    "misleading names": f"""<div class=layout-sidebar><article class="tag-social">{BODY}</article>
+        </div><aside>{CHATTER * 9}</aside>""",
     "a table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Imprint<td>{LINKS}</table>",
     "one big form": f"<form><div>{LINKS}</div><div>{BODY}</div></form>",
     "unmarked comments": f"<div>{BODY}</div><div><h3>2 Comments</h3>{CHATTER}{CHATTER}</div>",
