@@ -67,9 +67,9 @@ class Tokenizer:
 def encode(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
     """Add each text's ``token_ids``, without special tokens; their strings are ordinary text.
 
-    A null text counts as empty, and has no ids. Texts and words of any length are encoded whole.
-    Of pairs with equal rank the leftmost merges first. Every row is kept, repeated ones too, and an
-    empty table gives an empty one.
+    A null text counts as empty, and has no ids. Texts and words of any length are encoded whole. Of
+    pairs with equal rank the leftmost merges first. Every row is kept, repeated ones too, and an
+    empty table gives an empty one. Other columns stay, unless they have the added one's name.
     """
     texts = [valid_text(text_column)]
     return with_computed(docs, lambda x: [tokenizer.encode(x)], texts, "token_ids array<int>")

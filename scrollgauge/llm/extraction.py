@@ -78,7 +78,7 @@ def extract_main_text(
 
     Null or empty HTML, or a page without an article, gives empty text. Pages of any length or depth
     are read whole, and broken markup is tolerated. Every row is kept, repeated ones too, and an
-    empty table gives an empty one.
+    empty table gives an empty one. Other columns stay, unless they have the added one's name.
     """
     return with_computed(pages, partial(_extract, rules), [valid_text(html_column)], "text string")
 

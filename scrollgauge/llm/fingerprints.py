@@ -122,7 +122,9 @@ def with_fingerprints(
 
     Equal texts have equal fingerprints, which cover texts of any length from end to end. A null or
     empty text has the empty one, and a text too short for a syncmer is its own single anchor. Every
-    row is kept, repeated ones too, and an empty table gives an empty one.
+    row is kept, repeated ones too, and an empty table gives an empty one. Other columns stay,
+    unless they have an added one's name. A tie for the smallest s-mer counts if one of them is at
+    an edge.
     """
     return with_computed(
         docs,

@@ -79,7 +79,8 @@ def identify_languages(
     Spans run from ``start`` to before ``end``, counting a text's words from 0. Only the text is
     read, and all of it, however long. A null text, one without a letter, and any text under a model
     that has learned nothing is ``und``, with score 0 and no spans. A tie goes to the language that
-    sorts first. Every row is kept, repeated ones too, and an empty table gives an empty one.
+    sorts first. Every row is kept, repeated ones too, and an empty table gives an empty one. Other
+    columns stay, unless they have an added one's name.
     """
     spans = "array<struct<start: long, end: long, lang: string>>"
     if not model.languages:

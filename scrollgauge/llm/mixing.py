@@ -75,6 +75,7 @@ def plan_mix(
     Null is a source like any other. Texts of any length are counted whole; a null text or one
     without words has size 0 and is not taken. Ids may be null or shared. Rows with the same id,
     source and text count as one document of their joint size. An empty table gives an empty plan.
+    Other columns play no part, whatever their names.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")

@@ -103,6 +103,7 @@ def score_quality(
 
     Only the text is read, and all of it, however long. Equal texts score alike; a null text or one
     without words scores 0. Every row is kept, repeated ones too; an empty table gives an empty one.
+    Other columns stay, unless they have the added one's name.
     """
     return with_computed(docs, model.score, [valid_text(text_column)], f"`{name}` double")
 

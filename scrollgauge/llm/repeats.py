@@ -70,7 +70,8 @@ def remove_repeats(
     so that ``kept`` is valid UTF-8. ``block_bytes`` affects only the layout of the work.
 
     A null text counts as empty, and texts of any length are searched whole. Repeated rows are
-    repeats of each other. Ids may be null or shared, and an empty table gives an empty one.
+    repeats of each other. Ids may be null or shared, and an empty table gives an empty one. Other
+    columns stay, unless they have an added one's name.
     """
     if not 0 < min(min_bytes, block_bytes) <= max(min_bytes, block_bytes) <= MAX_SYMBOLS // 8:
         raise ValueError(f"min_bytes and block_bytes must be from 1 to {MAX_SYMBOLS // 8}")

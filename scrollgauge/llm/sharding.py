@@ -50,7 +50,8 @@ def assign_shards(
 
     They depend on the key alone, read as text, so rows with equal keys stay together, and so do all
     with a null key. No other column is read, whatever it holds. Every row is kept, repeated ones
-    too, and an empty table gives an empty one.
+    too, and an empty table gives an empty one. Other columns stay, unless they have an added one's
+    name.
     """
     owners = F.split(F.lit(",".join(map(str, fill_table(shards, slots)))), ",").cast("array<int>")
     slot, shard = spare_name(), spare_name()
