@@ -1,14 +1,14 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 A stage takes the session, all that the stage before it kept, and the data folder. All but the last
-return the columns that they were given. Nulls, repeated rows, very long texts and empty tables are
-treated as each stage's operator describes, and extra columns pass through whatever their names.
+return the columns that they were given, extra ones too, whatever their names. Every stage takes
+texts of any length whole, carries nulls in other columns along, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrollgauge.llm.bpe import decode, encode
+from scrollgauge.llm.bpe import round_trip
 from scrollgauge.llm.frames import stored_steps
 from scrollgauge.llm.mixing import cyclic_weights, plan_mix
 from scrollgauge.llm.near_duplicates import drop_near_duplicates
@@ -21,30 +21,46 @@ from scrollgauge.sources.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects, texts without words included. It learns from ``sf_dir``."""
+    """Drop what the classifier rejects, texts without words included. It learns from ``sf_dir``.
+
+    A null text goes too. Repeated rows stay or go together, and a score at the threshold stays.
+    """
     return keep_good(docs, labelled_quality_model(spark, sf_dir))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing four in five 5-word shingles, keep the smallest id."""
+    """Of documents linked by sharing four in five 5-word shingles, keep the smallest id.
+
+    Texts that are null or have no words link with nothing and stay. A null id counts as the
+    largest, and of rows with the same id and text one stays.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeat of 200 bytes or more, and drop the documents that this leaves empty."""
+    """Cut every repeat of 200 bytes or more, and drop the documents that this leaves empty.
+
+    Null and empty texts stay as they are, repeated rows repeat each other, and ``n_chars`` is
+    counted anew.
+    """
     return without_repeats(docs, min_bytes=200).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and drop documents until sources weigh 1, 2 and 3 in turn. Copies keep their id."""
+    """Repeat and drop documents until sources weigh 1, 2 and 3 in turn. Copies keep their id.
+
+    Null is the last source. Texts without words go, and repeated rows get equally many copies.
+    """
     return plan_mix(docs, cyclic_weights(docs)).mixed()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, with digests of those and of what they decode to."""
-    tokenizer = load_tokenizer()
-    decoded = decode(encode(docs, tokenizer), tokenizer)
-    return decoded.withColumns(token_digests()).drop("text", "decoded")
+    """Replace each text by its token ids, with digests of those and of what they decode to.
+
+    A null text has no ids, and repeated rows all stay. Columns named like a result are replaced,
+    and one named ``decoded`` is dropped.
+    """
+    return round_trip(docs, load_tokenizer()).withColumns(token_digests()).drop("text", "decoded")
 
 
 STAGES = [
