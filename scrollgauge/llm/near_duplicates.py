@@ -23,7 +23,13 @@ from scrollgauge.llm.components import connected_components
 from scrollgauge.llm.frames import Store, row_key, spare_name, stored_steps, with_computed
 from scrollgauge.llm.prefixes import Similarity, candidate_groups
 from scrollgauge.llm.shingles import RarityOrder, learn_order
-from scrollgauge.llm.verification import Verifier, closing_tiles, spanning_tiles
+from scrollgauge.llm.verification import (
+    Verifier,
+    closing_tiles,
+    spanning_tiles,
+    verified_links,
+    verified_pairs,
+)
 from scrollgauge.sources.scratch import materialize
 
 # Shingles in one block of a candidate group. A task holds two blocks at a time.
@@ -102,7 +108,7 @@ def jaccard_join(
         groups, candidates = _candidates(sets, texts, similarity, store)
         apart = candidates.selectExpr("node", "size", "node AS label", "-1L AS home")
         tiles = closing_tiles(store(groups.join(apart, "node")), block_tokens, store)
-        pairs = verifier.pairs(tiles, candidates).selectExpr(
+        pairs = verified_pairs(tiles, candidates, verifier).selectExpr(
             "least(node, other) AS node", "greatest(node, other) AS other", "jaccard"
         )
         names = sets.select("node", "signature", F.col("key.id").alias("class_id"))
@@ -174,9 +180,9 @@ def _connect(
     """The smallest node, ``root``, that each other linked ``node`` is connected to."""
     at_home = candidates.select(F.col("home").alias("hub"), "node", "size")
     tiles = spanning_tiles(at_home, block_tokens, store)
-    roots = connected_components(verifier.links(tiles, candidates), store)
+    roots = connected_components(verified_links(tiles, candidates, verifier), store)
 
     labelled = candidates.join(roots, "node", "left")
     labelled = labelled.select("node", "size", "home", F.coalesce("root", "node").alias("label"))
     tiles = closing_tiles(store(groups.join(labelled, "node")), block_tokens, store)
-    return connected_components(roots.union(verifier.links(tiles, candidates)), store)
+    return connected_components(roots.union(verified_links(tiles, candidates, verifier)), store)

@@ -84,25 +84,13 @@ def closing_tiles(members: DataFrame, block_tokens: int, store: Store) -> DataFr
 
 @dataclass(frozen=True)
 class Verifier:
-    """Compares the texts in tiles (tile, node, label).
-
-    ``texts`` has the columns node, size, text and matches, which is 0 for a set that is known to
-    have no smaller partner.
-    """
+    """Compares the texts of the tiles in one task's batches."""
 
     similarity: Similarity
     order: RarityOrder
 
-    def links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        """Links (node, root) between the labels that similar texts of a tile connect."""
-        return _gathered(tiles, texts).mapInArrow(self._link, "node long, root long")
-
-    def pairs(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        """Every similar pair (node, other) of any tile, once, with its ``jaccard``."""
-        columns = "node long, other long, jaccard double"
-        return _gathered(tiles, texts).mapInArrow(self._pair, columns).distinct()
-
-    def _link(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Link each label to the smallest that it reaches. Connected sets are not compared."""
         for tile in self._tiles_in(batches):
             roots = tile.labels.copy()
             for row in tile.probers:
@@ -113,7 +101,8 @@ class Verifier:
             moved = roots < tile.labels
             yield pa.record_batch({"node": tile.labels[moved], "root": roots[moved]})
 
-    def _pair(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pairs(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The labels and similarity of every two similar sets."""
         for tile in self._tiles_in(batches):
             for row in tile.probers:
                 similar, jaccard = tile.partners(row, np.ones(row, bool))
@@ -127,6 +116,21 @@ class Verifier:
                 yield _Tile(batch[first:stop], sets[first:stop], self.similarity)
 
 
+def verified_links(tiles: DataFrame, texts: DataFrame, verifier: Verifier) -> DataFrame:
+    """Links (node, root) between the labels that similar texts of a tile connect.
+
+    ``texts`` has the columns node, size, text and matches, which is 0 for a set that is known to
+    have no smaller partner.
+    """
+    return _gathered(tiles, texts).mapInArrow(verifier.links, "node long, root long")
+
+
+def verified_pairs(tiles: DataFrame, texts: DataFrame, verifier: Verifier) -> DataFrame:
+    """As :func:`verified_links`, but every similar pair (node, other), with its ``jaccard``."""
+    columns = "node long, other long, jaccard double"
+    return _gathered(tiles, texts).mapInArrow(verifier.pairs, columns).distinct()
+
+
 def _gathered(tiles: DataFrame, texts: DataFrame) -> DataFrame:
     tiled = tiles.join(texts, "node").repartition(shuffle_width(texts.sparkSession), "tile")
     return tiled.sortWithinPartitions("tile", "size", "node")
