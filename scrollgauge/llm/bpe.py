@@ -2,7 +2,6 @@
 
 import base64
 from collections.abc import Mapping
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -39,8 +38,8 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A piece is merged once, however often it occurs in the batch."""
-        pieces = [self.pattern.findall(text) for text in texts.to_pylist()]
-        distinct = pa.array(list(chain.from_iterable(pieces)), pa.binary()).dictionary_encode()
+        pieces = [pa.array(self.pattern.findall(text), pa.binary()) for text in texts.to_pylist()]
+        distinct = pa.concat_arrays(pieces).dictionary_encode()
         ids, offsets = self._encode_pieces(distinct.dictionary)
         codes = distinct.indices.to_numpy()
         sizes = np.diff(offsets)[codes]

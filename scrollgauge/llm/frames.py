@@ -14,7 +14,7 @@ from scrollgauge.llm.batches import lengths_of, portions
 from scrollgauge.sources.scratch import materialized
 
 # Bytes of text that a batch function sees at once. Its working memory is a multiple of this.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 # What a row counts for at least, so that a batch of very short texts is bounded too.
 ROW_BYTES = 256
@@ -56,7 +56,7 @@ def _prefer_small_batches(spark: SparkSession) -> None:
     limit stays set, since a result is computed only after its operator has returned.
     """
     if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, 3 * BATCH_BYTES)
+        spark.conf.set(ARROW_BATCH_BYTES, 4 * BATCH_BYTES)
 
 
 def _unpack(df: DataFrame, packed: str) -> DataFrame:
@@ -85,6 +85,8 @@ def with_computed(
             for first, stop in portions(sum(map(lengths_of, columns)) + ROW_BYTES, batch_bytes):
                 results = compute(*(column[first:stop] for column in columns))
                 yield pa.record_batch(list(results), schema=arrow_schema).to_struct_array()
+        # The worker outlives its task, and would keep what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from running the function again for each filter on its result.
     function = F.arrow_udf(in_portions, fields).asNondeterministic()

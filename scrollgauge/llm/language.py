@@ -91,7 +91,7 @@ def identify_languages(
         model.label,
         [valid_text(text_column)],
         f"lang_pred string, score double, spans {spans}",
-        batch_bytes=5 * BATCH_BYTES // max(len(model.languages), 4),
+        batch_bytes=8 * BATCH_BYTES // max(len(model.languages), 4),
     )
 
 
