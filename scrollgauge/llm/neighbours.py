@@ -1,9 +1,10 @@
 """Nearest neighbours by inner product: multiprobe hashing finds candidates, exact scores rank them.
 
-Every row is entered in each hash table. Buckets are dealt to tasks by cell, and a query travels
-once to each cell that it probes. A cell with too many rows or queries is cut into blocks of both.
-The tables are tuned on the true neighbours of a bounded sample of the queries, so the recall holds
-whatever the size and shape of the data.
+Every row is entered in each hash table. Buckets are dealt to tasks by cell, and the tables of a
+family have the same cells. So a row travels once per family, and a query once to each cell that it
+probes. A cell with too many rows or queries is cut into blocks of both. The tables are tuned on the
+true neighbours of a bounded sample of the queries, so the recall holds whatever the size and shape
+of the data.
 """
 
 import math
@@ -22,7 +23,7 @@ from scrollgauge.figures import report
 from scrollgauge.llm.arrays import offsets_of, owners_of, ranges, run_offsets
 from scrollgauge.llm.batches import lengths_of, list_array
 from scrollgauge.llm.frames import Store, bounded_sample, stored_steps, with_computed
-from scrollgauge.llm.stable_hashing import CELL_MASK, HashTables, lift_queries, lift_rows
+from scrollgauge.llm.stable_hashing import CELL_BITS, CELL_MASK, HashTables, lift_queries, lift_rows
 from scrollgauge.sources.literals import from_rows
 from scrollgauge.sources.scratch import materialize
 
@@ -40,6 +41,8 @@ class SearchSettings:
     """The size of the index, and what it is tuned for."""
 
     tables: int = 8
+    # Each family of tables costs one shuffled copy of the rows. More families scan fewer rows.
+    families: int = 2
     max_probes: int = 256
     # The share of true neighbours to find, as measured on at most ``sample_queries`` queries.
     recall: float = 0.96
@@ -49,6 +52,10 @@ class SearchSettings:
     block_queries: int = 4096
     seed: int = 0
 
+    def __post_init__(self):
+        if not 0 < self.families <= self.tables:
+            raise ValueError("families must be from 1 to the number of tables")
+
 
 def nearest_neighbours(
     rows: DataFrame,
@@ -71,11 +78,8 @@ def nearest_neighbours(
     """
     spark = rows.sparkSession
     with stored_steps(spark) as store:
-        queries = store(_usable(queries, id_column, vector_column))
-        # Of rows with one vector, only the k + 1 smallest ids can be among anyone's k nearest.
-        place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        rows = _usable(rows, id_column, vector_column).withColumn("place", place)
-        rows = store(rows.where(F.col("place") <= k + 1).drop("place"))
+        queries = store(_usable(queries, id_column, vector_column).distinct())
+        rows = store(_contenders(_usable(rows, id_column, vector_column), k))
         if rows.isEmpty() or queries.isEmpty():
             found = from_rows(spark, [], FOUND)
         else:
@@ -99,7 +103,19 @@ def _usable(df: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     df = df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     is_finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
     is_nonzero = F.exists("vector", lambda x: x != 0)
-    return df.where(F.col("id").isNotNull() & is_finite & is_nonzero).distinct()
+    return df.where(F.col("id").isNotNull() & is_finite & is_nonzero)
+
+
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The distinct rows that can be among anyone's ``k`` nearest: a vector's k + 1 smallest ids.
+
+    Equal vectors are told by two 64-bit hashes, so the vectors themselves are shuffled only once.
+    """
+    digest = F.struct(*(F.xxhash64(F.lit(salt), "vector") for salt in range(2)))
+    rows, key = rows.withColumn("digest", digest), ["id", "digest"]
+    place = F.row_number().over(Window.partitionBy("digest").orderBy("id"))
+    firsts = rows.select(key).distinct().withColumn("place", place).where(F.col("place") <= k + 1)
+    return rows.dropDuplicates(key).join(firsts, key, "left_semi").drop("digest")
 
 
 def _find(
@@ -115,11 +131,11 @@ def _find(
         return search(queries, one_bucket)
 
     sample = store(bounded_sample(queries, settings.sample_queries))
-    pairs = search(sample, one_bucket).join(sample.toDF("id", "query"), "id")
+    pairs = _scan(rows, sample.toArrow(), one_bucket, k).join(sample.toDF("id", "query"), "id")
     pairs = F.broadcast(pairs.select("query", F.explode("ids").alias("id")))
     known = rows.join(pairs, "id").groupBy("query", "id").agg(F.max("vector").alias("vector"))
     routing = max(math.ceil(math.log2(count / settings.block_rows)), 0)
-    tables = replace(_tune(one_bucket, known.toArrow(), settings), routing=routing)
+    tables = _tune(one_bucket, known.toArrow(), routing, settings)
     report("neighbour index", hashes=tables.hashes, probes=tables.probes, recall=tables.recall)
 
     filled = store(search(queries, tables).where(F.size("ids") == k))
@@ -127,7 +143,9 @@ def _find(
     return filled if short.isEmpty() else filled.union(search(short, one_bucket))
 
 
-def _tune(untuned: HashTables, known: pa.Table, settings: SearchSettings) -> HashTables:
+def _tune(
+    untuned: HashTables, known: pa.Table, routing: int, settings: SearchSettings
+) -> HashTables:
     """Tables that find enough of the ``known`` pairs of a query and a true neighbour."""
     if not len(known):
         return untuned
@@ -136,9 +154,22 @@ def _tune(untuned: HashTables, known: pa.Table, settings: SearchSettings) -> Has
     distances = np.linalg.norm(lift_queries(queries) - lift_rows(neighbours, radius), axis=1)
     width = max(SLOT_WIDTH * np.quantile(distances, 0.75), np.quantile(distances, 0.99), 0.01)
     tables = HashTables.draw(settings.tables, dimensions, radius, width, settings.seed)
+    tables = replace(tables, routing=routing, families=settings.families)
     return tables.tuned(queries, neighbours, settings.recall, settings.max_probes)
 
 
+def _scan(rows: DataFrame, sample: pa.Table, one_bucket: HashTables, k: int) -> DataFrame:
+    """The true neighbours of a bounded sample of queries, which goes to where the rows are."""
+    visits = list(_plan_visits(sample.combine_chunks().to_batches(), one_bucket))
+
+    def rank_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            entries = pa.table(batch.append_column("buckets", *_place(one_bucket, batch["vector"])))
+            yield from (_rank_tile(entries, pa.table(some), one_bucket, k) for some in visits)
+
+    return _merged(rows.mapInArrow(rank_batches, FOUND), k)
+
+
 def _search(
     rows: DataFrame,
     queries: DataFrame,
@@ -149,9 +180,13 @@ def _search(
 ) -> DataFrame:
     """The best ``ids`` and ``scores`` of each query, over all buckets that it probes."""
     placed = with_computed(rows, partial(_place, tables), [F.col("vector")], "buckets array<long>")
-    entries = store(placed).select("id", "vector", F.explode("buckets").alias("bucket"))
-    entries = entries.withColumn("cell", F.col("bucket").bitwiseAND(CELL_MASK))
-    visit = f"{queries.schema.toDDL()}, cell long, buckets array<long>"
+    by_family = F.transform(
+        F.lit(list(range(tables.families))),
+        lambda family: F.filter("buckets", lambda _, table: table % tables.families == family),
+    )
+    entries = store(placed).select("id", "vector", F.explode(by_family).alias("buckets"))
+    entries = entries.withColumn("cell", F.col("buckets")[0].bitwiseAND(CELL_MASK))
+    visit = f"{queries.schema.toDDL()}, cell long, buckets array<int>"
     visits = store(queries.mapInArrow(partial(_plan_visits, tables=tables), visit))
 
     def blocks(df: DataFrame, size: int, name: str) -> DataFrame:
@@ -169,13 +204,17 @@ def _search(
     def rank_tile(entries: pa.Table, visits: pa.Table) -> pa.Table:
         return pa.table(_rank_tile(entries, visits, tables, k))
 
-    def merge(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _merge(found, k)
-
     tiles = tiled(entries, "row_block", "query_block").cogroup(
         tiled(visits, "query_block", "row_block")
     )
-    return tiles.applyInArrow(rank_tile, FOUND).groupBy("id").applyInArrow(merge, FOUND)
+    return _merged(tiles.applyInArrow(rank_tile, FOUND), k)
+
+
+def _merged(found: DataFrame, k: int) -> DataFrame:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _merge(batches, k)
+
+    return found.groupBy("id").applyInArrow(merge, FOUND)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -191,7 +230,7 @@ def _place(tables: HashTables, vectors: pa.Array) -> list[pa.Array]:
 
 
 def _plan_visits(batches: Iterable[pa.RecordBatch], tables: HashTables) -> Iterator[pa.RecordBatch]:
-    """One row per query and cell, with the buckets to probe there in their order."""
+    """One row per query and cell, with the buckets to probe in order, less their cell bits."""
     for batch in batches:
         for first in range(0, len(batch), QUERIES_AT_ONCE):
             queries = batch.slice(first, QUERIES_AT_ONCE)
@@ -204,24 +243,28 @@ def _plan_visits(batches: Iterable[pa.RecordBatch], tables: HashTables) -> Itera
             runs = run_offsets(cells * QUERIES_AT_ONCE + query)
             firsts = runs[:-1]
             visits = queries.take(query[firsts]).append_column("cell", pa.array(cells[firsts]))
-            yield visits.append_column("buckets", list_array(buckets, runs))
+            within_cells = (buckets >> CELL_BITS).astype(np.int32)
+            yield visits.append_column("buckets", list_array(within_cells, runs))
 
 
 def _rank_tile(entries: pa.Table, visits: pa.Table, tables: HashTables, k: int) -> pa.RecordBatch:
     """The best rows for each visiting query, among the buckets that it probes."""
-    entries = entries.sort_by("bucket")
     row_ids, query_ids = entries["id"].to_numpy(), visits["id"].to_numpy()
     rows, queries = (_matrix(side["vector"], tables.dimensions) for side in (entries, visits))
     # A matrix product rounds differently from shape to shape, so it only draws up a shortlist.
     margins = 1e-12 * tables.radius * np.linalg.norm(queries, axis=1)
     best = np.full((len(queries), k), np.finfo(float).min)
     shortlist = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    for bucket, visitors in _visited_buckets(entries["bucket"].to_numpy(), visits["buckets"]):
-        scores = queries[visitors] @ rows[bucket].T
-        scores[query_ids[visitors, None] == row_ids[bucket]] = -np.inf
-        best[visitors] = np.partition(np.hstack([best[visitors], scores]), -k)[:, -k:]
-        query, row = np.nonzero(scores >= (best[visitors, 0] - margins[visitors])[:, None])
-        shortlist.append((visitors[query], bucket.start + row, scores[query, row]))
+    probes = _Probes(visits["buckets"])
+    for buckets in pc.list_flatten(entries["buckets"]).to_numpy().reshape(len(rows) or 1, -1).T:
+        # A row may come up in each table, so only the score to beat is carried over.
+        best[:] = best[:, :1]
+        for members, visitors in probes.meetings(buckets >> CELL_BITS):
+            scores = queries[visitors] @ rows[members].T
+            scores[query_ids[visitors, None] == row_ids[members]] = -np.inf
+            best[visitors] = np.partition(np.hstack([best[visitors], scores]), -k)[:, -k:]
+            query, row = np.nonzero(scores >= (best[visitors, 0] - margins[visitors])[:, None])
+            shortlist.append((visitors[query], members[row], scores[query, row]))
 
     query, row, scores = map(np.concatenate, zip(*shortlist))
     stays = scores >= (best[:, 0] - margins)[query]
@@ -230,19 +273,23 @@ def _rank_tile(entries: pa.Table, visits: pa.Table, tables: HashTables, k: int)
     return _best(query_ids[query], row_ids[row], scores, k)
 
 
-def _visited_buckets(
-    row_buckets: np.ndarray, probed: pa.ChunkedArray
-) -> Iterator[tuple[slice, np.ndarray]]:
-    """Each probed bucket's range among sorted rows, with some of the queries that probe it."""
-    buckets = pc.list_flatten(probed).to_numpy()
-    order = np.argsort(buckets)
-    buckets, query = buckets[order], owners_of(offsets_of(lengths_of(probed)))[order]
-    runs = run_offsets(buckets)
-    lows, highs = (row_buckets.searchsorted(buckets[runs[:-1]], side) for side in ("left", "right"))
-    for (first, stop), low, high in zip(pairwise(runs.tolist()), lows.tolist(), highs.tolist()):
-        if low < high:
-            for start in range(first, stop, QUERIES_AT_ONCE):
-                yield slice(low, high), query[start : min(start + QUERIES_AT_ONCE, stop)]
+class _Probes:
+    """The buckets that the queries of a tile probe, sorted once for all of its tables."""
+
+    def __init__(self, probed: pa.ChunkedArray):
+        buckets = pc.list_flatten(probed).to_numpy().astype(np.int64)
+        order = np.argsort(buckets)
+        self.buckets, self.query = buckets[order], owners_of(offsets_of(lengths_of(probed)))[order]
+
+    def meetings(self, row_buckets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rows of each probed bucket of one table, with some of the queries that probe it."""
+        order = np.argsort(row_buckets)
+        runs = run_offsets(row_buckets[order])
+        filled = row_buckets[order[runs[:-1]]]
+        lows, highs = (self.buckets.searchsorted(filled, x).tolist() for x in ("left", "right"))
+        for (first, stop), low, high in zip(pairwise(runs.tolist()), lows, highs):
+            for start in range(low, high, QUERIES_AT_ONCE):
+                yield order[first:stop], self.query[start : min(start + QUERIES_AT_ONCE, high)]
 
 
 def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:

@@ -33,7 +33,8 @@ class HashTables:
     """Per table and hash: a direction in units of the slot width, a shift, and an odd code.
 
     A bucket's number sums a code for its table and its first ``hashes`` slots times their codes.
-    Only the first ``routing`` of these reach the number's cell bits.
+    Only the first ``routing`` of these reach the number's cell bits. The tables are dealt in turn
+    to ``families``, which share those hashes: a row lies in one cell for a whole family.
     """
 
     directions: np.ndarray
@@ -43,6 +44,7 @@ class HashTables:
     hashes: int = 0
     probes: int = 1
     routing: int = 0
+    families: int = 1
     # The share of known neighbours that the probes found when they were tuned.
     recall: float = 1.0
 
@@ -59,17 +61,24 @@ class HashTables:
         """The length of the vectors before they are lifted."""
         return self.directions.shape[2] - 1
 
+    def _in_use(self, drawn: np.ndarray) -> np.ndarray:
+        """Per table, the values of its hashes. A family routes by those of its first table."""
+        table, place = np.ogrid[: len(drawn), : self.hashes]
+        return drawn[np.where(place < self.routing, table % self.families, table), place]
+
     def _positions(self, lifted: np.ndarray) -> np.ndarray:
-        projected = np.tensordot(lifted, self.directions[:, : self.hashes], axes=(1, 2))
-        return projected + self.shifts[:, : self.hashes]
+        projected = np.tensordot(lifted, self._in_use(self.directions), axes=(1, 2))
+        return projected + self._in_use(self.shifts)
 
     def _slot_codes(self) -> np.ndarray:
         is_routed = np.arange(self.hashes) < self.routing
-        return self.codes[:, : self.hashes] << np.where(is_routed, 0, CELL_BITS)
+        return self._in_use(self.codes) << np.where(is_routed, 0, CELL_BITS)
 
     def _numbers(self, positions: np.ndarray) -> np.ndarray:
         slots = np.floor(positions).astype(np.int64)
-        return (slots * self._slot_codes()).sum(axis=2) + self.codes[:, -1]
+        member, family = np.divmod(np.arange(len(self.codes)), self.families)
+        table_codes = self.codes[family, -1] + (member << CELL_BITS)
+        return (slots * self._slot_codes()).sum(axis=2) + table_codes
 
     def buckets(self, rows: np.ndarray) -> np.ndarray:
         """The bucket of each row in each table."""
@@ -95,11 +104,15 @@ class HashTables:
     def tuned(
         self, queries: np.ndarray, neighbours: np.ndarray, recall: float, max_probes: int
     ) -> "HashTables":
-        """With the most hashes, and then the fewest probes, that find ``recall`` of known pairs."""
+        """With the most hashes, and then the fewest probes, that find ``recall`` of known pairs.
+
+        At most half of the hashes route, so that the tables of a family still differ.
+        """
         distinct, query = np.unique(queries, axis=0, return_inverse=True)
         best = self
         for hashes in range(1, MAX_HASHES + 1):
-            trial = replace(self, hashes=hashes, probes=max_probes)
+            routing = min(self.routing, hashes // 2)
+            trial = replace(self, hashes=hashes, probes=max_probes, routing=routing)
             hits = trial.probe_order(distinct)[query] == trial.buckets(neighbours)[..., None]
             found = np.logical_or.accumulate(hits.any(axis=1), axis=1).mean(axis=0)
             if found[-1] < recall:

@@ -10,7 +10,7 @@ import pytest
 
 from scrollgauge.llm import queries
 from scrollgauge.llm.neighbours import SearchSettings, nearest_neighbours, recall_of
-from scrollgauge.llm.stable_hashing import HashTables, lift_queries
+from scrollgauge.llm.stable_hashing import CELL_MASK, HashTables, lift_queries
 from scrollgauge.sources.literals import from_rows
 from tests.llm.made_up import with_clashing_columns
 from tests.support import assert_same_rows
@@ -63,6 +63,26 @@ def test_tuned_tables_probe_a_small_part_of_clustered_vectors():
     assert probed[in_own_cluster].mean() > 0.85 and probed.mean() < 0.05
 
 
+def test_a_row_has_one_cell_per_family_and_a_bucket_per_table():
+    tables = replace(HashTables.draw(8, 6, 9.0, 0.3, seed=0), hashes=8, routing=4, families=3)
+    buckets = tables.buckets(np.random.default_rng(0).normal(size=(200, 6)))
+    cells = buckets & CELL_MASK
+    assert (cells == cells[:, np.arange(8) % 3]).all() and len(np.unique(cells[:, 0])) > 20
+    assert all(len(set(row)) == 8 and len(set(row & CELL_MASK)) == 3 for row in buckets)
+
+
+def test_a_row_that_every_table_finds_crowds_out_no_other(spark):
+    vectors = np.random.default_rng(0).integers(-9, 10, (200, 4)).astype(float)
+    settings = SearchSettings(families=1, recall=1.0)
+    assert_same_rows(search(spark, vectors, settings=settings), best_of_all_pairs(vectors))
+
+
+@pytest.mark.parametrize("families", [0, 9])
+def test_impossible_families_are_refused(families):
+    with pytest.raises(ValueError):
+        SearchSettings(tables=8, families=families)
+
+
 @pytest.mark.parametrize("spread_of_lengths", [0.0, 0.7])
 def test_recall_with_a_third_of_the_rows_in_one_spot(spark, as_if_large, spread_of_lengths):
     random = np.random.default_rng(0)
