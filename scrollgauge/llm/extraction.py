@@ -108,12 +108,13 @@ def _without_furniture(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks that are not marked as furniture, up to a heading that opens the comments."""
     kept, has_text = [], False
     for block in blocks:
-        if block.element.is_furniture:
-            continue
-        if has_text and block.element.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+        element = block.element
+        is_open_heading = element.tag in HEADINGS and not element.parent.is_furniture
+        if has_text and is_open_heading and _COMMENTS_HEADING.fullmatch(block.text):
             break
-        kept.append(block)
-        has_text |= len(block.text) >= rules.short_chars or block.element.tag == "h1"
+        if not element.is_furniture:
+            kept.append(block)
+            has_text |= len(block.text) >= rules.short_chars or element.tag == "h1"
     return kept
 
 

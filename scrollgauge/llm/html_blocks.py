@@ -13,6 +13,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
     summary table tbody td tfoot th thead tr ul""".split()
 )
 INLINE_BOXES = frozenset("ins span".split())
+CODE_TAGS = frozenset("code pre".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN_TAGS = frozenset(
     """audio button canvas datalist iframe noscript object script select style svg template
@@ -59,6 +60,8 @@ class Element:
     is_furniture: bool = False
     is_unseen: bool = False
     in_link: bool = False
+    in_heading: bool = False
+    in_code: bool = False
     chars: int = 0
     has_headline: bool = False
     has_article: bool = False
@@ -86,20 +89,27 @@ def split_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-def _names(attributes: dict[str, str | None]) -> set[str]:
-    """The lower-case words of an element's class, id, role and item property."""
-    named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+def _names(attributes: dict[str, str | None], in_heading: bool) -> set[str]:
+    """The lower-case words of an element's class, role, item property and id.
+
+    An id in a heading is left out, since it mostly repeats the heading's own words.
+    """
+    keys = ("class", "role", "itemprop") + (() if in_heading else ("id",))
+    named = " ".join(attributes.get(key) or "" for key in keys)
     telling = (name for name in named.split() if not _QUALIFIER.search(name))
     return {part.lower() for name in telling for part in _NAME_PART.findall(name)}
 
 
 def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> Element:
-    names = {tag} if tag in ("html", "body") else {tag} | _names(attributes)
+    in_heading = tag in HEADINGS or (parent.in_heading and tag not in BLOCK_TAGS)
+    # The classes of a whole page describe its layout, and those within code its syntax.
+    is_nameless = tag in ("html", "body") or (parent.in_code and tag in INLINE_BOXES)
+    names = {tag} if is_nameless else {tag} | _names(attributes, in_heading)
     marks, is_block = FURNITURE & names, tag in BLOCK_TAGS
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
     is_unseen = tag in UNSEEN_TAGS or is_hidden or (marks and tag in INLINE_BOXES)
     # The header of an article holds its headline, and an article within one is a comment on it.
-    heads_article = marks == {"header"} and parent.article is not None
+    heads_article = marks == {"header"} and (parent.article is not None or tag in HEADINGS - {"h1"})
     is_comment = tag == "article" and parent.article is not None and parent.article.tag == tag
     child = Element(
         tag,
@@ -110,6 +120,8 @@ def _child_of(parent: Element, tag: str, attributes: dict[str, str | None]) -> E
         is_furniture=is_comment or (bool(marks) and is_block and not heads_article),
         is_unseen=parent.is_unseen or bool(is_unseen),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
+        in_heading=in_heading,
+        in_code=parent.in_code or tag in CODE_TAGS,
         has_headline=tag in ("h1", "main"),
         has_article=tag in ("article", "main") and not is_comment,
     )
@@ -166,7 +178,8 @@ class _BlockReader(HTMLParser):
     def handle_endtag(self, tag):
         if tag == "p":
             self._end_block()
-        self._close(tag)
+        innermost = self._open_blocks[-1].tag
+        self._close(innermost if {tag, innermost} <= HEADINGS else tag)
 
     def handle_data(self, data):
         element = self._open[-1]

@@ -78,6 +78,32 @@ def test_references_white_space_and_inline_markup():
     assert main_text(f"{page}<br> <br>3") == "a&b <i> éxy z 1 2\n3"
 
 
+@pytest.mark.parametrize("frame", ["article", "div"])
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<h2><span id="Social_life">Social life</span></h2>', "Social life"),
+        ('<h2 class="section-header">Next</h2>', "Next"),
+        ('<pre>x = 1 <span class="token comment"># one</span></pre>', "x = 1 # one"),
+    ],
+)
+def test_a_name_that_marks_no_furniture_costs_no_text(frame, markup, text):
+    page = f"{LINKS}<{frame}>{BODY}{markup}{CHATTER}</{frame}>{LINKS}"
+    assert main_text(page).split("\n") == [*LINES, text, prose(70, 9)]
+
+
+def test_a_heading_ends_at_the_end_tag_of_any_other():
+    page = f"<h3 class=promo>Buy this.</h4><div>{BODY}</div>{LINKS * 20}"
+    assert main_text(page).split("\n") == LINES
+
+
+def test_a_heading_still_opens_the_comments_if_its_id_says_so_too():
+    page = f"<div>{BODY}<h3 id=comments>Comments</h3>{CHATTER}{CHATTER}</div>"
+    assert main_text(page).split("\n") == LINES
+    assert main_text(page.replace("id=comments", "class=comments-title")).split("\n") == LINES
+
+
 def test_a_marked_article_is_kept_even_if_it_is_no_prose():
     text = "word " * 80 + junk(80, 2)
     assert main_text(f"{CHATTER}<article><h1>Hi</h1>{text}</article>") == f"Hi\n{text}"
