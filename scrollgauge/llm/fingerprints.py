@@ -103,16 +103,43 @@ def likeness(left: str, right: str) -> float:
     """
     if left == right or not left or not right:
         return float(left == right)
-    (here, hashes), (there, other_hashes) = map(read_anchors, sorted([left, right]))
+    matches, _ = _matching_anchors(*sorted([left, right]))
+    return 2 * ANCHOR_CHARS * len(matches) / (len(left) + len(right))
+
+
+def common_passages(
+    left: str, right: str, syncmers: Syncmers = Syncmers()
+) -> list[tuple[int, int, int]]:
+    """The (start, start in the other text, length) in bytes of what two fingerprints share.
+
+    A passage is two or more anchors that match as for :func:`likeness`, at one shift and with no
+    byte uncovered between them. One that stands once in each text is found to within k - s bytes
+    at either end.
+    """
+    if not left or not right:
+        return []
+    here, there = _matching_anchors(left, right)
+    is_apart = np.ones(len(here) + 1, bool)
+    is_apart[1:-1] = (np.diff(here) != np.diff(there)) | (np.diff(here) > syncmers.k)
+    edges = here[is_apart[:-1]], there[is_apart[:-1]], here[is_apart[1:]]
+    return [
+        (first, other_first, last - first + syncmers.k)
+        for first, other_first, last in np.column_stack(edges).tolist()
+        if first < last
+    ]
+
+
+def _matching_anchors(left: str, right: str) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the matching anchors in both texts, in the order of the left one."""
+    (here, hashes), (there, other_hashes) = read_anchors(left), read_anchors(right)
     (keys, order), (other_keys, other_order) = _numbered(hashes), _numbered(other_hashes)
     partners = np.minimum(other_keys.searchsorted(keys), len(other_keys) - 1)
     paired = np.flatnonzero(other_keys[partners] == keys)
     paired = paired[order[paired].argsort()]
-    shifts = here[order[paired]] - there[other_order[partners[paired]]]
-    runs = run_offsets(shifts)
-    lengths = np.diff(runs)
-    matches = lengths[(lengths > 1) | (shifts[runs[:-1]] == 0)].sum()
-    return float(2 * matches / (len(here) + len(there)))
+    here, there = here[order[paired]], there[other_order[partners[paired]]]
+    lengths = np.diff(run_offsets(here - there))
+    matches = (lengths.repeat(lengths) > 1) | (here == there)
+    return here[matches], there[matches]
 
 
 def with_fingerprints(
@@ -147,3 +174,20 @@ def with_likeness(docs: DataFrame, columns: Mapping[str, tuple[str, str]]) -> Da
         list(map(valid_text, chain.from_iterable(columns.values()))),
         ", ".join(f"`{name}` double" for name in columns),
     )
+
+
+def with_common_passages(
+    pairs: DataFrame, left_column: str, right_column: str, syncmers: Syncmers = Syncmers()
+) -> DataFrame:
+    """Add the :func:`common_passages` of two fingerprint columns as ``passages``.
+
+    A null or empty fingerprint shares none, nor does that of a text too short for two syncmers.
+    Rows and other columns are treated as by :func:`with_fingerprints`.
+    """
+
+    def align(left: pa.Array, right: pa.Array) -> list[list]:
+        sides = zip(left.to_pylist(), right.to_pylist())
+        return [[common_passages(*pair, syncmers) for pair in sides]]
+
+    passages = "passages array<struct<start: long, other_start: long, length: long>>"
+    return with_computed(pairs, align, list(map(valid_text, (left_column, right_column))), passages)
