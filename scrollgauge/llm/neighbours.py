@@ -211,10 +211,8 @@ def _search(
 
 
 def _merged(found: DataFrame, k: int) -> DataFrame:
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _merge(batches, k)
-
-    return found.groupBy("id").applyInArrow(merge, FOUND)
+    by_query = found.repartition("id").sortWithinPartitions("id")
+    return by_query.mapInArrow(partial(_merge, k=k), FOUND)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -310,13 +308,17 @@ def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) ->
     )
 
 
-def _merge(batches: Iterator[pa.RecordBatch], k: int) -> pa.RecordBatch:
-    """Fold what the tiles found for one query, a batch at a time."""
-    merged = []
-    for batch in batches:
+def _merge(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Fold what the tiles found, sorted by query. A batch's last query may go on in the next."""
+    unfinished = []
+    for batch in filter(len, batches):
+        parts = [*unfinished, batch]
+        query_ids = np.concatenate([x["id"].to_numpy().repeat(lengths_of(x["ids"])) for x in parts])
         ids, scores = (
-            np.concatenate([part[name].flatten().to_numpy() for part in (*merged, batch)])
+            np.concatenate([part[name].flatten().to_numpy() for part in parts])
             for name in ("ids", "scores")
         )
-        merged = [_best(np.full(len(ids), batch["id"][0].as_py()), ids, scores, k)]
-    return merged[0]
+        merged = _best(query_ids, ids, scores, k)
+        yield merged[:-1]
+        unfinished = [merged[-1:]]
+    yield from unfinished

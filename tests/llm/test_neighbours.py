@@ -100,6 +100,13 @@ def test_an_exact_search_breaks_ties_by_id_across_blocks(spark):
     assert recall_of(exact.where("rank <= 15"), exact) == 0.75
 
 
+def test_a_query_s_candidates_are_merged_across_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    vectors = np.random.default_rng(0).integers(1, 9, (100, 3)).astype(float)
+    exact = search(spark, vectors, settings=SearchSettings(block_rows=15), exact=True)
+    assert_same_rows(exact, best_of_all_pairs(vectors))
+
+
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(20 * n, vector) for n, vector in enumerate(unusable, 1)]
