@@ -8,12 +8,21 @@ from scrollgauge.models.examples import split_examples
 from scrollgauge.models.scoring import HIGH_PROBABILITY, score
 from scrollgauge.models.training import ModelSpec, fit
 from scrollgauge.operators.features import BINARY
+from scrollgauge.operators.joins import look_up
 from scrollgauge.schema import SUMMARY_KEYS, TIER, USAGE_MEANS
 from scrollgauge.sources.scratch import materialize
 
 FORECAST_FOREST = ModelSpec("next_period_forest", BINARY)
 
 
+def with_later_label(summaries: DataFrame, later_tiered: DataFrame) -> DataFrame:
+    """The summaries of the users who return, with a ``label`` of 1 for those who are then High."""
+    earlier = materialize(summaries.where(F.col("user_id").isNotNull()))
+    outcomes = later_tiered.groupBy("user_id").agg(F.max(binary_label(F.col(TIER))).alias("label"))
+    returning = earlier.groupBy("user_id").count().join(outcomes, "user_id")
+    return look_up(earlier, returning, ["user_id"], weight="count")
+
+
 def forecast_next_period(
     summaries: DataFrame, later_tiered: DataFrame, spec: ModelSpec = FORECAST_FOREST
 ) -> DataFrame:
@@ -22,8 +31,8 @@ def forecast_next_period(
     ``next_label`` is 1 when any of the user's later summaries is High. That is all that is taken
     from the later period; the features come from the earlier ``summaries``.
     """
-    outcomes = later_tiered.groupBy("user_id").agg(F.max(binary_label(F.col(TIER))).alias("label"))
-    returning = materialize(summaries.select(*SUMMARY_KEYS, *USAGE_MEANS).join(outcomes, "user_id"))
+    earlier = summaries.select(*SUMMARY_KEYS, *USAGE_MEANS)
+    returning = materialize(with_later_label(earlier, later_tiered))
     examples = split_examples(spec.features.derive(returning), spec.features)
     return score(fit(spec, examples.train), examples.test).select(
         *SUMMARY_KEYS, F.col("label").alias("next_label"), "prediction", HIGH_PROBABILITY

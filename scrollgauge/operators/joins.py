@@ -25,8 +25,10 @@ def left_join_known(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.unionByName(left.where(~is_known), allowMissingColumns=True)
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
-    """Give each row the other columns of its key's entry in ``lookup``; rows without one go.
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
+) -> DataFrame:
+    """Give each row the other columns of its key's entry in ``lookup``, by an inner or left join.
 
     ``lookup`` has one entry per key, whose ``weight`` says how much of ``rows`` has that key. Spark
     broadcasts it if its stored size allows. Otherwise both sides are shuffled, and a key that
@@ -44,4 +46,4 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str
     salted_rows = join_null_safe(rows, hot_keys, keys, "left").withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     salted_lookup = lookup.withColumn("_salt", every_salt).drop("_salts")
-    return join_null_safe(salted_rows, salted_lookup, [*keys, "_salt"]).drop("_salt", "_salts")
+    return join_null_safe(salted_rows, salted_lookup, [*keys, "_salt"], how).drop("_salt", "_salts")

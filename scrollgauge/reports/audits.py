@@ -10,6 +10,7 @@ from scrollgauge.functions.numbers import total
 from scrollgauge.operators.cleaning import DEFAULT_RULES, CleaningRules
 from scrollgauge.operators.enrichment import COPIES, weighted_enrichment
 from scrollgauge.operators.features import BINARY
+from scrollgauge.operators.joins import look_up
 from scrollgauge.operators.reshape import aggregate_each, one_row_each, stack, union_all
 from scrollgauge.operators.splits import TEST, TRAIN, split_by_user
 from scrollgauge.schema import SCORE, TIER
@@ -149,15 +150,11 @@ def user_grain_conflicts(tiered: DataFrame) -> DataFrame:
 
     ``tiered`` needs ``record_count``. Null counts as one of the distinct values.
     """
-    split_users = (
-        tiered.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .count()
-        .where(F.col("count") > 1)
-    )
+    identified = tiered.where(F.col("user_id").isNotNull())
+    split_users = identified.groupBy("user_id").count().where(F.col("count") > 1)
     varying = {"countries": "country", "ages": "age", "genders": "gender", "tiers": TIER}
     return (
-        tiered.join(split_users, "user_id", "left_semi")
+        look_up(identified, split_users, ["user_id"], weight="count")
         .groupBy("user_id")
         .agg(
             F.count("*").alias("summaries"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scrollgauge.functions.codes import age_band, is_high
-from scrollgauge.operators.joins import left_join_known
+from scrollgauge.operators.joins import look_up
 from scrollgauge.operators.reshape import stack
 from scrollgauge.operators.summaries import mean_parts, means_over_parts
 from scrollgauge.reports.headcounts import count_summaries, count_users, overall
@@ -125,15 +125,10 @@ def dashboard_cube(
     """
     dimensions = ("country", "age_band", "gender", label)
     identified = F.col("user_id").isNotNull()
-    split_users = (
-        df.where(identified)
-        .groupBy("user_id")
-        .count()
-        .where(F.col("count") > 1)
-        .select("user_id", F.col("user_id").alias("split_user"))
-    )
+    shared_ids = df.groupBy("user_id").count().where(F.col("count") > 1)
+    split_users = shared_ids.withColumn("split_user", F.col("user_id"))
     finest = (
-        left_join_known(df, split_users, ["user_id"])
+        look_up(df, split_users, ["user_id"], weight="count", how="left")
         .withColumn("age_band", age_band(F.col("age")))
         .groupBy(*dimensions, "split_user")
         .agg(

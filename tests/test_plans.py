@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from scrollgauge.models.forecast import with_later_label
 from scrollgauge.operators.cleaning import clean_usage
 from scrollgauge.operators.enrichment import attach_tiers
 from scrollgauge.operators.tiers import segment_users
 from scrollgauge.queries import audits, behaviour, countries, dashboard, estimates, trends
 from scrollgauge.queries.inputs import ARRIVALS, read_input, summaries_of, tiered_users
-from scrollgauge.schema import SCORE, SUMMARY_KEYS
+from scrollgauge.reports.audits import user_grain_conflicts
+from scrollgauge.reports.dashboard import dashboard_cube
+from scrollgauge.schema import HIGH, SCORE, SUMMARY_COLUMNS, SUMMARY_KEYS, TIER
 from scrollgauge.streaming.silver import latest_versions
 from tests.support import largest_task_share, plan_of
 
@@ -58,6 +61,20 @@ def test_top_rows_are_cut_in_each_task_before_the_shuffle(spark, supplied_dir):
         assert re.search("WindowGroupLimit .* Partial", plan_of(per_group))
 
 
+@pytest.mark.parametrize("report", [user_grain_conflicts, dashboard_cube])
+def test_summaries_are_never_joined_on_the_user_id_alone(spark, supplied_dir, as_if_large, report):
+    plan = plan_of(report(tiered_users(spark, supplied_dir, [*SUMMARY_COLUMNS, "record_count"])))
+    joins = re.findall("(?:SortMerge|ShuffledHash)Join.*", plan)
+    assert joins and all("_salt" in join for join in joins)
+
+
+def test_a_shared_account_gets_its_later_label_in_many_tasks(spark, as_if_large):
+    summaries = spark.range(0, 4000, 1, 8).selectExpr("if(id % 4 = 0, id, -1) AS user_id")
+    labelled = with_later_label(summaries, summaries.selectExpr("user_id", f"'{HIGH}' AS {TIER}"))
+    assert labelled.where("label = 1").count() == 4000
+    assert largest_task_share(labelled) < 0.6
+
+
 def test_joins_have_keys_and_no_row_passes_through_python(spark, supplied_dir):
     tiered = tiered_users(spark, supplied_dir)
     for df in (
