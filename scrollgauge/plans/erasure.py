@@ -19,6 +19,9 @@ from scrollgauge.sources.warehouse import Warehouse
 
 MINIMUM_AGE = 13
 
+# Up to so many ids go to every executor, which spares the wide tables a shuffle and a second scan.
+MOST_BROADCAST_ACCOUNTS = 1_000_000
+
 # The figures of the inventory, under the names that they have in the report.
 _FIGURES = {"row_count": "rows", "distinct_users": "users", "high_tier_rows": "high_rows"}
 
@@ -68,7 +71,10 @@ def superseded_folders(warehouse: Warehouse) -> dict[str, str]:
 def _without(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     user_id = F.col("user_id").try_cast("bigint")
     erased = accounts.select(user_id.alias("erased"))
-    known = rows.where(user_id.isNotNull()).join(erased, user_id == F.col("erased"), "left_anti")
+    is_erased = user_id == F.col("erased")
+    if accounts.count() <= MOST_BROADCAST_ACCOUNTS:
+        return rows.join(F.broadcast(erased), is_erased, "left_anti")
+    known = rows.where(user_id.isNotNull()).join(erased, is_erased, "left_anti")
     return known.unionByName(rows.where(user_id.isNull()))
 
 

@@ -10,6 +10,7 @@ from scrollgauge.models.store import ModelStore
 from scrollgauge.models.training import RISK_FOREST, fit
 from scrollgauge.operators.cleaning import clean_usage
 from scrollgauge.operators.features import BINARY
+from scrollgauge.plans import erasure
 from scrollgauge.plans.erasure import erase_underage, superseded_folders
 from scrollgauge.plans.gold import build_gold
 from scrollgauge.plans.history import snapshot_days, update_tier_history
@@ -18,7 +19,14 @@ from scrollgauge.plans.silver import build_silver
 from scrollgauge.queries import layers_sql, trends_sql
 from tests import made_up
 from tests.made_up import record
-from tests.support import assert_matches_sql, assert_same_rows, local, rows_of, rows_on_disk
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    local,
+    plan_of,
+    rows_of,
+    rows_on_disk,
+)
 
 
 def test_a_history_built_month_by_month_never_changes_its_past(spark, warehouse, tmp_path):
@@ -73,3 +81,17 @@ def test_an_erasure_leaves_a_build_of_the_rest_and_no_file_with_a_child(spark, w
     store = ModelStore.of(warehouse)
     assert rows_on_disk(store.root + f"/{RISK_MODEL}/versions/v00000001-model/example") == 0
     assert store.example(RISK_MODEL).isEmpty() and store.load(RISK_MODEL)
+
+
+def test_erasing_few_accounts_reads_a_table_once(spark, warehouse, as_if_large, monkeypatch):
+    records = [record(user_id=user) for user in (1, 1, 2, 2, None, None)]
+    bronze = warehouse.replace(tables.BRONZE, made_up.frame(spark, records))
+    accounts, kept = spark.range(1, 2).toDF("user_id"), made_up.frame(spark, records[2:])
+    few = erasure._without(bronze, accounts)
+    assert plan_of(few).count("FileScan") == 1 and "hashpartitioning" not in plan_of(few)
+    assert_same_rows(few, kept)
+
+    monkeypatch.setattr(erasure, "MOST_BROADCAST_ACCOUNTS", 0)
+    many = erasure._without(bronze, accounts)
+    assert "Broadcast" not in plan_of(many)
+    assert_same_rows(many, kept)
