@@ -73,7 +73,8 @@ def train_all(
 
     spark, feature_sets = tiered.sparkSession, {spec.features for spec in specs}
     prepared = dict(zip(feature_sets, side_by_side(spark, prepare, feature_sets), strict=True))
-    return side_by_side(spark, train_and_evaluate, specs)
+    train_rows = max((examples.train_rows for examples, _ in prepared.values()), default=0)
+    return side_by_side(spark, train_and_evaluate, specs, min(train_rows, most_rows or train_rows))
 
 
 def record_runs(warehouse: Warehouse, runs: Sequence[Run], origin: Origin) -> list[int]:

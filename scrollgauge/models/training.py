@@ -26,6 +26,10 @@ ROWS_PER_SMALL_PARTITION, MOST_SMALL_PARTITIONS = 10_000, 8
 
 CONCURRENT_FITS = 4
 
+# A running fit caches each row's bootstrap count and node for every tree. Past the executors'
+# memory, all of that would be read back from disk at every level.
+CACHED_ROWS_PER_CORE = 1_000_000
+
 # Balancing repeats a row at most this often; its weight makes up the rest.
 MOST_COPIES = 10
 
@@ -147,10 +151,14 @@ def balance_classes(rows: DataFrame, class_rows: Mapping[int, int]) -> DataFrame
 
 
 def side_by_side(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], rows_each: int = 0
 ) -> list[Result]:
-    """Do ``work`` for each item, a few at a time: a lone fit idles cores between passes."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    """Do ``work`` for each item, a few at a time: a lone fit idles cores between passes.
+
+    ``rows_each`` is how many rows one item's fit learns from. Large fits take turns.
+    """
+    room = spark.sparkContext.defaultParallelism * CACHED_ROWS_PER_CORE // max(rows_each, 1)
+    with ThreadPoolExecutor(max(min(room, CONCURRENT_FITS), 1)) as pool:
         inheriting = inheritable_thread_target(spark)
         running = [pool.submit(copy_context().run, inheriting(work), item) for item in items]
         return [each.result() for each in running]

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from scrollgauge.models.depths import fit_depths
 from scrollgauge.models.evaluation import accuracy_by
 from scrollgauge.models.examples import Examples
 from scrollgauge.models.scoring import HIGH_PROBABILITY, feature_names, score
@@ -39,14 +39,14 @@ def cross_validate(
     fold_of_row = F.floor(F.col("bucket") * folds / TRAIN_PERCENT)
     train = training_rows(examples.train, spec.features)
 
-    def validate(trial: tuple[int, int]) -> Row:
-        depth, fold = trial
-        model = fit_on(replace(spec, max_depth=depth), train.where(fold_of_row != fold))
-        return accuracy_by(score(model, train.where(fold_of_row == fold))).first()
+    def validate(fold: int) -> dict[int, Row]:
+        models = fit_depths(spec, train.where(fold_of_row != fold), depths)
+        held_out = train.where(fold_of_row == fold)
+        return {depth: accuracy_by(score(models[depth], held_out)).first() for depth in models}
 
-    spark = examples.rows.sparkSession
-    trials = list(product(sorted(depths, reverse=True), range(folds)))
-    results = dict(zip(trials, side_by_side(spark, validate, trials), strict=True))
+    spark, rows_each = examples.rows.sparkSession, examples.train_rows * (folds - 1) // folds
+    by_fold = side_by_side(spark, validate, range(folds), rows_each)
+    results = {(depth, fold): by_fold[fold][depth] for depth in depths for fold in range(folds)}
 
     def mean_accuracy(depth: int) -> float | None:
         outcomes = (results[depth, fold] for fold in range(folds))
@@ -79,7 +79,7 @@ def compare_feature_sets(
         return materialize(scored.select("label", "prediction", HIGH_PROBABILITY))
 
     spark, by = examples.rows.sparkSession, ["feature_set"]
-    scores = side_by_side(spark, score_test_rows, sets.values())
+    scores = side_by_side(spark, score_test_rows, sets.values(), examples.train_rows)
     scored = stack(dict(zip(sets, scores, strict=True)), "feature_set")
     sizes = [(name, examples.train_rows, examples.test_rows) for name in sets]
     return (

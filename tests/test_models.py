@@ -1,5 +1,7 @@
 """Fitting, scoring, publishing and explaining small models on made-up users."""
 
+import threading
+import time
 from dataclasses import replace
 from itertools import permutations
 from math import nan
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from scrollgauge import tables
 from scrollgauge.models import training
 from scrollgauge.models.clusters import behaviour_clusters
+from scrollgauge.models.depths import fit_depths
 from scrollgauge.models.examples import prepare_examples
 from scrollgauge.models.explanations import explain_high_risk
 from scrollgauge.models.importance import permutation_importance, with_donor
@@ -27,6 +30,7 @@ from scrollgauge.models.training import (
     balance_classes,
     fit,
 )
+from scrollgauge.models.validation import cross_validate
 from scrollgauge.operators.features import BEHAVIOURS, BINARY
 from scrollgauge.operators.summaries import summarize_users
 from scrollgauge.operators.tiers import assign_tiers
@@ -91,6 +95,37 @@ def test_a_class_without_train_rows_still_has_a_probability(tiered, spec):
     assert spec.boosted or probability[-1] == 0
 
 
+@pytest.mark.parametrize("spec", [RISK_FOREST, RISK_BOOSTING, TIER_FOREST], ids=lambda s: s.name)
+def test_depths_fitted_together_equal_those_fitted_alone(tiered, spec):
+    spec = replace(spec, num_trees=2 if spec.boosted else 8)
+    rows = training.training_rows(prepare_examples(tiered, spec.features).rows, spec.features)
+    models = fit_depths(spec, rows, (3, 6, 0))
+    assert set(models) == {0, 3, 6}
+    for depth, together in models.items():
+        alone = training.fit_on(replace(spec, max_depth=depth), rows)
+        trees = [each.stages[-1].toDebugString.splitlines()[1:] for each in (together, alone)]
+        assert trees[0] == trees[1] and together.stages[-1].getMaxDepth() == depth
+        assert score(together, rows).collect() == score(alone, rows).collect()
+
+
+def test_cross_validation_grows_the_levels_of_a_fold_once(examples, reported):
+    result = cross_validate(SMALL, examples, depths=(2, 4), folds=2)
+    assert_same_rows(result.select("max_depth", "fold"), [(2, 0), (2, 1), (4, 0), (4, 1)])
+    assert len(reported()[f"fitting {SMALL.name}"]) == 2
+
+
+def test_fits_take_turns_only_if_they_would_outgrow_memory(spark):
+    def thread_of(_):
+        time.sleep(0.2)
+        return threading.get_ident()
+
+    room = spark.sparkContext.defaultParallelism * training.CACHED_ROWS_PER_CORE
+    assert len(set(training.side_by_side(spark, thread_of, range(4), 2 * room))) == 1
+    all_four = threading.Barrier(4, timeout=60)
+    arrivals = training.side_by_side(spark, lambda _: all_four.wait(), range(4), room // 4)
+    assert sorted(arrivals) == [0, 1, 2, 3]
+
+
 def test_balanced_classes_weigh_the_same_however_rare_one_is(spark):
     class_rows = {0: 1000, 1: 270, 2: 3}
     labels = [(label,) for label, rows in class_rows.items() for _ in range(rows)]
